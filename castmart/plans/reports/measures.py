@@ -1,0 +1,37 @@
+"""Definitions that several reports share."""
+
+from __future__ import annotations
+
+from datetime import datetime, time, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from castmart.functions.clock import HOUR, date_of, time_literal
+from castmart.functions.text import is_filled
+from castmart.runtime import aggregate_value
+from castmart.sources.feeds import PULL_INTERVAL
+
+WEEK = timedelta(days=7)
+
+
+def snapshot_date() -> Column:
+    """The calendar date of a fact row."""
+    return date_of("snapshot_timestamp").alias("snapshot_date")
+
+
+def hours_watched(viewers: Column) -> Column:
+    """Summed viewer counts as viewing hours: each count stands for one pull interval."""
+    return viewers * (PULL_INTERVAL / HOUR)
+
+
+def categorized(fact: DataFrame, *required: str) -> DataFrame:
+    """The fact rows that show a game and have no null in the `required` columns."""
+    rows = fact.where(is_filled("game_id"))
+    return rows.dropna(subset=list(required)) if required else rows
+
+
+def last_week_start(fact: DataFrame) -> Column:
+    """The first instant of the seven calendar dates that end with the newest snapshot's, as a constant."""
+    newest = aggregate_value(fact, F.max("snapshot_timestamp"))
+    return time_literal(newest and datetime.combine(newest.date(), time()) - timedelta(days=6))

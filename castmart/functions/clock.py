@@ -44,7 +44,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970."""
-    return (seconds_between(time_literal(_EPOCH), time) * 1_000_000).cast("bigint")
+    return whole_steps(time_literal(_EPOCH), time, MICROSECOND)
 
 
 def whole_steps(start: Column, end: Column, step: timedelta) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castmart.functions.clock import epoch_micros
+from castmart.functions.clock import time_literal
 from castmart.operators.ordered import with_sums_before
 from castmart.runtime import aggregate_value
 
@@ -28,7 +28,7 @@ def time_slice(rows: DataFrame, time: str, slices: int) -> Column:
 
     Equal times share a stretch, and null times fall into the last.
     """
-    micros = epoch_micros(F.col(time))
     shares = [number / slices for number in range(1, slices)]
-    cuts = aggregate_value(rows, F.percentile_approx(micros, shares, 100)) if shares else None
-    return sum((F.coalesce(micros > cut, F.lit(True)).cast("int") for cut in cuts or []), F.lit(0))
+    cuts = aggregate_value(rows, F.percentile_approx(time, shares, 100)) if shares else None
+    passed = [F.coalesce(F.col(time) > time_literal(cut), F.lit(True)).cast("int") for cut in cuts or []]
+    return sum(passed, F.lit(0))

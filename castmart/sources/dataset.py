@@ -1,10 +1,16 @@
-"""The input tables of a dataset folder, each stored as `NAME.parquet`, with their declared schemas."""
+"""The input tables and their declared schemas.
+
+A dataset folder holds each as `NAME.parquet`. A warehouse can serve as one too, so that reports and
+audits run on the tables that the jobs have built.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from castmart.sources.feeds import FEEDS
+from castmart.sources.warehouse import Warehouse
 
 RAW_SCHEMA = "file_path string, raw_json string, loaded_at timestamp_ntz"
 
@@ -24,12 +30,16 @@ SCHEMAS = {
         snapshot_timestamp timestamp_ntz, built_at timestamp_ntz""",
 }
 
+_NAMES_IN_WAREHOUSE = {"fact_history": "fact_stream_snapshots"}
 _JSON_TABLES = {"stream_pages", "landed_files", "raw_streams", "raw_users", "raw_games"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table."""
-    scan = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    if built := Warehouse(spark, data_dir).find(_NAMES_IN_WAREHOUSE.get(name, name)):
+        scan = built.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
+    else:
+        scan = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     return _spread(scan) if name in _JSON_TABLES else scan
 
 

@@ -63,10 +63,22 @@ class Batch(NamedTuple):
 
 @dataclass
 class _Version:
+    """The content of a version file: the folders of each partition, and each writer's last batch."""
+
+    spec: TableSpec
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def latest(cls, folder: Folder) -> _Version | None:
+        file = folder.last_match("versions/[0-9]*.json")
+        if not file:
+            return None
+        stored = json.loads(folder.read_text(file))
+        name, schema, partitioning = stored.pop("spec")
+        return cls(TableSpec(name, schema, partitioning and Partitioning(*partitioning)), **stored)
+
 
 class Table:
     """One table of a warehouse. Partitions are named by their value as text."""
@@ -128,7 +140,7 @@ class Table:
             version.folders.pop(partition, None)
         for partition, folder in self._write(rows).items():
             version.folders.setdefault(partition, []).append(folder)
-        version.number += 1
+        version.spec, version.number = self.spec, version.number + 1
         self._folder.publish_text(f"versions/{version.number:010}.json", json.dumps(asdict(version)))
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -147,8 +159,7 @@ class Table:
         return [f"{self._folder.path}/data/{write}" for write in self._folder.names("data") if write not in live]
 
     def _current(self) -> _Version:
-        latest = self._folder.last_match("versions/[0-9]*.json")
-        return _Version(**json.loads(self._folder.read_text(latest))) if latest else _Version()
+        return _Version.latest(self._folder) or _Version(self.spec)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the new folder of each partition."""
@@ -183,3 +194,12 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         """All rows of a table as of now."""
         return self.table(spec).read()
+
+    def find(self, name: str) -> Table | None:
+        """An existing table by its name alone, with the columns and layout it was last written with."""
+        version = _Version.latest(Folder(self.spark, f"{self.root}/{name}"))
+        return version and self.table(version.spec)
+
+    def tables(self) -> list[Table]:
+        """All existing tables."""
+        return list(filter(None, map(self.find, Folder(self.spark, self.root).names("."))))

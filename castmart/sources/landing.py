@@ -47,7 +47,8 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """`file_path`, `landed_at` and `file_bytes` of all files below `root`, the folders listed in parallel."""
     root = Folder(spark, root).uri
-    entries = spark.createDataFrame(pa.Table.from_batches([_entries(root, None, recursive=False)]))
+    schema = "file_path string, landed_at timestamp_ntz, file_bytes bigint, is_folder boolean"
+    entries = spark.createDataFrame(pa.Table.from_batches([_entries(root, None, recursive=False)]), schema)
     for recursive in (False, True):
         entries = _on_all_cores(entries).mapInArrow(partial(_descend, root, recursive), entries.schema)
     return entries.where(~F.col("is_folder")).drop("is_folder")

@@ -127,7 +127,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     """merge small appends, and print the folders that are no longer in use"""
     for table in Warehouse(spark, args.warehouse).tables():
         table.compact()
-        for folder in table.retired_folders():
+        for folder in table.unused_folders():
             print(folder)
 
 

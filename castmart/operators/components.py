@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castmart.operators.joins import with_group_summary
 from castmart.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -26,12 +27,11 @@ def with_components(nodes: DataFrame, key: str, edges: DataFrame, finish_at: int
     Once contraction has left at most `finish_at` edges, one task resolves that remainder.
     """
     labels = materialize(_labels(edges.toDF("a", "b"), finish_at, seed=0))
-    components = labels.groupBy("label").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
-    linked = labels.join(components, "label").withColumnRenamed("node", key)
+    linked = with_group_summary(labels, "label", "node").withColumnRenamed("node", key)
     return nodes.join(linked, key, "left").select(
         *nodes.columns,
-        F.coalesce("component_id", key).alias("component_id"),
-        F.coalesce("component_size", F.lit(1)).alias("component_size"),
+        F.coalesce("least_member", key).alias("component_id"),
+        F.coalesce("members", F.lit(1)).alias("component_size"),
     )
 
 

@@ -1,11 +1,11 @@
-"""Joins that attach one row of a dimension or history to each row of a much larger table."""
+"""Joins that attach one row of a dimension, summary or history to each row of a much larger table."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castmart.functions.clock import date_of
@@ -15,6 +15,7 @@ from castmart.runtime import aggregate_value, materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
+_SALTS = 4096
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -34,6 +35,21 @@ def as_lookup(dimension: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) ->
     return F.broadcast(dimension) if size <= limit_bytes else dimension.hint("merge")
 
 
+def with_group_summary(rows: DataFrame, group: str, member: str) -> DataFrame:
+    """Add `least_member` and `members`: the least value of `member` in each row's group, and the group's rows.
+
+    A window, or a join back on the group alone, would pass a huge group through one task. Here groups
+    are salted by member, and only one subtotal per salt meets in a task. `rows` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(_SALTS)))
+    whole_group = Window.partitionBy(group)
+    summaries = salted.groupBy(group, "_salt").agg(
+        F.min(F.min(member)).over(whole_group).alias("least_member"),
+        F.sum(F.count("*")).over(whole_group).alias("members"),
+    )
+    return salted.join(summaries, [group, "_salt"]).drop("_salt")
+
+
 def join_as_of(events: DataFrame, history: DataFrame, key: str, event_time: str, history_time: str) -> DataFrame:
     """Give each event the columns of its key's latest history row at or before the event, or nulls.
 

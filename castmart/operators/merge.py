@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from castmart.runtime import materialize
-from castmart.sources.warehouse import Batch, Table
+from castmart.runtime import concurrently
+from castmart.sources.warehouse import Batch, Part, Table
+
+
+class Merged(NamedTuple):
+    """The parts that now hold a merge's keys, and the retired parts that held some of them before."""
+
+    added: list[Part]
+    retired: list[Part]
 
 
 def upsert(
@@ -18,30 +26,30 @@ def upsert(
     resolve: Callable[[DataFrame], DataFrame] | None = None,
     search_all_partitions: bool = False,
     batch: Batch | None = None,
-) -> None:
+) -> Merged:
     """Insert `rows`, each in place of the stored rows with its (non-null) keys, as one change.
 
-    Only partitions that hold a matching key are rewritten, so a merge of new keys is a plain append.
-    Matches are looked for in the partitions of `rows`, which suffices when the keys determine the
-    partition; `search_all_partitions` drops that assumption. By default the new row wins. `resolve`
-    instead gets stored and new rows together and returns one row per key.
+    The rows are computed and written once. Only the stored parts that hold one of their keys are
+    rewritten, so a merge of new keys is a plain append. Matches are looked for in the partitions of
+    `rows`, which suffices when the keys determine the partition; `search_all_partitions` drops that
+    assumption. By default the new row wins. `resolve` instead gets the new rows together with their
+    stored rivals, and returns one row per key.
     """
-    rows = table.conform(rows)
-    if not table.partitions():
-        table.append(rows, batch)
-        return
-    rows = materialize(rows)
-    targeted = table.partitions_of(rows)
-    if not targeted:
-        return
-    keys = list(keys)
-    searched = table.read(None if search_all_partitions else targeted)
-    contested = table.partitions_of(searched.join(rows, keys, "left_semi"))
-    stored = table.conform(table.read(contested))
-    if not contested:
-        merged = rows
-    elif resolve:
-        merged = resolve(stored.unionByName(rows))
-    else:
-        merged = stored.join(rows, keys, "left_anti").unionByName(rows)
-    table.replace(merged, contested, batch)
+    if table.has_taken(batch):
+        return Merged([], [])
+    added = table.write(rows)
+    new_rows = table.read_parts(added)
+    new_keys = new_rows.select(*keys)
+    searched = table.parts(None if search_all_partitions else {part.partition for part in added})
+    contested = table.parts_holding(new_keys, searched)
+    bystanders = []
+    if contested:
+        stored = table.read_parts(contested)
+        rivals = stored.join(new_keys, list(keys), "left_semi")
+        bystanders, added = concurrently(
+            table.spark,
+            lambda: table.write(stored.join(new_keys, list(keys), "left_anti")),
+            lambda: table.write(resolve(new_rows.unionByName(rivals))) if resolve else added,
+        )
+    table.publish([*bystanders, *added], contested, batch)
+    return Merged(added, contested)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from castmart.functions.text import is_filled
 from castmart.operators.components import with_components
+from castmart.operators.joins import with_group_summary
 from castmart.runtime import materialize
-from castmart.sources.dataset import read_table
+from castmart.sources.dataset import read_raw
 from castmart.sources.feeds import USER_FIELDS, flatten, pick
 
 
@@ -24,8 +25,7 @@ def link_accounts(raw_users: DataFrame) -> DataFrame:
         .select("user_id", F.explode(F.array(F.lower("user_login"), F.lower("display_name"))).alias("name"))
         .distinct()
     )
-    named = names.where(is_filled("name"))
-    links = named.join(named.groupBy("name").agg(F.min("user_id").alias("first_bearer")), "name").drop("name")
+    links = with_group_summary(names.where(is_filled("name")), "name", "user_id").select("user_id", "least_member")
     accounts = names.groupBy("user_id").agg(F.count_if(is_filled("name")).alias("name_count"))
     return with_components(accounts, "user_id", links).withColumnsRenamed(
         {"component_id": "group_id", "component_size": "group_size"}
@@ -34,4 +34,4 @@ def link_accounts(raw_users: DataFrame) -> DataFrame:
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of accounts that have shared a login or display name at any time."""
-    return link_accounts(read_table(spark, data_dir, "raw_users"))
+    return link_accounts(read_raw(spark, data_dir, "users"))

@@ -14,7 +14,7 @@ from castmart.operators.batching import with_batch_numbers
 from castmart.operators.joins import union_all
 from castmart.plans.ingest.paging import DEFAULT_LIMITS, PULL, PagingLimits, assemble_pulls, distinct_ids
 from castmart.runtime import materialize, scratch_folder
-from castmart.sources.dataset import read_table
+from castmart.sources.dataset import read_raw, read_table
 from castmart.sources.feeds import STREAM_FIELDS, flatten, pick
 from castmart.sources.landing import write_files
 
@@ -113,4 +113,4 @@ def extraction_feed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_key_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """All user and game ids in the raw streams, cut into lookup requests of 100."""
-    return batch_lookups(read_table(spark, data_dir, "raw_streams"))
+    return batch_lookups(read_raw(spark, data_dir, "streams"))

@@ -19,14 +19,12 @@ from castmart.operators.joins import union_all
 from castmart.operators.ranking import keep_first
 from castmart.plans.ingest.extraction import Endpoints, extract_and_land
 from castmart.runtime import concurrently, materialize, scratch_folder
-from castmart.sources.dataset import RAW_SCHEMA, SCHEMAS, read_table
+from castmart.sources.dataset import BY_LOAD_DATE, RAW_SCHEMA, SCHEMAS, read_table
 from castmart.sources.feeds import FEEDS, Field, flatten
 from castmart.sources.landing import list_files, with_content, write_files
 from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse
 
-RAW_TABLES = {
-    feed: TableSpec(f"raw_{feed}", RAW_SCHEMA, Partitioning.by_day("load_date", "loaded_at")) for feed in FEEDS
-}
+RAW_TABLES = {feed: TableSpec(f"raw_{feed}", RAW_SCHEMA, BY_LOAD_DATE) for feed in FEEDS}
 # Laid out by the pull time in the path, so all attempts at one file lie in one partition.
 LOAD_LOG = TableSpec(
     "load_log",
@@ -34,9 +32,16 @@ LOAD_LOG = TableSpec(
     Partitioning.by_day("pull_date", "extracted_at"),
 )
 REJECTED_FILES = TableSpec(
-    "rejected_files", "file_path string, feed string, loaded_at timestamp_ntz, error_text string, content string"
+    "rejected_files",
+    "file_path string, feed string, loaded_at timestamp_ntz, error_text string, content string",
+    BY_LOAD_DATE,
+)
+# Laid out by the table that gets the content, so handing a load over reads each file once.
+PENDING_LOAD = TableSpec(
+    "pending_load",
+    f"{LOAD_LOG.schema}, content string",
+    Partitioning("destination", "string", "if(status = 'loaded', 'raw_' || feed, 'rejected_files')"),
 )
-PENDING_LOAD = TableSpec("pending_load", f"{LOAD_LOG.schema}, content string")
 
 
 def feed_files(files: DataFrame) -> DataFrame:
@@ -63,14 +68,17 @@ def finish_pending_load(warehouse: Warehouse) -> None:
     """Hand the latest load to the tables that don't have it yet. The log comes last and marks it done."""
     pending, load_log = warehouse.table(PENDING_LOAD), warehouse.table(LOAD_LOG)
     batch = Batch("loader", pending.version())
-    if batch.number == 0 or load_log.has_taken(batch):
+    if not pending.parts() or load_log.has_taken(batch):
         return
-    attempts = pending.read()
-    loaded = attempts.where(F.col("status") == "loaded").withColumnRenamed("content", "raw_json")
-    shares = {spec: loaded.where(F.col("feed") == feed) for feed, spec in RAW_TABLES.items()}
-    shares[REJECTED_FILES] = attempts.where(F.col("status") != "loaded")
-    concurrently(warehouse.spark, *(partial(warehouse.table(spec).append, rows, batch) for spec, rows in shares.items()))
-    load_log.append(attempts, batch)
+
+    def hand_over(spec: TableSpec) -> None:
+        warehouse.table(spec).append(pending.read([spec.name]).withColumn("raw_json", F.col("content")), batch)
+
+    destinations = [spec for spec in (*RAW_TABLES.values(), REJECTED_FILES) if spec.name in pending.partitions()]
+    logged, *_ = concurrently(
+        warehouse.spark, partial(load_log.write, pending.read()), *(partial(hand_over, spec) for spec in destinations)
+    )
+    load_log.publish(logged, batch=batch)
 
 
 def load_landing_folder(landing: str, warehouse: Warehouse, loaded_at: Column | None = None) -> DataFrame:
@@ -116,12 +124,9 @@ def read_raw_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def count_raw_records(raw: dict[str, DataFrame]) -> DataFrame:
     """Per feed and record id: its copies, the files that hold it and its latest pull."""
-    files = union_all(
-        rows.select(F.lit(feed).alias("feed"), "file_path", pull_time(F.col("file_path")).alias("pulled_at"), "raw_json")
-        for feed, rows in raw.items()
-    )
+    files = union_all(rows.withColumn("feed", F.lit(feed)) for feed, rows in raw.items())
     return (
-        flatten(files, {"record_id": Field("id")})
+        flatten(files.withColumn("pulled_at", pull_time(F.col("file_path"))), {"record_id": Field("id")})
         .groupBy("feed", "record_id")
         .agg(
             F.count("*").alias("copies"),

@@ -19,7 +19,7 @@ from castmart.operators.ordered import with_previous
 from castmart.plans.reports.measures import hours_watched
 from castmart.plans.reports.star_reports import rank_streamers_by_viewers
 from castmart.plans.star.staging import stage_users
-from castmart.sources.dataset import read_fact, read_table
+from castmart.sources.dataset import read_fact, read_raw
 
 # A step is still within this share of its natural spread, or within this many viewers.
 STILL_SHARE_OF_SPREAD = 0.1
@@ -73,5 +73,5 @@ def inflated_audience_detection(spark: SparkSession, data_dir: str) -> DataFrame
 
 def top_streamers_uninflated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten streamer names with the most total viewers once inflated broadcasts are left out."""
-    streamers = stage_users(read_table(spark, data_dir, "raw_users"), ["display_name"])
+    streamers = stage_users(read_raw(spark, data_dir, "users"), ["display_name"])
     return rank_streamers_by_viewers(without_inflated(read_fact(spark, data_dir)), streamers)

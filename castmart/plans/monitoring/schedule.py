@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from castmart.functions.clock import ceil_time, floor_time, whole_steps
 from castmart.functions.landing_paths import collector_of, conventional_feed
 from castmart.plans.star.staging import SNAPSHOT_KEY, stream_elements, with_pull_time
-from castmart.sources.dataset import read_table
+from castmart.sources.dataset import read_raw, read_table
 from castmart.sources.feeds import PULL_INTERVAL
 
 
@@ -52,4 +52,4 @@ def pull_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which snapshots a fact build that takes only the newest would never load, and their sizes."""
-    return find_skipped_snapshots(read_table(spark, data_dir, "raw_streams"))
+    return find_skipped_snapshots(read_raw(spark, data_dir, "streams"))

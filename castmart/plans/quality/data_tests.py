@@ -9,18 +9,16 @@ from pyspark.sql import functions as F
 
 from castmart.operators.joins import union_all
 from castmart.plans.star.models import DATA_TESTS, FACT
-from castmart.plans.star.staging import stage_games, stage_streams, stage_users
+from castmart.plans.star.staging import STAGING_MODELS
 from castmart.sources.dataset import read_fact, read_raw_feeds
 
 
-def tested_models(raw: Mapping[str, DataFrame], fact: DataFrame) -> dict[str, DataFrame]:
+def models_with_tests(raw: Mapping[str, DataFrame], fact: DataFrame) -> dict[str, DataFrame]:
     """The four models that have tests, by name, with only the payload columns that the tests look at."""
-    return {
-        "stg_streams": stage_streams(raw["streams"], DATA_TESTS["stg_streams"].required),
-        "stg_users": stage_users(raw["users"], DATA_TESTS["stg_users"].required),
-        "stg_games": stage_games(raw["games"]),
-        FACT.name: fact,
+    staging = {
+        f"stg_{feed}": stage(raw[feed], DATA_TESTS[f"stg_{feed}"].required) for feed, stage in STAGING_MODELS.items()
     }
+    return staging | {FACT.name: fact}
 
 
 def run_data_tests(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -40,9 +38,9 @@ def list_failures(models: Mapping[str, DataFrame]) -> DataFrame:
 
 def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of all 14 data tests on the staging models and the stored fact."""
-    return run_data_tests(tested_models(read_raw_feeds(spark, data_dir), read_fact(spark, data_dir)))
+    return run_data_tests(models_with_tests(read_raw_feeds(spark, data_dir), read_fact(spark, data_dir)))
 
 
 def data_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and keys behind the failed data tests, so that they can be traced and repaired."""
-    return list_failures(tested_models(read_raw_feeds(spark, data_dir), read_fact(spark, data_dir)))
+    return list_failures(models_with_tests(read_raw_feeds(spark, data_dir), read_fact(spark, data_dir)))

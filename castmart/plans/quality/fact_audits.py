@@ -11,7 +11,7 @@ from castmart.functions.clock import date_of
 from castmart.functions.numbers import sum_or_zero
 from castmart.operators.joins import union_all
 from castmart.plans.star.staging import SNAPSHOT_KEY, stage_streams
-from castmart.sources.dataset import read_fact, read_table
+from castmart.sources.dataset import read_fact, read_raw
 from castmart.sources.feeds import Field, flatten
 
 TEXT_COLUMNS = ("stream_id", "user_id", "game_id", "stream_title", "language")
@@ -80,14 +80,14 @@ def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamers and games in the fact that no load of their feed has ever named."""
     fact = read_fact(spark, data_dir)
     return union_all(
-        find_orphans(fact, flatten(read_table(spark, data_dir, table), {key: Field("id")}), key)
-        for key, table in (("user_id", "raw_users"), ("game_id", "raw_games"))
+        find_orphans(fact, flatten(read_raw(spark, data_dir, feed), {key: Field("id")}), key)
+        for key, feed in (("user_id", "users"), ("game_id", "games"))
     )
 
 
 def raw_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact compared with the raw loads, snapshot by snapshot."""
-    return reconcile(read_table(spark, data_dir, "raw_streams"), read_fact(spark, data_dir))
+    return reconcile(read_raw(spark, data_dir, "streams"), read_fact(spark, data_dir))
 
 
 def fact_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

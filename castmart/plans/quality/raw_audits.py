@@ -13,7 +13,7 @@ from castmart.functions.landing_paths import collector_of, conventional_feed
 from castmart.operators.joins import union_all
 from castmart.plans.star.models import DATA_TESTS
 from castmart.plans.star.staging import SNAPSHOT_KEY, stream_elements, with_pull_time
-from castmart.sources.dataset import read_raw_feeds, read_table
+from castmart.sources.dataset import read_raw, read_raw_feeds
 from castmart.sources.feeds import STREAM_FIELDS, Field, flatten
 from castmart.sources.warehouse import TableSpec, Warehouse
 
@@ -125,13 +125,13 @@ def check_lookups(raw: Mapping[str, DataFrame]) -> DataFrame:
 def bad_stream_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the stream elements with missing or uncastable fields, and list each problem."""
     quarantine = Warehouse.scratch(spark).table(BAD_STREAM_FIELDS)
-    quarantine.replace(find_bad_fields(read_table(spark, data_dir, "raw_streams")))
+    quarantine.replace(find_bad_fields(read_raw(spark, data_dir, "streams")))
     return quarantine.read().drop("element")
 
 
 def repeated_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """What staging discards as duplicates, and whether the copies disagree."""
-    return find_repeated_streams(read_table(spark, data_dir, "raw_streams"))
+    return find_repeated_streams(read_raw(spark, data_dir, "streams"))
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

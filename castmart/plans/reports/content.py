@@ -12,7 +12,7 @@ from castmart.operators.ranking import top_per_group
 from castmart.plans.reports.measures import categorized, snapshot_date
 from castmart.plans.star.staging import SNAPSHOT_KEY, stage_streams
 from castmart.runtime import materialize
-from castmart.sources.dataset import read_fact, read_table
+from castmart.sources.dataset import read_fact, read_raw
 
 
 def find_distinctive_terms(fact: DataFrame, count: int = 10) -> DataFrame:
@@ -60,4 +60,4 @@ def title_terms_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_audience_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily audience by tag and maturity flag, from the raw files, because the fact keeps neither."""
-    return measure_tags_daily(read_table(spark, data_dir, "raw_streams"))
+    return measure_tags_daily(read_raw(spark, data_dir, "streams"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castmart.operators.joins import as_lookup
 from castmart.operators.ranking import top_overall
 from castmart.plans.star.staging import stage_games, stage_users
-from castmart.sources.dataset import read_fact, read_table
+from castmart.sources.dataset import read_fact, read_raw
 
 
 def rank_streamers_by_viewers(fact: DataFrame, streamers: DataFrame, count: int = 10) -> DataFrame:
@@ -26,20 +27,23 @@ def rank_streamers_by_viewers(fact: DataFrame, streamers: DataFrame, count: int
     return ranked.select("place", *per_name.columns)
 
 
-def rank_games_by_streams(fact: DataFrame, games: DataFrame) -> DataFrame:
-    """Game names by their number of distinct streams, with distinct streamers and the mean audience.
+def rank_games_by_streams(fact: DataFrame, games: DataFrame, streamers: DataFrame | None = None) -> DataFrame:
+    """Game names by their number of distinct streams, with the mean audience.
 
-    The fact is reduced to one row per game and broadcast before it meets the dimension.
+    Given `streamers`, only their broadcasts count, and the report also tells how many of them show each
+    game. The fact is reduced to one row per game and broadcast before it meets a dimension.
     """
-    broadcasts = fact.groupBy("game_id", "stream_id", "user_id").agg(
+    counted = {"unique_streams": "stream_id"} | ({} if streamers is None else {"streamers": "user_id"})
+    broadcasts = fact.groupBy("game_id", *counted.values()).agg(
         F.sum("viewer_count").alias("viewers"), F.count("viewer_count").alias("readings")
     )
+    if streamers is not None:
+        broadcasts = broadcasts.join(streamers, "user_id", "left_semi")
     return (
-        broadcasts.join(games.select("game_id", "game_name"), "game_id")
+        broadcasts.join(as_lookup(games.select("game_id", "game_name")), "game_id")
         .groupBy("game_name")
         .agg(
-            F.count_distinct("stream_id").alias("unique_streams"),
-            F.count_distinct("user_id").alias("streamers"),
+            *(F.count_distinct(column).alias(name) for name, column in counted.items()),
             F.try_divide(F.sum("viewers"), F.sum("readings")).alias("avg_viewers"),
         )
         .orderBy(F.desc("unique_streams"))
@@ -48,11 +52,11 @@ def rank_games_by_streams(fact: DataFrame, games: DataFrame) -> DataFrame:
 
 def top_streamers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten streamer names with the most total viewers."""
-    streamers = stage_users(read_table(spark, data_dir, "raw_users"), ["display_name"])
+    streamers = stage_users(read_raw(spark, data_dir, "users"), ["display_name"])
     return rank_streamers_by_viewers(read_fact(spark, data_dir), streamers)
 
 
 def popular_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """All games by their number of distinct streams, with average viewers."""
-    games = stage_games(read_table(spark, data_dir, "raw_games"))
+    games = stage_games(read_raw(spark, data_dir, "games"), ["game_name"])
     return rank_games_by_streams(read_fact(spark, data_dir), games).drop("streamers")

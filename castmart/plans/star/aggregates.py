@@ -11,7 +11,7 @@ from castmart.plans.star.fact import loads_after
 from castmart.plans.star.models import BY_SNAPSHOT_DATE
 from castmart.plans.star.staging import stage_streams
 from castmart.runtime import aggregate_value, materialize
-from castmart.sources.dataset import read_fact, read_table
+from castmart.sources.dataset import read_fact, read_raw
 from castmart.sources.warehouse import Partitioning, TableSpec, Warehouse
 
 GAME_SNAPSHOT_METRICS = TableSpec(
@@ -110,7 +110,7 @@ def game_snapshot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def streamer_daily_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily streamer metrics from the fact, merge in the newer raw loads, and return them."""
     warehouse = Warehouse.scratch(spark)
-    refresh_streamer_days(read_fact(spark, data_dir), read_table(spark, data_dir, "raw_streams"), warehouse)
+    refresh_streamer_days(read_fact(spark, data_dir), read_raw(spark, data_dir, "streams"), warehouse)
     return warehouse.read(STREAMER_DAILY_METRICS).drop("last_seen")
 
 

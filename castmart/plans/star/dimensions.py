@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,35 +12,36 @@ from castmart.operators.merge import upsert
 from castmart.operators.ranking import keep_first
 from castmart.plans.star.models import DIM_GAMES, DIM_STREAMERS, GAME_COLUMNS, STREAMER_COLUMNS
 from castmart.plans.star.staging import stage_games, stage_users
-from castmart.sources.dataset import read_table
+from castmart.sources.dataset import read_raw
 from castmart.sources.feeds import last_listed_first
 from castmart.sources.warehouse import Batch, Table, Warehouse
 
 
+def dimension_rows(staged: DataFrame) -> DataFrame:
+    """Staged users or games with the present build time as `loaded_at`, and their own as `source_loaded_at`."""
+    return staged.withColumnRenamed("loaded_at", "source_loaded_at").withColumn("loaded_at", utc_now())
+
+
 def rebuild_dimension(staged: DataFrame, dimension: Table) -> None:
     """Replace the dimension by the staged rows. If that fails, the earlier table stays readable."""
-    dimension.replace(_stamped(staged))
+    dimension.replace(dimension_rows(staged))
 
 
 def merge_into_dimension(staged: DataFrame, dimension: Table, key: str, batch: Batch | None = None) -> None:
     """Bring the dimension up to date from some loads only; an older record never replaces a newer one."""
     order = [F.desc_nulls_first("source_loaded_at"), *last_listed_first(), F.asc("loaded_at")]
-    upsert(dimension, _stamped(staged), [key], resolve=lambda rivals: keep_first(rivals, [key], order), batch=batch)
-
-
-def _stamped(staged: DataFrame) -> DataFrame:
-    return staged.withColumnRenamed("loaded_at", "source_loaded_at").withColumn("loaded_at", utc_now())
+    upsert(dimension, dimension_rows(staged), [key], resolve=partial(keep_first, keys=[key], order=order), batch=batch)
 
 
 def dim_streamers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the streamer dimension from each user's newest profile, and return it."""
     dimension = Warehouse.scratch(spark).table(DIM_STREAMERS)
-    rebuild_dimension(stage_users(read_table(spark, data_dir, "raw_users")), dimension)
+    rebuild_dimension(stage_users(read_raw(spark, data_dir, "users"), STREAMER_COLUMNS), dimension)
     return dimension.read().select(*STREAMER_COLUMNS)
 
 
 def dim_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the game dimension from each game's newest record, and return it."""
     dimension = Warehouse.scratch(spark).table(DIM_GAMES)
-    rebuild_dimension(stage_games(read_table(spark, data_dir, "raw_games")), dimension)
+    rebuild_dimension(stage_games(read_raw(spark, data_dir, "games")), dimension)
     return dimension.read().select(*GAME_COLUMNS)

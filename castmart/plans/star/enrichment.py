@@ -13,7 +13,7 @@ from castmart.plans.star.history import profile_observations
 from castmart.plans.star.models import BY_SNAPSHOT_DATE, GAME_COLUMNS
 from castmart.plans.star.staging import SNAPSHOT_KEY, stage_games, stage_streams, stage_users
 from castmart.runtime import concurrently, materialize
-from castmart.sources.dataset import read_fact, read_table
+from castmart.sources.dataset import read_fact, read_raw
 from castmart.sources.warehouse import TableSpec, Warehouse
 
 STAR_WIDE = TableSpec(
@@ -45,8 +45,8 @@ def attach_profiles_as_of(snapshots: DataFrame, raw_users: DataFrame) -> DataFra
 
 def star_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact joined to both dimensions as one table, laid out by day, and return it."""
-    streamers = stage_users(read_table(spark, data_dir, "raw_users"), ["display_name", "created_at"])
-    games = stage_games(read_table(spark, data_dir, "raw_games"))
+    streamers = stage_users(read_raw(spark, data_dir, "users"), ["display_name", "created_at"])
+    games = stage_games(read_raw(spark, data_dir, "games"))
     export = Warehouse.scratch(spark).table(STAR_WIDE)
     export.replace(widen_fact(read_fact(spark, data_dir), streamers, games))
     return export.read()
@@ -55,6 +55,6 @@ def star_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged snapshot with the streamer's profile as it was known at that time."""
     columns = ["user_id", "viewer_count"]
-    staged = stage_streams(read_table(spark, data_dir, "raw_streams"), columns).dropna(subset=SNAPSHOT_KEY)
+    staged = stage_streams(read_raw(spark, data_dir, "streams"), columns).dropna(subset=SNAPSHOT_KEY)
     snapshots = materialize(staged.select(*SNAPSHOT_KEY, *columns))
-    return attach_profiles_as_of(snapshots, read_table(spark, data_dir, "raw_users"))
+    return attach_profiles_as_of(snapshots, read_raw(spark, data_dir, "users"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from castmart.operators.ranking import keep_first
 from castmart.plans.star.models import DATA_TESTS, FACT, FACT_COLUMNS
 from castmart.plans.star.quarantine import set_aside
 from castmart.plans.star.staging import SNAPSHOT_KEY, stage_streams, stream_elements
-from castmart.runtime import aggregate_value, materialize
-from castmart.sources.dataset import read_fact, read_table
+from castmart.runtime import aggregate_value, concurrently, materialize
+from castmart.sources.dataset import read_fact, read_raw
 from castmart.sources.feeds import last_listed_first
 from castmart.sources.warehouse import Table, Warehouse
 
@@ -29,11 +30,9 @@ def fact_rows(staged: DataFrame) -> DataFrame:
     return staged.withColumns({"stream_snapshot_id": key, "built_at": utc_now()})
 
 
-def adopt_fact(history: DataFrame, warehouse: Warehouse) -> Table:
+def adopt_fact(history: DataFrame, warehouse: Warehouse) -> None:
     """Start a warehouse's fact as a copy of one built elsewhere."""
-    fact = warehouse.table(FACT)
-    fact.replace(history.withColumns({"file_path": F.lit(None), "list_position": F.lit(None)}))
-    return fact
+    warehouse.table(FACT).replace(history.withColumns({"file_path": F.lit(None), "list_position": F.lit(None)}))
 
 
 def high_water_mark(fact: Table) -> datetime | None:
@@ -78,18 +77,18 @@ def merge_newest_snapshot(raw: DataFrame, warehouse: Warehouse) -> None:
 def catch_up(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add every snapshot above the high-water mark, and return the added rows as stored.
 
-    Incomplete rows go to quarantine first, because the mark moves with the fact.
+    Incomplete rows are in quarantine before the others show, because the mark moves with the fact.
     """
     fact = warehouse.table(FACT)
-    mark = high_water_mark(fact)
-    staged = materialize(stage_streams(loads_after(raw, mark), PAYLOAD_COLUMNS))
+    staged = materialize(stage_streams(loads_after(raw, high_water_mark(fact)), PAYLOAD_COLUMNS))
     required = DATA_TESTS["stg_streams"].required
-    set_aside(staged, required, "snapshot_timestamp", warehouse, FACT)
-    fact.append(fact_rows(staged.dropna(subset=required)))
-    if mark is None:
-        return fact.read()
-    recent_days = [day for day in fact.partitions() if day >= mark.date().isoformat()]
-    return fact.read(recent_days).where(F.col("snapshot_timestamp") > time_literal(mark))
+    added, _ = concurrently(
+        warehouse.spark,
+        partial(fact.write, fact_rows(staged.dropna(subset=required))),
+        partial(set_aside, staged, required, "snapshot_timestamp", warehouse, FACT),
+    )
+    fact.publish(added)
+    return fact.read_parts(added)
 
 
 def backfill(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -99,11 +98,12 @@ def backfill(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     fact = warehouse.table(FACT)
     keyed = fact_rows(stream_elements(raw, PAYLOAD_COLUMNS).dropna(subset=SNAPSHOT_KEY))
-    replayed = materialize(keep_first(keyed, MERGE_KEY, [F.desc("snapshot_timestamp"), *last_listed_first()]))
-    stored_before = fact.read().select(*MERGE_KEY, F.lit("updated").alias("merge_action"))
-    upsert(fact, replayed, MERGE_KEY, search_all_partitions=True)
-    actions = replayed.select(*MERGE_KEY).join(stored_before, MERGE_KEY, "left").fillna("inserted", "merge_action")
-    return fact.read().join(actions, MERGE_KEY, "left").fillna("kept", "merge_action")
+    replayed = keep_first(keyed, MERGE_KEY, [F.desc("snapshot_timestamp"), *last_listed_first()])
+    added, retired = upsert(fact, replayed, MERGE_KEY, search_all_partitions=True)
+    old_keys = fact.read_parts(retired).select(*MERGE_KEY, F.lit("updated").alias("merge_action"))
+    merged = fact.read_parts(added).join(old_keys, MERGE_KEY, "left").fillna("inserted", "merge_action")
+    kept = fact.read_parts(set(fact.parts()).difference(added)).withColumn("merge_action", F.lit("kept"))
+    return kept.unionByName(merged)
 
 
 def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -115,24 +115,24 @@ def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
 def fact_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the fact from the newest staged snapshot, and return it."""
     warehouse = Warehouse.scratch(spark)
-    create_fact(read_table(spark, data_dir, "raw_streams"), warehouse)
+    create_fact(read_raw(spark, data_dir, "streams"), warehouse)
     return warehouse.read(FACT).select(*FACT_COLUMNS)
 
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest staged snapshot into a copy of the stored fact, and return the whole table."""
     warehouse = _warehouse_with_history(spark, data_dir)
-    merge_newest_snapshot(read_table(spark, data_dir, "raw_streams"), warehouse)
+    merge_newest_snapshot(read_raw(spark, data_dir, "streams"), warehouse)
     return warehouse.read(FACT).select(*FACT_COLUMNS)
 
 
 def fact_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add all newer snapshots to a copy of the stored fact, and return the added rows."""
     warehouse = _warehouse_with_history(spark, data_dir)
-    return catch_up(read_table(spark, data_dir, "raw_streams"), warehouse).select(*FACT_COLUMNS)
+    return catch_up(read_raw(spark, data_dir, "streams"), warehouse).select(*FACT_COLUMNS)
 
 
 def fact_backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all raw loads into a copy of the stored fact, and return it with what happened to each row."""
     warehouse = _warehouse_with_history(spark, data_dir)
-    return backfill(read_table(spark, data_dir, "raw_streams"), warehouse).select(*FACT_COLUMNS, "merge_action")
+    return backfill(read_raw(spark, data_dir, "streams"), warehouse).select(*FACT_COLUMNS, "merge_action")

@@ -62,9 +62,10 @@ def build_gated(raw: Mapping[str, DataFrame], warehouse: Warehouse, models: Coll
 
 def _build_chain(feed: str, raw: DataFrame, warehouse: Warehouse, with_table: bool) -> list[ModelRun]:
     raw.createOrReplaceTempView(f"raw_{feed}")
-    staged = STAGING_MODELS[feed](raw)
-    staging = _tested(f"stg_{feed}", register_view(staged, f"stg_{feed}"))
-    spec = TABLE_OF_FEED[feed]
+    view, stage, spec = f"stg_{feed}", STAGING_MODELS[feed], TABLE_OF_FEED[feed]
+    staged = stage(raw)
+    register_view(staged, view)
+    staging = _tested(view, stage(raw, DATA_TESTS[view].required))
     if not with_table:
         return [staging]
     if staging.status != "passed":

@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castmart.functions.clock import time_literal
+from castmart.functions.clock import date_of
 from castmart.operators.batching import time_slice
-from castmart.operators.merge import upsert
+from castmart.operators.joins import union_all
 from castmart.operators.ordered import collapse_runs
 from castmart.operators.ranking import keep_first
 from castmart.plans.star.staging import game_elements, with_pull_time
-from castmart.runtime import aggregate_value, materialize
-from castmart.sources.dataset import read_table
+from castmart.sources.dataset import read_raw
 from castmart.sources.feeds import USER_FIELDS, flatten, last_listed_first, most_recent_first, pick
 from castmart.sources.warehouse import Partitioning, TableSpec, Warehouse
 
@@ -71,38 +70,34 @@ def rebuild_streamer_history(raw_users: DataFrame, warehouse: Warehouse) -> None
 def merge_game_history(increment: DataFrame, warehouse: Warehouse) -> None:
     """Merge some raw game loads into the history, which runs in pull time.
 
-    The games in the increment are re-versioned from its earliest pull onward, so a late file can split
-    or move stored versions. Increments may come in any order, and a repeated one changes nothing.
+    Versions that opened before the day of the increment's earliest pull stand. Later ones are worked out
+    again from the sightings since, so a late file can split or move them. Increments may come in any
+    order, and a repeated one changes no version.
     """
-    seen = materialize(game_elements(with_pull_time(increment)).dropna(subset="game_id"))
-    earliest = aggregate_value(seen, F.min("pulled_at"))
-    if earliest is None:
-        return
     sightings, history = warehouse.table(GAME_SIGHTINGS), warehouse.table(GAME_HISTORY)
-    sightings.append(seen)
-    since = time_literal(earliest)
-    columns = ["game_id", "pulled_at", *TRACKED_GAME]
-    reopened = sightings.read().where((F.col("pull_date") >= earliest.date()) & (F.col("pulled_at") >= since))
-    settled = history.read().where(F.col("valid_from") < since).withColumnRenamed("valid_from", "pulled_at")
-    observations = (
-        keep_first(reopened, ["game_id", "pulled_at"], most_recent_first())
-        .select(*columns)
-        .unionByName(settled.select(*columns))
-        .join(seen.select("game_id").distinct(), "game_id", "left_semi")
-    )
-    upsert(history, versions_of(observations, "game_id", "pulled_at", TRACKED_GAME), ["game_id"])
+    key = ["game_id", "pulled_at"]
+    seen = game_elements(with_pull_time(increment)).dropna(subset="game_id")
+    added = sightings.write(keep_first(seen, key, most_recent_first()))
+    if not added:
+        return
+    since = F.lit(min(part.partition for part in added)).cast("date")
+    sightings.publish(added)
+    reopened = keep_first(sightings.read().where(F.col("pull_date") >= since), key, most_recent_first())
+    settled = history.read().where(date_of("valid_from") < since).withColumnRenamed("valid_from", "pulled_at")
+    observations = union_all(rows.select(*key, *TRACKED_GAME) for rows in (settled, reopened))
+    history.replace(versions_of(observations, *key, TRACKED_GAME))
 
 
 def streamer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history of streamer profiles from all loads, and return it."""
     warehouse = Warehouse.scratch(spark)
-    rebuild_streamer_history(read_table(spark, data_dir, "raw_users"), warehouse)
+    rebuild_streamer_history(read_raw(spark, data_dir, "users"), warehouse)
     return warehouse.read(STREAMER_HISTORY)
 
 
 def game_history_scd2_merge(spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:
     """Build the history of games by merging the loads in several increments, and return it."""
-    raw, warehouse = read_table(spark, data_dir, "raw_games"), Warehouse.scratch(spark)
+    raw, warehouse = read_raw(spark, data_dir, "games"), Warehouse.scratch(spark)
     increment_no = time_slice(raw, "loaded_at", increments)
     for number in range(increments):
         merge_game_history(raw.where(increment_no == number), warehouse)

@@ -32,7 +32,6 @@ DIM_STREAMERS = TableSpec(
     "dim_streamers",
     f"""user_id string, user_login string, display_name string, description string, profile_image_url string,
         created_at timestamp_ntz, loaded_at timestamp_ntz, source_loaded_at timestamp_ntz, {_ORIGIN}""",
-    Partitioning.by_hash("user_id"),
 )
 STREAMER_COLUMNS = ["user_id", "user_login", "display_name", "description", "profile_image_url", "created_at"]
 

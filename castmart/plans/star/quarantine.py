@@ -11,7 +11,8 @@ from castmart.functions.clock import utc_now
 from castmart.functions.json_text import as_json
 from castmart.operators.checks import null_columns
 from castmart.operators.merge import upsert
-from castmart.sources.warehouse import Partitioning, TableSpec, Warehouse
+from castmart.sources.dataset import BY_LOAD_DATE
+from castmart.sources.warehouse import TableSpec, Warehouse
 
 _SCHEMA = """element_id string, file_path string, loaded_at timestamp_ntz, list_position int,
     failed_tests array<string>, record string, quarantined_at timestamp_ntz"""
@@ -19,7 +20,7 @@ _SCHEMA = """element_id string, file_path string, loaded_at timestamp_ntz, list_
 
 def quarantine_of(target: TableSpec) -> TableSpec:
     """The quarantine table that belongs to `target`."""
-    return TableSpec(f"{target.name}_quarantine", _SCHEMA, Partitioning.by_day("load_date", "loaded_at"))
+    return TableSpec(f"{target.name}_quarantine", _SCHEMA, BY_LOAD_DATE)
 
 
 def incomplete_elements(elements: DataFrame, required: Sequence[str], load_time: str) -> DataFrame:

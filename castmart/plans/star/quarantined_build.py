@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from castmart.functions.clock import date_of
 from castmart.operators.joins import union_all
-from castmart.plans.star.dimensions import rebuild_dimension
+from castmart.plans.star.dimensions import dimension_rows
 from castmart.plans.star.fact import PAYLOAD_COLUMNS, fact_rows
 from castmart.plans.star.models import DATA_TESTS, FACT, TABLE_OF_FEED
 from castmart.plans.star.quarantine import incomplete_elements, quarantine_of
@@ -58,15 +58,23 @@ def account_for_records(raw: Mapping[str, DataFrame], warehouse: Warehouse) -> D
 def _rebuild_fact(raw: DataFrame, warehouse: Warehouse) -> None:
     staged = materialize(stage_streams(raw, PAYLOAD_COLUMNS))
     required = [*DATA_TESTS["stg_streams"].required, "snapshot_timestamp"]
-    warehouse.table(quarantine_of(FACT)).replace(incomplete_elements(staged, required, "snapshot_timestamp"))
-    warehouse.table(FACT).replace(fact_rows(staged.dropna(subset=required)))
+    incomplete = incomplete_elements(staged, required, "snapshot_timestamp")
+    _replace_with_quarantine(FACT, fact_rows(staged.dropna(subset=required)), incomplete, warehouse)
 
 
 def _rebuild_dimension(feed: str, raw: DataFrame, warehouse: Warehouse) -> None:
     staged = materialize(STAGING_MODELS[feed](raw))
     spec, required = TABLE_OF_FEED[feed], DATA_TESTS[f"stg_{feed}"].required
-    warehouse.table(quarantine_of(spec)).replace(incomplete_elements(staged, required, "loaded_at"))
-    rebuild_dimension(staged.dropna(subset=required), warehouse.table(spec))
+    incomplete = incomplete_elements(staged, required, "loaded_at")
+    _replace_with_quarantine(spec, dimension_rows(staged.dropna(subset=required)), incomplete, warehouse)
+
+
+def _replace_with_quarantine(spec: TableSpec, rows: DataFrame, incomplete: DataFrame, warehouse: Warehouse) -> None:
+    concurrently(
+        warehouse.spark,
+        partial(warehouse.table(spec).replace, rows),
+        partial(warehouse.table(quarantine_of(spec)).replace, incomplete),
+    )
 
 
 def warehouse_build_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,20 +23,18 @@ from castmart.plans.star.models import DATA_TESTS, DIM_GAMES, DIM_STREAMERS, FAC
 from castmart.plans.star.quarantine import set_aside
 from castmart.plans.star.staging import SNAPSHOT_KEY, STAGING_MODELS, stream_elements
 from castmart.runtime import concurrently, materialize, scratch_folder
+from castmart.sources.dataset import BY_LOAD_DATE
 from castmart.sources.feeds import last_listed_first
-from castmart.sources.warehouse import Partitioning, TableSpec, Warehouse
+from castmart.sources.warehouse import TableSpec, Warehouse
 
-MERGED_FILES = TableSpec(
-    "merged_files", "file_path string, loaded_at timestamp_ntz", Partitioning.by_day("load_date", "loaded_at")
-)
+MERGED_FILES = TableSpec("merged_files", "file_path string, loaded_at timestamp_ntz", BY_LOAD_DATE)
 
 
 def refresh(endpoints: Endpoints, landing: str, warehouse: Warehouse) -> DataFrame:
     """Run the chain and return the game report over the rows whose streamer and game are both known."""
     ingest(endpoints, landing, warehouse, loaded_at=F.coalesce("extracted_at", "landed_at"))
     merge_new_loads(warehouse)
-    known_streamers = warehouse.read(FACT).join(warehouse.read(DIM_STREAMERS), "user_id", "left_semi")
-    return rank_games_by_streams(known_streamers, warehouse.read(DIM_GAMES))
+    return rank_games_by_streams(warehouse.read(FACT), warehouse.read(DIM_GAMES), warehouse.read(DIM_STREAMERS))
 
 
 def merge_new_loads(warehouse: Warehouse) -> None:
@@ -68,15 +66,21 @@ def _merge_snapshots(raw: DataFrame, warehouse: Warehouse) -> None:
     elements = stream_elements(raw.withColumn("collector", collector_of(F.col("file_path"))), PAYLOAD_COLUMNS)
     staged = materialize(keep_first(elements, SNAPSHOT_KEY, [F.desc("collector"), *last_listed_first()]))
     required = DATA_TESTS["stg_streams"].required
-    set_aside(staged, required, "snapshot_timestamp", warehouse, FACT)
-    upsert(warehouse.table(FACT), fact_rows(staged.dropna(subset=required)), MERGE_KEY)
+    concurrently(
+        warehouse.spark,
+        partial(set_aside, staged, required, "snapshot_timestamp", warehouse, FACT),
+        partial(upsert, warehouse.table(FACT), fact_rows(staged.dropna(subset=required)), MERGE_KEY),
+    )
 
 
 def _merge_dimension(feed: str, raw: DataFrame, warehouse: Warehouse) -> None:
     staged = materialize(STAGING_MODELS[feed](raw))
     spec, tests = TABLE_OF_FEED[feed], DATA_TESTS[f"stg_{feed}"]
-    set_aside(staged, tests.required, "loaded_at", warehouse, spec)
-    merge_into_dimension(staged.dropna(subset=tests.required), warehouse.table(spec), *tests.key)
+    concurrently(
+        warehouse.spark,
+        partial(set_aside, staged, tests.required, "loaded_at", warehouse, spec),
+        partial(merge_into_dimension, staged.dropna(subset=tests.required), warehouse.table(spec), *tests.key),
+    )
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

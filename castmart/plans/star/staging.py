@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from castmart.functions.landing_paths import pull_time
 from castmart.functions.text import fill_template
 from castmart.operators.ranking import keep_first
-from castmart.sources.dataset import read_table
+from castmart.sources.dataset import read_raw
 from castmart.sources.feeds import (
     EXTRA_STREAM_FIELDS,
     GAME_FIELDS,
@@ -38,9 +38,13 @@ def stream_elements(raw: DataFrame, columns: Iterable[str] = STREAM_FIELDS, *, s
     return elements.withColumnRenamed("loaded_at", "snapshot_timestamp")
 
 
-def game_elements(raw: DataFrame) -> DataFrame:
+def game_elements(raw: DataFrame, columns: Iterable[str] = GAME_FIELDS) -> DataFrame:
     """All game elements, repeats included, with the artwork size filled into their links."""
-    return flatten(raw, GAME_FIELDS).withColumn("box_art_url", fill_template(F.col("box_art_url"), BOX_ART_SIZE))
+    fields = pick(GAME_FIELDS, "game_id", *columns)
+    elements = flatten(raw, fields)
+    if "box_art_url" not in fields:
+        return elements
+    return elements.withColumn("box_art_url", fill_template(F.col("box_art_url"), BOX_ART_SIZE))
 
 
 def stage_streams(raw: DataFrame, columns: Iterable[str] = STREAM_FIELDS, *, strict: bool = False) -> DataFrame:
@@ -54,9 +58,9 @@ def stage_users(raw: DataFrame, columns: Iterable[str] = USER_FIELDS, *, strict:
     return keep_first(elements, ["user_id"], most_recent_first())
 
 
-def stage_games(raw: DataFrame) -> DataFrame:
+def stage_games(raw: DataFrame, columns: Iterable[str] = GAME_FIELDS) -> DataFrame:
     """Each game's most recently loaded record, taken whole."""
-    return keep_first(game_elements(raw), ["game_id"], most_recent_first())
+    return keep_first(game_elements(raw, columns), ["game_id"], most_recent_first())
 
 
 STAGING_MODELS = {"streams": stage_streams, "users": stage_users, "games": stage_games}
@@ -82,23 +86,23 @@ def register_view(staged: DataFrame, name: str) -> DataFrame:
 
 def stg_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of one typed row per stream and snapshot."""
-    return register_view(stage_streams(read_table(spark, data_dir, "raw_streams")), "stg_streams")
+    return register_view(stage_streams(read_raw(spark, data_dir, "streams")), "stg_streams")
 
 
 def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of each user's newest profile."""
-    staged = stage_users(read_table(spark, data_dir, "raw_users"))
+    staged = stage_users(read_raw(spark, data_dir, "users"))
     return register_view(staged.select(*USER_FIELDS, "loaded_at"), "stg_users")
 
 
 def stg_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of each game's newest record."""
-    staged = stage_games(read_table(spark, data_dir, "raw_games"))
+    staged = stage_games(read_raw(spark, data_dir, "games"))
     return register_view(staged.select(*GAME_FIELDS, "loaded_at"), "stg_games")
 
 
 def snapshots_by_pull_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams staged by the pull time in the file name instead of the load time."""
     columns = ["user_id", "game_id", "viewer_count"]
-    staged = stage_streams_by_pull(read_table(spark, data_dir, "raw_streams"), columns)
+    staged = stage_streams_by_pull(read_raw(spark, data_dir, "streams"), columns)
     return staged.select("stream_id", "extracted_at", *columns, "list_position", "loaded_at")

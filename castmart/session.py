@@ -18,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Long-running streams checkpoint in every batch; Spark drops those files once unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch generates more classes than Spark keeps by default, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A raw row is a whole file, so the usual 4,096 rows at a time could exceed a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.ui.enabled": "false",
 }
 

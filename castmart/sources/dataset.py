@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from castmart.sources.feeds import FEEDS
-from castmart.sources.warehouse import Warehouse
+from castmart.sources.warehouse import Partitioning, Warehouse
 
 RAW_SCHEMA = "file_path string, raw_json string, loaded_at timestamp_ntz"
+BY_LOAD_DATE = Partitioning.by_day("load_date", "loaded_at")
 
 SCHEMAS = {
     "stream_pages": "collector string, pulled_at timestamp_ntz, page_no int, http_status int, body string",
@@ -31,16 +32,13 @@ SCHEMAS = {
 }
 
 _NAMES_IN_WAREHOUSE = {"fact_history": "fact_stream_snapshots"}
-_JSON_TABLES = {"stream_pages", "landed_files", "raw_streams", "raw_users", "raw_games"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table."""
     if built := Warehouse(spark, data_dir).find(_NAMES_IN_WAREHOUSE.get(name, name)):
-        scan = built.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
-    else:
-        scan = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return _spread(scan) if name in _JSON_TABLES else scan
+        return built.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,20 +46,21 @@ def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fact_history")
 
 
+def read_raw(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """Scan a feed's raw table for parsing.
+
+    JSON compresses so well that Spark's split by file size understates the work. The rows are dealt
+    out if the scan would leave most cores idle; a large scan stays unshuffled.
+    """
+    scan, cores = read_table(spark, data_dir, f"raw_{feed}"), spark.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def read_raw_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Scan the three raw tables, by feed name."""
-    return {feed: read_table(spark, data_dir, f"raw_{feed}") for feed in FEEDS}
+    return {feed: read_raw(spark, data_dir, feed) for feed in FEEDS}
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Follow the Parquet files that arrive anywhere below `folder` as a stream of rows of table `name`."""
     return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true").parquet(folder)
-
-
-def _spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows out if the scan would leave most cores idle; a large scan stays unshuffled.
-
-    JSON compresses about twentyfold, so Spark's split by file size understates the work of parsing it.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan

@@ -29,7 +29,7 @@ _WHOLE_TABLE = ""
 
 
 class Partitioning(NamedTuple):
-    """A folder-level column (a date, number or truth value) and the SQL that derives it from a row."""
+    """A folder-level column (a date, truth value or plain word) and the SQL that derives it from a row."""
 
     column: str
     kind: str
@@ -40,11 +40,6 @@ class Partitioning(NamedTuple):
         """One partition per calendar date of the `time` column."""
         return cls(column, "date", f"cast({time} as date)")
 
-    @classmethod
-    def by_hash(cls, key: str, buckets: int = 16) -> Partitioning:
-        """A fixed number of partitions by the hash of `key`; each can hold any number of files."""
-        return cls("bucket", "int", f"cast(pmod(xxhash64({key}), {buckets}) as int)")
-
 
 class TableSpec(NamedTuple):
     """A table's name, its columns in DDL form, and its layout."""
@@ -54,6 +49,13 @@ class TableSpec(NamedTuple):
     partitioning: Partitioning | None = None
 
 
+class Part(NamedTuple):
+    """One folder of a table: what one write put into one partition, which is named by its value as text."""
+
+    write_id: str
+    partition: str
+
+
 class Batch(NamedTuple):
     """Names a change by its writer and a rising number, so that a table takes it only once."""
 
@@ -61,13 +63,13 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Version:
-    """The content of a version file: the folders of each partition, and each writer's last batch."""
+    """The content of a version file: the parts that count, and each writer's last batch."""
 
     spec: TableSpec
     number: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    parts: list[Part] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
     @classmethod
@@ -76,54 +78,59 @@ class _Version:
         if not file:
             return None
         stored = json.loads(folder.read_text(file))
-        name, schema, partitioning = stored.pop("spec")
-        return cls(TableSpec(name, schema, partitioning and Partitioning(*partitioning)), **stored)
+        name, schema, partitioning = stored["spec"]
+        spec = TableSpec(name, schema, partitioning and Partitioning(*partitioning))
+        return cls(spec, stored["number"], [Part(*part) for part in stored["parts"]], stored["batches"])
 
 
 class Table:
-    """One table of a warehouse. Partitions are named by their value as text."""
+    """A table as it was when opened, plus the changes published through this object.
+
+    A table that doesn't exist yet is empty. Publishing raises `FileExistsError` if another writer has
+    changed the table in the meantime, since the change was worked out from rows that no longer hold.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, path)
-        self._schema = StructType.fromDDL(spec.schema)
+        self._types = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(spec.schema)}
+        self._version = _Version.latest(self._folder) or _Version(spec)
 
     def version(self) -> int:
-        """How many changes have been published; 0 if the table doesn't exist yet."""
-        return self._current().number
+        """How many changes have been published."""
+        return self._version.number
 
-    def has_taken(self, batch: Batch) -> bool:
+    def has_taken(self, batch: Batch | None) -> bool:
         """Whether that change, or a later one from its writer, is already in the table."""
-        return self._current().batches.get(batch.writer, -1) >= batch.number
+        return batch is not None and self._version.batches.get(batch.writer, -1) >= batch.number
 
     def partitions(self) -> list[str]:
         """The stored partitions in text order, found without reading any rows."""
-        return sorted(self._current().folders)
+        return sorted({part.partition for part in self._version.parts})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall into."""
-        if not self.spec.partitioning:
-            return [] if rows.isEmpty() else [_WHOLE_TABLE]
-        values = rows.select(F.expr(self.spec.partitioning.expression).alias("value")).distinct()
-        return [text or _NULL_PARTITION for (text,) in values.select(F.col("value").cast("string")).collect()]
+        return [partition for (partition,) in self._distinct_places(rows)]
+
+    def parts(self, partitions: Collection[str] | None = None) -> list[Part]:
+        """The parts of all or some partitions."""
+        return [part for part in self._version.parts if partitions is None or part.partition in partitions]
+
+    def parts_holding(self, keys: DataFrame, among: Collection[Part]) -> list[Part]:
+        """The parts with a row that agrees with a row of `keys` in all of that frame's columns."""
+        if not among:
+            return []
+        matches = self._scan(among).join(keys, keys.columns, "left_semi")
+        return [Part(*place) for place in self._distinct_places(matches, "write_id")]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows as of now, of all or some partitions. A table that doesn't exist yet is empty."""
-        data = f"{self._folder.path}/data"
-        paths = [
-            f"{data}/{folder}"
-            for partition, folders in self._current().folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        schema = StructType(list(self._schema))
-        if self.spec.partitioning and self.spec.partitioning.column not in schema.names:
-            schema.add(self.spec.partitioning.column, StructType.fromDDL(self.spec.partitioning.kind))
-        if not paths:
-            nulls = [f"cast(null as {column.dataType.simpleString()}) as {column.name}" for column in schema]
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
-        return self.spark.read.schema(schema).option("basePath", data).parquet(*paths).selectExpr(*schema.names)
+        """The rows of all or some partitions, with the partition column, on which filters skip folders."""
+        return self._scan(self.parts(partitions)).selectExpr(*self._stored_types())
+
+    def read_parts(self, parts: Collection[Part]) -> DataFrame:
+        """The declared columns of some parts, be they published, not yet published or retired."""
+        return self._scan(parts).selectExpr(*self._types)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
@@ -131,48 +138,71 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None) -> None:
         """In one step, retire `partitions` (all, if not given) and add `rows` wherever they belong."""
-        if batch and self.has_taken(batch):
+        if not self.has_taken(batch):
+            self.publish(self.write(rows), self.parts(partitions), batch)
+
+    def write(self, rows: DataFrame) -> list[Part]:
+        """Write the declared columns of `rows` into new parts, which no reader sees until they are published."""
+        write_id = f"w{uuid.uuid4().hex}"
+        folder = f"data/write_id={write_id}"
+        rows = rows.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in self._types.items()))
+        if not self.spec.partitioning:
+            rows.write.parquet(f"{self._folder.path}/{folder}")
+            return [Part(write_id, _WHOLE_TABLE)]
+        column, _, expression = self.spec.partitioning
+        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+        rows = rows.withColumn(column, F.expr(expression)).hint("rebalance", column)
+        rows.write.partitionBy(column).parquet(f"{self._folder.path}/{folder}")
+        return [Part(write_id, name.partition("=")[2]) for name in self._folder.names(folder)]
+
+    def publish(self, added: Collection[Part], retired: Collection[Part] = (), batch: Batch | None = None) -> None:
+        """Show the added parts and hide the retired ones in one step, unless `batch` is in the table already."""
+        if self.has_taken(batch):
             return
-        version = self._current()
-        if batch:
-            version.batches[batch.writer] = batch.number
-        for partition in list(version.folders if partitions is None else partitions):
-            version.folders.pop(partition, None)
-        for partition, folder in self._write(rows).items():
-            version.folders.setdefault(partition, []).append(folder)
-        version.spec, version.number = self.spec, version.number + 1
+        parts = sorted({*self._version.parts, *added}.difference(retired))
+        batches = self._version.batches | ({batch.writer: batch.number} if batch else {})
+        version = _Version(self.spec, self._version.number + 1, parts, batches)
         self._folder.publish_text(f"versions/{version.number:010}.json", json.dumps(asdict(version)))
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """`rows` with exactly the declared columns and types."""
-        return rows.selectExpr(*(f"cast({c.name} as {c.dataType.simpleString()}) as {c.name}" for c in self._schema))
+        self._version = version
 
     def compact(self) -> None:
-        """Rewrite the partitions that repeated appends have scattered over several folders."""
-        scattered = [partition for partition, folders in self._current().folders.items() if len(folders) > 1]
+        """Rewrite the partitions that repeated appends have scattered over several parts."""
+        scattered = [partition for partition in self.partitions() if len(self.parts([partition])) > 1]
         if scattered:
             self.replace(self.read(scattered), scattered)
 
-    def retired_folders(self) -> list[str]:
-        """The writes that the current version no longer uses, for a retention policy to expire."""
-        live = {folder.partition("/")[0] for folders in self._current().folders.values() for folder in folders}
-        return [f"{self._folder.path}/data/{write}" for write in self._folder.names("data") if write not in live]
-
-    def _current(self) -> _Version:
-        return _Version.latest(self._folder) or _Version(self.spec)
+    def unused_folders(self) -> list[str]:
+        """The folders of retired parts and abandoned writes, for a retention policy to expire."""
+        in_use = {self._part_folder(part) for part in self.parts()}
+        folders = [f"data/{write}" for write in self._folder.names("data")]
+        if self.spec.partitioning:
+            folders = [f"{write}/{name}" for write in folders for name in self._folder.names(write)]
+        return [f"{self._folder.path}/{folder}" for folder in folders if folder not in in_use]
+
+    def _stored_types(self) -> dict[str, str]:
+        layout = self.spec.partitioning
+        return self._types | ({layout.column: layout.kind} if layout else {})
+
+    def _part_folder(self, part: Part) -> str:
+        layout = self.spec.partitioning
+        return f"data/write_id={part.write_id}" + (f"/{layout.column}={part.partition}" if layout else "")
+
+    def _scan(self, parts: Collection[Part]) -> DataFrame:
+        columns = (self._stored_types() | {"write_id": "string"}).items()
+        if not parts:
+            nulls = (f"cast(null as {kind}) as {name}" for name, kind in columns)
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
+        return (
+            self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns))
+            .option("basePath", f"{self._folder.path}/data")
+            .parquet(*(f"{self._folder.path}/{self._part_folder(part)}" for part in parts))
+        )
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows where no reader looks yet, and return the new folder of each partition."""
-        write = f"write_id=w{uuid.uuid4().hex}"
-        path = f"{self._folder.path}/data/{write}"
-        rows = self.conform(rows)
-        if not self.spec.partitioning:
-            rows.write.parquet(path)
-            return {_WHOLE_TABLE: write}
-        column, _, expression = self.spec.partitioning
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        rows.withColumn(column, F.expr(expression)).hint("rebalance", column).write.partitionBy(column).parquet(path)
-        return {name.partition("=")[2]: f"{write}/{name}" for name in self._folder.names(f"data/{write}")}
+    def _distinct_places(self, rows: DataFrame, *columns: str) -> list[tuple[str, ...]]:
+        """The distinct values of `columns` and the partition; there are no more of them than folders."""
+        value = F.expr(self.spec.partitioning.expression) if self.spec.partitioning else F.lit(_WHOLE_TABLE)
+        places = rows.select(*columns, value.alias("value")).distinct()
+        return places.select(*columns, F.coalesce(F.col("value").cast("string"), F.lit(_NULL_PARTITION))).collect()
 
 
 @dataclass(frozen=True)
@@ -188,7 +218,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table(self, spec: TableSpec) -> Table:
-        """The table of that name, whether or not it exists yet."""
+        """Open the table of that name, whether or not it exists yet."""
         return Table(self.spark, f"{self.root}/{spec.name}", spec)
 
     def read(self, spec: TableSpec) -> DataFrame:

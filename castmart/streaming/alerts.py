@@ -6,50 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmart.functions.clock import date_of, epoch_micros
-from castmart.operators.merge import upsert
 from castmart.operators.ordered import with_maxima_before
-from castmart.runtime import materialize
 from castmart.sources.dataset import read_fact
 from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse
 from castmart.streaming.runner import replay
 
-RECORDS = TableSpec(
-    "audience_records", "user_id string, snapshot_timestamp timestamp_ntz, viewers bigint", Partitioning.by_hash("user_id")
-)
-RECORD_ALERTS = TableSpec(
-    "audience_record_alerts", f"{RECORDS.schema}, previous_record bigint, previous_record_at timestamp_ntz"
+# Every record ever set. A streamer's first one is no alert, and lies in a partition of its own.
+AUDIENCE_RECORDS = TableSpec(
+    "audience_records",
+    """user_id string, snapshot_timestamp timestamp_ntz, viewers bigint, previous_record bigint,
+        previous_record_at timestamp_ntz""",
+    Partitioning("is_alert", "boolean", "previous_record is not null"),
 )
 
 
 def raise_record_alerts(fact: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-    """Append an alert for each record broken in the batch; a streamer's first snapshot sets one silently.
+    """Append the records that the batch sets, each with the one it broke.
 
-    The records are stored last, so a batch that is repeated starts from the same state.
+    The table is the job's output and its memory at once, so a stop can't come between the two.
     """
-    records = warehouse.table(RECORDS)
+    records = warehouse.table(AUDIENCE_RECORDS)
+    records.append(find_new_records(fact, records.read()), batch)
+
+
+def find_new_records(fact: DataFrame, earlier_records: DataFrame) -> DataFrame:
+    """The moments in `fact` that top both the streamer's earlier moments and their earlier records."""
     time = "snapshot_timestamp"
-    readings = fact.select("user_id", time, F.col("viewer_count").alias("viewers")).dropna()
-    standing = records.conform(records.read())
+    # The greatest of these is the highest count, at the earliest time it was reached.
+    mark = F.struct("viewers", (-epoch_micros(F.col(time))).alias("earliness"), time)
+    is_record = F.col("best").isNull() | (F.col("viewers") > F.col("best.viewers"))
     moments = (
-        readings.withColumn("is_new", F.lit(True))
-        .unionByName(standing.withColumn("is_new", F.lit(False)))
+        fact.dropna(subset=["user_id", time, "viewer_count"])
         .groupBy("user_id", time)
-        .agg(F.max("viewers").alias("viewers"), F.bool_and("is_new").alias("is_new"))
+        .agg(F.max("viewer_count").alias("viewers"))
     )
-    # The greatest of these is the highest count, at the earliest time it was reached.
-    mark = F.struct("viewers", -epoch_micros(F.col(time)), time)
-    new_records = materialize(
+    standing = (
+        earlier_records.groupBy("user_id")
+        .agg(F.max("viewers").alias("viewers"), F.max(time).alias(time))
+        .select("user_id", mark.alias("standing"))
+    )
+    return (
         with_maxima_before(moments, ["user_id"], date_of(time), time, best=mark)
-        .where("is_new and (best is null or viewers > best.viewers)")
+        .where(is_record)
+        .join(standing, "user_id", "left")
+        .withColumn("best", F.greatest("best", "standing"))
+        .where(is_record)
         .select(
-            *standing.columns,
+            *moments.columns,
             F.col("best.viewers").alias("previous_record"),
             F.col(f"best.{time}").alias("previous_record_at"),
         )
     )
-    warehouse.table(RECORD_ALERTS).append(new_records.dropna(subset="previous_record"), batch)
-    latest = new_records.groupBy("user_id").agg(F.max(time).alias(time), F.max("viewers").alias("viewers"))
-    upsert(records, latest, ["user_id"], batch=batch)
 
 
 def streaming_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +64,4 @@ def streaming_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     fact = read_fact(spark, data_dir).select("user_id", "snapshot_timestamp", "viewer_count")
     replay(raise_record_alerts, fact, "snapshot_timestamp", warehouse)
-    return warehouse.read(RECORD_ALERTS)
+    return warehouse.read(AUDIENCE_RECORDS).where("is_alert").drop("is_alert")

@@ -46,9 +46,13 @@ def update_hourly_metrics(raw: DataFrame, warehouse: Warehouse, batch: Batch) ->
         .groupBy("hour_start", "game_id", "stream_id", "pulled_at")
         .agg(F.max("viewer_count").alias("viewers"))
         .groupBy("hour_start", "game_id")
-        .agg(F.count("*").alias("readings"), F.sum("viewers").alias("total_viewers"), F.max("viewers").alias("max_viewers"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.sum("viewers").alias("total_viewers"),
+            F.max("viewers").alias("max_viewers"),
+        )
     )
-    metrics.replace(metrics.conform(metrics.read(days)).where(~is_touched).unionByName(recomputed), days, batch)
+    metrics.replace(metrics.read(days).where(~is_touched).drop("pull_date").unionByName(recomputed), days, batch)
 
 
 def streaming_hourly_game_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castmart.functions.clock import floor_time
-from castmart.runtime import materialize
+from castmart.runtime import concurrently, materialize
 from castmart.sources.dataset import read_fact
 from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse
 from castmart.streaming.runner import replay
@@ -23,8 +24,8 @@ SESSIONS = TableSpec(
     Partitioning("is_open", "boolean", "is_open"),
 )
 # A row per broadcast, so that distinct broadcasts can be counted without holding a set per streamer.
-OPEN_SESSION_PARTS = TableSpec(
-    "open_session_parts",
+OPEN_SESSION_PIECES = TableSpec(
+    "open_session_pieces",
     """user_id string, stream_id string, session_start timestamp_ntz, session_end timestamp_ntz,
         snapshot_count bigint, peak_viewers bigint""",
 )
@@ -33,9 +34,9 @@ OPEN_SESSION_PARTS = TableSpec(
 def track_sessions(fact: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
     """Extend the open sessions by a batch, append those that have ended, and replace those still open.
 
-    The open parts are stored last, so a batch that is repeated starts from the same state.
+    The open pieces are stored last, so a batch that is repeated starts from the same state.
     """
-    open_parts = warehouse.table(OPEN_SESSION_PARTS)
+    sessions, open_pieces = warehouse.table(SESSIONS), warehouse.table(OPEN_SESSION_PIECES)
     arrived = fact.dropna(subset="user_id").select(
         "user_id",
         "stream_id",
@@ -44,35 +45,38 @@ def track_sessions(fact: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
         F.lit(1).alias("snapshot_count"),
         F.col("viewer_count").alias("peak_viewers"),
     )
-    parts = materialize(join_into_sessions(arrived.unionByName(open_parts.read()), SESSION_GAP))
-    stream_time = parts.agg(F.max("session_end")).scalar()
-    parts = parts.withColumn("is_open", F.col("session_end") + F.lit(SESSION_GAP) >= stream_time)
-    sessions = parts.groupBy("user_id", "session_start", "session_end", "is_open").agg(
+    pieces = materialize(join_into_sessions(arrived.unionByName(open_pieces.read()), SESSION_GAP))
+    stream_time = pieces.agg(F.max("session_end")).scalar()
+    pieces = pieces.withColumn("is_open", F.col("session_end") + F.lit(SESSION_GAP) >= stream_time)
+    summaries = pieces.groupBy("user_id", "session_start", "session_end", "is_open").agg(
         *_totals(), F.count("stream_id").alias("broadcasts")
     )
-    warehouse.table(SESSIONS).replace(sessions, ["true"], batch)
-    open_parts.replace(parts.where("is_open"), batch=batch)
+    summarized, still_open = concurrently(
+        warehouse.spark, partial(sessions.write, summaries), partial(open_pieces.write, pieces.where("is_open"))
+    )
+    sessions.publish(summarized, sessions.parts(["true"]), batch)
+    open_pieces.publish(still_open, open_pieces.parts(), batch)
 
 
-def join_into_sessions(parts: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge a streamer's parts that lie at most `gap` apart, into one row per session and broadcast.
+def join_into_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Merge a streamer's pieces that lie at most `gap` apart, into one row per session and broadcast.
 
-    Parts that end in the same slot of length `gap` always belong together. So only one row per streamer
+    Pieces that end in the same slot of length `gap` always belong together. So only one row per streamer
     and slot has to be put in order, however many rows the streamer has.
     """
     slot = ["user_id", "slot"]
-    parts = parts.withColumn("slot", floor_time(F.col("session_end"), gap))
+    pieces = pieces.withColumn("slot", floor_time(F.col("session_end"), gap))
     in_order = Window.partitionBy("user_id").orderBy("slot")
     continues = F.col("first") <= F.lag("last").over(in_order) + F.lit(gap)
     spans = (
-        parts.groupBy(*slot)
+        pieces.groupBy(*slot)
         .agg(F.min("session_start").alias("first"), F.max("session_end").alias("last"))
         .withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
         .withColumn("session_start", F.max("opening").over(in_order))
         .withColumn("session_end", F.max("last").over(Window.partitionBy("user_id", "session_start")))
     )
     return (
-        parts.drop("session_start", "session_end")
+        pieces.drop("session_start", "session_end")
         .join(spans, slot)
         .groupBy("user_id", "stream_id", "session_start", "session_end")
         .agg(*_totals())

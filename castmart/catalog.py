@@ -1,31 +1,43 @@
-"""Finds the named queries, so that the command line and the tests need no list of them."""
+"""Finds the named queries and streaming jobs, so that the command line and the tests need no list of them."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from castmart import plans, streaming
+from castmart.streaming.runner import Job
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
     """The public functions of `plans` and `streaming` that take `(spark, data_dir)`, by name."""
-    modules = [
-        importlib.import_module(module.name)
-        for package in (plans, streaming)
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-    ]
     return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        name: member
+        for name, member in _public_members()
+        if inspect.isfunction(member)
+        and member.__module__.startswith((plans.__name__, streaming.__name__))
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def marts() -> dict[str, Query]:
+    """The named queries that can keep the table they write in a `target` warehouse."""
+    return {name: query for name, query in named_queries().items() if "target" in inspect.signature(query).parameters}
+
+
+def streaming_jobs() -> dict[str, Job]:
+    """The streaming jobs, by name."""
+    return {member.name: member for _, member in _public_members() if isinstance(member, Job)}
+
+
+def _public_members() -> Iterator[tuple[str, object]]:
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            members = vars(importlib.import_module(module.name))
+            yield from ((name, member) for name, member in list(members.items()) if not name.startswith("_"))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castmart.catalog import named_queries
+from castmart.catalog import marts, named_queries, streaming_jobs
 from castmart.plans.ingest.extraction import Endpoints, extract_and_land
 from castmart.plans.ingest.loading import ingest, load_landing_folder, read_raw_tables
 from castmart.plans.star import fact
@@ -21,12 +21,7 @@ from castmart.session import build_session
 from castmart.sources.dataset import read_raw_feeds, stream_table
 from castmart.sources.landing import watch_files
 from castmart.sources.warehouse import Warehouse
-from castmart.streaming.alerts import raise_record_alerts
-from castmart.streaming.hourly_metrics import update_hourly_metrics
-from castmart.streaming.landing import load_arrivals, match_pull_files
 from castmart.streaming.runner import start_job
-from castmart.streaming.sessions import track_sessions
-from castmart.streaming.star import merge_stream_loads, merge_user_loads
 
 FACT_LOADS = {
     "create": fact.create_fact,
@@ -35,17 +30,6 @@ FACT_LOADS = {
     "backfill": fact.backfill,
 }
 
-# Each streaming job's step and the table whose rows it follows; None stands for the landing folder.
-STREAMING_JOBS = {
-    "load": (load_arrivals, None),
-    "pull-status": (match_pull_files, None),
-    "fact": (merge_stream_loads, "raw_streams"),
-    "streamers": (merge_user_loads, "raw_users"),
-    "hourly-metrics": (update_hourly_metrics, "raw_streams"),
-    "sessions": (track_sessions, "fact_history"),
-    "record-alerts": (raise_record_alerts, "fact_history"),
-}
-
 _FOLDERS = {
     "source": "folder with the input tables",
     "landing": "root of the landed JSON files",
@@ -101,11 +85,18 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     refresh(Endpoints.read(spark, args.source), args.landing, Warehouse(spark, args.warehouse)).show(truncate=False)
 
 
+def _mart(spark: SparkSession, args: Namespace) -> None:
+    """build or refresh derived tables, such as histories and dashboard aggregates"""
+    for name in args.names:
+        marts()[name](spark, args.source or args.warehouse, target=Warehouse(spark, args.warehouse))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """follow the files that arrive in a folder with a streaming job"""
-    step, table = STREAMING_JOBS[args.job]
-    stream = stream_table(spark, args.watch, table) if table else watch_files(spark, args.watch)
-    start_job(step, stream, Warehouse(spark, args.warehouse), args.every).awaitTermination()
+    job = streaming_jobs()[args.job]
+    follows_landing = job.follows == "landed_files"
+    stream = watch_files(spark, args.watch) if follows_landing else stream_table(spark, args.watch, job.follows)
+    start_job(job, stream, Warehouse(spark, args.warehouse), args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -167,8 +158,11 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--select", nargs="+", choices=MODELS, default=MODELS, help="the models to build")
     load_fact.add_argument("mode", choices=FACT_LOADS)
     command(_refresh, "source", "landing", "warehouse")
+    mart = command(_mart, "warehouse")
+    mart.add_argument("names", nargs="+", choices=sorted(marts()), metavar="NAME", help="some of: %(choices)s")
+    mart.add_argument("--source", help="folder with the input tables, if not the warehouse's own")
     stream = command(_stream, "warehouse")
-    stream.add_argument("job", choices=STREAMING_JOBS)
+    stream.add_argument("job", choices=sorted(streaming_jobs()))
     stream.add_argument("--watch", required=True, help="folder in which the job's input arrives")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     query, sql = command(_query, "source"), command(_sql, "warehouse")

@@ -58,6 +58,11 @@ def strings_in(value: Column) -> Column:
     return F.filter(elements, lambda element: json_type(element) == "string").cast("array<string>")
 
 
+def json_array(elements: Column) -> Column:
+    """An array of JSON texts as the text of one JSON array."""
+    return F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))
+
+
 def as_json(columns: Sequence[Column | str]) -> Column:
     """The columns as the text of one JSON object, nulls written out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from castmart.functions.clock import date_of
 from castmart.functions.numbers import sum_or_zero
-from castmart.operators.ordered import with_maxima_before
+from castmart.operators.ordered import fits_window, with_maxima_before
 from castmart.runtime import aggregate_value, materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -53,21 +53,21 @@ def with_group_summary(rows: DataFrame, group: str, member: str) -> DataFrame:
 def join_as_of(events: DataFrame, history: DataFrame, key: str, event_time: str, history_time: str) -> DataFrame:
     """Give each event the columns of its key's latest history row at or before the event, or nulls.
 
-    `history` has at most one row per key and time, and null keys or times match nothing. The search
-    runs over distinct (key, time) moments, so any number of events can share a key. `events` is read
-    twice.
+    `history` has at most one row per key and time, and null keys or times match nothing. Both sides
+    are laid on one timeline per key, along which history rows are carried forward. If a key has too many
+    rows for that, the search runs over distinct moments, day by day, and is joined back to the events.
     """
     entry = F.struct(history_time, *(column for column in history.columns if column not in (key, history_time)))
-    moments = materialize(
-        history.select(key, F.col(history_time).alias(event_time), entry.alias("entry"))
-        .unionByName(events.select(key, event_time), allowMissingColumns=True)
-        .dropna(subset=[key, event_time])
-        .groupBy(key, event_time)
-        .agg(F.max("entry").alias("entry"))
-    )
-    known = (
-        with_maxima_before(moments, [key], date_of(event_time), event_time, earlier="entry")
-        .select(key, event_time, F.coalesce("entry", "earlier").alias("entry"))
-        .select(key, event_time, "entry.*")
-    )
-    return events.join(known, [key, event_time], "left")
+    entries = history.select(key, history_time, entry).toDF(key, event_time, "_entry").dropna()
+    timeline = materialize(events.unionByName(entries, allowMissingColumns=True))
+    is_event = F.col("_entry").isNull()
+    if fits_window(timeline, [key]):
+        so_far = Window.partitionBy(key).orderBy(event_time, is_event).rowsBetween(Window.unboundedPreceding, 0)
+        matched = timeline.withColumn("_match", F.last("_entry", ignorenulls=True).over(so_far))
+    else:
+        moments = timeline.dropna(subset=[key, event_time]).groupBy(key, event_time).agg(F.max("_entry").alias("own"))
+        matches = with_maxima_before(moments, [key], date_of(event_time), event_time, earlier="own").select(
+            key, event_time, F.coalesce("own", "earlier").alias("_match")
+        )
+        matched = timeline.join(matches, [key, event_time], "left")
+    return matched.where(is_event).select(*events.columns, "_match.*")

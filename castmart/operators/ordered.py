@@ -1,32 +1,44 @@
 """Order-dependent work on groups that may be too large for one task.
 
 A plain window sends a whole group through one task. These operators cut each group into consecutive
-blocks, do the work inside each block, and connect the blocks through one or two rows from each.
-Keys and order columns must not be null.
+blocks, do the work inside each block, and connect the blocks through one or two rows from each. Where
+that would mean a second sort of a large table, they count the groups first and use a plain window if
+all are small. Keys and order columns must not be null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from castmart.functions.clock import date_of
-from castmart.runtime import materialize
+from castmart.runtime import aggregate_value, materialize
+
+# A broadcast reaches this many snapshots after more than half a year on air.
+WINDOW_ROWS = 20_000
+
+
+def fits_window(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Count the groups, and tell whether each is small enough for a plain window."""
+    return (aggregate_value(rows.groupBy(*keys).count(), F.max("count")) or 0) <= WINDOW_ROWS
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], depth: int = 1) -> DataFrame:
     """Add `previous`: a struct of `columns` from the key's preceding row in time, null for its first.
 
-    A greater `depth` also adds the rows before that, as `previous_2`, `previous_3` and so on.
+    A greater `depth` also adds the rows before that, as `previous_2`, `previous_3` and so on. `rows` is
+    read more than once.
     """
     names = ["previous", *(f"previous_{steps}" for steps in range(2, depth + 1))]
 
     def lags(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lag(F.struct(*columns), steps).over(window) for steps, name in enumerate(names, 1)}
 
-    in_day = Window.partitionBy(*keys, "_day").orderBy(time)
+    in_group, in_day = Window.partitionBy(*keys).orderBy(time), Window.partitionBy(*keys, "_day").orderBy(time)
+    if keys and fits_window(rows, keys):
+        return rows.withColumns(lags(in_group))
     marked = rows.withColumn("_day", date_of(time)).withColumns(
         {
             **lags(in_day),
@@ -34,11 +46,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequ
             "_ends_day": F.lead(time, depth).over(in_day).isNull(),
         }
     )
-    across_midnight = (
-        marked.where("_starts_day or _ends_day")
-        .withColumns(lags(Window.partitionBy(*keys).orderBy(time)))
-        .where("_starts_day")
-    )
+    across_midnight = marked.where("_starts_day or _ends_day").withColumns(lags(in_group)).where("_starts_day")
     return marked.where("not _starts_day").unionByName(across_midnight).select(*rows.columns, *names)
 
 
@@ -69,46 +77,57 @@ def collapse_runs(
     """One row per maximal run of a key's consecutive rows that agree in `columns`; null equals null.
 
     A run has its keys and columns, `run_no` from 1, `first_seen`, `last_seen`, `next_run_at` (null for
-    the key's last run) and the sum of each named amount.
+    the key's last run) and the sum of each named amount. `rows` is read twice.
     """
-    state = F.struct(*columns)
-    day_keys = [*keys, "_day"]
-    in_day = Window.partitionBy(*day_keys).orderBy(time)
-    pieces = materialize(
-        rows.withColumn("_day", date_of(time))
-        .withColumns({"_changed": F.lag(state).over(in_day) != state, "_next": F.lead(time).over(in_day)})
-        .withColumn("_piece", F.count_if("_changed").over(_up_to_here(in_day)))
-        .groupBy(*day_keys, "_piece", *columns)
+    if fits_window(rows, keys):
+        return _runs_within(rows, keys, time, columns, amounts)
+    daily_runs = _runs_within(rows.withColumn("_day", date_of(time)), [*keys, "_day"], time, columns, amounts)
+    return _connect_days(materialize(daily_runs), keys, columns, amounts)
+
+
+def _runs_within(
+    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], amounts: Mapping[str, Column | str]
+) -> DataFrame:
+    state, in_order = F.struct(*columns), Window.partitionBy(*keys).orderBy(time)
+    return (
+        rows.withColumns({"_changed": F.lag(state).over(in_order) != state, "_next": F.lead(time).over(in_order)})
+        .withColumn("run_no", F.count_if("_changed").over(_up_to_here(in_order)).cast("int") + 1)
+        .groupBy(*keys, "run_no", *columns)
         .agg(
             F.min(time).alias("first_seen"),
             F.max(time).alias("last_seen"),
-            F.max_by("_next", time).alias("_next"),
+            F.max_by("_next", time).alias("next_run_at"),
             *(F.sum(amount).alias(name) for name, amount in amounts.items()),
         )
     )
-    by_day = Window.partitionBy(*keys).orderBy("_day")
+
+
+def _connect_days(runs: DataFrame, keys: Sequence[str], columns: Sequence[str], amounts: Iterable[str]) -> DataFrame:
+    """Number the runs of single days through, and merge those that go on past midnight."""
+    state, by_day = F.struct(*columns), Window.partitionBy(*keys).orderBy("_day")
     days = (
-        pieces.groupBy(*day_keys)
+        runs.groupBy(*keys, "_day")
         .agg(
-            F.min_by(state, "_piece").alias("opening"),
-            F.max_by(state, "_piece").alias("closing"),
-            F.max("_piece").alias("changes"),
+            F.min_by(state, "run_no").alias("opening"),
+            F.max_by(state, "run_no").alias("closing"),
+            F.max("run_no").alias("runs"),
             F.min("first_seen").alias("start"),
         )
-        .withColumn("opens_run", (~F.lag("closing").over(by_day).eqNullSafe(F.col("opening"))).cast("int"))
+        .withColumn("continued", F.lag("closing").over(by_day).eqNullSafe(F.col("opening")).cast("int"))
         .select(
-            *day_keys,
-            (F.expr("sum(opens_run + changes)").over(_up_to_here(by_day)) - F.col("changes")).alias("_first_run"),
+            *keys,
+            "_day",
+            (F.expr("sum(runs - continued)").over(_up_to_here(by_day)) - F.col("runs")).alias("_runs_before"),
             F.lead("start").over(by_day).alias("_next_day"),
         )
     )
     return (
-        pieces.join(days, day_keys)
-        .groupBy(*keys, (F.col("_first_run") + F.col("_piece")).cast("int").alias("run_no"), *columns)
+        runs.join(days, [*keys, "_day"])
+        .groupBy(*keys, (F.col("_runs_before") + F.col("run_no")).cast("int").alias("run_no"), *columns)
         .agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
-            F.max_by(F.coalesce("_next", "_next_day"), "_day").alias("next_run_at"),
+            F.max_by(F.coalesce("next_run_at", "_next_day"), "_day").alias("next_run_at"),
             *(F.sum(name).alias(name) for name in amounts),
         )
     )

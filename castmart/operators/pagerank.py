@@ -60,7 +60,8 @@ def page_rank(
     schema = state.withColumn("score", F.lit(0.0)).schema.toNullable()
     while True:
         grouped = state.withColumn("block", block_of("node")).groupBy("block")
-        scores = materialize(grouped.cogroup(links.where("is_inner").groupBy("block")).applyInPandas(solve_block, schema))
+        inner_links = links.where("is_inner").groupBy("block")
+        scores = materialize(grouped.cogroup(inner_links).applyInPandas(solve_block, schema))
         if blocks == 1:
             break
         state = materialize(_carry_across_blocks(scores, links.where("not is_inner")))

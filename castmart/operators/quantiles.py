@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from castmart.functions.numbers import magnitude_band
 from castmart.operators.ordered import with_sums_before
+from castmart.runtime import materialize
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -20,7 +21,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     `copies` counts the rows with that value, `below` those with a smaller one, and `observations` all
     of the group's.
     """
-    counts = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    counts = materialize(rows.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("copies")))
     sizes = counts.groupBy(*keys).agg(F.sum("copies").alias("observations"))
     return with_sums_before(counts, keys, magnitude_band(F.col(value)), value, below="copies").join(sizes, list(keys))
 

@@ -2,5 +2,5 @@
 
 Each module offers its work twice: as functions on DataFrames and warehouses, to be composed, and as
 named queries `(spark, data_dir) -> DataFrame` that run it over a dataset folder. Named queries that
-write tables do so in a scratch warehouse and leave the dataset untouched.
+write tables do so in a scratch warehouse, unless they are given a `target`, and leave the dataset untouched.
 """

@@ -50,7 +50,8 @@ def rank_games_by_inflow(fact: DataFrame) -> DataFrame:
     switches = steps.where("source <> target")
     scores = page_rank(steps.select(F.col("target").alias("node")).distinct(), switches)
     for end, name in (("target", "switches_in"), ("source", "switches_out")):
-        scores = scores.join(switches.groupBy(F.col(end).alias("node")).agg(F.sum("weight").alias(name)), "node", "left")
+        totals = switches.groupBy(F.col(end).alias("node")).agg(F.sum("weight").alias(name))
+        scores = scores.join(totals, "node", "left")
     return scores.fillna(0).select(F.col("node").alias("game_id"), "switches_in", "switches_out", "score")
 
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castmart.functions.json_text import as_json
+from castmart.functions.json_text import as_json, json_array
 from castmart.functions.landing_paths import landing_path
 from castmart.operators.batching import with_batch_numbers
 from castmart.operators.joins import union_all
@@ -96,7 +96,7 @@ def _look_up(pulls: DataFrame, ids: Column, directory: DataFrame, key: str) -> D
         .groupBy(*PULL)
         .agg(
             F.count("record").alias("record_count"),
-            F.concat(F.lit("["), F.array_join(F.sort_array(F.collect_list("record")), ","), F.lit("]")).alias("content"),
+            json_array(F.sort_array(F.collect_list("record"))).alias("content"),
         )
     )
 

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from castmart.functions.clock import utc_now
 from castmart.functions.json_text import is_json
 from castmart.functions.landing_paths import holding_folder, pull_time
-from castmart.operators.joins import union_all
 from castmart.operators.ranking import keep_first
 from castmart.plans.ingest.extraction import Endpoints, extract_and_land
 from castmart.runtime import concurrently, materialize, scratch_folder
 from castmart.sources.dataset import BY_LOAD_DATE, RAW_SCHEMA, SCHEMAS, read_table
-from castmart.sources.feeds import FEEDS, Field, flatten
+from castmart.sources.feeds import FEEDS, Field, all_feeds, flatten
 from castmart.sources.landing import list_files, with_content, write_files
 from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse
 
@@ -88,12 +87,15 @@ def load_landing_folder(landing: str, warehouse: Warehouse, loaded_at: Column |
     is checked again by every run, but counts as a new attempt only once its content has changed.
     """
     finish_pending_load(warehouse)
-    history = warehouse.read(LOAD_LOG)
     was_loaded = F.col("status") == "loaded"
-    done = history.where(was_loaded).select("file_path", F.lit(True).alias("is_done")).distinct()
-    listed = materialize(feed_files(list_files(warehouse.spark, landing)).join(done, "file_path", "left"))
-    waiting = with_content(listed.where(F.col("is_done").isNull()), landing).withColumn("checksum", _checksum())
-    changed = waiting.join(history.where(~was_loaded), ["file_path", "checksum"], "left_anti")
+    tried = (
+        warehouse.read(LOAD_LOG)
+        .groupBy("file_path")
+        .agg(F.bool_or(was_loaded).alias("is_done"), F.max_by("checksum", "landed_at").alias("tried_checksum"))
+    )
+    listed = materialize(feed_files(list_files(warehouse.spark, landing)).join(tried, "file_path", "left"))
+    waiting = with_content(listed.where("is_done is not true"), landing)
+    changed = waiting.where(~_checksum().eqNullSafe(F.col("tried_checksum")))
     loaded = load_files(changed, warehouse, loaded_at).where(was_loaded)
     return listed.join(loaded.select("file_path", "status", "record_count"), "file_path", "left").select(
         "file_path",
@@ -124,9 +126,8 @@ def read_raw_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def count_raw_records(raw: dict[str, DataFrame]) -> DataFrame:
     """Per feed and record id: its copies, the files that hold it and its latest pull."""
-    files = union_all(rows.withColumn("feed", F.lit(feed)) for feed, rows in raw.items())
     return (
-        flatten(files.withColumn("pulled_at", pull_time(F.col("file_path"))), {"record_id": Field("id")})
+        flatten(all_feeds(raw).withColumn("pulled_at", pull_time(F.col("file_path"))), {"record_id": Field("id")})
         .groupBy("feed", "record_id")
         .agg(
             F.count("*").alias("copies"),
@@ -150,7 +151,7 @@ def _attempts(files: DataFrame, loaded_at: Column) -> DataFrame:
     is_valid = F.col("error_text").isNull()
     return files.withColumns({"error_text": error, "loaded_at": loaded_at, "checksum": _checksum()}).withColumns(
         {
-            "load_id": F.xxhash64("file_path", "loaded_at", "checksum"),
+            "load_id": F.xxhash64("file_path", "landed_at", "loaded_at", "checksum"),
             "status": F.when(is_valid, "loaded").otherwise("failed"),
             "file_bytes": F.coalesce(F.octet_length(content), F.lit(0)),
             "record_count": F.when(is_valid, F.coalesce(F.json_array_length(content), F.lit(0))),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from typing import Any, NamedTuple
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +16,21 @@ log = logging.getLogger(__name__)
 
 
 class Learned(NamedTuple):
-    """A job's rows, and a few figures that tell how well it did; None where nothing could be measured."""
+    """A job's rows, the model behind them, and a few figures that tell how well it did.
+
+    The model is a fitted MLlib model or a table of weights, either of which can be saved. None stands
+    where there was nothing to learn from or to measure.
+    """
 
     rows: DataFrame
+    model: Model | DataFrame | None
     metrics: dict[str, Any]
 
 
-def reported(job: str, rows: DataFrame, metrics: dict[str, Any]) -> Learned:
-    """Log a job's figures and bundle them with its rows."""
+def reported(job: str, rows: DataFrame, model: Model | DataFrame | None, metrics: dict[str, Any]) -> Learned:
+    """Log a job's figures and bundle them with its rows and model."""
     log.info("%s: %s", job, metrics)
-    return Learned(rows, metrics)
+    return Learned(rows, model, metrics)
 
 
 def area_under_roc(rows: DataFrame, probability: str, outcome: str) -> float | None:
@@ -33,4 +39,5 @@ def area_under_roc(rows: DataFrame, probability: str, outcome: str) -> float | N
         F.count_if(F.col(outcome)).cast("double").alias("hits"), F.count_if(~F.col(outcome)).alias("misses")
     )
     ranked = with_sums_before(tallies, [], F.floor(F.col(probability) * 4096), probability, misses_below="misses")
-    return aggregate_value(ranked, F.expr("try_divide(sum(hits * (misses_below + misses / 2)), sum(hits) * sum(misses))"))
+    pairs_in_order = F.expr("sum(hits * (misses_below + misses / 2))")
+    return aggregate_value(ranked, F.try_divide(pairs_in_order, F.sum("hits") * F.sum("misses")))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmart.functions.numbers import sum_or_zero
+from castmart.operators.joins import as_lookup
 from castmart.operators.ordered import with_previous
 from castmart.plans.reports.measures import hours_watched
 from castmart.plans.reports.star_reports import rank_streamers_by_viewers
@@ -56,14 +57,15 @@ def score_inflation(fact: DataFrame, threshold: float = INFLATED_FROM_SCORE) ->
 
 def without_inflated(fact: DataFrame, threshold: float = INFLATED_FROM_SCORE) -> DataFrame:
     """The fact without the broadcasts judged inflated, to feed into any ranking."""
-    return fact.join(score_inflation(fact, threshold).where("is_inflated"), "stream_id", "left_anti")
+    inflated = score_inflation(fact, threshold).where("is_inflated").select("stream_id")
+    return fact.join(as_lookup(inflated), "stream_id", "left_anti")
 
 
 def _surprise(seen: Column, expected: Column, trials: Column) -> Column:
     """Minus the decimal logarithm of Chernoff's bound on the chance of at least `seen` successes."""
     rest = trials - seen
-    divergence = seen * F.log10(seen / expected) + F.when(rest > 0, rest * F.log10(rest / (trials - expected))).otherwise(0)
-    return F.when(seen > expected, divergence).otherwise(0.0)
+    of_rest = F.when(rest > 0, rest * F.log10(rest / (trials - expected))).otherwise(0)
+    return F.when(seen > expected, seen * F.log10(seen / expected) + of_rest).otherwise(0.0)
 
 
 def inflated_audience_detection(spark: SparkSession, data_dir: str) -> DataFrame:

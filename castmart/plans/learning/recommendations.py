@@ -54,7 +54,7 @@ def recommend_games(fact: DataFrame, count: int = 5, neighbours: int = NEIGHBOUR
     rows = materialize(ranked.select("user_id", "place", "game_id", "score"))
     taken_up = later.toDF("game_id", "user_id").join(history, _PAIR, "left_anti")
     testable = taken_up.join(history.select("user_id").distinct(), "user_id", "left_semi")
-    return reported("game recommendations", rows, _hit_rates(testable, model=rows, baseline=popular))
+    return reported("game recommendations", rows, votes, _hit_rates(testable, model=rows, baseline=popular))
 
 
 def popular_new_games(history: DataFrame, count: int) -> DataFrame:

@@ -28,15 +28,15 @@ def forecast_returns(fact: DataFrame) -> Learned:
     training = materialize(_streamers_at(history, F.date_sub(cutoff, WEEK.days)))
     streamers = _streamers_at(days, cutoff)
     if training.isEmpty():
-        probability = F.lit(UNINFORMED_PROBABILITY)
+        model, probability = None, F.lit(UNINFORMED_PROBABILITY)
     else:
         labelled = training.withColumn("label", F.col("returned").cast("double"))
-        streamers = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(labelled).transform(streamers)
-        probability = vector_to_array(F.col("probability"))[1]
-    rows = materialize(
-        streamers.select("user_id", "active_days", "last_active_date", "returned", probability.alias("return_probability"))
-    )
-    return reported("streamer returns", rows, {"area_under_roc": area_under_roc(rows, "return_probability", "returned")})
+        model = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(labelled)
+        streamers, probability = model.transform(streamers), vector_to_array(F.col("probability"))[1]
+    columns = ["user_id", "active_days", "last_active_date", "returned", probability.alias("return_probability")]
+    rows = materialize(streamers.select(*columns))
+    metrics = {"area_under_roc": area_under_roc(rows, "return_probability", "returned")}
+    return reported("streamer returns", rows, model, metrics)
 
 
 def _streamers_at(days: DataFrame, cutoff: Column) -> DataFrame:

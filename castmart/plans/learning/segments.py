@@ -30,7 +30,7 @@ def segment_streamers(fact: DataFrame, segments: int = 5, seed: int = 7) -> Lear
     )
     audience, regularity, airtime = traits = [F.log1p("avg_viewers"), F.log("active_days"), F.log("snapshots_per_day")]
     if streamers.isEmpty():
-        rows = streamers.withColumn("segment", F.lit(0))
+        model, rows = None, streamers.withColumn("segment", F.lit(0))
     else:
         points = streamers.withColumn("features", array_to_vector(_standardized(streamers, traits)))
         model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
@@ -41,7 +41,8 @@ def segment_streamers(fact: DataFrame, segments: int = 5, seed: int = 7) -> Lear
         F.exp(F.avg(regularity)).alias("active_days"),
         F.exp(F.avg(airtime)).alias("snapshots_per_day"),
     )
-    return reported("streamer segments", rows, {"segments": [centre.asDict() for centre in sorted(centres.collect())]})
+    metrics = {"segments": [centre.asDict() for centre in sorted(centres.collect())]}
+    return reported("streamer segments", rows, model, metrics)
 
 
 def _standardized(rows: DataFrame, traits: list[Column]) -> Column:

@@ -65,9 +65,9 @@ def classify_titles(fact: DataFrame) -> Learned:
     training = titles.where(~F.col("in_last_week") & is_filled("game_id"))
     rows_per_game = training.groupBy("game_id").agg(F.sum("count").alias("rows"))
     commonest = F.lit(aggregate_value(rows_per_game, F.min(F.struct(-F.col("rows"), "game_id"))["game_id"]))
-    tested = titles.where("in_last_week")
+    tested, weights = titles.where("in_last_week"), materialize(learn_term_weights(training))
     rows = materialize(
-        tested.join(predict_games(tested, learn_term_weights(training)), "stream_title", "left").select(
+        tested.join(predict_games(tested, weights), "stream_title", "left").select(
             "stream_title", "game_id", F.coalesce("predicted_game_id", commonest).alias("predicted_game_id")
         )
     )
@@ -75,7 +75,7 @@ def classify_titles(fact: DataFrame) -> Learned:
         F.avg((F.col("game_id") == F.col("predicted_game_id")).cast("int")).alias("model_accuracy"),
         F.avg((F.col("game_id") == commonest).cast("int")).alias("baseline_accuracy"),
     )
-    return reported("game from title", rows, accuracies.collect()[0].asDict())
+    return reported("game from title", rows, weights, accuracies.collect()[0].asDict())
 
 
 def game_from_title(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,9 +52,10 @@ def forecast_next_viewers(fact: DataFrame) -> Learned:
     training = steps.where(~in_last_week).withColumn("label", F.log1p("actual_viewers") - level)
     tested = steps.where(in_last_week)
     if training.isEmpty():
-        forecast = F.col("previous_viewers").cast("double")
+        model, forecast = None, F.col("previous_viewers").cast("double")
     else:
-        tested = LinearRegression(solver="normal", regParam=1e-4).fit(training).transform(tested)
+        model = LinearRegression(solver="normal", regParam=1e-4).fit(training)
+        tested = model.transform(tested)
         step = F.least(F.col("prediction"), F.lit(MAX_LOG_STEP))
         forecast = F.greatest(F.expm1(level + step), F.lit(0.0))
     rows = tested.select(
@@ -63,7 +64,7 @@ def forecast_next_viewers(fact: DataFrame) -> Learned:
     errors = rows.agg(
         _log_error("predicted_viewers").alias("model_error"), _log_error("previous_viewers").alias("baseline_error")
     )
-    return reported("next snapshot viewers", rows, errors.collect()[0].asDict())
+    return reported("next snapshot viewers", rows, model, errors.collect()[0].asDict())
 
 
 def _features() -> dict[str, Column]:

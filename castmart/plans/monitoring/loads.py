@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmart.functions.clock import HOUR, date_of, floor_time, seconds_between, time_literal
+from castmart.functions.landing_paths import collector_of, conventional_feed
 from castmart.functions.numbers import sum_or_zero
 from castmart.operators.quantiles import ranked_values, value_at_rank
 from castmart.plans.star.staging import with_pull_time
 from castmart.runtime import aggregate_value, materialize
 from castmart.sources.dataset import read_table
-from castmart.sources.feeds import PULL_INTERVAL
+from castmart.sources.feeds import FEEDS, PULL_INTERVAL
 
 DAY = timedelta(hours=24)
 
@@ -59,6 +60,28 @@ def daily_lag(load_log: DataFrame, late_after: timedelta = PULL_INTERVAL) -> Dat
     )
 
 
+def measure_freshness(load_log: DataFrame, stale_after: timedelta = HOUR, now: datetime | None = None) -> DataFrame:
+    """Per collector and feed, the newest pull that is loaded and its age at `now`, by default the log's end.
+
+    A feed is `behind` once a pull is overdue by a whole interval, then `stale`; else `fresh` or `never_loaded`.
+    """
+    path, behind = F.col("file_path"), F.col("seconds_behind")
+    present = time_literal(now or aggregate_value(load_log, F.max("loaded_at")))
+    status = (
+        F.when(behind.isNull(), "never_loaded")
+        .when(behind > stale_after.total_seconds(), "stale")
+        .when(behind > 2 * PULL_INTERVAL.total_seconds(), "behind")
+        .otherwise("fresh")
+    )
+    return (
+        with_pull_time(load_log.where(F.col("feed").isin(*FEEDS) & (conventional_feed(path) == F.col("feed"))))
+        .groupBy(collector_of(path).alias("collector"), "feed")
+        .agg(F.max(F.when(F.col("status") == "loaded", F.col("pulled_at"))).alias("last_pulled_at"))
+        .withColumn("seconds_behind", seconds_between(F.col("last_pulled_at"), present).cast("double"))
+        .withColumn("status", status)
+    )
+
+
 def copy_history_last_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 24 hours' attempts to load a streams file, with their outcomes."""
     return recent_attempts(read_table(spark, data_dir, "load_log")).where(F.col("feed") == "streams").drop("feed")
@@ -72,3 +95,8 @@ def load_usage_last_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fresh each feed was on each day, and how many of its files came late or never."""
     return daily_lag(read_table(spark, data_dir, "load_log"))
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each collector's feeds lag behind, to catch one that has stopped and so leaves no gap."""
+    return measure_freshness(read_table(spark, data_dir, "load_log"))

@@ -19,6 +19,8 @@ TEXT_COLUMNS = ("stream_id", "user_id", "game_id", "stream_title", "language")
 
 def find_orphans(fact: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The values of a foreign key that `known` lacks, with the rows and viewers that reports lose by them."""
+    # No anti join: Spark would move that ahead of the aggregation, and shuffle all rows of a hot key to one task.
+    flagged = known.select(key, F.lit(True).alias("is_known")).distinct()
     return (
         fact.dropna(subset=key)
         .groupBy(key)
@@ -28,7 +30,9 @@ def find_orphans(fact: DataFrame, known: DataFrame, key: str) -> DataFrame:
             F.min("snapshot_timestamp").alias("first_seen"),
             F.max("snapshot_timestamp").alias("last_seen"),
         )
-        .join(known.select(key).distinct(), key, "left_anti")
+        .join(flagged, key, "left")
+        .where(F.col("is_known").isNull())
+        .drop("is_known")
         .withColumnRenamed(key, "key_value")
         .select(F.lit(key).alias("key_column"), "*")
     )

@@ -2,8 +2,12 @@ WITH
 elements AS (
     SELECT split_part(file_path, '/', 1) AS collector, ${path_time} AS pulled_at, feed, element ->> 'id' AS id,
            element ->> 'user_id' AS user_id, nullif(element ->> 'game_id', '') AS game_id
-    FROM (SELECT feed, file_path, element FROM ${raw_elements} UNION ALL SELECT 'streams', file_path, NULL FROM raw_streams)
-    WHERE regexp_full_match(file_path, '[^/]+/' || feed || '/' || feed || '_\d{8}_\d{6}\.json') AND pulled_at IS NOT NULL
+    FROM (
+        SELECT feed, file_path, element FROM ${raw_elements}
+        UNION ALL SELECT 'streams', file_path, NULL FROM raw_streams
+    )
+    WHERE regexp_full_match(file_path, '[^/]+/' || feed || '/' || feed || '_\d{8}_\d{6}\.json')
+      AND pulled_at IS NOT NULL
 ),
 answers AS (SELECT DISTINCT collector, pulled_at, feed, id FROM elements)
 SELECT s.collector, s.pulled_at,

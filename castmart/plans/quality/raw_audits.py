@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castmart.functions.casts import cast_or_null
-from castmart.functions.json_text import as_json, json_type, read_json, read_objects
+from castmart.functions.json_text import as_json, is_json, json_type, read_json, read_objects
 from castmart.functions.landing_paths import collector_of, conventional_feed
 from castmart.operators.joins import union_all
 from castmart.plans.star.models import DATA_TESTS
 from castmart.plans.star.staging import SNAPSHOT_KEY, stream_elements, with_pull_time
 from castmart.sources.dataset import read_raw, read_raw_feeds
-from castmart.sources.feeds import STREAM_FIELDS, Field, flatten
+from castmart.sources.feeds import STREAM_FIELDS, Field, all_feeds, flatten
 from castmart.sources.warehouse import TableSpec, Warehouse
 
 BAD_STREAM_FIELDS = TableSpec(
@@ -48,6 +48,28 @@ def find_bad_fields(raw_streams: DataFrame) -> DataFrame:
     )
 
 
+def find_unreadable_files(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """The files with a raw row that is no JSON array: why, and whether another load of them is one."""
+    text = F.col("raw_json")
+    problem = (
+        F.when(text.isNull() | (text == ""), "no_text")
+        .when(~is_json(text), "invalid_json")
+        .when(~text.rlike(r"\A\s*\["), "not_an_array")
+    )
+    return (
+        all_feeds(raw)
+        .withColumn("finding", problem)
+        .groupBy("feed", "file_path")
+        .agg(
+            F.min("finding").alias("problem"),
+            F.count("finding").alias("unreadable_rows"),
+            (F.count("finding") < F.count("*")).alias("is_recovered"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+        .where(F.col("unreadable_rows") > 0)
+    )
+
+
 def find_repeated_streams(raw_streams: DataFrame) -> DataFrame:
     """The streams that occur more than once in a snapshot, and how far their viewer counts differ."""
     return (
@@ -65,10 +87,8 @@ def find_repeated_streams(raw_streams: DataFrame) -> DataFrame:
 
 def profile_payload_fields(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Every top-level field and JSON type that each feed's objects carry, how often, and when."""
-    files = union_all(rows.withColumn("feed", F.lit(feed)) for feed, rows in raw.items())
-    objects = files.select(
-        "feed", "loaded_at", F.explode(read_json(F.col("raw_json"), "array<map<string, variant>>")).alias("object")
-    ).where(F.col("object").isNotNull())
+    elements = F.explode(read_json(F.col("raw_json"), "array<map<string, variant>>"))
+    objects = all_feeds(raw).select("feed", "loaded_at", elements.alias("object")).where(F.col("object").isNotNull())
     # Each object is counted at its first field, or at the one null row that an empty object leaves.
     fields = (
         objects.select("feed", "loaded_at", F.posexplode_outer("object").alias("place", "field_name", "value"))
@@ -122,9 +142,9 @@ def check_lookups(raw: Mapping[str, DataFrame]) -> DataFrame:
     return ids.groupBy(*pull).agg(*counts)
 
 
-def bad_stream_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_stream_fields(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Quarantine the stream elements with missing or uncastable fields, and list each problem."""
-    quarantine = Warehouse.scratch(spark).table(BAD_STREAM_FIELDS)
+    quarantine = (target or Warehouse.scratch(spark)).table(BAD_STREAM_FIELDS)
     quarantine.replace(find_bad_fields(read_raw(spark, data_dir, "streams")))
     return quarantine.read().drop("element")
 
@@ -142,3 +162,8 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pull's users and games files cover the ids in its streams file."""
     return check_lookups(read_raw_feeds(spark, data_dir))
+
+
+def unreadable_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded files that staging gets nothing from, so that they can be fetched again."""
+    return find_unreadable_files(read_raw_feeds(spark, data_dir))

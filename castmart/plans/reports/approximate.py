@@ -103,8 +103,8 @@ def approx_viewer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_viewer_percentiles(read_fact(spark, data_dir))
 
 
-def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_weekly_reach(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Store daily sketches of each game's streamers, and answer the trailing week from them alone."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = target or Warehouse.scratch(spark)
     store_daily_reach(read_fact(spark, data_dir), warehouse)
     return trailing_week_reach(warehouse.read(DAILY_REACH))

@@ -59,7 +59,9 @@ def measure_turnover(fact: DataFrame) -> DataFrame:
     snapshots = materialize(
         with_previous(rows, ["stream_id"], time, [time, "viewers"])
         .groupBy(time, F.col(f"previous.{time}").alias("last_seen"))
-        .agg(F.count("*").alias("streams"), F.sum("viewers").alias("viewers"), F.sum("previous.viewers").alias("before"))
+        .agg(
+            F.count("*").alias("streams"), F.sum("viewers").alias("viewers"), F.sum("previous.viewers").alias("before")
+        )
         .groupBy(time)
         .agg(
             F.max(F.struct("last_seen", "streams", "viewers", "before")).alias("latest"),

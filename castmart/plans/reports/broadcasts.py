@@ -11,7 +11,6 @@ from castmart.functions.clock import HOUR, MICROSECOND, epoch_micros, whole_step
 from castmart.functions.text import is_filled
 from castmart.operators.ordered import collapse_runs, with_previous
 from castmart.plans.reports.measures import categorized, hours_watched
-from castmart.runtime import materialize
 from castmart.sources.dataset import read_fact
 from castmart.sources.feeds import PULL_INTERVAL
 
@@ -120,14 +119,13 @@ def audience_over_age(fact: DataFrame) -> DataFrame:
     """The mean audience, absolute and relative to each broadcast's peak, by quarter hours since its start."""
     start, snapshot = F.col("started_at_timestamp"), F.col("snapshot_timestamp")
     age_minutes = whole_steps(start, snapshot, PULL_INTERVAL) * (PULL_INTERVAL.seconds // 60)
-    by_age = materialize(
+    return (
         fact.where(F.col("stream_id").isNotNull() & (F.col("viewer_count") >= 0) & (start <= snapshot))
         .groupBy("stream_id", age_minutes.alias("age_minutes"))
         .agg(F.count("*").alias("rows"), F.sum("viewer_count").alias("viewers"), F.max("viewer_count").alias("most"))
-    )
-    peaks = by_age.groupBy("stream_id").agg(F.max("most").alias("peak")).where("peak > 0")
-    return (
-        by_age.join(peaks, "stream_id")
+        # However many rows a broadcast has, it brings one per quarter hour to this window.
+        .withColumn("peak", F.max("most").over(Window.partitionBy("stream_id")))
+        .where(F.col("peak") > 0)
         .groupBy("age_minutes")
         .agg(
             F.sum("rows").alias("observations"),
@@ -138,6 +136,29 @@ def audience_over_age(fact: DataFrame) -> DataFrame:
     )
 
 
+def estimate_missed_readings(fact: DataFrame) -> DataFrame:
+    """Per broadcast with holes between its counts: how many readings it lacks, and the hours watched in them.
+
+    The time between two counts is taken to the nearest pull interval, and the audience is assumed to
+    move in a straight line between them.
+    """
+    time = "snapshot_timestamp"
+    readings = fact.where(F.col("stream_id").isNotNull() & (F.col("viewer_count") >= 0))
+    missed = whole_steps(F.col(f"previous.{time}"), F.col(time) + F.lit(PULL_INTERVAL / 2), PULL_INTERVAL) - 1
+    mean_viewers = F.col("viewer_count") / 2 + F.col("previous.viewer_count") / 2
+    return (
+        with_previous(readings, ["stream_id"], time, [time, "viewer_count"])
+        .where(missed > 0)
+        .groupBy("stream_id")
+        .agg(
+            F.count("*").alias("gaps"),
+            F.sum(missed).alias("missed_readings"),
+            F.max(missed).alias("longest_gap"),
+            hours_watched(F.sum(missed * mean_viewers)).alias("missed_hours_watched"),
+        )
+    )
+
+
 def broadcast_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots rolled up to one row per broadcast."""
     return summarize_broadcasts(read_fact(spark, data_dir))
@@ -161,3 +182,8 @@ def viewer_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_by_stream_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """How audiences build and fade in the course of a broadcast."""
     return audience_over_age(read_fact(spark, data_dir))
+
+
+def broadcast_gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much lost snapshots and missing counts understate each broadcast's hours watched."""
+    return estimate_missed_readings(read_fact(spark, data_dir))

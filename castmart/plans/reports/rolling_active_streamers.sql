@@ -6,7 +6,8 @@ active AS (
     WHERE user_id IS NOT NULL
 ),
 calendar AS (
-    SELECT unnest(generate_series(min(active_date), max(active_date), INTERVAL 1 DAY))::DATE AS snapshot_date FROM active
+    SELECT unnest(generate_series(min(active_date), max(active_date), INTERVAL 1 DAY))::DATE AS snapshot_date
+    FROM active
 ),
 recent AS (
     SELECT snapshot_date, user_id, first_date,

@@ -38,7 +38,7 @@ def rank_games_by_streams(fact: DataFrame, games: DataFrame, streamers: DataFram
         F.sum("viewer_count").alias("viewers"), F.count("viewer_count").alias("readings")
     )
     if streamers is not None:
-        broadcasts = broadcasts.join(streamers, "user_id", "left_semi")
+        broadcasts = broadcasts.join(streamers.select("user_id"), "user_id")
     return (
         broadcasts.join(as_lookup(games.select("game_id", "game_name")), "game_id")
         .groupBy("game_name")

@@ -74,7 +74,8 @@ def count_active_streamers(fact: DataFrame) -> DataFrame:
     streamer's previous active day didn't cover turns the distinct count into a plain sum.
     """
     # A streamer has at most one row per calendar date in this window.
-    pause = F.datediff("snapshot_date", F.lag("snapshot_date").over(Window.partitionBy("user_id").orderBy("snapshot_date")))
+    by_date = Window.partitionBy("user_id").orderBy("snapshot_date")
+    pause = F.datediff("snapshot_date", F.lag("snapshot_date").over(by_date))
     arrivals = materialize(
         fact.dropna(subset="user_id")
         .select("user_id", snapshot_date())

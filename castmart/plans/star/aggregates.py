@@ -72,7 +72,8 @@ def refresh_streamer_days(fact: DataFrame, raw_streams: DataFrame, warehouse: Wa
     snapshot = F.col("snapshot_timestamp")
     columns = ["stream_id", snapshot, "user_id", "viewer_count", snapshot.cast("date").alias("snapshot_date")]
     counted_until = aggregate_value(metrics.read(metrics.partitions()[-1:]), F.max("last_seen"))
-    staged = stage_streams(loads_after(raw_streams, aggregate_value(fact, F.max(snapshot))), ["user_id", "viewer_count"])
+    newer_loads = loads_after(raw_streams, aggregate_value(fact, F.max(snapshot)))
+    staged = stage_streams(newer_loads, ["user_id", "viewer_count"])
     loaded, stored = materialize(staged.select(*columns).dropna()), fact.select(*columns)
     days = metrics.partitions_of(stored.where(snapshot > time_literal(counted_until)).unionByName(loaded))
     if days:
@@ -100,22 +101,22 @@ def build_cube(fact: DataFrame) -> DataFrame:
     )
 
 
-def game_snapshot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_snapshot_metrics(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Write the table of streams and viewers per snapshot and game, and return it."""
-    metrics = Warehouse.scratch(spark).table(GAME_SNAPSHOT_METRICS)
+    metrics = (target or Warehouse.scratch(spark)).table(GAME_SNAPSHOT_METRICS)
     metrics.replace(measure_games_per_snapshot(read_fact(spark, data_dir)))
     return metrics.read().drop("snapshot_date")
 
 
-def streamer_daily_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamer_daily_metrics_refresh(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Build the daily streamer metrics from the fact, merge in the newer raw loads, and return them."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = target or Warehouse.scratch(spark)
     refresh_streamer_days(read_fact(spark, data_dir), read_raw(spark, data_dir, "streams"), warehouse)
     return warehouse.read(STREAMER_DAILY_METRICS).drop("last_seen")
 
 
-def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_cube(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Write the cube over day, game and language, and return it."""
-    cube = Warehouse.scratch(spark).table(DASHBOARD_CUBE)
+    cube = (target or Warehouse.scratch(spark)).table(DASHBOARD_CUBE)
     cube.replace(build_cube(read_fact(spark, data_dir)))
     return cube.read()

@@ -33,15 +33,15 @@ def merge_into_dimension(staged: DataFrame, dimension: Table, key: str, batch: B
     upsert(dimension, dimension_rows(staged), [key], resolve=partial(keep_first, keys=[key], order=order), batch=batch)
 
 
-def dim_streamers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_streamers(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Rebuild the streamer dimension from each user's newest profile, and return it."""
-    dimension = Warehouse.scratch(spark).table(DIM_STREAMERS)
+    dimension = (target or Warehouse.scratch(spark)).table(DIM_STREAMERS)
     rebuild_dimension(stage_users(read_raw(spark, data_dir, "users"), STREAMER_COLUMNS), dimension)
     return dimension.read().select(*STREAMER_COLUMNS)
 
 
-def dim_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_games(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Rebuild the game dimension from each game's newest record, and return it."""
-    dimension = Warehouse.scratch(spark).table(DIM_GAMES)
+    dimension = (target or Warehouse.scratch(spark)).table(DIM_GAMES)
     rebuild_dimension(stage_games(read_raw(spark, data_dir, "games")), dimension)
     return dimension.read().select(*GAME_COLUMNS)

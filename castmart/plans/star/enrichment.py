@@ -12,7 +12,7 @@ from castmart.operators.joins import as_lookup, join_as_of
 from castmart.plans.star.history import profile_observations
 from castmart.plans.star.models import BY_SNAPSHOT_DATE, GAME_COLUMNS
 from castmart.plans.star.staging import SNAPSHOT_KEY, stage_games, stage_streams, stage_users
-from castmart.runtime import concurrently, materialize
+from castmart.runtime import concurrently
 from castmart.sources.dataset import read_fact, read_raw
 from castmart.sources.warehouse import TableSpec, Warehouse
 
@@ -27,12 +27,12 @@ STAR_WIDE = TableSpec(
 
 def widen_fact(fact: DataFrame, streamers: DataFrame, games: DataFrame) -> DataFrame:
     """The fact rows whose streamer and game are both known, with the current values of each."""
-    streamers, games = concurrently(
-        fact.sparkSession,
-        partial(as_lookup, streamers.select("user_id", "display_name", F.col("created_at").alias("account_created_at"))),
-        partial(as_lookup, games.select(*GAME_COLUMNS)),
+    profiles = streamers.select("user_id", "display_name", F.col("created_at").alias("account_created_at"))
+    profiles, games = concurrently(
+        fact.sparkSession, partial(as_lookup, profiles), partial(as_lookup, games.select(*GAME_COLUMNS))
     )
-    return fact.withColumn("snapshot_date", date_of("snapshot_timestamp")).join(streamers, "user_id").join(games, "game_id")
+    dated = fact.withColumn("snapshot_date", date_of("snapshot_timestamp"))
+    return dated.join(profiles, "user_id").join(games, "game_id")
 
 
 def attach_profiles_as_of(snapshots: DataFrame, raw_users: DataFrame) -> DataFrame:
@@ -43,11 +43,11 @@ def attach_profiles_as_of(snapshots: DataFrame, raw_users: DataFrame) -> DataFra
     )
 
 
-def star_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_wide_export(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Write the fact joined to both dimensions as one table, laid out by day, and return it."""
     streamers = stage_users(read_raw(spark, data_dir, "users"), ["display_name", "created_at"])
     games = stage_games(read_raw(spark, data_dir, "games"))
-    export = Warehouse.scratch(spark).table(STAR_WIDE)
+    export = (target or Warehouse.scratch(spark)).table(STAR_WIDE)
     export.replace(widen_fact(read_fact(spark, data_dir), streamers, games))
     return export.read()
 
@@ -56,5 +56,4 @@ def point_in_time_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged snapshot with the streamer's profile as it was known at that time."""
     columns = ["user_id", "viewer_count"]
     staged = stage_streams(read_raw(spark, data_dir, "streams"), columns).dropna(subset=SNAPSHOT_KEY)
-    snapshots = materialize(staged.select(*SNAPSHOT_KEY, *columns))
-    return attach_profiles_as_of(snapshots, read_raw(spark, data_dir, "users"))
+    return attach_profiles_as_of(staged.select(*SNAPSHOT_KEY, *columns), read_raw(spark, data_dir, "users"))

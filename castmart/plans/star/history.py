@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from castmart.functions.clock import date_of
 from castmart.operators.batching import time_slice
 from castmart.operators.joins import union_all
+from castmart.operators.merge import upsert
 from castmart.operators.ordered import collapse_runs
 from castmart.operators.ranking import keep_first
 from castmart.plans.star.staging import game_elements, with_pull_time
+from castmart.runtime import materialize
 from castmart.sources.dataset import read_raw
 from castmart.sources.feeds import USER_FIELDS, flatten, last_listed_first, most_recent_first, pick
 from castmart.sources.warehouse import Partitioning, TableSpec, Warehouse
@@ -44,7 +47,7 @@ def versions_of(observations: DataFrame, key: str, time: str, tracked: Sequence[
 
     Any change of a tracked column opens a version, a return to earlier values included.
     """
-    return collapse_runs(observations, [key], time, tracked).select(
+    return collapse_runs(materialize(observations), [key], time, tracked).select(
         key,
         F.col("run_no").alias("version_no"),
         *tracked,
@@ -72,32 +75,34 @@ def merge_game_history(increment: DataFrame, warehouse: Warehouse) -> None:
 
     Versions that opened before the day of the increment's earliest pull stand. Later ones are worked out
     again from the sightings since, so a late file can split or move them. Increments may come in any
-    order, and a repeated one changes no version.
+    order, and a repeated one changes nothing.
     """
     sightings, history = warehouse.table(GAME_SIGHTINGS), warehouse.table(GAME_HISTORY)
     key = ["game_id", "pulled_at"]
+    winners = partial(keep_first, keys=key, order=most_recent_first())
     seen = game_elements(with_pull_time(increment)).dropna(subset="game_id")
-    added = sightings.write(keep_first(seen, key, most_recent_first()))
+    added, _ = upsert(sightings, winners(seen), key, resolve=winners)
     if not added:
         return
     since = F.lit(min(part.partition for part in added)).cast("date")
-    sightings.publish(added)
-    reopened = keep_first(sightings.read().where(F.col("pull_date") >= since), key, most_recent_first())
+    reopened = sightings.read().where(F.col("pull_date") >= since)
     settled = history.read().where(date_of("valid_from") < since).withColumnRenamed("valid_from", "pulled_at")
     observations = union_all(rows.select(*key, *TRACKED_GAME) for rows in (settled, reopened))
     history.replace(versions_of(observations, *key, TRACKED_GAME))
 
 
-def streamer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamer_history_scd2(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Build the history of streamer profiles from all loads, and return it."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = target or Warehouse.scratch(spark)
     rebuild_streamer_history(read_raw(spark, data_dir, "users"), warehouse)
     return warehouse.read(STREAMER_HISTORY)
 
 
-def game_history_scd2_merge(spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:
+def game_history_scd2_merge(
+    spark: SparkSession, data_dir: str, target: Warehouse | None = None, increments: int = 3
+) -> DataFrame:
     """Build the history of games by merging the loads in several increments, and return it."""
-    raw, warehouse = read_raw(spark, data_dir, "games"), Warehouse.scratch(spark)
+    raw, warehouse = read_raw(spark, data_dir, "games"), target or Warehouse.scratch(spark)
     increment_no = time_slice(raw, "loaded_at", increments)
     for number in range(increments):
         merge_game_history(raw.where(increment_no == number), warehouse)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from castmart.functions.casts import cast_or_fail, cast_or_null
 from castmart.functions.json_text import read_objects
+from castmart.operators.joins import union_all
 
 FEEDS = ("streams", "users", "games")
 PULL_INTERVAL = timedelta(minutes=15)
@@ -61,6 +62,11 @@ def pick(fields: Mapping[str, Field], *columns: str) -> dict[str, Field]:
     return {column: fields[column] for column in columns}
 
 
+def all_feeds(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """The raw tables, given by feed name, as one with a `feed` column."""
+    return union_all(rows.withColumn("feed", F.lit(feed)) for feed, rows in raw.items())
+
+
 def flatten(raw: DataFrame, fields: Mapping[str, Field], *, strict: bool = False) -> DataFrame:
     """One row per element of the `raw_json` arrays, with `list_position` and the raw row's other columns.
 

@@ -29,16 +29,20 @@ _WHOLE_TABLE = ""
 
 
 class Partitioning(NamedTuple):
-    """A folder-level column (a date, truth value or plain word) and the SQL that derives it from a row."""
+    """A folder-level column (a date, truth value or plain word) and the SQL that derives it from a row.
+
+    If it has `many_values`, rows are shuffled before they are written, or each task would leave a file in each.
+    """
 
     column: str
     kind: str
     expression: str
+    many_values: bool = False
 
     @classmethod
     def by_day(cls, column: str, time: str) -> Partitioning:
         """One partition per calendar date of the `time` column."""
-        return cls(column, "date", f"cast({time} as date)")
+        return cls(column, "date", f"cast({time} as date)", many_values=True)
 
 
 class TableSpec(NamedTuple):
@@ -149,9 +153,11 @@ class Table:
         if not self.spec.partitioning:
             rows.write.parquet(f"{self._folder.path}/{folder}")
             return [Part(write_id, _WHOLE_TABLE)]
-        column, _, expression = self.spec.partitioning
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        rows = rows.withColumn(column, F.expr(expression)).hint("rebalance", column)
+        column, _, expression, many_values = self.spec.partitioning
+        rows = rows.withColumn(column, F.expr(expression))
+        if many_values:
+            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", column)
         rows.write.partitionBy(column).parquet(f"{self._folder.path}/{folder}")
         return [Part(write_id, name.partition("=")[2]) for name in self._folder.names(folder)]
 

@@ -1,6 +1,6 @@
 """Jobs that keep warehouse tables current with Structured Streaming.
 
-These jobs must count data however late it comes, so no watermark could ever release their state. They
-keep it in warehouse tables instead, where it is pruned by day or bucket, reduced before each shuffle,
-and open to queries. A job is a step function for one micro-batch, which `runner.start_job` runs.
+Most of these jobs must count data however late it comes, or remember it for good, so no watermark could
+release their state. They keep it in warehouse tables instead, where it is pruned by day, reduced before
+each shuffle, and open to queries. Where a watermark does apply, Spark's state store holds it.
 """

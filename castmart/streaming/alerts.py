@@ -9,7 +9,7 @@ from castmart.functions.clock import date_of, epoch_micros
 from castmart.operators.ordered import with_maxima_before
 from castmart.sources.dataset import read_fact
 from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse
-from castmart.streaming.runner import replay
+from castmart.streaming.runner import Job, replay
 
 # Every record ever set. A streamer's first one is no alert, and lies in a partition of its own.
 AUDIENCE_RECORDS = TableSpec(
@@ -59,9 +59,12 @@ def find_new_records(fact: DataFrame, earlier_records: DataFrame) -> DataFrame:
     )
 
 
+RECORD_ALERTS_JOB = Job("record-alerts", "fact_history", raise_record_alerts)
+
+
 def streaming_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored fact, and return all alerts raised."""
     warehouse = Warehouse.scratch(spark)
     fact = read_fact(spark, data_dir).select("user_id", "snapshot_timestamp", "viewer_count")
-    replay(raise_record_alerts, fact, "snapshot_timestamp", warehouse)
+    replay(RECORD_ALERTS_JOB, fact, "snapshot_timestamp", warehouse)
     return warehouse.read(AUDIENCE_RECORDS).where("is_alert").drop("is_alert")

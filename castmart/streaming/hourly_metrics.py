@@ -11,7 +11,7 @@ from castmart.plans.star.staging import stream_elements, with_pull_time
 from castmart.runtime import aggregate_value
 from castmart.sources.dataset import read_table
 from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse
-from castmart.streaming.runner import replay
+from castmart.streaming.runner import Job, replay
 
 _BY_DAY = Partitioning.by_day("pull_date", "hour_start")
 GAME_READINGS = TableSpec(
@@ -55,8 +55,11 @@ def update_hourly_metrics(raw: DataFrame, warehouse: Warehouse, batch: Batch) ->
     metrics.replace(metrics.read(days).where(~is_touched).drop("pull_date").unionByName(recomputed), days, batch)
 
 
+HOURLY_METRICS_JOB = Job("hourly-metrics", "raw_streams", update_hourly_metrics)
+
+
 def streaming_hourly_game_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all raw stream loads, and return the hourly readings and viewers per game."""
     warehouse = Warehouse.scratch(spark)
-    replay(update_hourly_metrics, read_table(spark, data_dir, "raw_streams"), "loaded_at", warehouse)
+    replay(HOURLY_METRICS_JOB, read_table(spark, data_dir, "raw_streams"), "loaded_at", warehouse)
     return warehouse.read(HOURLY_GAME_METRICS).drop("pull_date")

@@ -14,7 +14,7 @@ from castmart.plans.star.staging import with_pull_time
 from castmart.sources.dataset import read_table
 from castmart.sources.feeds import FEEDS, PULL_INTERVAL
 from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse
-from castmart.streaming.runner import replay
+from castmart.streaming.runner import Job, replay
 
 PULL_STATUS = TableSpec(
     "pull_status",
@@ -60,10 +60,14 @@ def _rate_pulls(landings: DataFrame) -> DataFrame:
     return earliest.withColumn("status", status)
 
 
+LOAD_JOB = Job("load", "landed_files", load_arrivals)
+PULL_STATUS_JOB = Job("pull-status", "landed_files", match_pull_files)
+
+
 def auto_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the uploads into empty raw tables, and tell for each path if it was loaded or rejected."""
     warehouse = Warehouse.scratch(spark)
-    replay(load_arrivals, read_table(spark, data_dir, "landed_files"), "landed_at", warehouse)
+    replay(LOAD_JOB, read_table(spark, data_dir, "landed_files"), "landed_at", warehouse)
     status = F.when(F.col("status") == "loaded", "loaded").otherwise("rejected")
     return warehouse.read(LOAD_LOG).select(
         "file_path", "feed", "landed_at", "extracted_at", status.alias("status"), "record_count"
@@ -73,5 +77,5 @@ def auto_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_pull_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the uploads, and tell for each pull if it landed on time, late or incomplete."""
     warehouse = Warehouse.scratch(spark)
-    replay(match_pull_files, read_table(spark, data_dir, "landed_files").drop("content"), "landed_at", warehouse)
+    replay(PULL_STATUS_JOB, read_table(spark, data_dir, "landed_files").drop("content"), "landed_at", warehouse)
     return warehouse.read(PULL_STATUS).drop("pull_date")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,26 +13,36 @@ from castmart.runtime import scratch_folder
 from castmart.sources.folders import Folder
 from castmart.sources.warehouse import Batch, Warehouse
 
-Step = Callable[[DataFrame, Warehouse, Batch], None]
 
+class Job(NamedTuple):
+    """A streaming job: the input table whose rows it `follows`, and the `step` that stores a micro-batch.
 
-def start_job(step: Step, stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Apply `step` to each micro-batch, `every` so often (say "1 minute") or else until caught up.
+    `prepare` transforms the stream itself, for work that Spark's stateful operators do.
+    """
+
+    name: str
+    follows: str
+    step: Callable[[DataFrame, Warehouse, Batch], None]
+    prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream
+
+
+def start_job(job: Job, stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Run a job on a stream, with a micro-batch `every` so often (say "1 minute") or else until caught up.
 
-    Progress is kept in the warehouse under the step's name, so starting again resumes. Spark repeats a
+    Progress is kept in the warehouse under the job's name, so starting again resumes. Spark repeats a
     batch that was interrupted under the same number, by which tables recognize what they already have.
     """
 
     def apply(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        step(rows, warehouse, Batch(query_id, number))
+        job.step(rows, warehouse, Batch(query_id, number))
 
-    writer = stream.writeStream.foreachBatch(apply)
-    writer = writer.option("checkpointLocation", f"{warehouse.root}/stream_progress/{step.__name__}")
+    writer = job.prepare(stream).writeStream.outputMode("update").foreachBatch(apply)
+    writer = writer.option("checkpointLocation", f"{warehouse.root}/stream_progress/{job.name}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def replay(step: Step, rows: DataFrame, time: str, warehouse: Warehouse, deliveries: int = 3) -> None:
+def replay(job: Job, rows: DataFrame, time: str, warehouse: Warehouse, deliveries: int = 3) -> None:
     """Stream stored rows through a job in order of `time`, to fill its tables from history.
 
     The rows are cut into consecutive stretches of time. Each is delivered whole to a watched folder,
@@ -44,4 +55,4 @@ def replay(step: Step, rows: DataFrame, time: str, warehouse: Warehouse, deliver
     stream = spark.readStream.schema(rows.schema).parquet(f"{folder.path}/arrived/*")
     for number in sorted(int(name.partition("=")[2]) for name in folder.names("waiting")):
         folder.rename(f"waiting/delivery={number}", f"arrived/{number}")
-        start_job(step, stream, warehouse).awaitTermination()
+        start_job(job, stream, warehouse).awaitTermination()

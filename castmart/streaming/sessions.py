@@ -12,7 +12,7 @@ from castmart.functions.clock import floor_time
 from castmart.runtime import concurrently, materialize
 from castmart.sources.dataset import read_fact
 from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse
-from castmart.streaming.runner import replay
+from castmart.streaming.runner import Job, replay
 
 # Long enough to bridge one lost snapshot.
 SESSION_GAP = timedelta(minutes=40)
@@ -87,9 +87,12 @@ def _totals() -> list[Column]:
     return [F.sum("snapshot_count").alias("snapshot_count"), F.max("peak_viewers").alias("peak_viewers")]
 
 
+SESSIONS_JOB = Job("sessions", "fact_history", track_sessions)
+
+
 def streaming_streamer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored fact, and return every session, those still open at the end included."""
     warehouse = Warehouse.scratch(spark)
     fact = read_fact(spark, data_dir).select("user_id", "stream_id", "snapshot_timestamp", "viewer_count")
-    replay(track_sessions, fact, "snapshot_timestamp", warehouse)
+    replay(SESSIONS_JOB, fact, "snapshot_timestamp", warehouse)
     return warehouse.read(SESSIONS).drop("is_open")

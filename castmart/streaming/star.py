@@ -18,7 +18,7 @@ from castmart.runtime import concurrently, materialize
 from castmart.sources.dataset import read_table
 from castmart.sources.feeds import USER_FIELDS, flatten, last_listed_first, most_recent_first, pick
 from castmart.sources.warehouse import Batch, Warehouse
-from castmart.streaming.runner import replay
+from castmart.streaming.runner import Job, replay
 
 
 def merge_stream_loads(raw: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
@@ -47,15 +47,19 @@ def merge_user_loads(raw: DataFrame, warehouse: Warehouse, batch: Batch) -> None
     )
 
 
+FACT_JOB = Job("fact", "raw_streams", merge_stream_loads)
+STREAMERS_JOB = Job("streamers", "raw_users", merge_user_loads)
+
+
 def streaming_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all raw stream loads into an empty fact, and return it."""
     warehouse = Warehouse.scratch(spark)
-    replay(merge_stream_loads, read_table(spark, data_dir, "raw_streams"), "loaded_at", warehouse)
+    replay(FACT_JOB, read_table(spark, data_dir, "raw_streams"), "loaded_at", warehouse)
     return warehouse.read(FACT).select(*FACT_COLUMNS)
 
 
 def streaming_dim_streamers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all raw user loads into an empty streamer dimension, and return it."""
     warehouse = Warehouse.scratch(spark)
-    replay(merge_user_loads, read_table(spark, data_dir, "raw_users"), "loaded_at", warehouse)
+    replay(STREAMERS_JOB, read_table(spark, data_dir, "raw_users"), "loaded_at", warehouse)
     return warehouse.read(DIM_STREAMERS).select(*STREAMER_COLUMNS, "source_loaded_at")

@@ -1,7 +1,8 @@
 WITH landings AS (
     SELECT split_part(file_path, '/', 1) AS collector, ${path_time} AS pulled_at, feed, min(landed_at) AS landed_at
     FROM ${feed_uploads}
-    WHERE regexp_full_match(file_path, '[^/]+/' || feed || '/' || feed || '_\d{8}_\d{6}\.json') AND pulled_at IS NOT NULL
+    WHERE regexp_full_match(file_path, '[^/]+/' || feed || '/' || feed || '_\d{8}_\d{6}\.json')
+      AND pulled_at IS NOT NULL
     GROUP BY ALL
 )
 SELECT collector, pulled_at, min(landed_at) FILTER (feed = 'streams') AS streams_landed_at,

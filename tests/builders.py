@@ -63,6 +63,14 @@ def raw_row(feed: str, loaded: float | None, *elements: object, pulled: float |
     return path(feed, (loaded or 0) if pulled is None else pulled, collector), json.dumps(elements), at(loaded)
 
 
+def raw_frame(spark: SparkSession, *rows: Sequence) -> DataFrame:
+    return frame(spark, "raw_streams", rows)
+
+
+def user(user_id: str, name: str | None = None):
+    return user_id, name and name.lower(), name, "", None, None, "2020-01-02T03:04:05Z"
+
+
 def page(pulled: float, number: int, *elements: object, cursor: str | None = None, status: int | None = 200):
     return "c1", at(pulled), number, status, json.dumps({"data": elements, "pagination": {"cursor": cursor}})
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from castmart import Warehouse, build_session
+from castmart.operators import ordered
 from castmart.sources.folders import Folder
 from tests.awkward import awkward_tables
 from tests.builders import write_dataset
@@ -19,8 +20,10 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # The data crosses this zone's daylight-saving gap, so any dependence on the session zone shows.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+        # Tiny jobs end before the JVM's optimizing compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--conf spark.driver.memory=4g pyspark-shell")
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -56,6 +59,13 @@ def landing(tmp_path) -> str:
     return str(tmp_path / "landing area")
 
 
+@pytest.fixture(params=["small groups", "huge groups"])
+def any_group_size(request, monkeypatch) -> None:
+    """Runs a test twice, the second time as if no group fitted one task."""
+    if request.param == "huge groups":
+        monkeypatch.setattr(ordered, "WINDOW_ROWS", 0)
+
+
 @pytest.fixture
 def stopped_at(monkeypatch):
     """A context in which the job must die just before a change to the named table becomes visible."""

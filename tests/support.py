@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import DataFrame
 
 from castmart.sources.dataset import SCHEMAS
+from castmart.sqlfiles import read_sql
 
 
 def duckdb_rows(sql: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
@@ -28,6 +32,25 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"unmatched rows: {actual[len(expected) :][:3] or expected[len(actual) :][:3]}"
 
 
+def assert_rows(frame: DataFrame, columns: str, expected: Iterable[Sequence]) -> None:
+    """The frame holds these rows in the named columns, which are separated by spaces."""
+    assert_same_rows(frame.select(columns.split()).collect(), expected)
+
+
+def assert_as_stated(frame: DataFrame, query: str, data_dir: str) -> None:
+    """The frame holds what the SQL of a named query gives for a dataset; it may have further columns."""
+    columns, expected = duckdb_rows(read_sql(query), data_dir)
+    assert expected
+    assert_same_rows(frame.select(columns).collect(), expected)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, with the details of every step."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def _sort_key(row: tuple) -> list[str]:
     return [repr(value) for value in row if not isinstance(value, float)]
 

@@ -33,14 +33,14 @@ def at(minutes: float | None) -> datetime | None:
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
-    columns = dict(column.split() for column in schema.split(","))
+    columns = dict(column.split() for column in SCHEMAS.get(schema, schema).split(","))
     typed = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
     return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], typed)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of an input table's schema, or of one given as DDL."""
-    return spark.createDataFrame(arrow_table(SCHEMAS.get(schema, schema), rows), SCHEMAS.get(schema, schema))
+    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
 def write_dataset(folder: Path, **tables: Iterable[Sequence]) -> str:

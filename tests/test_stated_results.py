@@ -1,10 +1,12 @@
 """Every named query whose result can be stated in SQL is compared with DuckDB's answer."""
 
+import re
+
 import pytest
 
 from castmart.catalog import named_queries
 from castmart.sqlfiles import read_sql, sql_names
-from tests.support import assert_same_rows, duckdb_rows
+from tests.support import assert_same_rows, duckdb_rows, plan_of
 
 QUERIES = named_queries()
 STATED = sorted(QUERIES.keys() & sql_names())
@@ -17,6 +19,7 @@ def test_query_returns_what_its_sql_states(spark, request, name, dataset):
     columns, expected = duckdb_rows(read_sql(name), data_dir)
     result = QUERIES[name](spark, data_dir)
     assert result.columns == columns
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert_same_rows(result.collect(), expected)
     assert expected or dataset == "empty_data"
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +49,7 @@ class DataTests:
 
         The culprit is the whole row for `not_null`, and the key with its number of copies otherwise.
         """
-        incomplete = rows.select(
+        incomplete = rows.where(is_incomplete(self.required)).select(
             F.lit("not_null").alias("test_name"),
             F.explode(null_columns(self.required)).alias("column_name"),
             as_json(rows.columns).alias("culprit"),
@@ -68,6 +70,11 @@ class DataTests:
         return repeated & F.col(self.key[0]).isNotNull() if len(self.key) == 1 else repeated
 
 
+def is_incomplete(columns: Sequence[str]) -> Column:
+    """Whether any of `columns` is null in a row."""
+    return reduce(or_, map(F.isnull, columns))
+
+
 def null_columns(columns: Sequence[str]) -> Column:
     """The names of those of `columns` that are null in a row."""
     return F.array_compact(F.array(*(F.when(F.col(column).isNull(), column) for column in columns)))

@@ -24,6 +24,7 @@ def upsert(
     keys: Sequence[str],
     *,
     resolve: Callable[[DataFrame], DataFrame] | None = None,
+    withdrawn: DataFrame | None = None,
     search_all_partitions: bool = False,
     batch: Batch | None = None,
 ) -> Merged:
@@ -33,22 +34,25 @@ def upsert(
     rewritten, so a merge of new keys is a plain append. Matches are looked for in the partitions of
     `rows`, which suffices when the keys determine the partition; `search_all_partitions` drops that
     assumption. By default the new row wins. `resolve` instead gets the new rows together with their
-    stored rivals, and returns one row per key.
+    stored rivals, and returns one row per key. Stored rows with the keys of `withdrawn` rows leave.
     """
     if table.has_taken(batch):
         return Merged([], [])
     added = table.write(rows)
     new_rows = table.read_parts(added)
-    new_keys = new_rows.select(*keys)
-    searched = table.parts(None if search_all_partitions else {part.partition for part in added})
-    contested = table.parts_holding(new_keys, searched)
+    touched_keys = new_keys = new_rows.select(*keys)
+    partitions = {part.partition for part in added}
+    if withdrawn is not None and table.parts():
+        touched_keys = new_keys.union(withdrawn.select(*keys))
+        partitions.update(table.partitions_of(withdrawn))
+    contested = table.parts_holding(touched_keys, table.parts(None if search_all_partitions else partitions))
     bystanders = []
     if contested:
         stored = table.read_parts(contested)
         rivals = stored.join(new_keys, list(keys), "left_semi")
         bystanders, added = concurrently(
             table.spark,
-            lambda: table.write(stored.join(new_keys, list(keys), "left_anti")),
+            lambda: table.write(stored.join(touched_keys, list(keys), "left_anti")),
             lambda: table.write(resolve(new_rows.unionByName(rivals))) if resolve else added,
         )
     table.publish([*bystanders, *added], contested, batch)

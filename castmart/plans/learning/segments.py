@@ -29,12 +29,12 @@ def segment_streamers(fact: DataFrame, segments: int = 5, seed: int = 7) -> Lear
         )
     )
     audience, regularity, airtime = traits = [F.log1p("avg_viewers"), F.log("active_days"), F.log("snapshots_per_day")]
-    if streamers.isEmpty():
-        model, rows = None, streamers.withColumn("segment", F.lit(0))
-    else:
-        points = streamers.withColumn("features", array_to_vector(_standardized(streamers, traits)))
+    if axes := _standardized(streamers, traits):
+        points = streamers.withColumn("features", array_to_vector(F.array(*axes)))
         model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
         rows = model.transform(points).drop("features")
+    else:
+        model, rows = None, streamers.withColumn("segment", F.lit(0))
     centres = rows.groupBy("segment").agg(
         F.count("*").alias("streamers"),
         F.expm1(F.avg(audience)).alias("avg_viewers"),
@@ -45,12 +45,10 @@ def segment_streamers(fact: DataFrame, segments: int = 5, seed: int = 7) -> Lear
     return reported("streamer segments", rows, model, metrics)
 
 
-def _standardized(rows: DataFrame, traits: list[Column]) -> Column:
-    """The traits as an array, each with mean 0 and variance 1 over `rows`, or 0 if it is constant."""
+def _standardized(rows: DataFrame, traits: list[Column]) -> list[Column]:
+    """The traits that vary over `rows`, each scaled to mean 0 and variance 1."""
     moments = aggregate_value(rows, F.array(*(F.array(F.avg(trait), F.stddev_pop(trait)) for trait in traits)))
-    return F.array(
-        *((trait - mean) / spread if spread > 1e-12 else F.lit(0.0) for trait, (mean, spread) in zip(traits, moments))
-    )
+    return [(trait - mean) / spread for trait, (mean, spread) in zip(traits, moments) if (spread or 0) > 1e-12]
 
 
 def streamer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from castmart.functions.clock import utc_now
 from castmart.functions.json_text import as_json
-from castmart.operators.checks import null_columns
+from castmart.operators.checks import is_incomplete, null_columns
 from castmart.operators.merge import upsert
 from castmart.sources.dataset import BY_LOAD_DATE
 from castmart.sources.warehouse import TableSpec, Warehouse
@@ -26,7 +26,7 @@ def quarantine_of(target: TableSpec) -> TableSpec:
 def incomplete_elements(elements: DataFrame, required: Sequence[str], load_time: str) -> DataFrame:
     """Quarantine rows for the elements in which a required column is null, each element once."""
     return (
-        elements.where(F.size(null_columns(required)) > 0)
+        elements.where(is_incomplete(required))
         .distinct()
         .select(
             F.md5(as_json(["file_path", F.col(load_time).cast("string"), "list_position"])).alias("element_id"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmart.functions.landing_paths import collector_of
+from castmart.operators.checks import is_incomplete
 from castmart.operators.merge import upsert
 from castmart.operators.ranking import keep_first
 from castmart.plans.ingest.extraction import Endpoints
@@ -65,11 +66,13 @@ def merge_new_loads(warehouse: Warehouse) -> None:
 def _merge_snapshots(raw: DataFrame, warehouse: Warehouse) -> None:
     elements = stream_elements(raw.withColumn("collector", collector_of(F.col("file_path"))), PAYLOAD_COLUMNS)
     staged = materialize(keep_first(elements, SNAPSHOT_KEY, [F.desc("collector"), *last_listed_first()]))
-    required = DATA_TESTS["stg_streams"].required
+    required, keyed = DATA_TESTS["stg_streams"].required, fact_rows(staged)
+    # A stored row can lose to an incomplete one from a late file, and then has no successor.
+    beaten = keyed.where(is_incomplete(required))
     concurrently(
         warehouse.spark,
         partial(set_aside, staged, required, "snapshot_timestamp", warehouse, FACT),
-        partial(upsert, warehouse.table(FACT), fact_rows(staged.dropna(subset=required)), MERGE_KEY),
+        partial(upsert, warehouse.table(FACT), keyed.dropna(subset=required), MERGE_KEY, withdrawn=beaten),
     )
 
 

@@ -1,10 +1,12 @@
 """Every named query whose result can be stated in SQL is compared with DuckDB's answer."""
 
 import re
+from functools import partial
 
 import pytest
 
 from castmart.catalog import named_queries
+from castmart.runtime import concurrently
 from castmart.sqlfiles import read_sql, sql_names
 from tests.support import assert_same_rows, duckdb_rows, plan_of
 
@@ -12,16 +14,18 @@ QUERIES = named_queries()
 STATED = sorted(QUERIES.keys() & sql_names())
 
 
-@pytest.mark.parametrize("dataset", ["sample_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_sql_states(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    columns, expected = duckdb_rows(read_sql(name), data_dir)
-    result = QUERIES[name](spark, data_dir)
-    assert result.columns == columns
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_same_rows(result.collect(), expected)
-    assert expected or dataset == "empty_data"
+def test_query_returns_what_its_sql_states(spark, sample_data, awkward_data, empty_data, name):
+    def compare(data_dir: str):
+        columns, expected = duckdb_rows(read_sql(name), data_dir)
+        result = QUERIES[name](spark, data_dir)
+        assert result.columns == columns
+        assert_same_rows(result.collect(), expected)
+        assert expected or data_dir == empty_data
+        return result
+
+    for result in concurrently(spark, *(partial(compare, data) for data in (sample_data, awkward_data, empty_data))):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - sql_names()))

@@ -63,6 +63,11 @@ def json_array(elements: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))
 
 
+def joined_arrays(arrays: Column) -> Column:
+    """The texts of several non-empty JSON arrays, without surrounding space, as the text of one."""
+    return json_array(F.transform(arrays, lambda text: F.substring(text, 2, F.length(text) - 2)))
+
+
 def as_json(columns: Sequence[Column | str]) -> Column:
     """The columns as the text of one JSON object, nulls written out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

@@ -143,7 +143,8 @@ def _with_fold_before(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     block_keys = [*keys, "_block"]
-    blocked = rows.withColumn("_block", block)
+    # The join would add this filter to one side only, and the two sides could then not share a shuffle.
+    blocked = rows.withColumn("_block", block).where(F.col("_block").isNotNull())
     earlier_blocks = _before_here(Window.partitionBy(*keys).orderBy("_block"))
     carried = (
         blocked.groupBy(*block_keys)

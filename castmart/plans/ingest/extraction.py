@@ -12,7 +12,7 @@ from castmart.functions.json_text import as_json, json_array
 from castmart.functions.landing_paths import landing_path
 from castmart.operators.batching import with_batch_numbers
 from castmart.operators.joins import union_all
-from castmart.plans.ingest.paging import DEFAULT_LIMITS, PULL, PagingLimits, assemble_pulls, distinct_ids
+from castmart.plans.ingest.paging import DEFAULT_LIMITS, PULL, PagingLimits, assemble_pulls
 from castmart.runtime import materialize, scratch_folder
 from castmart.sources.dataset import read_raw, read_table
 from castmart.sources.feeds import STREAM_FIELDS, flatten, pick
@@ -43,19 +43,13 @@ def extract_files(endpoints: Endpoints, limits: PagingLimits = DEFAULT_LIMITS) -
     """One row per file to land, with its JSON array as `content`. Failed and empty pulls have none."""
     pulls = materialize(
         assemble_pulls(endpoints.stream_pages, limits)
-        .where((F.col("outcome") != "failed") & (F.size("elements") > 0))
-        .select(
-            *PULL,
-            F.size("elements").cast("bigint").alias("record_count"),
-            F.to_json("elements").alias("content"),
-            distinct_ids("user_id").alias("user_ids"),
-            F.array_remove(distinct_ids("game_id"), "").alias("game_ids"),
-        )
+        .where((F.col("outcome") != "failed") & (F.col("records") > 0))
+        .select(*PULL, F.col("records").alias("record_count"), "content", "user_ids", "game_ids")
     )
     files = {
         "streams": pulls,
         "users": _look_up(pulls, F.col("user_ids"), endpoints.user_directory, "user_id"),
-        "games": _look_up(pulls, F.col("game_ids"), endpoints.game_catalog, "game_id"),
+        "games": _look_up(pulls, F.array_remove("game_ids", ""), endpoints.game_catalog, "game_id"),
     }
     path = landing_path(F.col("collector"), F.col("feed"), F.col("pulled_at"))
     return union_all(

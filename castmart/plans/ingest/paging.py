@@ -7,11 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from castmart.functions.json_text import read_json
+from castmart.functions.json_text import joined_arrays, read_json
+from castmart.functions.numbers import sum_or_zero
 from castmart.sources.dataset import read_table
 
 PULL = ["collector", "pulled_at"]
-PAGE_ENVELOPE = "struct<data: array<variant>, pagination: struct<cursor: string>>"
+PAGE_ENVELOPE = """struct<
+    data: array<struct<id: string, user_id: string, game_id: string>>, pagination: struct<cursor: string>
+>"""
 
 
 @dataclass(frozen=True)
@@ -26,11 +29,39 @@ DEFAULT_LIMITS = PagingLimits()
 
 
 def assemble_pulls(pages: DataFrame, limits: PagingLimits = DEFAULT_LIMITS) -> DataFrame:
-    """One row per pull with its `outcome`, `pages_read` and the `elements` of those pages in order.
+    """One row per pull: its `outcome`, `pages_read`, and what those pages hold.
 
     Pages are followed from 0 and kept whole. The outcome says why paging ended: `no_cursor`,
     `row_cap`, `page_cap`, or `failed` if a page it needed was missing, refused or no JSON object.
+    `content` is the JSON array of all `records` in order; `stream_ids`, `user_ids` and `game_ids` are
+    the distinct ids among them, numbers as text.
     """
+
+    def if_read(value: Column) -> Column:
+        return F.when(F.col("is_read"), value)
+
+    def distinct_ids(field: str) -> Column:
+        return F.array_compact(F.array_distinct(F.flatten(F.collect_list(if_read(F.col(f"envelope.data.{field}"))))))
+
+    records = F.array_size("envelope.data")
+    page_text = F.when(records > 0, F.struct("page_no", F.get_json_object("body", "$.data").alias("text")))
+    return (
+        _follow(_distinct_pages(pages, limits.max_pages), limits)
+        .groupBy(*PULL)
+        .agg(
+            F.coalesce(F.max(if_read(F.col("stop"))), F.lit("failed")).alias("outcome"),
+            F.count_if("is_read").cast("int").alias("pages_read"),
+            sum_or_zero(if_read(records)).alias("records"),
+            joined_arrays(F.sort_array(F.collect_list(if_read(page_text)))["text"]).alias("content"),
+            distinct_ids("id").alias("stream_ids"),
+            distinct_ids("user_id").alias("user_ids"),
+            distinct_ids("game_id").alias("game_ids"),
+        )
+    )
+
+
+def _follow(pages: DataFrame, limits: PagingLimits) -> DataFrame:
+    """Add each page's `envelope`, the reason to `stop` after it if any, and whether paging gets to read it."""
     in_order = Window.partitionBy(*PULL).orderBy("page_no").rowsBetween(Window.unboundedPreceding, 0)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     stop = (
@@ -40,25 +71,11 @@ def assemble_pulls(pages: DataFrame, limits: PagingLimits = DEFAULT_LIMITS) -> D
     )
     is_good = (F.col("http_status") < 400) & F.col("envelope").isNotNull()
     unbroken = F.count_if(is_good).over(in_order) == F.col("page_no") + 1
-    followed = (
-        _distinct_pages(pages, limits.max_pages)
-        .select(*PULL, "page_no", "http_status", read_json(F.col("body"), PAGE_ENVELOPE).alias("envelope"))
+    return (
+        pages.withColumn("envelope", read_json(F.col("body"), PAGE_ENVELOPE))
         .withColumn("stop", stop)
         .withColumn("is_read", unbroken & (F.count("stop").over(earlier) == 0))
     )
-    read_pages = F.collect_list(F.when(F.col("is_read"), F.struct("page_no", "envelope.data")))
-    ordered_pages = F.array_sort(read_pages, lambda left, right: left["page_no"] - right["page_no"])
-    return followed.groupBy(*PULL).agg(
-        F.coalesce(F.max(F.when(F.col("is_read"), F.col("stop"))), F.lit("failed")).alias("outcome"),
-        F.count_if("is_read").cast("int").alias("pages_read"),
-        F.flatten(F.array_compact(ordered_pages["data"])).alias("elements"),
-    )
-
-
-def distinct_ids(field: str) -> Column:
-    """The distinct non-null values of an id field among a pull's elements, numbers as text."""
-    ids = F.transform("elements", lambda element: F.try_variant_get(element, f"$.{field}", "string"))
-    return F.array_compact(F.array_distinct(ids))
 
 
 def _distinct_pages(pages: DataFrame, max_pages: int) -> DataFrame:
@@ -74,9 +91,5 @@ def _distinct_pages(pages: DataFrame, max_pages: int) -> DataFrame:
 def pull_paging_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each pull stopped and what it held, to show failed pulls and snapshots that a cap cut short."""
     return assemble_pulls(read_table(spark, data_dir, "stream_pages")).select(
-        *PULL,
-        "outcome",
-        "pages_read",
-        F.size("elements").cast("bigint").alias("records"),
-        F.size(distinct_ids("id")).cast("bigint").alias("distinct_streams"),
+        *PULL, "outcome", "pages_read", "records", F.size("stream_ids").cast("bigint").alias("distinct_streams")
     )

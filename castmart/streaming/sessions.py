@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castmart.functions.clock import floor_time
+from castmart.operators.ordered import fits_window
 from castmart.runtime import concurrently, materialize
 from castmart.sources.dataset import read_fact
 from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse
@@ -61,26 +62,29 @@ def track_sessions(fact: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
 def join_into_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
     """Merge a streamer's pieces that lie at most `gap` apart, into one row per session and broadcast.
 
-    Pieces that end in the same slot of length `gap` always belong together. So only one row per streamer
-    and slot has to be put in order, however many rows the streamer has.
+    Pieces that end in the same slot of length `gap` always belong together. So if a streamer has too
+    many for one task, only one row per streamer and slot is put in order.
     """
-    slot = ["user_id", "slot"]
-    pieces = pieces.withColumn("slot", floor_time(F.col("session_end"), gap))
-    in_order = Window.partitionBy("user_id").orderBy("slot")
+    pieces = pieces.withColumnsRenamed({"session_start": "first", "session_end": "last"})
+    if fits_window(pieces, ["user_id"]):
+        placed = _with_sessions(pieces, gap)
+    else:
+        slot = ["user_id", "slot"]
+        pieces = pieces.withColumn("slot", floor_time(F.col("last"), gap))
+        slots = pieces.groupBy(*slot).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        placed = pieces.join(_with_sessions(slots, gap).hint("merge"), slot)
+    return placed.groupBy("user_id", "stream_id", "session_start", "session_end").agg(*_totals())
+
+
+def _with_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Add the start and end of the session that each span, from `first` to `last`, lies in."""
+    in_order = Window.partitionBy("user_id").orderBy("last", "first")
     continues = F.col("first") <= F.lag("last").over(in_order) + F.lit(gap)
-    spans = (
-        pieces.groupBy(*slot)
-        .agg(F.min("session_start").alias("first"), F.max("session_end").alias("last"))
-        .withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
+    return (
+        spans.withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
         .withColumn("session_start", F.max("opening").over(in_order))
         .withColumn("session_end", F.max("last").over(Window.partitionBy("user_id", "session_start")))
     )
-    return (
-        pieces.drop("session_start", "session_end")
-        .join(spans, slot)
-        .groupBy("user_id", "stream_id", "session_start", "session_end")
-        .agg(*_totals())
-    )
 
 
 def _totals() -> list[Column]:

@@ -20,7 +20,7 @@ from castmart.sources.landing import list_files, with_content, write_files
 from tests.builders import at, frame, page, path, stream, user
 from tests.support import assert_rows
 
-ELEMENTS = [stream("b", user_id=7, extra={"deep": [1.5]}), None, stream("a", game_id=""), stream("b", title='é "😀"\n')]
+ELEMENTS = [stream("b", user_id=7, extra={"a": [1.5]}), None, stream("a", game_id=""), stream("b", title='é "😀"\n')]
 
 
 @pytest.fixture
@@ -59,7 +59,7 @@ def test_paging_stops_for_the_first_reason_that_holds_and_keeps_pages_whole(spar
         page(60, 0, 1, status=None),
     ]
     pulls = assemble_pulls(frame(spark, "stream_pages", pages), PagingLimits(max_pages=3, max_records=5))
-    outcomes = pulls.orderBy("pulled_at").selectExpr("outcome", "pages_read", "size(elements)").collect()
+    outcomes = pulls.orderBy("pulled_at").select("outcome", "pages_read", "records").collect()
     assert outcomes == [("row_cap", 2, 6), ("page_cap", 3, 3), ("no_cursor", 1, 9), ("failed", 1, 1), ("failed", 0, 0)]
 
 
@@ -105,9 +105,10 @@ def test_bad_files_are_kept_apart_until_they_are_repaired(warehouse, landing):
 
 
 def test_an_adopted_log_spares_loaded_files_and_retries_failed_ones(spark, warehouse, landing):
-    for name in ("loaded", "failed"):
-        put(landing, f"games/{name}", b"null")
-    log = [(number, f"games/{name}", "games", at(0), name, None, None) for number, name in enumerate(["loaded", "failed"])]
+    log = []
+    for number, status in enumerate(["loaded", "failed"]):
+        put(landing, f"games/{status}", b"null")
+        log.append((number, f"games/{status}", "games", at(0), status, None, None))
     adopt_load_log(frame(spark, "load_log", log), warehouse)
     outcome = load_landing_folder(landing, warehouse)
     assert_rows(outcome, "file_path status", [("games/loaded", "skipped"), ("games/failed", "loaded")])

@@ -132,7 +132,8 @@ def test_recommendations_are_new_and_beat_popularity(spark, data_dir, rows, is_l
 def test_titles_tell_the_game_twice_as_well_as_the_commonest_game(spark, data_dir, rows, is_large):
     learned = classify_titles(read_fact(spark, data_dir))
     used = rows.dropna(subset=["stream_title", "game_id"])
-    assert_rows(learned.rows, "stream_title game_id", set(zip(*(used[used.held_out][c] for c in learned.rows.columns[:2]))))
+    tested = used[used.held_out]
+    assert_rows(learned.rows, "stream_title game_id", set(zip(tested.stream_title, tested.game_id)))
     result, trained_on = learned.rows.toPandas(), used[~used.held_out & (used.game_id != "")].game_id
     assert result.predicted_game_id.isin(trained_on).all()
     assert result.groupby("stream_title").predicted_game_id.nunique().max() == 1

@@ -14,7 +14,8 @@ def test_a_late_file_splits_a_version_and_its_correction_joins_it_again(spark, w
     def merge(*sightings: tuple[int, int, str]):
         rows = [raw_row("games", loaded, {"id": 1, "name": name}, pulled=pulled) for pulled, loaded, name in sightings]
         merge_game_history(raw_frame(spark, *rows), warehouse)
-        return warehouse.read(GAME_HISTORY).orderBy("valid_from").select("game_name", "valid_from", "valid_to").collect()
+        versions = warehouse.read(GAME_HISTORY).orderBy("valid_from")
+        return versions.select("game_name", "valid_from", "valid_to").collect()
 
     whole = [("Chess", at(0), None)]
     split = [("Chess", at(0), at(DAY)), ("Go", at(DAY), at(2 * DAY)), ("Chess", at(2 * DAY), None)]

@@ -24,9 +24,10 @@ def series() -> dict[str, list[tuple]]:
     """Each key's rows in order: one key is dense, one has days with a single row, and one never changes."""
     random = Random(3)
     sizes = {"dense": 200, "sparse": 9, "steady": 20, "": 1}
+    states = ["a", "a", "b", None]
     return {
         key: [
-            (key, at(minute), random.choice([None] if key == "steady" else ["a", "a", "b", None]), random.randint(-5, 9))
+            (key, at(minute), None if key == "steady" else random.choice(states), random.randint(-5, 9))
             for minute in sorted(random.sample(range(0, 9 * DAY, 30), size))
         ]
         for key, size in sizes.items()
@@ -98,7 +99,8 @@ def test_group_summaries_cover_all_salts(rows, series):
 def test_percentiles_are_exact(spark):
     random = Random(5)
     groups = {"tail": [int(random.paretovariate(0.4)) - 3 for _ in range(1001)], "ties": [7] * 100, "one": [2**62]}
-    values = frame(spark, "key string, value bigint", [(key, value) for key in groups for value in [*groups[key], None]])
+    with_nulls = [(key, value) for key in groups for value in [*groups[key], None]]
+    values = frame(spark, "key string, value bigint", with_nulls)
     percents = (1, 50, 90, 100)
     columns = [exact_percentile("value", percent).alias(f"p{percent}") for percent in percents]
     expected = [

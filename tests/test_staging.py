@@ -62,7 +62,8 @@ def test_a_staging_model_is_a_named_view(spark, awkward_data):
 def test_only_a_combination_counts_repeated_nulls(spark, key, test_name, repeated):
     rows = frame(spark, "a string, b int", [("x", 1)] * 3 + [(None, 1)] * 2 + [("", 1)])
     tests = DataTests(key, required=["a", "b"])
-    expected = [(test_name, ",".join(key), len(repeated), False), ("not_null", "a", 2, False), ("not_null", "b", 0, True)]
+    uniqueness = (test_name, ",".join(key), len(repeated), False)
+    expected = [uniqueness, ("not_null", "a", 2, False), ("not_null", "b", 0, True)]
     assert_rows(tests.outcomes(rows), "test_name column_name failures passed", expected)
     culprits = [json.loads(row.culprit) for row in tests.failures(rows).collect() if row.test_name == test_name]
     assert {culprit["a"] for culprit in culprits} == set(repeated)

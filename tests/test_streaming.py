@@ -22,7 +22,7 @@ from castmart.streaming.hourly_metrics import HOURLY_GAME_METRICS, HOURLY_METRIC
 from castmart.streaming.landing import LOAD_JOB, PULL_STATUS, PULL_STATUS_JOB
 from castmart.streaming.language_audience import HOURLY_LANGUAGE_AUDIENCE, LANGUAGE_AUDIENCE_JOB
 from castmart.streaming.runner import Job, start_job
-from castmart.streaming.sessions import OPEN_SESSION_PIECES, SESSIONS, SESSIONS_JOB
+from castmart.streaming.sessions import OPEN_SESSION_PIECES, SESSION_GAP, SESSIONS, SESSIONS_JOB
 from castmart.streaming.star import FACT_JOB, STREAMERS_JOB
 from tests.awkward import awkward_tables
 from tests.builders import DAY, arrow_table, at, path, stream
@@ -62,7 +62,6 @@ def run_with_stop(spark, warehouse, stopped_at, tmp_path):
     [
         (HOURLY_METRICS_JOB, HOURLY_GAME_METRICS, HOURLY_GAME_METRICS, "streaming_hourly_game_metrics"),
         (PULL_STATUS_JOB, PULL_STATUS, PULL_STATUS, "streaming_pull_completeness"),
-        (SESSIONS_JOB, OPEN_SESSION_PIECES, SESSIONS, "streaming_streamer_sessions"),
         (LANGUAGE_AUDIENCE_JOB, HOURLY_LANGUAGE_AUDIENCE, HOURLY_LANGUAGE_AUDIENCE, "streaming_language_audience"),
     ],
     ids=lambda value: getattr(value, "name", value),
@@ -87,6 +86,13 @@ def test_rivals_meet_across_batches(run_with_stop, warehouse, awkward_data, job,
     assert_rows(warehouse.read(quarantine_of(table)), "file_path list_position", duckdb_rows(unfit, awkward_data)[1])
 
 
+def test_open_sessions_survive_a_stop(run_with_stop, warehouse, awkward_data, any_group_size):
+    run_with_stop(SESSIONS_JOB, OPEN_SESSION_PIECES.name)
+    assert_as_stated(warehouse.read(SESSIONS), "streaming_streamer_sessions", awkward_data)
+    remembered = [piece.session_end for piece in warehouse.read(OPEN_SESSION_PIECES).collect()]
+    assert max(remembered) - min(remembered) <= SESSION_GAP
+
+
 def test_records_survive_a_stop_and_each_alert_comes_once(run_with_stop, warehouse, awkward_data):
     run_with_stop(RECORD_ALERTS_JOB, AUDIENCE_RECORDS.name)
     assert_as_stated(warehouse.read(AUDIENCE_RECORDS).where("is_alert"), "streaming_record_alerts", awkward_data)

@@ -94,8 +94,10 @@ def _mart(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """follow the files that arrive in a folder with a streaming job"""
     job = streaming_jobs()[args.job]
-    follows_landing = job.follows == "landed_files"
-    stream = watch_files(spark, args.watch) if follows_landing else stream_table(spark, args.watch, job.follows)
+    if job.follows == "landed_files":
+        stream = watch_files(spark, args.watch, args.files_per_batch)
+    else:
+        stream = stream_table(spark, args.watch, job.follows, args.files_per_batch)
     start_job(job, stream, Warehouse(spark, args.warehouse), args.every).awaitTermination()
 
 
@@ -165,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=sorted(streaming_jobs()))
     stream.add_argument("--watch", required=True, help="folder in which the job's input arrives")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of so many files")
     query, sql = command(_query, "source"), command(_sql, "warehouse")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     sql.add_argument("statement")

@@ -1,8 +1,8 @@
 """Exact nearest neighbours among items, by the overlap of their sets of members.
 
 Overlaps are counted from the members' side, so only items that share a member are ever compared and an
-item may have any number of members. A member of many items would make that quadratic. Such *wide*
-members are therefore never expanded into all their pairs; `_wide_overlaps` accounts for them exactly.
+item may have any number of members. A member of many items would make that quadratic. For such *wide*
+members, `_wide_overlaps` counts only the pairs that can still be among the nearest, and counts those exactly.
 """
 
 from __future__ import annotations

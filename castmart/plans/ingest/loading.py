@@ -88,12 +88,14 @@ def load_landing_folder(landing: str, warehouse: Warehouse, loaded_at: Column |
     """
     finish_pending_load(warehouse)
     was_loaded = F.col("status") == "loaded"
+    found = materialize(feed_files(list_files(warehouse.spark, landing)))
     tried = (
-        warehouse.read(LOAD_LOG)
+        warehouse.table(LOAD_LOG)
+        .read_around(found)
         .groupBy("file_path")
         .agg(F.bool_or(was_loaded).alias("is_done"), F.max_by("checksum", "landed_at").alias("tried_checksum"))
     )
-    listed = materialize(feed_files(list_files(warehouse.spark, landing)).join(tried, "file_path", "left"))
+    listed = materialize(found.join(tried, "file_path", "left"))
     waiting = with_content(listed.where("is_done is not true"), landing)
     changed = waiting.where(~_checksum().eqNullSafe(F.col("tried_checksum")))
     loaded = load_files(changed, warehouse, loaded_at).where(was_loaded)
@@ -120,8 +122,8 @@ def adopt_load_log(attempts: DataFrame, warehouse: Warehouse) -> None:
 
 
 def read_raw_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The three raw tables, by feed name."""
-    return {feed: warehouse.read(spec).drop("load_date") for feed, spec in RAW_TABLES.items()}
+    """The three raw tables, by feed name, with the `load_date` by which incremental jobs skip old days."""
+    return {feed: warehouse.read(spec) for feed, spec in RAW_TABLES.items()}
 
 
 def count_raw_records(raw: dict[str, DataFrame]) -> DataFrame:

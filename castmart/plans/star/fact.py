@@ -16,7 +16,7 @@ from castmart.plans.star.models import DATA_TESTS, FACT, FACT_COLUMNS
 from castmart.plans.star.quarantine import set_aside
 from castmart.plans.star.staging import SNAPSHOT_KEY, stage_streams, stream_elements
 from castmart.runtime import aggregate_value, concurrently, materialize
-from castmart.sources.dataset import read_fact, read_raw
+from castmart.sources.dataset import BY_LOAD_DATE, read_fact, read_raw
 from castmart.sources.feeds import last_listed_first
 from castmart.sources.warehouse import Table, Warehouse
 
@@ -41,9 +41,15 @@ def high_water_mark(fact: Table) -> datetime | None:
 
 
 def loads_after(raw: DataFrame, mark: datetime | None) -> DataFrame:
-    """The raw rows loaded strictly after `mark`; without one, all that have a load time."""
-    loaded_at = F.col("loaded_at")
-    return raw.where(loaded_at.isNotNull() if mark is None else loaded_at > time_literal(mark))
+    """The raw rows loaded strictly after `mark`; without one, all that have a load time.
+
+    If the table is laid out by day, the files of earlier days are not even opened.
+    """
+    if mark is None:
+        return raw.where(F.col("loaded_at").isNotNull())
+    if BY_LOAD_DATE.column in raw.columns:
+        raw = raw.where(F.col(BY_LOAD_DATE.column) >= time_literal(mark).cast("date"))
+    return raw.where(F.col("loaded_at") > time_literal(mark))
 
 
 def newest_snapshot(raw: DataFrame) -> DataFrame:

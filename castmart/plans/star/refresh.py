@@ -11,19 +11,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castmart.functions.clock import MICROSECOND
 from castmart.functions.landing_paths import collector_of
 from castmart.operators.checks import is_incomplete
+from castmart.operators.joins import as_lookup
 from castmart.operators.merge import upsert
 from castmart.operators.ranking import keep_first
 from castmart.plans.ingest.extraction import Endpoints
-from castmart.plans.ingest.loading import LOAD_LOG, RAW_TABLES, ingest
+from castmart.plans.ingest.loading import LOAD_LOG, ingest, read_raw_tables
 from castmart.plans.reports.star_reports import rank_games_by_streams
 from castmart.plans.star.dimensions import merge_into_dimension
-from castmart.plans.star.fact import MERGE_KEY, PAYLOAD_COLUMNS, fact_rows
+from castmart.plans.star.fact import MERGE_KEY, PAYLOAD_COLUMNS, fact_rows, loads_after
 from castmart.plans.star.models import DATA_TESTS, DIM_GAMES, DIM_STREAMERS, FACT, TABLE_OF_FEED
 from castmart.plans.star.quarantine import set_aside
 from castmart.plans.star.staging import SNAPSHOT_KEY, STAGING_MODELS, stream_elements
-from castmart.runtime import concurrently, materialize, scratch_folder
+from castmart.runtime import aggregate_value, concurrently, materialize, scratch_folder
 from castmart.sources.dataset import BY_LOAD_DATE
 from castmart.sources.feeds import last_listed_first
 from castmart.sources.warehouse import TableSpec, Warehouse
@@ -42,18 +44,21 @@ def merge_new_loads(warehouse: Warehouse) -> None:
     """Merge all loaded files that the star doesn't reflect yet, setting incomplete rows aside.
 
     New files are found by name and not by a high-water mark, so a pull that comes late is not lost.
-    A snapshot with a new file is staged again as a whole, and only the days of such snapshots are read.
+    A snapshot with a new file is staged again as a whole, and nothing before the earliest such is read.
     """
     merged_files = warehouse.table(MERGED_FILES)
     loaded = warehouse.read(LOAD_LOG).where(F.col("status") == "loaded").select("file_path", "loaded_at")
     new_files = materialize(loaded.join(merged_files.read(), "file_path", "left_anti"))
-    days = merged_files.partitions_of(new_files)
-    if not days:
+    earliest, load_times = concurrently(
+        warehouse.spark,
+        partial(aggregate_value, new_files, F.min("loaded_at")),
+        partial(as_lookup, new_files.select("loaded_at").distinct()),
+    )
+    if earliest is None:
         return
-    load_times = new_files.select("loaded_at").distinct()
     raw = {
-        feed: warehouse.table(spec).read(days).drop("load_date").join(load_times, "loaded_at", "left_semi")
-        for feed, spec in RAW_TABLES.items()
+        feed: loads_after(rows, earliest - MICROSECOND).join(load_times, "loaded_at", "left_semi")
+        for feed, rows in read_raw_tables(warehouse).items()
     }
     concurrently(
         warehouse.spark,

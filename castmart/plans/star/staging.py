@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from castmart.functions.landing_paths import pull_time
 from castmart.functions.text import fill_template
 from castmart.operators.ranking import keep_first
-from castmart.sources.dataset import read_raw
+from castmart.sources.dataset import BY_LOAD_DATE, read_raw
 from castmart.sources.feeds import (
     EXTRA_STREAM_FIELDS,
     GAME_FIELDS,
@@ -79,7 +79,7 @@ def stage_streams_by_pull(raw: DataFrame, columns: Iterable[str] = STREAM_FIELDS
 
 def register_view(staged: DataFrame, name: str) -> DataFrame:
     """Expose a staging model to SQL under `name`, and return what the view shows."""
-    view = staged.drop("file_path", "list_position")
+    view = staged.drop("file_path", "list_position", BY_LOAD_DATE.column)
     view.createOrReplaceTempView(name)
     return view
 

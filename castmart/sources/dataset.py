@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from castmart.sources.feeds import FEEDS
+from castmart.sources.folders import follow_files
 from castmart.sources.warehouse import Partitioning, Warehouse
 
 RAW_SCHEMA = "file_path string, raw_json string, loaded_at timestamp_ntz"
@@ -61,6 +62,6 @@ def read_raw_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {feed: read_raw(spark, data_dir, feed) for feed in FEEDS}
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files that arrive anywhere below `folder` as a stream of rows of table `name`."""
-    return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true").parquet(folder)
+    return follow_files(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)

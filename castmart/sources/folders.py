@@ -7,6 +7,13 @@ import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def follow_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader for files that arrive at any depth and however late; a backlog can be cut into smaller batches."""
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 class Folder:

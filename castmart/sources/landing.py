@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from castmart.functions.clock import utc_clock
 from castmart.runtime import materialize, ship_with_tasks
-from castmart.sources.folders import Folder
+from castmart.sources.folders import Folder, follow_files
 
 ship_with_tasks(__name__)
 
@@ -61,18 +61,13 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
     return opened.withColumn("content", F.col("content").cast("string"))
 
 
-def watch_files(spark: SparkSession, root: str) -> DataFrame:
+def watch_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The files arriving below `root` as a stream of `file_path`, `landed_at` and `content`.
 
     This is Spark's file source, so empty and hidden files are left to the on-demand load.
     """
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .option("recursiveFileLookup", "true")
-        .option("maxFileAge", "36500d")
-        .load(root)
-    )
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    arrivals = follow_files(spark, files_per_batch).load(root, "binaryFile", schema)
     return arrivals.select(
         F.substr("path", F.lit(len(Folder(spark, root).uri) + 2)).alias("file_path"),
         utc_clock(F.col("modificationTime")).alias("landed_at"),

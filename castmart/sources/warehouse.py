@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -132,6 +133,10 @@ class Table:
         """The rows of all or some partitions, with the partition column, on which filters skip folders."""
         return self._scan(self.parts(partitions)).selectExpr(*self._stored_types())
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that `rows` fall into."""
+        return self.read(self.partitions_of(rows) if self.parts() else ())
+
     def read_parts(self, parts: Collection[Part]) -> DataFrame:
         """The declared columns of some parts, be they published, not yet published or retired."""
         return self._scan(parts).selectExpr(*self._types)
@@ -173,7 +178,8 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the partitions that repeated appends have scattered over several parts."""
-        scattered = [partition for partition in self.partitions() if len(self.parts([partition])) > 1]
+        part_counts = Counter(part.partition for part in self.parts())
+        scattered = {partition for partition, parts in part_counts.items() if parts > 1}
         if scattered:
             self.replace(self.read(scattered), scattered)
 

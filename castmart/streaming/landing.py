@@ -31,9 +31,8 @@ def load_arrivals(uploads: DataFrame, warehouse: Warehouse, batch: Batch) -> Non
     The log decides, and not the batch number, so this can take turns with the on-demand load.
     """
     finish_pending_load(warehouse)
-    load_log = warehouse.table(LOAD_LOG)
     files = feed_files(uploads)
-    known = load_log.read(load_log.partitions_of(files))
+    known = warehouse.table(LOAD_LOG).read_around(files)
     load_files(keep_first(files, ["file_path"], ["landed_at"]).join(known, "file_path", "left_anti"), warehouse)
 
 

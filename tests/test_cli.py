@@ -40,7 +40,8 @@ def test_step_by_step_from_pages_to_reports(spark, run, source, landing, warehou
 def test_streams_can_follow_the_raw_tables_that_ingestion_fills(run, source, landing, warehouse):
     assert run("ingest", "--source", source, "--landing", landing) == 0
     assert run("stream", "streamers", "--watch", f"{warehouse.root}/raw_users/data") == 0
-    assert run("stream", "pull-status", "--watch", landing) == 0
+    assert run("stream", "pull-status", "--watch", landing, "--files-per-batch", "4") == 0
+    assert warehouse.find("pull_status").version() == 2
     assert_rows(warehouse.read(DIM_STREAMERS), "display_name", [("Ann",)])
     assert_rows(warehouse.find("pull_status").read(), "status", [("late",)] * 2)
 

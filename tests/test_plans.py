@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from castmart.catalog import named_queries
 from castmart.operators.joins import as_lookup
-from castmart.plans.star.fact import adopt_fact, newest_snapshot
+from castmart.plans.ingest.loading import RAW_TABLES, read_raw_tables
+from castmart.plans.star.fact import adopt_fact, loads_after, newest_snapshot
 from castmart.plans.star.models import FACT
 from castmart.sources.dataset import read_fact, read_raw
+from tests.builders import DAY, at, raw_frame, raw_row, stream
 from tests.support import plan_of
 
 QUERIES = named_queries()
@@ -32,6 +34,13 @@ def test_the_newest_snapshot_is_picked_in_the_scan(spark, sample_data):
     assert re.search(r"PushedFilters: .*EqualTo\(loaded_at", plan)
 
 
+def test_the_regular_run_skips_the_raw_days_before_its_mark(spark, warehouse):
+    loads = [raw_row("streams", day * DAY, stream("a")) for day in range(3)]
+    warehouse.table(RAW_TABLES["streams"]).append(raw_frame(spark, *loads))
+    plan = plan_of(newest_snapshot(loads_after(read_raw_tables(warehouse)["streams"], at(DAY))))
+    assert re.search(r"PartitionFilters: .*load_date#\d+ >= 2025-03-10", plan)
+
+
 def test_paging_shuffles_the_pages_once(spark, sample_data):
     assert steps_of(plan_of(QUERIES["pull_paging_outcomes"](spark, sample_data))).count("Exchange") == 1
 

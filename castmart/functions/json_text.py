@@ -1,7 +1,8 @@
 """Strict readers for whole JSON texts.
 
-Spark's JSON functions stop after the first value, so they accept `[1] junk`. These readers parse the
-text as the first of two elements of an outer array instead, which only a single whole value can be.
+Spark's JSON functions stop after the first value, so they accept `[1] junk`, and they read on past some
+errors. These readers parse the text inside a frame instead. Anything but one whole value breaks the
+frame's syntax, closes it before its end, or adds elements or keys to it.
 """
 
 from __future__ import annotations
@@ -11,26 +12,41 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
 def _framed(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(",[]]"))
+    return F.concat(F.lit('{"frame": {"frame start": ['), text, F.lit('], "frame end": []}}'))
 
 
-def _unframed(pair: Column) -> Column:
-    # The lambda names the parsed pair, so that the text is parsed once and not per use.
-    return F.get(F.transform(F.array(pair), lambda values: F.when(F.size(values) == 2, F.get(values, 0))), 0)
+def _framed_schema(schema: str) -> str:
+    return f"struct<frame: map<string, array<{schema}>>, error: string>"
+
+
+def _unframed(parsed: Column) -> Column:
+    """An array of just the text's value if the frame is intact, else null."""
+
+    def if_intact(result: Column) -> Column:
+        frame, values = result["frame"], result["frame"]["frame start"]
+        is_whole = result["error"].isNull() & frame["frame end"].isNotNull()
+        return F.when(is_whole & (F.size(frame) == 2) & (F.size(values) == 1), values)
+
+    # The lambda names the result, so that the text is parsed once and not per use.
+    return F.transform(F.array(parsed), if_intact)[0]
+
+
+def _streamed(text: Column, schema: str) -> Column:
+    return _unframed(F.from_json(_framed(text), _framed_schema(schema), _STANDARD_JSON))
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any kind; false for null."""
-    return F.size(F.from_json(_framed(text), "array<string>", _STANDARD_JSON)).eqNullSafe(2)
+    return _streamed(text, "string").isNotNull()
 
 
 def read_json(text: Column, schema: str) -> Column:
     """The text as a value of `schema`; invalid text is null, and so is each part that doesn't fit."""
-    return _unframed(F.try_variant_get(F.try_parse_json(_framed(text)), "$", f"array<{schema}>"))
+    return _unframed(F.try_variant_get(F.try_parse_json(_framed(text)), "$", _framed_schema(schema)))[0]
 
 
 def read_objects(text: Column, fields: Mapping[str, str]) -> Column:
@@ -40,8 +56,7 @@ def read_objects(text: Column, fields: Mapping[str, str]) -> Column:
     as it skips unwanted fields and is twice as fast, but it gives up on a number or text element.
     """
     schema = "array<struct<{}>>".format(", ".join(f"`{name}`: {kind}" for name, kind in fields.items()))
-    streamed = _unframed(F.from_json(_framed(text), f"array<{schema}>", _STANDARD_JSON))
-    return F.coalesce(streamed, read_json(text, schema))
+    return F.coalesce(_streamed(text, schema)[0], read_json(text, schema))
 
 
 def json_type(value: Column) -> Column:

@@ -20,6 +20,7 @@ from castmart.sources.landing import write_files
 
 log = logging.getLogger(__name__)
 
+# The most ids that the users and games endpoints accept at once.
 IDS_PER_REQUEST = 100
 
 # Columns of the user directory and the game catalog that the feeds call by another name.

@@ -19,6 +19,7 @@ from castmart.plans.reports.measures import last_week_start
 from castmart.runtime import concurrently, materialize
 from castmart.sources.dataset import read_fact
 
+# The k of this k-nearest-neighbour model. The neighbours themselves are found exactly, among all games.
 NEIGHBOURS = 20
 # Weakens the votes of games with very few streamers, whose shares are mostly chance.
 SHRINKAGE = 5

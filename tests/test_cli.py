@@ -30,8 +30,9 @@ def test_step_by_step_from_pages_to_reports(spark, run, source, landing, warehou
     assert run("load", "--landing", landing) == 0
     assert run("build") == 0
     assert run("mart", "game_snapshot_metrics", "streamer_history_scd2") == 0
-    assert run("sql", "select concat(display_name, total_viewers) from stg_users, game_snapshot_metrics") == 0
-    assert "Ann8" in capsys.readouterr().out
+    statement = "select game_name || total_viewers from game_snapshot_metrics join stg_games using (game_id)"
+    assert run("sql", statement) == 0
+    assert "Chess8" in capsys.readouterr().out
     output = str(tmp_path / "report")
     assert main(["query", "top_streamers", "--source", warehouse.root, "--output", output], spark) == 0
     assert pq.read_table(output)["total_viewers"].to_pylist() == [8]

@@ -1,11 +1,12 @@
 """From API pages to landed files and on to the raw tables, with reruns and stops at every step."""
 
 import json
+from math import ceil
 from pathlib import Path
 
 import pytest
 
-from castmart.plans.ingest.extraction import Endpoints, extract_and_land, feed_totals
+from castmart.plans.ingest.extraction import Endpoints, extract_and_land, feed_totals, lookup_key_batches
 from castmart.plans.ingest.loading import (
     LOAD_LOG,
     REJECTED_FILES,
@@ -17,8 +18,9 @@ from castmart.plans.ingest.loading import (
 from castmart.plans.ingest.paging import PagingLimits, assemble_pulls
 from castmart.sources.feeds import FEEDS, all_feeds
 from castmart.sources.landing import list_files, with_content, write_files
+from castmart.sqlfiles import read_sql
 from tests.builders import at, frame, page, path, stream, user
-from tests.support import assert_rows
+from tests.support import assert_rows, duckdb_rows
 
 ELEMENTS = [stream("b", user_id=7, extra={"a": [1.5]}), None, stream("a", game_id=""), stream("b", title='é "😀"\n')]
 
@@ -76,6 +78,18 @@ def test_good_pulls_land_three_arrays_and_a_rerun_overwrites_them(endpoints, lan
     assert_rows(feed_totals(files), "*", [("streams", 2, 5), ("users", 2, 2), ("games", 2, 1)])
 
 
+@pytest.mark.parametrize("dataset", ["sample_data", "awkward_data"])
+def test_every_mentioned_id_is_in_one_request_and_only_the_last_is_short(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    _, mentions = duckdb_rows(f"SELECT user_id, nullif(game_id, '') FROM ({read_sql('stream_elements')})", data_dir)
+    lookups = lookup_key_batches(spark, data_dir).collect()
+    for feed, mentioned in zip(("users", "games"), zip(*mentions)):
+        ids, rows = sorted(set(mentioned) - {None}), [row for row in lookups if row.feed == feed]
+        assert sorted(row.lookup_id for row in rows) == ids
+        assert sorted(row.batch_no for row in rows) == [place // 100 for place in range(len(ids))]
+        assert {row.feed_batches for row in rows} == {ceil(len(ids) / 100)}
+
+
 def test_files_with_any_name_stay_inside_the_landing_folder_and_read_back(spark, landing):
     files = [("../out.json", "1"), ("/a//b", "2"), ("a/_hidden", ""), ("a/b/c/d/%41 [é]*.gz", "😀")]
     write_files(frame(spark, "file_path string, content string", files), landing)

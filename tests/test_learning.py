@@ -176,6 +176,13 @@ def test_only_held_audiences_are_judged_inflated(spark):
     assert_rows(score_inflation(frame(spark, "fact_history", fact)), "stream_id is_inflated", verdicts)
 
 
+def test_every_broadcast_with_a_count_gets_a_finite_score_and_few_are_flagged(spark, data_dir, rows):
+    scores = score_inflation(read_fact(spark, data_dir)).toPandas().set_index("stream_id")
+    assert (scores.steps + 1).to_dict() == rows[rows.viewer_count >= 0].groupby("stream_id").size().to_dict()
+    assert np.isfinite(scores.inflation_score).all() and (scores.inflation_score >= 0).all()
+    assert scores.is_inflated.mean() < 0.02
+
+
 def test_the_uninflated_ranking_leaves_out_the_broadcast_and_not_its_streamer(spark, tmp_path):
     bought = [fact_row("bought", 15 * step, 5000, user="a") for step in range(20)]
     honest = [fact_row("small", DAY, 10, user="a"), fact_row(None, 0, 40, user="b")]

@@ -1,4 +1,4 @@
-"""Runs the command line: `python -m castmart`, or `spark-submit castmart/__main__.py`."""
+"""Runs the command line, as `python -m castmart` or as the main file of spark-submit."""
 
 import sys
 

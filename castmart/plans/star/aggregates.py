@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castmart.functions.clock import date_of, time_literal
+from castmart.functions.clock import time_literal
 from castmart.functions.numbers import sum_or_zero
+from castmart.plans.reports.measures import snapshot_date
 from castmart.plans.star.fact import loads_after
 from castmart.plans.star.models import BY_SNAPSHOT_DATE
-from castmart.plans.star.staging import stage_streams
-from castmart.runtime import aggregate_value, materialize
+from castmart.plans.star.staging import SNAPSHOT_KEY, stage_streams
+from castmart.runtime import aggregate_value, concurrently, materialize
 from castmart.sources.dataset import read_fact, read_raw
-from castmart.sources.warehouse import Partitioning, TableSpec, Warehouse
+from castmart.sources.warehouse import Partitioning, Table, TableSpec, Warehouse
 
 GAME_SNAPSHOT_METRICS = TableSpec(
     "game_snapshot_metrics",
@@ -23,7 +26,7 @@ GAME_SNAPSHOT_METRICS = TableSpec(
 STREAMER_DAILY_METRICS = TableSpec(
     "streamer_daily_metrics",
     """user_id string, snapshot_date date, snapshot_count bigint, broadcasts bigint, total_viewers bigint,
-        peak_viewers bigint, avg_viewers double, last_seen timestamp_ntz""",
+        peak_viewers bigint, avg_viewers double, fact_built_at timestamp_ntz""",
     Partitioning.by_day("snapshot_date", "snapshot_date"),
 )
 DASHBOARD_CUBE = TableSpec(
@@ -48,13 +51,13 @@ def measure_streamers_per_day(fact: DataFrame) -> DataFrame:
     """Airtime and audience per streamer and day, over the rows that have a streamer and a count."""
     return (
         fact.dropna(subset=["user_id", "viewer_count"])
-        .groupBy("user_id", date_of("snapshot_timestamp").alias("snapshot_date"))
+        .groupBy("user_id", snapshot_date())
         .agg(
             F.count("*").alias("snapshot_count"),
             F.count_distinct("stream_id").alias("broadcasts"),
             F.sum("viewer_count").alias("total_viewers"),
             F.max("viewer_count").alias("peak_viewers"),
-            F.max("snapshot_timestamp").alias("last_seen"),
+            F.max("built_at").alias("fact_built_at"),
         )
         .withColumn("avg_viewers", F.col("total_viewers") / F.col("snapshot_count"))
     )
@@ -63,22 +66,34 @@ def measure_streamers_per_day(fact: DataFrame) -> DataFrame:
 def refresh_streamer_days(fact: DataFrame, raw_streams: DataFrame, warehouse: Warehouse) -> None:
     """Bring the daily streamer metrics up to the fact and the raw loads that are newer than the fact.
 
-    A missing table is first built from the fact. Distinct broadcasts can't be added up, so the days
-    with new snapshots are recomputed and swapped in; other days stay, and a repeat counts nothing twice.
+    A missing table is first built from the fact. Distinct broadcasts can't be added up, so the days with
+    new loads, or with fact rows built since the last refresh, are recomputed and swapped in. Other days
+    stay, and a repeat counts nothing twice.
     """
     metrics = warehouse.table(STREAMER_DAILY_METRICS)
-    if not metrics.partitions():
+    loaded, outdated = concurrently(
+        warehouse.spark, partial(_snapshots_ahead_of, fact, raw_streams), partial(_days_behind_fact, fact, metrics)
+    )
+    if days := sorted({*outdated, *metrics.partitions_of(loaded)}):
+        recent = fact.where(F.col("snapshot_timestamp") >= F.lit(days[0]).cast("timestamp_ntz"))
+        observations = recent.where(snapshot_date().isin(days)).unionByName(loaded, allowMissingColumns=True)
+        metrics.replace(measure_streamers_per_day(observations), days)
+
+
+def _snapshots_ahead_of(fact: DataFrame, raw_streams: DataFrame) -> DataFrame:
+    measured = ["user_id", "viewer_count"]
+    staged = stage_streams(loads_after(raw_streams, aggregate_value(fact, F.max("snapshot_timestamp"))), measured)
+    return materialize(staged.select(*SNAPSHOT_KEY, *measured, snapshot_date()).dropna())
+
+
+def _days_behind_fact(fact: DataFrame, metrics: Table) -> list[str]:
+    """The days whose fact rows have changed since they were measured; an empty table is filled instead."""
+    if not metrics.parts():
         metrics.replace(measure_streamers_per_day(fact))
-    snapshot = F.col("snapshot_timestamp")
-    columns = ["stream_id", snapshot, "user_id", "viewer_count", snapshot.cast("date").alias("snapshot_date")]
-    counted_until = aggregate_value(metrics.read(metrics.partitions()[-1:]), F.max("last_seen"))
-    newer_loads = loads_after(raw_streams, aggregate_value(fact, F.max(snapshot)))
-    staged = stage_streams(newer_loads, ["user_id", "viewer_count"])
-    loaded, stored = materialize(staged.select(*columns).dropna()), fact.select(*columns)
-    days = metrics.partitions_of(stored.where(snapshot > time_literal(counted_until)).unionByName(loaded))
-    if days:
-        stored = stored.where((snapshot >= F.lit(min(days)).cast("timestamp_ntz")) & F.col("snapshot_date").isin(days))
-        metrics.replace(measure_streamers_per_day(stored.unionByName(loaded)), days)
+        return []
+    measured = time_literal(aggregate_value(metrics.read(), F.max("fact_built_at")))
+    rebuilt = fact.where(measured.isNull() | (F.col("built_at") > measured))
+    return metrics.partitions_of(rebuilt.select(snapshot_date()))
 
 
 def build_cube(fact: DataFrame) -> DataFrame:
@@ -89,7 +104,7 @@ def build_cube(fact: DataFrame) -> DataFrame:
     id, so not even the grand total gathers them in one place.
     """
     axes = ["snapshot_date", "game_id", "language"]
-    broadcasts = fact.groupBy(date_of("snapshot_timestamp").alias(axes[0]), *axes[1:], "stream_id", "user_id").agg(
+    broadcasts = fact.groupBy(snapshot_date(), *axes[1:], "stream_id", "user_id").agg(
         F.count("*").alias("snapshots"), F.sum("viewer_count").alias("viewers")
     )
     return broadcasts.cube(*axes).agg(
@@ -112,7 +127,7 @@ def streamer_daily_metrics_refresh(spark: SparkSession, data_dir: str, target: W
     """Build the daily streamer metrics from the fact, merge in the newer raw loads, and return them."""
     warehouse = target or Warehouse.scratch(spark)
     refresh_streamer_days(read_fact(spark, data_dir), read_raw(spark, data_dir, "streams"), warehouse)
-    return warehouse.read(STREAMER_DAILY_METRICS).drop("last_seen")
+    return warehouse.read(STREAMER_DAILY_METRICS).drop("fact_built_at")
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:

@@ -45,9 +45,10 @@ GAME_SIGHTINGS = TableSpec(
 def versions_of(observations: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
     """Turn observations, one per key and time, into numbered versions whose intervals adjoin.
 
-    Any change of a tracked column opens a version, a return to earlier values included.
+    Any change of a tracked column opens a version, a return to earlier values included. The
+    observations are read twice.
     """
-    return collapse_runs(materialize(observations), [key], time, tracked).select(
+    return collapse_runs(observations, [key], time, tracked).select(
         key,
         F.col("run_no").alias("version_no"),
         *tracked,
@@ -66,7 +67,7 @@ def profile_observations(raw_users: DataFrame, columns: Sequence[str]) -> DataFr
 
 def rebuild_streamer_history(raw_users: DataFrame, warehouse: Warehouse) -> None:
     """Replace the profile history by the one that all loads give, in load order."""
-    observations = profile_observations(raw_users, TRACKED_PROFILE)
+    observations = materialize(profile_observations(raw_users, TRACKED_PROFILE))
     warehouse.table(STREAMER_HISTORY).replace(versions_of(observations, "user_id", "loaded_at", TRACKED_PROFILE))
 
 

@@ -11,13 +11,14 @@ from castmart.operators.merge import upsert
 from castmart.operators.ranking import keep_first
 from castmart.plans.star.dimensions import merge_into_dimension
 from castmart.plans.star.fact import PAYLOAD_COLUMNS, fact_rows
-from castmart.plans.star.models import DIM_STREAMERS, FACT, FACT_COLUMNS, STREAMER_COLUMNS
+from castmart.plans.star.history import merge_game_history
+from castmart.plans.star.models import DIM_GAMES, DIM_STREAMERS, FACT, FACT_COLUMNS, STREAMER_COLUMNS
 from castmart.plans.star.quarantine import set_aside
-from castmart.plans.star.staging import SNAPSHOT_KEY, stream_elements
+from castmart.plans.star.staging import SNAPSHOT_KEY, game_elements, stream_elements
 from castmart.runtime import concurrently, materialize
 from castmart.sources.dataset import read_table
 from castmart.sources.feeds import USER_FIELDS, flatten, last_listed_first, most_recent_first, pick
-from castmart.sources.warehouse import Batch, Warehouse
+from castmart.sources.warehouse import Batch, TableSpec, Warehouse
 from castmart.streaming.runner import Job, replay
 
 
@@ -38,17 +39,31 @@ def merge_stream_loads(raw: DataFrame, warehouse: Warehouse, batch: Batch) -> No
 
 def merge_user_loads(raw: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
     """Upsert raw user loads into the streamer dimension; elements without an id go to quarantine."""
-    elements = materialize(flatten(raw, pick(USER_FIELDS, *STREAMER_COLUMNS)))
-    newest = keep_first(elements.dropna(subset="user_id"), ["user_id"], most_recent_first())
+    _merge_elements(flatten(raw, pick(USER_FIELDS, *STREAMER_COLUMNS)), "user_id", DIM_STREAMERS, warehouse, batch)
+
+
+def merge_game_loads(raw: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
+    """Upsert raw game loads into the game dimension and its history; elements without an id go to quarantine."""
     concurrently(
         raw.sparkSession,
-        partial(set_aside, elements, ["user_id"], "loaded_at", warehouse, DIM_STREAMERS),
-        partial(merge_into_dimension, newest, warehouse.table(DIM_STREAMERS), "user_id", batch),
+        partial(_merge_elements, game_elements(raw), "game_id", DIM_GAMES, warehouse, batch),
+        partial(merge_game_history, raw, warehouse),
+    )
+
+
+def _merge_elements(elements: DataFrame, key: str, dimension: TableSpec, warehouse: Warehouse, batch: Batch) -> None:
+    elements = materialize(elements)
+    newest = keep_first(elements.dropna(subset=key), [key], most_recent_first())
+    concurrently(
+        elements.sparkSession,
+        partial(set_aside, elements, [key], "loaded_at", warehouse, dimension),
+        partial(merge_into_dimension, newest, warehouse.table(dimension), key, batch),
     )
 
 
 FACT_JOB = Job("fact", "raw_streams", merge_stream_loads)
 STREAMERS_JOB = Job("streamers", "raw_users", merge_user_loads)
+GAMES_JOB = Job("games", "raw_games", merge_game_loads)
 
 
 def streaming_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from castmart.functions.clock import utc_now
 from castmart.plans.star.aggregates import STREAMER_DAILY_METRICS, refresh_streamer_days
 from castmart.plans.star.enrichment import STAR_WIDE, star_wide_export
 from castmart.plans.star.history import GAME_HISTORY, GAME_SIGHTINGS, merge_game_history
@@ -46,11 +47,12 @@ def test_daily_metrics_count_nothing_twice_and_leave_old_days_alone(spark, wareh
         assert metrics.parts(["2025-03-08"]) == first_day
 
 
-def test_daily_metrics_pick_up_snapshots_that_reached_the_fact_first(spark, warehouse):
-    for days in ([0], [0, 1, 2]):
-        fact = frame(spark, "fact_history", [fact_row("a", day * DAY) for day in days])
+def test_daily_metrics_pick_up_what_was_caught_up_or_backfilled_in_the_fact(spark, warehouse):
+    stored = frame(spark, "fact_history", [fact_row("a", DAY)])
+    built_later = frame(spark, "fact_history", [fact_row("b", day * DAY) for day in range(3)])
+    for fact in (stored, stored.union(built_later.withColumn("built_at", utc_now()))):
         refresh_streamer_days(fact, raw_frame(spark), warehouse)
-    assert_rows(warehouse.read(STREAMER_DAILY_METRICS), "snapshot_count", [(1,)] * 3)
+    assert_rows(warehouse.read(STREAMER_DAILY_METRICS), "broadcasts", [(1,), (2,), (1,)])
 
 
 def test_an_export_replaces_the_last_and_can_be_read_by_day(spark, awkward_data, warehouse):

@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from castmart.plans.ingest.loading import LOAD_LOG, REJECTED_FILES, load_landing_folder, read_raw_tables
-from castmart.plans.star.models import DIM_STREAMERS, FACT
+from castmart.plans.star.history import GAME_HISTORY
+from castmart.plans.star.models import DIM_GAMES, DIM_STREAMERS, FACT
 from castmart.plans.star.quarantine import quarantine_of
 from castmart.sources.dataset import stream_table
 from castmart.sources.feeds import all_feeds
@@ -23,7 +24,7 @@ from castmart.streaming.landing import LOAD_JOB, PULL_STATUS, PULL_STATUS_JOB
 from castmart.streaming.language_audience import HOURLY_LANGUAGE_AUDIENCE, LANGUAGE_AUDIENCE_JOB
 from castmart.streaming.runner import Job, start_job
 from castmart.streaming.sessions import OPEN_SESSION_PIECES, SESSION_GAP, SESSIONS, SESSIONS_JOB
-from castmart.streaming.star import FACT_JOB, STREAMERS_JOB
+from castmart.streaming.star import FACT_JOB, GAMES_JOB, STREAMERS_JOB
 from tests.awkward import awkward_tables
 from tests.builders import DAY, arrow_table, at, path, stream
 from tests.support import assert_as_stated, assert_rows, duckdb_rows
@@ -86,6 +87,14 @@ def test_rivals_meet_across_batches(run_with_stop, warehouse, awkward_data, job,
     assert_rows(warehouse.read(quarantine_of(table)), "file_path list_position", duckdb_rows(unfit, awkward_data)[1])
 
 
+def test_games_and_their_history_follow_the_loads(run_with_stop, warehouse, awkward_data):
+    run_with_stop(GAMES_JOB, GAME_HISTORY.name)
+    assert_as_stated(warehouse.read(GAME_HISTORY), "game_history_scd2_merge", awkward_data)
+    _, games = duckdb_rows(read_sql("dim_games"), awkward_data)
+    identified = [game for game in games if game[0] is not None]
+    assert_rows(warehouse.read(DIM_GAMES), "game_id game_name box_art_url", identified)
+
+
 def test_open_sessions_survive_a_stop(run_with_stop, warehouse, awkward_data, any_group_size):
     run_with_stop(SESSIONS_JOB, OPEN_SESSION_PIECES.name)
     assert_as_stated(warehouse.read(SESSIONS), "streaming_streamer_sessions", awkward_data)

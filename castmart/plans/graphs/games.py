@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from castmart.operators.components import with_components
 from castmart.operators.pagerank import page_rank
 from castmart.operators.similarity import nearest_items
+from castmart.plans.measures import categorized
 from castmart.plans.reports.broadcasts import game_steps
-from castmart.plans.reports.measures import categorized
 from castmart.runtime import materialize
 from castmart.sources.dataset import read_fact
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from castmart.functions.numbers import sum_or_zero
 from castmart.operators.joins import as_lookup
 from castmart.operators.ordered import with_previous
-from castmart.plans.reports.measures import hours_watched
+from castmart.plans.measures import hours_watched
 from castmart.plans.reports.star_reports import rank_streamers_by_viewers
 from castmart.plans.star.staging import stage_users
 from castmart.sources.dataset import read_fact, read_raw

@@ -15,7 +15,7 @@ from castmart.operators.ranking import top_per_group
 from castmart.operators.similarity import nearest_items
 from castmart.plans.graphs.games import game_memberships
 from castmart.plans.learning.evaluation import Learned, reported
-from castmart.plans.reports.measures import last_week_start
+from castmart.plans.measures import last_week_start
 from castmart.runtime import concurrently, materialize
 from castmart.sources.dataset import read_fact
 

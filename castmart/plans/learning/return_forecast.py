@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmart.plans.learning.evaluation import Learned, area_under_roc, reported
-from castmart.plans.reports.measures import WEEK, last_week_start, snapshot_date
+from castmart.plans.measures import WEEK, last_week_start, snapshot_date
 from castmart.runtime import materialize
 from castmart.sources.dataset import read_fact
 

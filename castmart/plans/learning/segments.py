@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmart.plans.learning.evaluation import Learned, reported
-from castmart.plans.reports.measures import snapshot_date
+from castmart.plans.measures import snapshot_date
 from castmart.runtime import aggregate_value, materialize
 from castmart.sources.dataset import read_fact
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from castmart.functions.text import distinct_terms, is_filled
 from castmart.operators.ranking import keep_first
 from castmart.plans.learning.evaluation import Learned, reported
-from castmart.plans.reports.measures import last_week_start
+from castmart.plans.measures import last_week_start
 from castmart.runtime import aggregate_value, materialize
 from castmart.sources.dataset import read_fact
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from castmart.functions.clock import seconds_between
 from castmart.operators.ordered import with_previous
 from castmart.plans.learning.evaluation import Learned, reported
-from castmart.plans.reports.measures import last_week_start
+from castmart.plans.measures import last_week_start
 from castmart.runtime import materialize
 from castmart.sources.dataset import read_fact
 

@@ -1,4 +1,4 @@
-"""Definitions that several reports share."""
+"""Definitions that reports, models and streaming jobs share."""
 
 from __future__ import annotations
 

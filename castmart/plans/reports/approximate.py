@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from castmart.functions.text import language_label
 from castmart.operators.merge import upsert
-from castmart.plans.reports.measures import categorized, snapshot_date
+from castmart.plans.measures import categorized, snapshot_date
 from castmart.sources.dataset import read_fact
 from castmart.sources.warehouse import Partitioning, TableSpec, Warehouse
 

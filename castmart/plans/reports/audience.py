@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from castmart.functions.numbers import sum_or_zero
 from castmart.functions.text import language_label
 from castmart.operators.ordered import with_previous
-from castmart.plans.reports.measures import snapshot_date
+from castmart.plans.measures import snapshot_date
 from castmart.runtime import materialize
 from castmart.sources.dataset import read_fact
 

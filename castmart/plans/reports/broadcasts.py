@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from castmart.functions.clock import HOUR, MICROSECOND, epoch_micros, whole_steps
 from castmart.functions.text import is_filled
 from castmart.operators.ordered import collapse_runs, with_previous
-from castmart.plans.reports.measures import categorized, hours_watched
+from castmart.plans.measures import categorized, hours_watched
 from castmart.sources.dataset import read_fact
 from castmart.sources.feeds import PULL_INTERVAL
 

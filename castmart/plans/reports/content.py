@@ -9,7 +9,7 @@ from castmart.functions.json_text import strings_in
 from castmart.functions.numbers import sum_or_zero
 from castmart.functions.text import distinct_terms
 from castmart.operators.ranking import top_per_group
-from castmart.plans.reports.measures import categorized, snapshot_date
+from castmart.plans.measures import categorized, snapshot_date
 from castmart.plans.star.staging import SNAPSHOT_KEY, stage_streams
 from castmart.runtime import materialize
 from castmart.sources.dataset import read_fact, read_raw

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from castmart.functions.numbers import sum_or_zero
 from castmart.operators.quantiles import exact_percentile, ranked_values
 from castmart.operators.ranking import keep_first
-from castmart.plans.reports.measures import WEEK, categorized, hours_watched, last_week_start, snapshot_date
+from castmart.plans.measures import WEEK, categorized, hours_watched, last_week_start, snapshot_date
 from castmart.sources.dataset import read_fact, read_table
 
 

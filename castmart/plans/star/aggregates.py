@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from castmart.functions.clock import time_literal
 from castmart.functions.numbers import sum_or_zero
-from castmart.plans.reports.measures import snapshot_date
+from castmart.plans.measures import snapshot_date
 from castmart.plans.star.fact import loads_after
 from castmart.plans.star.models import BY_SNAPSHOT_DATE
 from castmart.plans.star.staging import SNAPSHOT_KEY, stage_streams

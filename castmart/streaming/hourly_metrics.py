@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmart.functions.clock import HOUR, floor_time, time_literal
-from castmart.plans.reports.measures import categorized
+from castmart.plans.measures import categorized
 from castmart.plans.star.staging import stream_elements, with_pull_time
 from castmart.runtime import aggregate_value
 from castmart.sources.dataset import read_table

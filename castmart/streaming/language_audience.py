@@ -9,7 +9,7 @@ from castmart.functions.clock import epoch_micros, utc_clock
 from castmart.functions.numbers import sum_or_zero
 from castmart.functions.text import language_label
 from castmart.operators.merge import upsert
-from castmart.plans.reports.measures import hours_watched
+from castmart.plans.measures import hours_watched
 from castmart.sources.dataset import read_fact
 from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse
 from castmart.streaming.runner import Job, replay

@@ -67,6 +67,10 @@ def raw_frame(spark: SparkSession, *rows: Sequence) -> DataFrame:
     return frame(spark, "raw_streams", rows)
 
 
+def fact_frame(spark: SparkSession, *rows: Sequence) -> DataFrame:
+    return frame(spark, "fact_history", rows)
+
+
 def user(user_id: str, name: str | None = None):
     return user_id, name and name.lower(), name, "", None, None, "2020-01-02T03:04:05Z"
 

@@ -13,7 +13,7 @@ from castmart.plans.learning.return_forecast import forecast_returns
 from castmart.plans.learning.segments import segment_streamers
 from castmart.plans.learning.title_classifier import classify_titles
 from castmart.plans.learning.viewer_forecast import forecast_next_viewers
-from castmart.plans.reports.measures import last_week_start
+from castmart.plans.measures import last_week_start
 from castmart.sources.dataset import read_fact
 from tests.builders import DAY, fact_row, frame, raw_row, write_dataset
 from tests.support import assert_rows, assert_same_rows

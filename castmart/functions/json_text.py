@@ -45,18 +45,21 @@ def is_json(text: Column) -> Column:
 
 
 def read_json(text: Column, schema: str) -> Column:
-    """The text as a value of `schema`; invalid text is null, and so is each part that doesn't fit."""
-    return _unframed(F.try_variant_get(F.try_parse_json(_framed(text)), "$", _framed_schema(schema)))[0]
+    """The text as a value of `schema`; invalid text is null, and so is each part that doesn't fit.
+
+    The streaming parser is tried first, as it skips unwanted fields and is twice as fast. It gives up
+    on a part that doesn't fit, and such a text is read as a variant instead.
+    """
+    as_variant = _unframed(F.try_variant_get(F.try_parse_json(_framed(text)), "$", _framed_schema(schema)))
+    return F.coalesce(_streamed(text, schema), as_variant)[0]
 
 
 def read_objects(text: Column, fields: Mapping[str, str]) -> Column:
     """The elements of a JSON array as structs of `fields` (name to type); null for any other text.
 
-    Elements that are no objects are null and keep their place. The streaming parser is tried first,
-    as it skips unwanted fields and is twice as fast, but it gives up on a number or text element.
+    Elements that are no objects are null and keep their place.
     """
-    schema = "array<struct<{}>>".format(", ".join(f"`{name}`: {kind}" for name, kind in fields.items()))
-    return F.coalesce(_streamed(text, schema)[0], read_json(text, schema))
+    return read_json(text, "array<struct<{}>>".format(", ".join(f"`{name}`: {kind}" for name, kind in fields.items())))
 
 
 def json_type(value: Column) -> Column:

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castmart.functions.clock import date_of
+from castmart.functions.clock import time_literal
 from castmart.functions.numbers import sum_or_zero
 from castmart.operators.joins import union_all
+from castmart.plans.measures import snapshot_date
 from castmart.plans.star.staging import SNAPSHOT_KEY, stage_streams
+from castmart.runtime import aggregate_value
 from castmart.sources.dataset import read_fact, read_raw
 from castmart.sources.feeds import Field, flatten
 
@@ -39,16 +41,22 @@ def find_orphans(fact: DataFrame, known: DataFrame, key: str) -> DataFrame:
 
 
 def reconcile(raw_streams: DataFrame, fact: DataFrame) -> DataFrame:
-    """Per snapshot, the rows that the raw loads and the fact agree on, differ in, or hold alone."""
+    """Per snapshot, the rows that the raw loads and the fact agree on, differ in, or hold alone.
+
+    The fact reaches much further back than the raw table, and that part is counted without being joined.
+    """
     compared = ["user_id", "game_id", "viewer_count"]
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.dropna(subset=SNAPSHOT_KEY).select(*SNAPSHOT_KEY, F.struct(*compared).alias(name))
 
     staged, stored = F.col("staged"), F.col("stored")
+    first_load = time_literal(aggregate_value(raw_streams, F.min("loaded_at")))
+    is_older = first_load.isNull() | (F.col("snapshot_timestamp") < first_load)
     return (
         side(stage_streams(raw_streams, compared), "staged")
-        .join(side(fact, "stored"), SNAPSHOT_KEY, "full")
+        .join(side(fact.where(~is_older), "stored"), SNAPSHOT_KEY, "full")
+        .unionByName(side(fact.where(is_older), "stored"), allowMissingColumns=True)
         .groupBy("snapshot_timestamp")
         .agg(
             F.count_if(staged == stored).alias("equal_rows"),
@@ -64,7 +72,7 @@ def profile_text_columns(fact: DataFrame, columns: Sequence[str] = TEXT_COLUMNS)
     """Per day and column: nulls, empty texts, distinct values, the commonest value's rows, the longest text."""
     value, rows = F.col("value"), F.col("count")
     return (
-        fact.select(date_of("snapshot_timestamp").alias("snapshot_date"), *columns)
+        fact.select(snapshot_date(), *columns)
         .unpivot("snapshot_date", list(columns), "column_name", "value")
         .groupBy("snapshot_date", "column_name", "value")
         .count()

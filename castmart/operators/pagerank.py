@@ -3,7 +3,7 @@
 When nodes without outgoing edges spread their score evenly, PageRank is proportional to the solution of
 `x = 1 + damping · (inflow of x)`. Nodes are hashed into blocks of bounded size. Each pass solves every
 block in its own task, given the inflow from the other blocks, and a join then carries the new scores
-across. That needs no more passes than plain power iteration, and just one if the graph fits a block.
+across. The error shrinks by the damping factor or more per pass, and a graph that fits a block needs one.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from castmart.runtime import aggregate_value, materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 BLOCK_ROWS = 1_000_000
+# Between just two or three blocks, an error swings to and fro and dies down slowly.
+_FEWEST_BLOCKS = 8
 
 
 def page_rank(
@@ -30,54 +32,63 @@ def page_rank(
     Scores sum to 1, with a summed error of about `tolerance`. Both inputs are read several times.
     """
     node_count = nodes.count()
-    blocks = max(1, math.ceil((node_count + edges.count()) / block_rows))
+    needed = math.ceil((node_count + edges.count()) / block_rows)
+    blocks = 1 if needed <= 1 else max(needed, _FEWEST_BLOCKS)
     settled = tolerance * (1 - damping)
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    def solve_block(members: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(members["node"])
-        source, target = index.get_indexer(links["source"]), index.get_indexer(links["target"])
-        share = links["share"].to_numpy(dtype=float)
-        score = fixed = 1 + members["inflow"].to_numpy()
-        while True:
-            previous, score = score, fixed + np.bincount(target, score[source] * share, len(index))
-            if np.abs(score - previous).sum() <= settled * len(index) / 10:
-                return members[["node", "inflow"]].assign(score=score)
-
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    links = edges.join(outgoing, "source").select(
+    links = edges.join(edges.groupBy("source").agg(F.sum("weight").alias("outgoing")), "source").select(
         "source",
         "target",
         (damping * F.col("weight") / F.col("outgoing")).alias("share"),
-        block_of("source").alias("block"),
-        (block_of("source") == block_of("target")).alias("is_inner"),
+        _block_of("source", blocks).alias("block"),
+        (_block_of("source", blocks) == _block_of("target", blocks)).alias("is_inner"),
     )
     if blocks > 1:
         links = materialize(links)
-    state = nodes.select("node", F.lit(0.0).alias("inflow"))
-    schema = state.withColumn("score", F.lit(0.0)).schema.toNullable()
+    state = nodes.select("node", _block_of("node", blocks).alias("block"), F.lit(0.0).alias("inflow"))
     while True:
-        grouped = state.withColumn("block", block_of("node")).groupBy("block")
-        inner_links = links.where("is_inner").groupBy("block")
-        scores = materialize(grouped.cogroup(inner_links).applyInPandas(solve_block, schema))
+        scores = materialize(_solve_blocks(state, links.where("is_inner"), settled / 10))
         if blocks == 1:
             break
         state = materialize(_carry_across_blocks(scores, links.where("not is_inner")))
-        if aggregate_value(state, F.sum("change")) <= settled * node_count:
+        unsettled, growth = aggregate_value(state, F.array(F.sum(F.abs("change")), F.sum("change")))
+        if unsettled <= settled * node_count:
             break
+        # At the solution, as much score drains away as the nodes are given. Scaling straight to that
+        # balance spares the dozens of passes in which the total would creep up to it.
+        state = state.withColumn("inflow", F.col("inflow") * (node_count / (node_count - growth)))
     return scores.select("node", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
 
 
+def _block_of(node: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(blocks))
+
+
+def _solve_blocks(state: DataFrame, inner_links: DataFrame, settled: float) -> DataFrame:
+    """Add each node's `score`, iterating inside its block until the mean change is down to `settled`."""
+
+    def solve(members: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+        index = pd.Index(members["node"])
+        source, target = index.get_indexer(links["source"]), index.get_indexer(links["target"])
+        share = links["share"].to_numpy(dtype=float)
+        score = fixed = 1 + members["inflow"].to_numpy()
+        while True:
+            previous, score = score, fixed + np.bincount(target, score[source] * share, len(index))
+            if np.abs(score - previous).mean() <= settled:
+                return members.assign(score=score)
+
+    members = state.select("node", "block", "inflow")
+    schema = members.withColumn("score", F.lit(0.0)).schema.toNullable()
+    return members.groupBy("block").cogroup(inner_links.groupBy("block")).applyInPandas(solve, schema)
+
+
 def _carry_across_blocks(scores: DataFrame, links: DataFrame) -> DataFrame:
     """Each node's new `inflow` from other blocks, and its `change` since the last pass."""
     received = (
-        links.join(scores.withColumnRenamed("node", "source"), "source")
+        links.join(scores.select(F.col("node").alias("source"), "score"), "source")
         .groupBy(F.col("target").alias("node"))
         .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
     )
     inflow = F.coalesce("received", F.lit(0.0))
     return scores.join(received, "node", "left").select(
-        "node", F.abs(inflow - F.col("inflow")).alias("change"), inflow.alias("inflow")
+        "node", "block", (inflow - F.col("inflow")).alias("change"), inflow.alias("inflow")
     )

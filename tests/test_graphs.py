@@ -36,7 +36,7 @@ def test_components_of_a_chain_a_hub_and_loners(spark, finish_at):
     assert_rows(labelled, "*", [(name, min(group), len(group)) for group in groups for name in group])
 
 
-@pytest.mark.parametrize(("block_rows", "damping"), [(BLOCK_ROWS, 0.85), (40, 0.3)])
+@pytest.mark.parametrize(("block_rows", "damping"), [(BLOCK_ROWS, 0.85), (40, 0.3), (40, 0.85)])
 def test_page_rank_reaches_the_fixed_point(spark, block_rows, damping):
     random, nodes = Random(2), list(range(30))
     weights = {(random.randrange(20), random.randrange(25)): random.randint(1, 9) for _ in range(70)}

@@ -82,7 +82,9 @@ def _fact(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """extract, load, merge everything new into the star, and show the game report"""
-    refresh(Endpoints.read(spark, args.source), args.landing, Warehouse(spark, args.warehouse)).show(truncate=False)
+    report = refresh(Endpoints.read(spark, args.source), args.landing, Warehouse(spark, args.warehouse))
+    if not args.no_report:
+        report.show(truncate=False)
 
 
 def _mart(spark: SparkSession, args: Namespace) -> None:
@@ -159,7 +161,8 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--raw", help="folder with the raw tables, if not the warehouse's own")
     build.add_argument("--select", nargs="+", choices=MODELS, default=MODELS, help="the models to build")
     load_fact.add_argument("mode", choices=FACT_LOADS)
-    command(_refresh, "source", "landing", "warehouse")
+    chain = command(_refresh, "source", "landing", "warehouse")
+    chain.add_argument("--no-report", action="store_true", help="skip the report, which reads the whole fact")
     mart = command(_mart, "warehouse")
     mart.add_argument("names", nargs="+", choices=sorted(marts()), metavar="NAME", help="some of: %(choices)s")
     mart.add_argument("--source", help="folder with the input tables, if not the warehouse's own")

@@ -28,7 +28,7 @@ def upsert(
     search_all_partitions: bool = False,
     batch: Batch | None = None,
 ) -> Merged:
-    """Insert `rows`, each in place of the stored rows with its (non-null) keys, as one change.
+    """Insert `rows`, which have distinct non-null keys, in place of the stored rows with those keys, as one change.
 
     The rows are computed and written once. Only the stored parts that hold one of their keys are
     rewritten, so a merge of new keys is a plain append. Matches are looked for in the partitions of

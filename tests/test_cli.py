@@ -50,6 +50,8 @@ def test_streams_can_follow_the_raw_tables_that_ingestion_fills(run, source, lan
 def test_refresh_reports_and_compaction_names_what_can_expire(run, source, landing, warehouse, capsys):
     assert run("refresh", "--source", source, "--landing", landing) == 0
     assert "Chess" in capsys.readouterr().out
+    assert run("refresh", "--source", source, "--landing", landing, "--no-report") == 0
+    assert capsys.readouterr().out == "" and warehouse.table(FACT).version() == 1
     assert run("fact", "create") == 0
     assert run("compact") == 0
     assert f"{warehouse.root}/{FACT.name}/data/" in capsys.readouterr().out

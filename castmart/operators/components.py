@@ -1,33 +1,28 @@
 """Connected components by repeated contraction.
 
 After Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018):
-every node joins the neighbour with the least random priority, which shrinks the graph by a constant
-factor per pass even along long chains. Neighbours are only ever aggregated, so hubs are harmless.
+every node joins the node with the least random priority within two steps. That collapses a star at once and
+shrinks even a long chain by a constant factor per pass. Neighbours are only ever aggregated, so hubs are harmless.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castmart.operators.joins import with_group_summary
-from castmart.runtime import materialize, ship_with_tasks
+from castmart.runtime import materialize
 
-ship_with_tasks(__name__)
+# Far more than any graph needs, as the passes grow with the logarithm of its size.
+MAX_PASSES = 100
 
-FINISH_AT_EDGES = 500_000
 
-
-def with_components(nodes: DataFrame, key: str, edges: DataFrame, finish_at: int = FINISH_AT_EDGES) -> DataFrame:
+def with_components(nodes: DataFrame, key: str, edges: DataFrame) -> DataFrame:
     """Add `component_id`, the least `key` in a node's component, and `component_size`.
 
     `edges` has two columns of keys, in either direction; a node without edges is a component alone.
-    Once contraction has left at most `finish_at` edges, one task resolves that remainder.
     """
-    labels = materialize(_labels(edges.toDF("a", "b"), finish_at, seed=0))
-    linked = with_group_summary(labels, "label", "node").withColumnRenamed("node", key)
+    linked = with_group_summary(component_labels(edges), "label", "node").withColumnRenamed("node", key)
     return nodes.join(linked, key, "left").select(
         *nodes.columns,
         F.coalesce("least_member", key).alias("component_id"),
@@ -35,27 +30,30 @@ def with_components(nodes: DataFrame, key: str, edges: DataFrame, finish_at: int
     )
 
 
-def _labels(edges: DataFrame, finish_at: int, seed: int) -> DataFrame:
-    """For each `node` with an edge, a `label` that exactly the nodes of its component share."""
-    edges = materialize(edges.where("a <> b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
-    if edges.count() <= finish_at:
-        return edges.groupBy().applyInPandas(_resolve_remainder, edges.toDF("node", "label").schema)
-    neighbourhoods = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-    priority = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab"))
-    leaders = materialize(neighbourhoods.groupBy("node").agg(F.min(priority)["id"].alias("leader")))
-    contracted = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
-    above = _labels(contracted.select("leader_a", "leader_b").toDF("a", "b"), finish_at, seed + 1)
-    return leaders.join(above.toDF("leader", "label"), "leader", "left").select(
-        "node", F.coalesce("label", "leader").alias("label")
-    )
+def component_labels(edges: DataFrame) -> DataFrame:
+    """For each `node` with an edge to another, a `label`: one node of its component, the same for all of them."""
+    passes, arcs = [], _arcs(edges)
+    while not arcs.isEmpty():
+        if len(passes) == MAX_PASSES:
+            raise RuntimeError(f"the graph has not contracted after {MAX_PASSES} passes")
+        leaders = materialize(_leaders(arcs, seed=len(passes)))
+        contracted = arcs.where("a < b").join(leaders.toDF("a", "from"), "a").join(leaders.toDF("b", "to"), "b")
+        passes.append(leaders)
+        arcs = _arcs(contracted.select("from", "to"))
+    labels = passes.pop() if passes else arcs.toDF("node", "label")
+    for leaders in reversed(passes):
+        lifted = leaders.join(labels.toDF("label", "above"), "label", "left")
+        labels = lifted.select("node", F.coalesce("above", "label").alias("label"))
+    return materialize(labels) if passes else labels
 
 
-def _resolve_remainder(edges: pd.DataFrame) -> pd.DataFrame:
-    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    ends = codes.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "label": nodes[root]})
+def _arcs(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes once in either direction."""
+    both_ways = "inline(array(named_struct('a', a, 'b', b), named_struct('a', b, 'b', a)))"
+    return materialize(edges.toDF("a", "b").where("a <> b").selectExpr(both_ways).distinct())
+
+
+def _leaders(arcs: DataFrame, seed: int) -> DataFrame:
+    priority = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab"))
+    one_step = arcs.groupBy("a").agg(F.min(priority)).toDF("b", "best")
+    return arcs.join(one_step, "b").groupBy("a").agg(F.min("best")["id"]).toDF("node", "label")

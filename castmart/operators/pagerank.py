@@ -1,94 +1,55 @@
-"""Weighted PageRank by block iteration.
+"""Weighted PageRank by power iteration, as joins.
 
 When nodes without outgoing edges spread their score evenly, PageRank is proportional to the solution of
-`x = 1 + damping · (inflow of x)`. Nodes are hashed into blocks of bounded size. Each pass solves every
-block in its own task, given the inflow from the other blocks, and a join then carries the new scores
-across. The error shrinks by the damping factor or more per pass, and a graph that fits a block needs one.
+`x = 1 + damping · (inflow of x)`. That needs no global sum, so several passes form one plan, each a join and an
+aggregation. The state is checkpointed and measured after each such stretch.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castmart.runtime import aggregate_value, materialize, ship_with_tasks
+from castmart.operators.joins import as_lookup
+from castmart.runtime import materialize
 
-ship_with_tasks(__name__)
+PASSES_PER_CHECKPOINT = 6
 
-BLOCK_ROWS = 1_000_000
-# Between just two or three blocks, an error swings to and fro and dies down slowly.
-_FEWEST_BLOCKS = 8
 
-
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """`node` and `score` for distinct `nodes` and `edges` of (`source`, `target`, positive `weight`).
 
-    Scores sum to 1, with a summed error of about `tolerance`. Both inputs are read several times.
+    Scores sum to 1, with a summed error of at most `tolerance`. Raises `RuntimeError` if rounding keeps them from
+    getting that close.
     """
-    node_count = nodes.count()
-    needed = math.ceil((node_count + edges.count()) / block_rows)
-    blocks = 1 if needed <= 1 else max(needed, _FEWEST_BLOCKS)
-    settled = tolerance * (1 - damping)
-    links = edges.join(edges.groupBy("source").agg(F.sum("weight").alias("outgoing")), "source").select(
-        "source",
-        "target",
-        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
-        _block_of("source", blocks).alias("block"),
-        (_block_of("source", blocks) == _block_of("target", blocks)).alias("is_inner"),
+    state = materialize(nodes.select("node", F.lit(1.0).alias("score")))
+    node_count = state.count()
+    if not node_count:
+        return state
+    shares = edges.join(edges.groupBy("source").agg(F.sum("weight").alias("outgoing")), "source").select(
+        "source", "target", damping * F.col("weight") / F.col("outgoing")
     )
-    if blocks > 1:
-        links = materialize(links)
-    state = nodes.select("node", _block_of("node", blocks).alias("block"), F.lit(0.0).alias("inflow"))
-    while True:
-        scores = materialize(_solve_blocks(state, links.where("is_inner"), settled / 10))
-        if blocks == 1:
-            break
-        state = materialize(_carry_across_blocks(scores, links.where("not is_inner")))
-        unsettled, growth = aggregate_value(state, F.array(F.sum(F.abs("change")), F.sum("change")))
-        if unsettled <= settled * node_count:
-            break
+    # A link of each node to itself, which carries nothing, keeps the nodes without inflow.
+    links = as_lookup(shares.union(state.select("node", "node", F.lit(0.0))).toDF("node", "target", "share"))
+    settled = tolerance * (1 - damping) / 2
+    # The error shrinks by the damping factor or more in each pass.
+    for _ in range(2 + math.ceil(2 * math.log(settled, damping) / PASSES_PER_CHECKPOINT)):
+        for _ in range(PASSES_PER_CHECKPOINT):
+            state = _flow(state, links)
+        state = materialize(state)
+        total, unsettled, growth = state.selectExpr("sum(score)", "sum(abs(change))", "sum(change)").first()
+        if unsettled <= settled * total:
+            return state.select("node", (F.col("score") / total).alias("score"))
         # At the solution, as much score drains away as the nodes are given. Scaling straight to that
         # balance spares the dozens of passes in which the total would creep up to it.
-        state = state.withColumn("inflow", F.col("inflow") * (node_count / (node_count - growth)))
-    return scores.select("node", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
-
-
-def _block_of(node: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-
-def _solve_blocks(state: DataFrame, inner_links: DataFrame, settled: float) -> DataFrame:
-    """Add each node's `score`, iterating inside its block until the mean change is down to `settled`."""
+        state = state.withColumn("score", 1 + (F.col("score") - 1) * (node_count / (node_count - growth)))
+    raise RuntimeError(f"PageRank has not settled to within {tolerance}")
 
-    def solve(members: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(members["node"])
-        source, target = index.get_indexer(links["source"]), index.get_indexer(links["target"])
-        share = links["share"].to_numpy(dtype=float)
-        score = fixed = 1 + members["inflow"].to_numpy()
-        while True:
-            previous, score = score, fixed + np.bincount(target, score[source] * share, len(index))
-            if np.abs(score - previous).mean() <= settled:
-                return members.assign(score=score)
 
-    members = state.select("node", "block", "inflow")
-    schema = members.withColumn("score", F.lit(0.0)).schema.toNullable()
-    return members.groupBy("block").cogroup(inner_links.groupBy("block")).applyInPandas(solve, schema)
-
-
-def _carry_across_blocks(scores: DataFrame, links: DataFrame) -> DataFrame:
-    """Each node's new `inflow` from other blocks, and its `change` since the last pass."""
-    received = (
-        links.join(scores.select(F.col("node").alias("source"), "score"), "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
-    )
-    inflow = F.coalesce("received", F.lit(0.0))
-    return scores.join(received, "node", "left").select(
-        "node", "block", (inflow - F.col("inflow")).alias("change"), inflow.alias("inflow")
-    )
+def _flow(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's `score` after one more pass, and its `change`."""
+    score = 1 + F.sum(F.col("score") * F.col("share"))
+    before = F.max(F.when(F.col("node") == F.col("target"), F.col("score")))
+    return state.join(links, "node").groupBy("target").agg(score, score - before).toDF("node", "score", "change")

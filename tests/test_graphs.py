@@ -1,4 +1,4 @@
-"""Graph operators against brute force, with their size limits set so low that the distributed paths run."""
+"""Graph operators against brute force."""
 
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -7,8 +7,9 @@ from random import Random
 import numpy as np
 import pytest
 
-from castmart.operators.components import FINISH_AT_EDGES, with_components
-from castmart.operators.pagerank import BLOCK_ROWS, page_rank
+from castmart.operators import components, pagerank
+from castmart.operators.components import with_components
+from castmart.operators.pagerank import page_rank
 from castmart.operators.similarity import WIDE_ABOVE, nearest_items
 from castmart.plans.graphs.games import game_switch_rank
 from castmart.sources.dataset import read_fact
@@ -24,27 +25,36 @@ def solve_page_rank(nodes: list, weights: dict[tuple, int], damping: float) -> d
     return dict(zip(nodes, scores))
 
 
-@pytest.mark.parametrize("finish_at", [0, 20, FINISH_AT_EDGES])
-def test_components_of_a_chain_a_hub_and_loners(spark, finish_at):
-    names = [f"n{number}" for number in Random(1).sample(range(1000), 104)]
+@pytest.mark.parametrize("seed", [1, 2])
+def test_components_of_a_chain_a_hub_and_loners(spark, seed):
+    names = [f"n{number}" for number in Random(seed).sample(range(1000), 104)]
     chain, hub, pair, loners = names[:60], names[60:100], names[100:102], names[102:]
     edges = [*pairwise(chain), *((spoke, hub[0]) for spoke in hub), pair, pair[::-1], (loners[0], loners[0])]
-    labelled = with_components(
-        frame(spark, "id string", zip(names)), "id", frame(spark, "a string, b string", edges), finish_at
-    )
+    labelled = with_components(frame(spark, "id string", zip(names)), "id", frame(spark, "a string, b string", edges))
     groups = [chain, hub, pair, loners[:1], loners[1:]]
     assert_rows(labelled, "*", [(name, min(group), len(group)) for group in groups for name in group])
 
 
-@pytest.mark.parametrize(("block_rows", "damping"), [(BLOCK_ROWS, 0.85), (40, 0.3), (40, 0.85)])
-def test_page_rank_reaches_the_fixed_point(spark, block_rows, damping):
+@pytest.mark.parametrize("damping", [0.3, 0.85])
+def test_page_rank_reaches_the_fixed_point(spark, damping):
     random, nodes = Random(2), list(range(30))
     weights = {(random.randrange(20), random.randrange(25)): random.randint(1, 9) for _ in range(70)}
     edges = frame(spark, "source int, target int, weight bigint", [(*edge, weight) for edge, weight in weights.items()])
-    scores = page_rank(frame(spark, "node int", zip(nodes)), edges, damping, tolerance=1e-7, block_rows=block_rows)
+    scores = page_rank(frame(spark, "node int", zip(nodes)), edges, damping, tolerance=1e-7)
     assert dict(scores.collect()) == pytest.approx(solve_page_rank(nodes, weights, damping), abs=1e-7)
 
 
+def test_graph_jobs_raise_rather_than_return_an_unfinished_result(spark, monkeypatch):
+    nodes = frame(spark, "node int", zip(range(3)))
+    edges = frame(spark, "source int, target int, weight bigint", [(0, 1, 1), (1, 0, 2), (2, 0, 3)])
+    monkeypatch.setattr(components, "MAX_PASSES", 0)
+    with pytest.raises(RuntimeError, match="not contracted"):
+        with_components(nodes, "node", edges.drop("weight"))
+    monkeypatch.setattr(pagerank, "_flow", lambda state, links: state.selectExpr("node", "score", "0.1D as change"))
+    with pytest.raises(RuntimeError, match="not settled"):
+        page_rank(nodes, edges, damping=0.1, tolerance=0.01)
+
+
 @pytest.mark.parametrize("dataset", ["sample_data", "awkward_data"])
 def test_games_are_ranked_on_the_graph_of_their_switches(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)

@@ -88,14 +88,27 @@ def join_side(table: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table, row_bytes) else table.hint("merge")
 
 
-def map_slices(rows: DataFrame, source: Column, outputs: str, start: Callable[[], SliceFunction]) -> DataFrame:
+def one_row_per_key(rows: DataFrame, wanted: DataFrame, key: str, row_bytes: int) -> DataFrame:
+    """Join each row of the staged table `wanted` with one of the interchangeable `rows` that have its key.
+
+    Either way the rows are shuffled once, and only after each task has dropped its own copies.
+    """
+    if fits_broadcast(wanted, row_bytes):
+        return rows.join(F.broadcast(wanted), key).dropDuplicates([key])
+    return rows.dropDuplicates([key]).join(wanted.hint("merge"), key)
+
+
+def map_slices(
+    rows: DataFrame, source: Column, outputs: str, start: Callable[[], SliceFunction], drop: Sequence[str] = ()
+) -> DataFrame:
     """Add the columns declared in `outputs`, computed in Python from the text, bytes or array `source`.
 
     Each task calls `start` once. The function it returns gets the source values of about `SLICE_BYTES` at a time,
-    which bounds its working memory, and gives a tuple of outputs for each.
+    which bounds its working memory, and gives a tuple of outputs for each. Spark can't prune columns through
+    this step, so `drop` names those that aren't needed after it.
     """
     added = StructType.fromDDL(outputs)
-    replaced = {name.lower() for name in added.names}
+    replaced = {name.lower() for name in (*added.names, *drop)}
     places = [f"c{place}" for place in range(len(rows.columns))]
     kept = {place: name for place, name in zip(places, rows.columns) if name.lower() not in replaced}
     inputs = rows.select("*", source).toDF(*places, "source").select(*kept, "source")

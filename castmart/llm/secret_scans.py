@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castmart.llm.frames import digest_bytes, fits_broadcast, staged, unused_name, whole_text
+from castmart.llm.frames import digest_bytes, one_row_per_key, staged, unused_name, whole_text
 from castmart.llm.spans import as_list, find_matches, in_text_order, let, of_kinds
 from castmart.llm.tables import read_texts
 from castmart.sources.warehouse import Table, TableSpec, Warehouse
@@ -108,11 +108,7 @@ def update_ledger(versions: DataFrame, ledger: Table, rules: Sequence[Rule] = RU
     )
     if pending.isEmpty():
         return
-    # Either way, texts are shuffled once, and only after each task has dropped its copies.
-    if fits_broadcast(pending, row_bytes=96 + sum(len(version) + 16 for version in by_version)):
-        unseen = blobs.join(F.broadcast(pending), "blob_id").dropDuplicates(["blob_id"])
-    else:
-        unseen = blobs.dropDuplicates(["blob_id"]).join(pending.hint("merge"), "blob_id")
+    unseen = one_row_per_key(blobs, pending, "blob_id", row_bytes=96 + sum(len(name) + 16 for name in by_version))
     findings = (
         F.when(F.array_contains("rules", version) & F.col("text").contains(rule.trigger), _findings(rule)).otherwise(F.array())
         for version, rule in by_version.items()

@@ -6,6 +6,7 @@ A span is a struct that starts with `start`, `end` and `kind`. Offsets count cod
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,14 +19,17 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def running_sums(numbers: Column) -> Column:
-    """The sums of all prefixes of an integer array, by doubling strides; appending one by one would be quadratic."""
+def running(numbers: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """The sums or maxima of all prefixes of an array of natural numbers.
 
-    def add_stride(sums: Column, stride: Column) -> Column:
-        shifted = F.transform(sums, lambda total, place: total + F.coalesce(F.get(sums, place - stride), F.lit(0)))
-        return F.when(stride < F.size(sums), shifted).otherwise(sums)
+    They are merged over doubling strides, since building the result by appending would take quadratic time.
+    """
+
+    def merge_stride(totals: Column, stride: Column) -> Column:
+        merged = F.transform(totals, lambda total, at: merge(total, F.coalesce(F.get(totals, at - stride), F.lit(0))))
+        return F.when(stride < F.size(totals), merged).otherwise(totals)
 
-    return F.aggregate(F.expr("transform(sequence(0, 30), n -> shiftleft(1, n))"), numbers, add_stride)
+    return F.aggregate(F.expr(f"array{tuple(1 << power for power in range(31))}"), numbers, merge_stride)
 
 
 def find_matches(text: Column, pattern: str) -> Column:
@@ -38,7 +42,7 @@ def find_matches(text: Column, pattern: str) -> Column:
     def locate(values: Column, gaps: Column) -> Column:
         steps = F.transform(values, lambda value, place: F.length(gaps[place]) + F.length(value))
         return F.transform(
-            running_sums(steps),
+            running(steps, add),
             lambda end, place: F.struct(
                 (end - F.length(values[place])).alias("start"),
                 end.alias("end"),

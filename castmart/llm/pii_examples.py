@@ -83,7 +83,7 @@ _FAMILIES = (
     _Family("person", ("^**** ^******", "^** ^***"), ("^*****",), ("My name is ", "Full name: ", "Patient name: ")),
 )
 _PLAIN_LEADS = ("", "and then ", "*** ****** ", "****, **** **. ", "Note:\n", "see (", "Dear ")
-_OTHER_LEADS = ("Order ", "invoice no. ", "build ", "ISBN ", "tracking code ", "product name: ", "***/", "***#-", "total: $")
+_OTHER_LEADS = ("Order ", "invoice no. ", "build ", "ISBN ", "tracking code ", "product name: ", "***/", "total: $")
 _PLAIN_ENDS = ("", ". ^*** ****", " *** *****", ", ***", ")", "\n")
 _UNIT_ENDS = (" EUR", " bytes", " views")
 _ALPHABETS = {

@@ -7,16 +7,24 @@ frame's syntax, closes it before its end, or adds elements or keys to it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+
+from castmart.functions.arrays import let
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+# No text can know this key, so none can close the frame itself.
+_FRAME_END = uuid.uuid4().hex
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_FIELD_NAME = rf'"{_REST_OF_STRING}\s*+:'
 
 
 def _framed(text: Column) -> Column:
-    return F.concat(F.lit('{"frame": {"frame start": ['), text, F.lit('], "frame end": []}}'))
+    return F.concat(F.lit('{"frame": {"frame start": ['), text, F.lit(f'], "{_FRAME_END}": []}}}}'))
 
 
 def _framed_schema(schema: str) -> str:
@@ -28,11 +36,10 @@ def _unframed(parsed: Column) -> Column:
 
     def if_intact(result: Column) -> Column:
         frame, values = result["frame"], result["frame"]["frame start"]
-        is_whole = result["error"].isNull() & frame["frame end"].isNotNull()
+        is_whole = result["error"].isNull() & frame[_FRAME_END].isNotNull()
         return F.when(is_whole & (F.size(frame) == 2) & (F.size(values) == 1), values)
 
-    # The lambda names the result, so that the text is parsed once and not per use.
-    return F.transform(F.array(parsed), if_intact)[0]
+    return let(parsed, if_intact)
 
 
 def _streamed(text: Column, schema: str) -> Column:
@@ -47,11 +54,41 @@ def is_json(text: Column) -> Column:
 def read_json(text: Column, schema: str) -> Column:
     """The text as a value of `schema`; invalid text is null, and so is each part that doesn't fit.
 
-    The streaming parser is tried first, as it skips unwanted fields and is twice as fast. It gives up
-    on a part that doesn't fit, and such a text is read as a variant instead.
+    The schema nests arrays and structs of strings and variants. Of a repeated field name the last value counts.
+    The parser gives up on a part that doesn't fit, and such a text is read again one level at a time.
     """
-    as_variant = _unframed(F.try_variant_get(F.try_parse_json(_framed(text)), "$", _framed_schema(schema)))
-    return F.coalesce(_streamed(text, schema), as_variant)[0]
+    by_level = F.transform(_streamed(_marked(text), "string"), lambda value: _fitted(value, DataType.fromDDL(schema)))
+    return F.coalesce(_streamed(text, schema), by_level)[0]
+
+
+def _marked(text: Column) -> Column:
+    """JSON text with a space at the start of each string value, so that any value, read as text, shows its type."""
+    return F.regexp_replace(text, f'({_FIELD_NAME})|(")({_REST_OF_STRING})', "$1$2 $3")
+
+
+def _unmarked(value: Column) -> Column:
+    nested = F.regexp_replace(value, f'({_FIELD_NAME})|(") ({_REST_OF_STRING})', "$1$2$3")
+    return F.when(value.startswith(" "), F.substr(value, F.lit(2))).otherwise(nested)
+
+
+def _fitted(value: Column, kind: DataType) -> Column:
+    """A marked value that was read as text, as a value of `kind`, or null."""
+    if isinstance(kind, ArrayType):
+        elements = F.when(value.startswith("["), F.from_json(value, "array<string>"))
+        return F.transform(elements, lambda element: _fitted(element, kind.elementType))
+    if isinstance(kind, StructType):
+        fields = F.from_json(value, ", ".join(f"`{name}` string" for name in kind.names))
+        fitted = let(fields, lambda own: F.struct(*(_fitted(own[f.name], f.dataType).alias(f.name) for f in kind)))
+        return F.when(value.startswith("{"), fitted)
+    if isinstance(kind, VariantType):
+        # The variant parser may refuse an object with a repeated name, which must not cost its neighbours.
+        by_element = F.to_variant_object(F.transform(F.from_json(value, "array<string>"), _variant))
+        return F.when(value.startswith("["), by_element).otherwise(_variant(value))
+    return _unmarked(value)
+
+
+def _variant(value: Column) -> Column:
+    return F.when(value.startswith(" "), _unmarked(value).cast("variant")).otherwise(F.try_parse_json(_unmarked(value)))
 
 
 def read_objects(text: Column, fields: Mapping[str, str]) -> Column:
@@ -62,12 +99,34 @@ def read_objects(text: Column, fields: Mapping[str, str]) -> Column:
     return read_json(text, "array<struct<{}>>".format(", ".join(f"`{name}`: {kind}" for name, kind in fields.items())))
 
 
+def read_field_maps(text: Column) -> Column:
+    """The objects of a JSON array as maps for `written_type`, with an entry for each time a name is written."""
+
+    def read(marked: Column) -> Column:
+        elements = _streamed(marked, "array<string>")[0]
+        objects = F.filter(elements, lambda element: element.startswith("{"))
+        one_by_one = F.transform(objects, lambda element: F.from_json(element, "map<string, string>"))
+        return F.array_compact(F.coalesce(_streamed(marked, "array<map<string, string>>")[0], one_by_one))
+
+    return let(_marked(text), read)
+
+
+def written_type(value: Column) -> Column:
+    """The JSON type of a value of `read_field_maps`: string, number, boolean, array, object or null."""
+    names = {" ": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+    return F.when(value.isNull(), "null").otherwise(_type_named(names, F.substring(value, 1, 1)))
+
+
+def _type_named(names: Mapping[str, str], start: Column) -> Column:
+    lookup = F.create_map(*(F.lit(text) for entry in names.items() for text in entry))
+    return F.coalesce(F.try_element_at(lookup, start), F.lit("number"))
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, array, object or null."""
     # Spark's type names STRING, BOOLEAN, ARRAY<...>, OBJECT<...> and VOID, by their first two letters.
     names = {"ST": "string", "BO": "boolean", "AR": "array", "OB": "object", "VO": "null"}
-    lookup = F.create_map(*(F.lit(text) for entry in names.items() for text in entry))
-    return F.coalesce(F.try_element_at(lookup, F.substring(F.schema_of_variant(value), 1, 2)), F.lit("number"))
+    return _type_named(names, F.substring(F.schema_of_variant(value), 1, 2))
 
 
 def strings_in(value: Column) -> Column:

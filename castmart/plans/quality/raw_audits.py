@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castmart.functions.casts import cast_or_null
-from castmart.functions.json_text import as_json, is_json, json_type, read_json, read_objects
+from castmart.functions.json_text import as_json, is_json, read_field_maps, read_objects, written_type
 from castmart.functions.landing_paths import collector_of, conventional_feed
 from castmart.operators.joins import union_all
 from castmart.plans.star.models import DATA_TESTS
@@ -87,23 +87,26 @@ def find_repeated_streams(raw_streams: DataFrame) -> DataFrame:
 
 def profile_payload_fields(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Every top-level field and JSON type that each feed's objects carry, how often, and when."""
-    elements = F.explode(read_json(F.col("raw_json"), "array<map<string, variant>>"))
-    objects = all_feeds(raw).select("feed", "loaded_at", elements.alias("object")).where(F.col("object").isNotNull())
+    objects = all_feeds(raw).select("feed", "loaded_at", F.explode(read_field_maps(F.col("raw_json"))).alias("object"))
+    objects = objects.withColumn("last_first", F.reverse(F.map_keys("object")))
+    # Of a name that an object repeats, the last value counts.
+    counts = F.expr("place + array_position(last_first, field_name) = size(last_first)")
+    loaded_at = F.when(counts, F.col("loaded_at"))
     # Each object is counted at its first field, or at the one null row that an empty object leaves.
     fields = (
-        objects.select("feed", "loaded_at", F.posexplode_outer("object").alias("place", "field_name", "value"))
-        .groupBy("feed", "field_name", json_type(F.col("value")).alias("json_type"))
+        objects.select("*", F.posexplode_outer("object").alias("place", "field_name", "value"))
+        .groupBy("feed", "field_name", written_type(F.col("value")).alias("json_type"))
         .agg(
-            F.count("*").alias("records"),
+            F.count_if(counts).alias("records"),
             F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("objects"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
+            F.min(loaded_at).alias("first_loaded_at"),
+            F.max(loaded_at).alias("last_loaded_at"),
         )
     )
     share = F.col("records") / F.sum("objects").over(Window.partitionBy("feed"))
     return fields.select(
         "feed", "field_name", "json_type", "records", share.alias("share"), "first_loaded_at", "last_loaded_at"
-    ).where(F.col("field_name").isNotNull())
+    ).where(F.col("records") > 0)
 
 
 def check_lookups(raw: Mapping[str, DataFrame]) -> DataFrame:

@@ -14,8 +14,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Shuffled JSON is far more work than its compressed size suggests, so small stages stay parallel longer.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # JSON allows an object to repeat a field name; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Long-running streams checkpoint in every batch; Spark drops those files once unused.

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from castmart.functions.json_text import is_json, read_objects
+from castmart.functions.json_text import is_json, read_objects, strings_in
 from castmart.plans.ingest.paging import assemble_pulls
 from tests.builders import at, frame
 
@@ -67,3 +67,16 @@ def test_page_elements_are_landed_as_they_came(spark, texts):
         data = envelope.get("data") if isinstance(envelope, dict) else None
         elements = data if isinstance(data, list) else []
         assert json.loads(pull.content) == elements and pull.records == len(elements), pull.collector
+
+
+def test_repeated_names_beside_misfits_lose_nothing_and_the_frame_cannot_be_forged(spark):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    first = '{"id": "3", "title": "x", "title" : " y:", "tags": ["a", {"k": 1, "k": 2}, 5]}'
+    texts = [f'[{first}, {{"id": "4", "tags": "[\\"b\\"]"}}, 7, "{{\\"id\\": 5}}"]', '[1]], "frame end": []}} junk']
+    elements = read_objects(F.col("text"), {"id": "string", "title": "string", "tags": "variant"})
+    tags = F.transform(elements["tags"], strings_in)
+    read = frame(spark, "text string", zip(texts)).select(is_json(F.col("text")), elements.id, elements.title, tags)
+    assert read.collect() == [
+        (True, ["3", "4", None, None], [" y:", None, None, None], [["a"], None, None, None]),
+        (False, None, None, None),
+    ]

@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from castmart.functions.clock import utc_now
-from castmart.operators.merge import upsert
-from castmart.operators.ranking import keep_first
 from castmart.plans.star.models import DIM_GAMES, DIM_STREAMERS, GAME_COLUMNS, STREAMER_COLUMNS
 from castmart.plans.star.staging import stage_games, stage_users
 from castmart.sources.dataset import read_raw
-from castmart.sources.feeds import last_listed_first
 from castmart.sources.warehouse import Batch, Table, Warehouse
 
 
@@ -27,10 +21,12 @@ def rebuild_dimension(staged: DataFrame, dimension: Table) -> None:
     dimension.replace(dimension_rows(staged))
 
 
-def merge_into_dimension(staged: DataFrame, dimension: Table, key: str, batch: Batch | None = None) -> None:
-    """Bring the dimension up to date from some loads only; an older record never replaces a newer one."""
-    order = [F.desc_nulls_first("source_loaded_at"), *last_listed_first(), F.asc("loaded_at")]
-    upsert(dimension, dimension_rows(staged), [key], resolve=partial(keep_first, keys=[key], order=order), batch=batch)
+def merge_into_dimension(staged: DataFrame, dimension: Table, batch: Batch | None = None) -> None:
+    """Upsert one staged row per key; an older record never replaces a newer one.
+
+    Only these rows are written. They take effect when the table is read, and compaction folds them in.
+    """
+    dimension.append(dimension_rows(staged), batch)
 
 
 def dim_streamers(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from castmart.operators.checks import DataTests
 from castmart.sources.dataset import SCHEMAS
-from castmart.sources.warehouse import Partitioning, TableSpec
+from castmart.sources.warehouse import Partitioning, TableSpec, Winner
 
 _ORIGIN = "file_path string, list_position int"
 
@@ -27,11 +27,14 @@ FACT_COLUMNS = [
     "snapshot_timestamp",
 ]
 
+_NEWEST_RECORD = "source_loaded_at desc nulls first, file_path desc, list_position desc, loaded_at"
+
 # In a dimension, `loaded_at` is the build time and `source_loaded_at` the load time of the raw file.
 DIM_STREAMERS = TableSpec(
     "dim_streamers",
     f"""user_id string, user_login string, display_name string, description string, profile_image_url string,
         created_at timestamp_ntz, loaded_at timestamp_ntz, source_loaded_at timestamp_ntz, {_ORIGIN}""",
+    winner=Winner("user_id", _NEWEST_RECORD),
 )
 STREAMER_COLUMNS = ["user_id", "user_login", "display_name", "description", "profile_image_url", "created_at"]
 
@@ -39,6 +42,7 @@ DIM_GAMES = TableSpec(
     "dim_games",
     f"""game_id string, game_name string, box_art_url string,
         loaded_at timestamp_ntz, source_loaded_at timestamp_ntz, {_ORIGIN}""",
+    winner=Winner("game_id", _NEWEST_RECORD),
 )
 GAME_COLUMNS = ["game_id", "game_name", "box_art_url"]
 

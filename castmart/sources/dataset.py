@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from castmart.sources.feeds import FEEDS
-from castmart.sources.folders import follow_files
+from castmart.sources.folders import follow_files, literal_path
 from castmart.sources.warehouse import Partitioning, Warehouse
 
 RAW_SCHEMA = "file_path string, raw_json string, loaded_at timestamp_ntz"
@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table."""
     if built := Warehouse(spark, data_dir).find(_NAMES_IN_WAREHOUSE.get(name, name)):
         return built.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +64,4 @@ def read_raw_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files that arrive anywhere below `folder` as a stream of rows of table `name`."""
-    return follow_files(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
+    return follow_files(spark, files_per_batch).schema(SCHEMAS[name]).parquet(literal_path(folder))

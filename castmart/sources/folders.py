@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
+import re
 import uuid
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -16,6 +19,11 @@ def follow_files(spark: SparkSession, files_per_batch: int | None) -> DataStream
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would take some of its characters for a pattern."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on shared storage; all names are relative to it."""
 
@@ -37,10 +45,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(folder))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, without fetching the others."""
-        matches = self._fs.globStatus(self._at(pattern))
-        return posixpath.join(posixpath.dirname(pattern), matches[-1].getPath().getName()) if matches else None
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or subfolder of that name."""
+        return self._fs.exists(self._at(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -50,15 +57,33 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a text file that appears whole or not at all."""
-        draft = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}")
-        stream = self._fs.create(self._at(draft), False)
+    def write_text(self, name: str, text: str) -> None:
+        """Create or overwrite a small text file, which a reader may meanwhile find incomplete."""
+        stream = self._fs.create(self._at(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a text file that appears whole or not at all, and raise `FileExistsError` if its name is taken.
+
+        Of two writers at the same instant only one succeeds on a local disk or HDFS. An object store has no such
+        rename, and there both may.
+        """
+        draft = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}")
+        if self._fs.getUri().getScheme() != "file":
+            self.write_text(draft, text)
+            self.rename(draft, name)
+            return
+        # A local rename would overwrite the target, whereas a link is refused.
+        source, target = (Path(self.uri.removeprefix("file:"), file) for file in (draft, name))
+        source.parent.mkdir(parents=True, exist_ok=True)
+        source.write_text(text, encoding="utf-8")
+        try:
+            os.link(source, target)
+        finally:
+            source.unlink()
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or subfolder a name that is not taken yet."""

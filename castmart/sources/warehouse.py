@@ -5,6 +5,7 @@ writes each change to a fresh folder, and a small version file then names the fo
 
     TABLE/data/write_id=…/snapshot_date=2025-03-03/part-….parquet
     TABLE/versions/0000000007.json
+    TABLE/recent_version
 
 A table has one writer at a time. Nothing is ever deleted, so running readers are never disturbed.
 """
@@ -18,15 +19,18 @@ from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from castmart.runtime import scratch_folder
-from castmart.sources.folders import Folder
+from castmart.sources.folders import Folder, literal_path
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
+_VERSION_HINT = "recent_version"
+KEPT_VERSIONS = 200
 
 
 class Partitioning(NamedTuple):
@@ -46,12 +50,23 @@ class Partitioning(NamedTuple):
         return cls(column, "date", f"cast({time} as date)", many_values=True)
 
 
+class Winner(NamedTuple):
+    """Lets a table be changed by appending: of the stored rows with one `key`, the first in SQL `order` counts.
+
+    Each write holds a key once, and compaction folds the writes into one.
+    """
+
+    key: str
+    order: str
+
+
 class TableSpec(NamedTuple):
-    """A table's name, its columns in DDL form, and its layout."""
+    """A table's name, its columns in DDL form, its layout, and how rival rows are resolved on reading."""
 
     name: str
     schema: str
     partitioning: Partitioning | None = None
+    winner: Winner | None = None
 
 
 class Part(NamedTuple):
@@ -77,15 +92,31 @@ class _Version:
     parts: list[Part] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
+    @staticmethod
+    def file(number: int) -> str:
+        return f"versions/{number:010}.json"
+
+    @classmethod
+    def read(cls, folder: Folder, number: int) -> _Version | None:
+        if not folder.exists(cls.file(number)):
+            return None
+        stored = json.loads(folder.read_text(cls.file(number)))
+        name, schema, partitioning, winner = TableSpec(*stored["spec"])
+        spec = TableSpec(name, schema, partitioning and Partitioning(*partitioning), winner and Winner(*winner))
+        return cls(spec, number, [Part(*part) for part in stored["parts"]], stored["batches"])
+
     @classmethod
     def latest(cls, folder: Folder) -> _Version | None:
-        file = folder.last_match("versions/[0-9]*.json")
-        if not file:
+        """Found by stepping on from the hint; all versions are listed only if that is missing or half written."""
+        if not folder.exists("versions"):
             return None
-        stored = json.loads(folder.read_text(file))
-        name, schema, partitioning = stored["spec"]
-        spec = TableSpec(name, schema, partitioning and Partitioning(*partitioning))
-        return cls(spec, stored["number"], [Part(*part) for part in stored["parts"]], stored["batches"])
+        try:
+            number = int(folder.read_text(_VERSION_HINT))
+        except (Py4JJavaError, ValueError):
+            number = int(max(folder.names("versions"), default="0").removesuffix(".json"))
+        while folder.exists(cls.file(number + 1)):
+            number += 1
+        return cls.read(folder, number)
 
 
 class Table:
@@ -108,7 +139,11 @@ class Table:
 
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether that change, or a later one from its writer, is already in the table."""
-        return batch is not None and self._version.batches.get(batch.writer, -1) >= batch.number
+        return batch is not None and self.last_batch(batch.writer) >= batch.number
+
+    def last_batch(self, writer: str) -> int:
+        """The number of a writer's last change, or -1."""
+        return self._version.batches.get(writer, -1)
 
     def partitions(self) -> list[str]:
         """The stored partitions in text order, found without reading any rows."""
@@ -122,6 +157,11 @@ class Table:
         """The parts of all or some partitions."""
         return [part for part in self._version.parts if partitions is None or part.partition in partitions]
 
+    def parts_since(self, version: int) -> list[Part]:
+        """The parts that an earlier version lacked; all, if there is no such version."""
+        earlier = _Version.read(self._folder, version)
+        return sorted(set(self.parts()).difference(earlier.parts if earlier else ()))
+
     def parts_holding(self, keys: DataFrame, among: Collection[Part]) -> list[Part]:
         """The parts with a row that agrees with a row of `keys` in all of that frame's columns."""
         if not among:
@@ -131,7 +171,12 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all or some partitions, with the partition column, on which filters skip folders."""
-        return self._scan(self.parts(partitions)).selectExpr(*self._stored_types())
+        parts, winner = self.parts(partitions), self.spec.winner
+        rows = self._scan(parts)
+        if winner and len(parts) > 1:
+            place = F.expr(f"row_number() over (partition by {winner.key} order by {winner.order})")
+            rows = rows.withColumn("_place", place).where("_place = 1")
+        return rows.selectExpr(*self._stored_types())
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall into."""
@@ -173,7 +218,8 @@ class Table:
         parts = sorted({*self._version.parts, *added}.difference(retired))
         batches = self._version.batches | ({batch.writer: batch.number} if batch else {})
         version = _Version(self.spec, self._version.number + 1, parts, batches)
-        self._folder.publish_text(f"versions/{version.number:010}.json", json.dumps(asdict(version)))
+        self._folder.publish_text(version.file(version.number), json.dumps(asdict(version)))
+        self._folder.write_text(_VERSION_HINT, str(version.number))
         self._version = version
 
     def compact(self) -> None:
@@ -191,6 +237,10 @@ class Table:
             folders = [f"{write}/{name}" for write in folders for name in self._folder.names(write)]
         return [f"{self._folder.path}/{folder}" for folder in folders if folder not in in_use]
 
+    def old_versions(self, kept: int = KEPT_VERSIONS) -> list[str]:
+        """The version files before the last `kept`, which can expire as well."""
+        return [f"{self._folder.path}/versions/{name}" for name in self._folder.names("versions")[:-kept]]
+
     def _stored_types(self) -> dict[str, str]:
         layout = self.spec.partitioning
         return self._types | ({layout.column: layout.kind} if layout else {})
@@ -207,7 +257,7 @@ class Table:
         return (
             self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns))
             .option("basePath", f"{self._folder.path}/data")
-            .parquet(*(f"{self._folder.path}/{self._part_folder(part)}" for part in parts))
+            .parquet(*(literal_path(f"{self._folder.path}/{self._part_folder(part)}") for part in parts))
         )
 
     def _distinct_places(self, rows: DataFrame, *columns: str) -> list[tuple[str, ...]]:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from castmart.operators.merge import upsert
 from castmart.operators.ranking import keep_first
-from castmart.sources.warehouse import Batch, Partitioning, TableSpec
+from castmart.sources.folders import Folder
+from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse
 from tests.builders import DAY, at, frame
 from tests.support import assert_rows
 
@@ -105,3 +106,22 @@ def test_upsert_can_move_a_key_to_another_partition(warehouse, readings):
     upsert(table, readings(("a", DAY, 2)), ["id"], search_all_partitions=True)
     assert_rows(table.read(), "id value", [("a", 2)])
     assert table.partitions() == ["2025-03-10"]
+
+
+@any_layout
+def test_a_root_with_pattern_characters_reads_back(spark, tmp_path, readings, spec):
+    warehouse = Warehouse(spark, str(tmp_path / "w[1] {a,b}*?"))
+    warehouse.table(spec).append(readings(("a", 0, 1), ("b", DAY, 1)))
+    assert_rows(warehouse.read(spec), "id", "ab")
+
+
+def test_a_table_opens_without_listing_its_versions_and_offers_old_ones_for_expiry(warehouse, monkeypatch):
+    table, hint = warehouse.table(FLAT), Folder(warehouse.spark, f"{warehouse.root}/{FLAT.name}")
+    for _ in range(5):
+        table.publish([])
+    hint.write_text("recent_version", "")
+    assert warehouse.table(FLAT).version() == 5
+    assert [Path(file).name for file in table.old_versions(kept=3)] == ["0000000001.json", "0000000002.json"]
+    hint.write_text("recent_version", "3")
+    monkeypatch.delattr(Folder, "names")
+    assert warehouse.table(FLAT).version() == 5

@@ -1,10 +1,11 @@
-"""Finds broadcasts whose viewer curve is too steady to come from people.
+"""Finds broadcasts whose viewer curve has a shape that people don't make. There are two kinds of evidence.
 
-Real viewers come and go independently, so between snapshots a count moves by at least about its square
-root. A bought audience is held at a level instead. A step is *still* if it moves far less than that, and
-a broadcast is suspect if it has many more still steps than chance allows. Growth, raids and game changes
-only add movement, so they never raise the score, and tiny audiences, which stand still by nature, don't
-either.
+*Stillness.* Real viewers come and go independently, so between snapshots a count moves by at least about its square
+root. A step is still if it moves far less, and a broadcast is suspect if it has many more such steps than chance
+allows. Tiny audiences, which stand still by nature, don't raise this score.
+
+*Plateaus.* A crowd that arrives at once, as in a raid, drains away. A bought one, however it is jittered, arrives at
+once, stays as large as it came, and leaves at once while the broadcast goes on.
 """
 
 from __future__ import annotations
@@ -14,23 +15,29 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castmart.functions.clock import HOUR, seconds_between
 from castmart.functions.numbers import sum_or_zero
 from castmart.operators.joins import as_lookup
 from castmart.operators.ordered import with_previous
 from castmart.plans.measures import hours_watched
 from castmart.plans.reports.star_reports import rank_streamers_by_viewers
 from castmart.plans.star.staging import stage_users
+from castmart.runtime import materialize
 from castmart.sources.dataset import read_fact, read_raw
 
 # A step is still within this share of its natural spread, or within this many viewers.
 STILL_SHARE_OF_SPREAD = 0.1
 STILL_VIEWERS = 2
-# A real audience reaches a score of s with a chance of at most 10^-s.
+# A step is abrupt from this factor, once these viewers are added to both counts to calm small ones.
+ABRUPT_FACTOR, CALMING_VIEWERS = 2.5, 20
+# A plateau ends within this factor of the level it began at.
+PLATEAU_DRIFT = 1.25
+# A real audience reaches a stillness score of s with a chance of at most 10^-s.
 INFLATED_FROM_SCORE = 4.0
 
 
 def score_inflation(fact: DataFrame, threshold: float = INFLATED_FROM_SCORE) -> DataFrame:
-    """One row per broadcast with a count: its still steps, those expected, its score and the verdict."""
+    """One row per broadcast with a count: its still steps, those expected, its plateau, its score and the verdict."""
     readings = fact.where(F.col("stream_id").isNotNull() & (F.col("viewer_count") >= 0))
     viewers, before = F.col("viewer_count"), F.col("previous.viewer_count")
     spread = F.sqrt(viewers.cast("double") + before + 1)
@@ -39,9 +46,10 @@ def score_inflation(fact: DataFrame, threshold: float = INFLATED_FROM_SCORE) ->
     # The width of the tolerance times the peak of the bell curve, which errs on the side of innocence.
     chance_still = F.least((2 * tolerance + 1) / (spread * math.sqrt(2 * math.pi)), F.lit(1.0))
     named_at = F.when(F.col("user_id").isNotNull(), F.col("snapshot_timestamp"))
+    steps = with_previous(readings, ["stream_id"], "snapshot_timestamp", ["viewer_count", "snapshot_timestamp"])
+    stillness = _surprise(F.col("still_steps"), F.col("expected_still_steps"), F.col("steps"))
     return (
-        with_previous(readings, ["stream_id"], "snapshot_timestamp", ["viewer_count"])
-        .groupBy("stream_id")
+        steps.groupBy("stream_id")
         .agg(
             F.min_by("user_id", named_at).alias("user_id"),
             F.avg(viewers).alias("avg_viewers"),
@@ -50,7 +58,9 @@ def score_inflation(fact: DataFrame, threshold: float = INFLATED_FROM_SCORE) ->
             sum_or_zero(F.when(before.isNotNull(), chance_still)).alias("expected_still_steps"),
             hours_watched(sum_or_zero(F.when(is_still, viewers))).alias("still_hours_watched"),
         )
-        .withColumn("inflation_score", _surprise(F.col("still_steps"), F.col("expected_still_steps"), F.col("steps")))
+        .join(_plateaus(steps), "stream_id", "left")
+        .fillna(0.0, ["plateau_hours", "plateau_score"])
+        .withColumn("inflation_score", F.greatest(stillness, "plateau_score"))
         .withColumn("is_inflated", F.col("inflation_score") >= threshold)
     )
 
@@ -61,6 +71,33 @@ def without_inflated(fact: DataFrame, threshold: float = INFLATED_FROM_SCORE) ->
     return fact.join(as_lookup(inflated), "stream_id", "left_anti")
 
 
+def _plateaus(steps: DataFrame) -> DataFrame:
+    """Per broadcast, the time between abrupt rises and falls with no decay in between, and a score for it.
+
+    Each half hour scores the decimal logarithm of the lesser jump, so two hours at ten times the level score 4.
+    """
+    before, after = (F.log10(F.col(count) + float(CALMING_VIEWERS)) for count in ("previous.viewer_count", "viewer_count"))
+    # Nothing is known of the curve during an outage, so that ends any stretch without being a jump itself.
+    is_seen = F.col("snapshot_timestamp") <= F.col("previous.snapshot_timestamp") + F.lit(HOUR)
+    jumps = materialize(
+        steps.where(~is_seen | (F.abs(after - before) >= math.log10(ABRUPT_FACTOR))).select(
+            "stream_id",
+            "snapshot_timestamp",
+            F.col("previous.snapshot_timestamp").alias("held_until"),
+            F.when(is_seen, before).alias("before"),
+            F.when(is_seen, after).alias("after"),
+        )
+    )
+    hours = (seconds_between(F.col("previous.snapshot_timestamp"), F.col("held_until")) / 3600).cast("double")
+    height = F.expr("least(previous.after - previous.before, before - after)")
+    return (
+        with_previous(jumps, ["stream_id"], "snapshot_timestamp", ["snapshot_timestamp", "before", "after"])
+        .where((height > 0) & (F.abs(F.col("before") - F.col("previous.after")) <= math.log10(PLATEAU_DRIFT)))
+        .groupBy("stream_id")
+        .agg(F.sum(hours).alias("plateau_hours"), F.sum(2 * hours * height).alias("plateau_score"))
+    )
+
+
 def _surprise(seen: Column, expected: Column, trials: Column) -> Column:
     """Minus the decimal logarithm of Chernoff's bound on the chance of at least `seen` successes."""
     rest = trials - seen

@@ -176,6 +176,22 @@ def test_only_held_audiences_are_judged_inflated(spark):
     assert_rows(score_inflation(frame(spark, "fact_history", fact)), "stream_id is_inflated", verdicts)
 
 
+@pytest.mark.parametrize("seed", [2, 3])
+def test_jittered_plateaus_are_judged_inflated_and_raids_are_not(spark, seed):
+    # The curves are made up, from random sizes, lengths and rates of decay.
+    random, steps, curves = np.random.default_rng(seed), np.arange(48), {}
+    for number in range(100):
+        level, start, length = 10 ** random.uniform(1, 3), random.integers(2, 10), random.integers(12, 30)
+        crowd, after = level * 10 ** random.uniform(1.3, 2.7), steps - start
+        held = crowd * ((after >= 0) & (after < length)) * random.uniform(0.95, 1.05, len(steps))
+        draining = crowd * (after >= 0) * random.uniform(0.3, 0.97) ** np.abs(after)
+        for name, extra in {"bought": held, "raided": draining, "raided and cut": draining * (after < length)}.items():
+            curves[f"{name} {number}"] = random.poisson(level + extra)
+    fact = [fact_row(name, 15 * step, int(count)) for name in curves for step, count in enumerate(curves[name])]
+    verdicts = [(name, name.startswith("bought")) for name in curves]
+    assert_rows(score_inflation(frame(spark, "fact_history", fact)), "stream_id is_inflated", verdicts)
+
+
 def test_every_broadcast_with_a_count_gets_a_finite_score_and_few_are_flagged(spark, data_dir, rows):
     scores = score_inflation(read_fact(spark, data_dir)).toPandas().set_index("stream_id")
     assert (scores.steps + 1).to_dict() == rows[rows.viewer_count >= 0].groupby("stream_id").size().to_dict()

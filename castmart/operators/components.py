@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castmart.operators.joins import with_group_summary
+from castmart.operators.joins import summary_by, with_group_summary
 from castmart.runtime import materialize
 
 # Far more than any graph needs, as the passes grow with the logarithm of its size.
@@ -55,5 +55,5 @@ def _arcs(edges: DataFrame) -> DataFrame:
 
 def _leaders(arcs: DataFrame, seed: int) -> DataFrame:
     priority = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab"))
-    one_step = arcs.groupBy("a").agg(F.min(priority)).toDF("b", "best")
+    one_step = summary_by(arcs, "a", F.min(priority)).toDF("b", "best")
     return arcs.join(one_step, "b").groupBy("a").agg(F.min("best")["id"]).toDF("node", "label")

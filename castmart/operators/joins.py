@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castmart.functions.clock import date_of
@@ -35,6 +35,15 @@ def as_lookup(dimension: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) ->
     return F.broadcast(dimension) if size <= limit_bytes else dimension.hint("merge")
 
 
+def summary_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """One row of aggregates per key, for joining to rows among which a key may be hot.
+
+    Spark splits a hot key only in a join that shuffles both its sides. A plain aggregate would already lie by key;
+    one that is grouped by the key's hash as well doesn't.
+    """
+    return rows.groupBy(key, F.hash(key).alias("_hash")).agg(*aggregates).drop("_hash")
+
+
 def with_group_summary(rows: DataFrame, group: str, member: str) -> DataFrame:
     """Add `least_member` and `members`: the least value of `member` in each row's group, and the group's rows.
 

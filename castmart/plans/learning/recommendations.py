@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from castmart.operators.joins import as_lookup
 from castmart.operators.ranking import top_per_group
 from castmart.operators.similarity import nearest_items
 from castmart.plans.graphs.games import game_memberships
@@ -40,7 +41,7 @@ def recommend_games(fact: DataFrame, count: int = 5, neighbours: int = NEIGHBOUR
     )
     history = earlier.toDF("game_id", "user_id")
     popular, votes = concurrently(
-        spark, lambda: materialize(popular_new_games(history, count)), lambda: materialize(_votes(earlier, neighbours))
+        spark, lambda: materialize(popular_new_games(history, count)), lambda: as_lookup(_votes(earlier, neighbours))
     )
     voted = history.toDF("item", "user_id").join(votes, "item").select(*_PAIR, "score")
     # Popularity counts for less than any vote, so it only orders the fill-ins and breaks ties.
@@ -68,7 +69,7 @@ def popular_new_games(history: DataFrame, count: int) -> DataFrame:
     chart = history.groupBy("game_id").count().select("game_id", place.alias("popularity"))
     places = F.explode(F.sequence(F.lit(1), (F.col("count") + count).cast("int")))
     candidates = history.groupBy("user_id").count().select("user_id", places.alias("popularity"))
-    unseen = candidates.join(chart, "popularity").join(history, _PAIR, "left_anti")
+    unseen = candidates.join(as_lookup(chart), "popularity").join(history, _PAIR, "left_anti")
     return top_per_group(unseen, ["user_id"], ["popularity"], count).select(*_PAIR, "popularity")
 
 

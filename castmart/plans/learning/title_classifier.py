@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmart.functions.text import distinct_terms, is_filled
+from castmart.operators.joins import as_lookup
 from castmart.operators.ranking import keep_first
 from castmart.plans.learning.evaluation import Learned, reported
 from castmart.plans.measures import last_week_start
@@ -22,7 +23,7 @@ MIN_SHARE = 0.02
 SHRINKAGE = 2
 
 
-def learn_term_weights(titles: DataFrame) -> DataFrame:
+def learn_term_weights(titles: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """From distinct (`stream_title`, `game_id`) rows, the `weight` of each `term` for each game.
 
     It is the squared share of the term's titles that belong to the game, so one telling word
@@ -32,7 +33,7 @@ def learn_term_weights(titles: DataFrame) -> DataFrame:
     counts = counts.groupBy("term", "game_id").count()
     return (
         counts.join(counts.groupBy("term").agg(F.sum("count").alias("titles")), "term")
-        .where(F.col("count") >= MIN_SHARE * F.col("titles"))
+        .where(F.col("count") >= min_share * F.col("titles"))
         .select("term", "game_id", F.pow(F.col("count") / (F.col("titles") + SHRINKAGE), 2).alias("weight"))
     )
 
@@ -52,7 +53,7 @@ def predict_games(titles: DataFrame, weights: DataFrame) -> DataFrame:
     return titles.join(best, "digest").select("stream_title", F.col("game_id").alias("predicted_game_id"))
 
 
-def classify_titles(fact: DataFrame) -> Learned:
+def classify_titles(fact: DataFrame, min_share: float = MIN_SHARE) -> Learned:
     """Train before the last week and predict a game for each of its distinct titles and games.
 
     A title without known words gets the game with the most training rows. The metrics are the
@@ -65,7 +66,7 @@ def classify_titles(fact: DataFrame) -> Learned:
     training = titles.where(~F.col("in_last_week") & is_filled("game_id"))
     rows_per_game = training.groupBy("game_id").agg(F.sum("count").alias("rows"))
     commonest = F.lit(aggregate_value(rows_per_game, F.min(F.struct(-F.col("rows"), "game_id"))["game_id"]))
-    tested, weights = titles.where("in_last_week"), materialize(learn_term_weights(training))
+    tested, weights = titles.where("in_last_week"), as_lookup(learn_term_weights(training, min_share))
     rows = materialize(
         tested.join(predict_games(tested, weights), "stream_title", "left").select(
             "stream_title", "game_id", F.coalesce("predicted_game_id", commonest).alias("predicted_game_id")

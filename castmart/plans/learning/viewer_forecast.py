@@ -15,7 +15,7 @@ from castmart.functions.clock import seconds_between
 from castmart.operators.ordered import with_previous
 from castmart.plans.learning.evaluation import Learned, reported
 from castmart.plans.measures import last_week_start
-from castmart.runtime import materialize
+from castmart.runtime import staged
 from castmart.sources.dataset import read_fact
 
 RAMP_UP_MINUTES = (15, 60)
@@ -23,7 +23,7 @@ RAMP_UP_MINUTES = (15, 60)
 MAX_LOG_STEP = 5.0
 
 
-def forecast_next_viewers(fact: DataFrame) -> Learned:
+def forecast_next_viewers(fact: DataFrame, max_log_step: float = MAX_LOG_STEP) -> Learned:
     """Train before the last week and forecast each of its rows that has an earlier one in its broadcast.
 
     The metrics are the root mean square errors in log viewers, of the model and of repeating the last count.
@@ -36,7 +36,7 @@ def forecast_next_viewers(fact: DataFrame) -> Learned:
         F.col("viewer_count").alias("viewers"),
         seconds_between(F.col("started_at_timestamp"), F.col("snapshot_timestamp")).cast("double").alias("age"),
     )
-    steps = materialize(
+    steps = staged(
         with_previous(readings, ["stream_id"], "snapshot_timestamp", ["viewers", "age"], depth=3)
         .where(F.col("previous").isNotNull())
         .select(
@@ -45,7 +45,8 @@ def forecast_next_viewers(fact: DataFrame) -> Learned:
             F.col("previous.viewers").alias("previous_viewers"),
             F.col("viewers").alias("actual_viewers"),
             *(F.zeroifnull(feature).alias(name) for name, feature in features.items()),
-        )
+        ),
+        "viewer-steps",
     )
     level = F.log1p("previous_viewers")
     steps = VectorAssembler(inputCols=list(features), outputCol="features").transform(steps)
@@ -56,7 +57,7 @@ def forecast_next_viewers(fact: DataFrame) -> Learned:
     else:
         model = LinearRegression(solver="normal", regParam=1e-4).fit(training)
         tested = model.transform(tested)
-        step = F.least(F.col("prediction"), F.lit(MAX_LOG_STEP))
+        step = F.least(F.col("prediction"), F.lit(max_log_step))
         forecast = F.greatest(F.expm1(level + step), F.lit(0.0))
     rows = tested.select(
         "stream_id", "snapshot_timestamp", "previous_viewers", "actual_viewers", forecast.alias("predicted_viewers")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from castmart.functions.numbers import magnitude_band, sum_or_zero
 from castmart.functions.text import is_filled
+from castmart.operators.joins import as_lookup
 from castmart.operators.ordered import with_sums_before
 from castmart.plans.measures import snapshot_date
 from castmart.runtime import materialize
@@ -30,7 +31,7 @@ def rank_all_streamers(fact: DataFrame) -> DataFrame:
     ties = streamers.groupBy(total).count().withColumn("viewers", total * F.col("count"))
     ranks = with_sums_before(ties, [], -magnitude_band(total), total.desc(), ahead="count", viewers_ahead="viewers")
     audience = streamers.agg(F.sum(total)).scalar()
-    return streamers.join(ranks, "total_viewers").select(
+    return streamers.join(as_lookup(ranks), "total_viewers").select(
         "user_id",
         total,
         (F.col("ahead") + 1).alias("overall_rank"),

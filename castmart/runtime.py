@@ -5,13 +5,20 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from castmart.sources.folders import literal_path
+
+# Rows with long arrays expand a lot when read, and a reader holds up to one row group.
+_ROW_GROUP_BYTES = 16 << 20
+_STAGING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
@@ -40,6 +47,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, as a Parquet table, which suits large results because it is read by column.
+
+    The shuffle files that led to it are released at once, so a job of many steps needs disk for only one of them.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    with _staging_settings(spark):
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+
+
+@contextmanager
+def _staging_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those of the settings that the session leaves open, and take them back afterwards."""
+    applied = [name for name in _STAGING_SETTINGS if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, _STAGING_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def aggregate_value(rows: DataFrame, aggregate: Column) -> Any:
     """Run one aggregate over all rows and return its value."""
     return rows.agg(aggregate).collect()[0][0]

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from castmart.catalog import named_queries
-from castmart.operators.joins import as_lookup
+from castmart.operators import ordered
+from castmart.operators.joins import as_lookup, summary_by
 from castmart.plans.ingest.loading import RAW_TABLES, read_raw_tables
 from castmart.plans.star.fact import adopt_fact, loads_after, newest_snapshot
 from castmart.plans.star.models import FACT
@@ -25,7 +26,9 @@ def steps_of(plan: str) -> list[str]:
 @pytest.mark.parametrize("name", ["stg_streams", "stg_users", "stg_games"])
 def test_staging_parses_once_and_drops_copies_before_its_one_shuffle(spark, sample_data, name):
     plan = plan_of(QUERIES[name](spark, sample_data))
-    assert plan.count("from_json(") == plan.count("hashpartitioning(") == 1
+    whole_text_parses = re.findall(r"from_json\(StructField\(frame,MapType\(StringType,ArrayType\((\w+)", plan)
+    # The second parse only serves the texts that the first gives up on.
+    assert whole_text_parses == ["ArrayType", "StringType"] and plan.count("hashpartitioning(") == 1
     assert plan.index("row_number(), 1, Partial") < plan.index("hashpartitioning(")
 
 
@@ -70,9 +73,13 @@ def test_the_fact_is_aggregated_before_it_is_shuffled_or_joined(spark, sample_da
 
 
 @pytest.mark.parametrize("name", ["game_segments", "game_switch_flows", "viewer_spikes", "broadcast_gap_estimates"])
-def test_following_broadcasts_takes_one_scan_and_one_sort(spark, sample_data, name):
+def test_following_broadcasts_takes_one_scan_and_sort_after_at_most_one_count(spark, sample_data, monkeypatch, name):
+    counted, aggregate = [], ordered.aggregate_value
+    monkeypatch.setattr(ordered, "aggregate_value", lambda rows, value: counted.append(rows) or aggregate(rows, value))
     steps = steps_of(plan_of(QUERIES[name](spark, sample_data)))
     assert steps.count("Scan") == steps.count("Sort") == 1
+    eager_steps = [step for count in counted for step in steps_of(plan_of(count))]
+    assert eager_steps.count("Scan") <= 1 and "Sort" not in eager_steps
 
 
 @pytest.mark.parametrize(("limit_bytes", "join"), [(1_000_000, "BroadcastHashJoin"), (100_000, "SortMergeJoin")])
@@ -85,3 +92,9 @@ def test_a_filter_on_the_day_skips_the_other_folders(spark, awkward_data, wareho
     adopt_fact(read_fact(spark, awkward_data), warehouse)
     one_day = warehouse.read(FACT).where("snapshot_date = '2025-03-09'")
     assert re.search(r"PartitionFilters: .*snapshot_date#\d+ = 2025-03-09", plan_of(one_day))
+
+
+def test_a_join_to_a_summary_shuffles_both_sides_so_that_a_hot_key_can_be_split(spark):
+    rows = spark.range(100).withColumn("key", F.col("id") % 3)
+    joined = rows.join(summary_by(rows, "key", F.max("id")).hint("merge"), "key")
+    assert len(re.findall(r"hashpartitioning\(key#\d+L, \d+\)", plan_of(joined))) == 2

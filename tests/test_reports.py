@@ -1,17 +1,20 @@
 """Reports and monitors on examples small enough to work out by hand, placed right on their thresholds."""
 
 from datetime import date
+from math import log
 
-from castmart.plans.monitoring.loads import measure_freshness
+from castmart.plans.monitoring.loads import daily_lag, measure_freshness
 from castmart.plans.monitoring.schedule import find_pull_gaps, find_skipped_snapshots
 from castmart.plans.monitoring.volume import rate_slot_volumes
 from castmart.plans.quality.dimension_audits import find_outdated
-from castmart.plans.quality.raw_audits import find_unreadable_files
+from castmart.plans.quality.raw_audits import check_lookups, find_unreadable_files, profile_payload_fields
 from castmart.plans.reports.audience import measure_turnover
 from castmart.plans.reports.broadcasts import estimate_missed_readings, find_viewer_spikes
-from castmart.plans.reports.games import measure_concentration
+from castmart.plans.reports.content import find_distinctive_terms, measure_tags_daily
+from castmart.plans.reports.games import compare_last_two_weeks, measure_concentration
 from castmart.plans.reports.star_reports import rank_streamers_by_viewers
 from castmart.plans.reports.streamers import count_active_streamers, rank_all_streamers
+from castmart.plans.star.aggregates import build_cube
 from tests.builders import DAY, at, fact_frame, fact_row, frame, path, raw_frame, raw_row, stream
 from tests.support import assert_rows
 
@@ -99,3 +102,54 @@ def test_a_record_is_outdated_if_it_differs_or_is_gone(spark):
     found = find_outdated(dimension, frame(spark, columns, current), "id")
     expected = [("renamed", "changed", "name,link"), ("closed", "gone", None)]
     assert_rows(found, "record_id problem changed_columns", expected)
+
+
+def test_the_cube_tells_a_null_value_from_a_subtotal_and_counts_a_stream_once(spark):
+    rows = fact_row("a", 0, 2, game="g1"), fact_row("a", 15, None, game=None), fact_row("b", 0, 5, "u2", "g1")
+    cube = build_cube(fact_frame(spark, *rows))
+    expected = [(5, "g1", 2, 7, 2), (5, None, 1, 0, 1), (7, None, 3, 7, 2)]
+    assert_rows(cube.where("rollup_level in (5, 7)"), "rollup_level game_id snapshot_count total_viewers unique_streams", expected)
+    assert cube.count() == 4 * 2 + 4
+
+
+def test_trends_compare_whole_calendar_weeks(spark):
+    readings = [(-1, 99, "u2", "old"), (0, 8, "u1", "old"), (7 * DAY, 4, "u1", "old"), (13 * DAY, 8, "u2", "old")]
+    fact = fact_frame(spark, *(fact_row("a", *reading) for reading in [*readings, (8 * DAY, 2, "u1", "new")]))
+    assert_rows(compare_last_two_weeks(fact), "*", [("old", 3.0, 2.0, 0.5, 2, 1), ("new", 0.5, 0.0, None, 1, 1)])
+
+
+def test_a_title_word_counts_once_per_stream_and_not_at_all_if_every_game_has_it(spark):
+    titles = [("a", 0, "g1", "Blitz, blitz LIVE"), ("a", 15, "g1", "blitz"), ("b", 0, "g1", "BLITZ!"), ("c", 0, "g2", "live")]
+    fact = fact_frame(spark, *(fact_row(name, time, game=game, title=title) for name, time, game, title in titles))
+    expected = [("g1", 1, "blitz", 2, 2 * log(2)), ("g1", 2, "live", 1, 0.0), ("g2", 1, "live", 1, 0.0)]
+    assert_rows(find_distinctive_terms(fact), "*", expected)
+
+
+def test_a_stream_counts_fully_under_each_of_its_distinct_tags(spark):
+    tagged = {"a": (["x", "y", "x", "", 7], 5), "b": (["x"], 2), "c": ("x", 9), "d": ([], None)}
+    elements = (stream(name, tags=tags, viewer_count=count) for name, (tags, count) in tagged.items())
+    audience = measure_tags_daily(raw_frame(spark, raw_row("streams", 0, *elements)))
+    assert_rows(audience, "tag unique_streams total_viewers", [("x", 2, 7), ("y", 1, 5), (None, 2, 9)])
+
+
+def test_drift_counts_an_object_once_per_field_by_its_last_value(spark):
+    loads = [("a", '[{"id": null, "id": "1", "new": [1]}, {}]', at(0)), ("b", '[{"id": 2}, "{}", {"id": "true"}]', at(15))]
+    expected = [("id", "string", 2, 0.5, at(0)), ("id", "number", 1, 0.25, at(15)), ("new", "array", 1, 0.25, at(0))]
+    drift = profile_payload_fields({"games": raw_frame(spark, *loads)})
+    assert_rows(drift, "field_name json_type records share first_loaded_at", expected)
+
+
+def test_only_a_pulls_own_lookups_cover_its_ids(spark):
+    mentions = stream("a", user_id=7), stream("b", game_id="")
+    raw = {
+        "streams": raw_frame(spark, raw_row("streams", 0, *mentions), raw_row("streams", 15)),
+        "users": raw_frame(spark, raw_row("users", 30, {"id": "7"}, pulled=0), raw_row("users", 15, {"id": "u1"})),
+        "games": raw_frame(spark, raw_row("games", 0, {"id": "g1"}, collector="c2")),
+    }
+    assert_rows(check_lookups(raw), "*", [("c1", at(0), 2, 1, 1, 1), ("c1", at(15), 0, 0, 0, 0)])
+
+
+def test_lag_runs_to_the_first_good_load_and_is_late_beyond_a_quarter_hour(spark):
+    attempts = [(0, 1, "failed"), (0, 15, "loaded"), (0, 90, "loaded"), (15, 31, "loaded"), (30, 31, "failed")]
+    rows = [(0, path("games", pulled), "games", at(tried), status, 2, None) for pulled, tried, status in attempts]
+    assert_rows(daily_lag(frame(spark, "load_log", rows)), "*", [("games", date(2025, 3, 9), 3, 1, 1, 930.0, 960.0)])

@@ -13,14 +13,16 @@ from castmart.catalog import marts, named_queries, streaming_jobs
 from castmart.plans.ingest.extraction import Endpoints, extract_and_land
 from castmart.plans.ingest.loading import ingest, load_landing_folder, read_raw_tables
 from castmart.plans.star import fact
+from castmart.plans.star.fact_feed import deliver_new_rows, keep_feed_current
 from castmart.plans.star.gated_build import MODELS, build_gated
 from castmart.plans.star.quarantined_build import account_for_records, build_with_quarantine
 from castmart.plans.star.refresh import refresh
 from castmart.plans.star.staging import STAGING_MODELS, register_view
 from castmart.session import build_session
 from castmart.sources.dataset import read_raw_feeds, stream_table
-from castmart.sources.landing import watch_files
+from castmart.sources.folders import Folder
 from castmart.sources.warehouse import Warehouse
+from castmart.streaming.landing import follow_landing_folder
 from castmart.streaming.runner import start_job
 
 FACT_LOADS = {
@@ -42,7 +44,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("castmart").setLevel(logging.INFO)
-    return args.run(spark or build_session(args.master), args) or 0
+    spark = spark or build_session(args.master)
+    status = args.run(spark, args) or 0
+    if args.run in (_build, _rebuild, _fact, _refresh):
+        keep_feed_current(Warehouse(spark, args.warehouse))
+    return status
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
@@ -52,17 +58,18 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """load the waiting files into the raw tables"""
-    _show_load(load_landing_folder(args.landing, Warehouse(spark, args.warehouse)))
+    _show_load(load_landing_folder(args.landing, Warehouse(spark, args.warehouse), args.stamp == "pull"))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """extract, then load"""
-    _show_load(ingest(Endpoints.read(spark, args.source), args.landing, Warehouse(spark, args.warehouse)))
+    endpoints, warehouse = Endpoints.read(spark, args.source), Warehouse(spark, args.warehouse)
+    _show_load(ingest(endpoints, args.landing, warehouse, args.stamp == "pull"))
 
 
 def _build(spark: SparkSession, args: Namespace) -> int:
     """build the star behind its data tests; exits with 1 if one fails"""
-    runs = build_gated(_raw_tables(spark, args), Warehouse(spark, args.warehouse), args.select)
+    runs = build_gated(_raw_tables(spark, args), Warehouse(spark, args.warehouse), args.select, args.strict)
     for run in runs:
         print(f"{run.model:24} {run.status:8} {'' if run.row_count is None else run.row_count}")
     return int(any(run.status != "passed" for run in runs))
@@ -95,12 +102,18 @@ def _mart(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """follow the files that arrive in a folder with a streaming job"""
-    job = streaming_jobs()[args.job]
+    job, warehouse, folder = streaming_jobs()[args.job], Warehouse(spark, args.warehouse), args.watch
+    if job.follows == "fact_history":
+        if folder and _is_in_table(spark, folder):
+            raise SystemExit("a table's folders hold rows more than once; leave out --watch to follow the fact")
+        folder = folder or deliver_new_rows(warehouse)
+    if not folder:
+        raise SystemExit(f"{job.name} needs --watch")
     if job.follows == "landed_files":
-        stream = watch_files(spark, args.watch, args.files_per_batch)
+        query = follow_landing_folder(job, folder, warehouse, args.every, args.files_per_batch)
     else:
-        stream = stream_table(spark, args.watch, job.follows, args.files_per_batch)
-    start_job(job, stream, Warehouse(spark, args.warehouse), args.every).awaitTermination()
+        query = start_job(job, stream_table(spark, folder, job.follows, args.files_per_batch), warehouse, args.every)
+    query.awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -119,11 +132,16 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """merge small appends, and print the folders that are no longer in use"""
+    """merge small appends, and print the folders and files that are no longer in use"""
     for table in Warehouse(spark, args.warehouse).tables():
         table.compact()
-        for folder in table.unused_folders():
-            print(folder)
+        for path in (*table.unused_folders(), *table.old_versions()):
+            print(path)
+
+
+def _is_in_table(spark: SparkSession, path: str) -> bool:
+    folder = Folder(spark, path)
+    return any("write_id=" in name for name in (path, *folder.names("."), *folder.names("data")))
 
 
 def _raw_tables(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
@@ -154,12 +172,13 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command(_extract, "source", "landing")
-    command(_load, "landing", "warehouse")
-    command(_ingest, "source", "landing", "warehouse")
+    for options in (command(_load, "landing", "warehouse"), command(_ingest, "source", "landing", "warehouse")):
+        options.add_argument("--stamp", choices=["pull", "load"], default="pull", help="the time that names a snapshot")
     build, rebuild, load_fact = (command(run, "warehouse") for run in (_build, _rebuild, _fact))
     for options in (build, rebuild, load_fact):
         options.add_argument("--raw", help="folder with the raw tables, if not the warehouse's own")
     build.add_argument("--select", nargs="+", choices=MODELS, default=MODELS, help="the models to build")
+    build.add_argument("--strict", action="store_true", help="stop at a value that doesn't fit its type")
     load_fact.add_argument("mode", choices=FACT_LOADS)
     chain = command(_refresh, "source", "landing", "warehouse")
     chain.add_argument("--no-report", action="store_true", help="skip the report, which reads the whole fact")
@@ -168,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     mart.add_argument("--source", help="folder with the input tables, if not the warehouse's own")
     stream = command(_stream, "warehouse")
     stream.add_argument("job", choices=sorted(streaming_jobs()))
-    stream.add_argument("--watch", required=True, help="folder in which the job's input arrives")
+    stream.add_argument("--watch", help="folder in which the job's input arrives, if it isn't the warehouse's fact")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of so many files")
     query, sql = command(_query, "source"), command(_sql, "warehouse")

@@ -3,6 +3,9 @@
 A load changes five tables: three raw tables, the rejects and the log. It is first stored whole in
 `pending_load` and then handed to each of them under its number. A load that was stopped midway is
 completed from there by the next one, so no file is lost or doubled and all five agree on its time.
+
+A raw row's `loaded_at` names its snapshot. By default that is the time of the load, which merges the pulls of a
+backlog into one. Loading `by_pull` takes the time in the file's name instead. The log has the true time either way.
 """
 
 from __future__ import annotations
@@ -14,20 +17,22 @@ from pyspark.sql import functions as F
 
 from castmart.functions.clock import utc_now
 from castmart.functions.json_text import is_json
-from castmart.functions.landing_paths import holding_folder, pull_time
+from castmart.functions.landing_paths import collector_of, conventional_feed, holding_folder, pull_time
 from castmart.operators.ranking import keep_first
 from castmart.plans.ingest.extraction import Endpoints, extract_and_land
+from castmart.plans.ingest.paging import PULL
 from castmart.runtime import concurrently, materialize, scratch_folder
 from castmart.sources.dataset import BY_LOAD_DATE, RAW_SCHEMA, SCHEMAS, read_table
 from castmart.sources.feeds import FEEDS, Field, all_feeds, flatten
-from castmart.sources.landing import list_files, with_content, write_files
+from castmart.sources.landing import beside_folders, list_files, with_content, write_files
 from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse
 
 RAW_TABLES = {feed: TableSpec(f"raw_{feed}", RAW_SCHEMA, BY_LOAD_DATE) for feed in FEEDS}
 # Laid out by the pull time in the path, so all attempts at one file lie in one partition.
 LOAD_LOG = TableSpec(
     "load_log",
-    f"{SCHEMAS['load_log']}, landed_at timestamp_ntz, extracted_at timestamp_ntz, record_count bigint, checksum bigint",
+    f"""{SCHEMAS["load_log"]}, landed_at timestamp_ntz, extracted_at timestamp_ntz, record_count bigint,
+        checksum bigint, raw_loaded_at timestamp_ntz""",
     Partitioning.by_day("pull_date", "extracted_at"),
 )
 REJECTED_FILES = TableSpec(
@@ -51,14 +56,13 @@ def feed_files(files: DataFrame) -> DataFrame:
     )
 
 
-def load_files(files: DataFrame, warehouse: Warehouse, loaded_at: Column | None = None) -> DataFrame:
+def load_files(files: DataFrame, warehouse: Warehouse, by_pull: bool = False) -> DataFrame:
     """Validate feed files, append the good ones to their raw tables, and return the attempts.
 
-    Call `finish_pending_load` before choosing `files` by the log. All files share the present time
-    as their load time, unless `loaded_at` says otherwise.
+    Call `finish_pending_load` before choosing `files` by the log.
     """
     pending = warehouse.table(PENDING_LOAD)
-    pending.replace(_attempts(files, utc_now() if loaded_at is None else loaded_at))
+    pending.replace(_attempts(files, by_pull))
     finish_pending_load(warehouse)
     return pending.read()
 
@@ -71,7 +75,8 @@ def finish_pending_load(warehouse: Warehouse) -> None:
         return
 
     def hand_over(spec: TableSpec) -> None:
-        warehouse.table(spec).append(pending.read([spec.name]).withColumn("raw_json", F.col("content")), batch)
+        as_raw = {} if spec is REJECTED_FILES else {"raw_json": F.col("content"), "loaded_at": raw_load_time()}
+        warehouse.table(spec).append(pending.read([spec.name]).withColumns(as_raw), batch)
 
     destinations = [spec for spec in (*RAW_TABLES.values(), REJECTED_FILES) if spec.name in pending.partitions()]
     logged, *_ = concurrently(
@@ -80,25 +85,39 @@ def finish_pending_load(warehouse: Warehouse) -> None:
     load_log.publish(logged, batch=batch)
 
 
-def load_landing_folder(landing: str, warehouse: Warehouse, loaded_at: Column | None = None) -> DataFrame:
-    """Load the files below `landing` that aren't loaded yet, and tell what became of every feed file.
+def raw_load_time() -> Column:
+    """For a logged attempt, the `loaded_at` of its raw row."""
+    return F.coalesce("raw_loaded_at", "loaded_at")
+
+
+def load_landing_folder(landing: str, warehouse: Warehouse, by_pull: bool = False) -> DataFrame:
+    """Load the files below `landing` that aren't loaded yet, and tell what became of every feed file."""
+    return load_listed_files(list_files(warehouse.spark, landing), landing, warehouse, by_pull)
 
-    The status is `loaded`, `rejected` or `skipped`; skipped files are not even opened. A rejected file
-    is checked again by every run, but counts as a new attempt only once its content has changed.
+
+def load_listed_files(files: DataFrame, landing: str, warehouse: Warehouse, by_pull: bool = False) -> DataFrame:
+    """Load those of some listed files that aren't loaded yet, and tell what became of every feed file among them.
+
+    The status is `loaded`, `rejected` or `skipped`; skipped files are not even opened. A rejected file is opened
+    again once its time or size has changed, and counts as a new attempt if its content has.
     """
     finish_pending_load(warehouse)
-    was_loaded = F.col("status") == "loaded"
-    found = materialize(feed_files(list_files(warehouse.spark, landing)))
+    was_loaded, upload = F.col("status") == "loaded", F.struct("landed_at", "file_bytes")
+    found = materialize(feed_files(files))
     tried = (
         warehouse.table(LOAD_LOG)
         .read_around(found)
         .groupBy("file_path")
-        .agg(F.bool_or(was_loaded).alias("is_done"), F.max_by("checksum", "landed_at").alias("tried_checksum"))
+        .agg(
+            F.bool_or(was_loaded).alias("is_done"),
+            F.max(upload).alias("tried_upload"),
+            F.max_by("checksum", "landed_at").alias("tried_checksum"),
+        )
     )
     listed = materialize(found.join(tried, "file_path", "left"))
-    waiting = with_content(listed.where("is_done is not true"), landing)
-    changed = waiting.where(~_checksum().eqNullSafe(F.col("tried_checksum")))
-    loaded = load_files(changed, warehouse, loaded_at).where(was_loaded)
+    waiting = listed.where("is_done is not true").where(~upload.eqNullSafe(F.col("tried_upload")))
+    changed = with_content(waiting, landing).where(~_checksum().eqNullSafe(F.col("tried_checksum")))
+    loaded = load_files(changed, warehouse, by_pull).where(was_loaded)
     return listed.join(loaded.select("file_path", "status", "record_count"), "file_path", "left").select(
         "file_path",
         "feed",
@@ -108,15 +127,32 @@ def load_landing_folder(landing: str, warehouse: Warehouse, loaded_at: Column |
     )
 
 
-def ingest(endpoints: Endpoints, landing: str, warehouse: Warehouse, loaded_at: Column | None = None) -> DataFrame:
-    """The scheduled ingestion: land all pulls and, once that has succeeded, load the landing folder."""
-    extract_and_land(endpoints, landing)
-    return load_landing_folder(landing, warehouse, loaded_at)
+def ingest(endpoints: Endpoints, landing: str, warehouse: Warehouse, by_pull: bool = False) -> DataFrame:
+    """The scheduled ingestion: land the new pulls and, once that has succeeded, load the landing folder."""
+    land_new_pulls(endpoints, landing, warehouse)
+    return load_landing_folder(landing, warehouse, by_pull)
+
+
+def land_new_pulls(endpoints: Endpoints, landing: str, warehouse: Warehouse) -> DataFrame:
+    """Land the pulls that the log doesn't show as fully loaded, and list their files. The others aren't parsed."""
+    finish_pending_load(warehouse)
+    pages, log, path = endpoints.stream_pages, warehouse.table(LOAD_LOG), F.col("file_path")
+    if log.parts():
+        done = (
+            log.read_around(pages.withColumnRenamed("pulled_at", "extracted_at"))
+            .where((F.col("status") == "loaded") & (conventional_feed(path) == F.col("feed")))
+            .groupBy(collector_of(path).alias("collector"), F.col("extracted_at").alias("pulled_at"))
+            .agg(F.count_distinct("feed").alias("feeds"))
+            .where(F.col("feeds") == len(FEEDS))
+        )
+        pages = pages.join(done, PULL, "left_anti")
+    landed = extract_and_land(endpoints._replace(stream_pages=pages), landing)
+    return landed.select("file_path", utc_now().alias("landed_at"), F.lit(None).cast("bigint").alias("file_bytes"))
 
 
 def adopt_load_log(attempts: DataFrame, warehouse: Warehouse) -> None:
     """Take over an earlier loader's log, so that the files it loaded are not loaded again."""
-    unknown = dict.fromkeys(["landed_at", "record_count", "checksum"], F.lit(None))
+    unknown = dict.fromkeys(["landed_at", "record_count", "checksum", "raw_loaded_at"], F.lit(None))
     rows = attempts.withColumns({**unknown, "extracted_at": pull_time(F.col("file_path"))})
     warehouse.table(LOAD_LOG).append(rows, Batch("adopted", 1))
 
@@ -143,7 +179,7 @@ def _checksum() -> Column:
     return F.xxhash64("content")
 
 
-def _attempts(files: DataFrame, loaded_at: Column) -> DataFrame:
+def _attempts(files: DataFrame, by_pull: bool) -> DataFrame:
     content = F.col("content")
     error = (
         F.when(content.isNull() | (content == ""), "file is empty")
@@ -151,9 +187,10 @@ def _attempts(files: DataFrame, loaded_at: Column) -> DataFrame:
         .when(~is_json(content), "file is not valid JSON")
     )
     is_valid = F.col("error_text").isNull()
-    return files.withColumns({"error_text": error, "loaded_at": loaded_at, "checksum": _checksum()}).withColumns(
+    return files.withColumns({"error_text": error, "loaded_at": utc_now(), "checksum": _checksum()}).withColumns(
         {
             "load_id": F.xxhash64("file_path", "landed_at", "loaded_at", "checksum"),
+            "raw_loaded_at": F.coalesce("extracted_at", "landed_at") if by_pull else F.col("loaded_at"),
             "status": F.when(is_valid, "loaded").otherwise("failed"),
             "file_bytes": F.coalesce(F.octet_length(content), F.lit(0)),
             "record_count": F.when(is_valid, F.coalesce(F.json_array_length(content), F.lit(0))),
@@ -164,7 +201,8 @@ def _attempts(files: DataFrame, loaded_at: Column) -> DataFrame:
 def refresh_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load what is waiting in the landing area, and tell for each file if it was loaded, rejected or skipped."""
     warehouse, landing = Warehouse.scratch(spark), scratch_folder(spark, "landing")
-    latest_uploads = keep_first(read_table(spark, data_dir, "landed_files"), ["file_path"], [F.desc("landed_at")])
+    uploads = feed_files(read_table(spark, data_dir, "landed_files")).select("file_path", "landed_at", "content")
+    latest_uploads = beside_folders(keep_first(uploads, ["file_path"], [F.desc("landed_at")]), uploads)
     concurrently(
         spark,
         partial(write_files, latest_uploads, landing),

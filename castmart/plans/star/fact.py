@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castmart.functions.clock import millisecond_text, time_literal, utc_now
@@ -30,6 +30,20 @@ def fact_rows(staged: DataFrame) -> DataFrame:
     return staged.withColumns({"stream_snapshot_id": key, "built_at": utc_now()})
 
 
+def with_unique_keys(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """Tell apart the fact rows of one stream that `raw` loaded within one millisecond, which the key ends at.
+
+    The latest of them keeps the usual key, and the others are keyed by their whole time.
+    """
+    load_times = raw.select("loaded_at").distinct()
+    if load_times.groupBy(millisecond_text(F.col("loaded_at"))).count().where("count > 1").isEmpty():
+        return rows
+    (key,), time = MERGE_KEY, F.col("snapshot_timestamp")
+    whole_time = F.concat(millisecond_text(time), F.rpad(F.substring(time.cast("string"), 24, 3), 3, "0"))
+    is_latest = time == F.max(time).over(Window.partitionBy(key))
+    return rows.withColumn(key, F.when(is_latest, F.col(key)).otherwise(surrogate_key(F.col("stream_id"), whole_time)))
+
+
 def adopt_fact(history: DataFrame, warehouse: Warehouse) -> None:
     """Start a warehouse's fact as a copy of one built elsewhere."""
     warehouse.table(FACT).replace(history.withColumns({"file_path": F.lit(None), "list_position": F.lit(None)}))

@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from castmart.functions.clock import utc_now
-from castmart.plans.star.dimensions import rebuild_dimension
+from castmart.plans.star.dimensions import dimension_rows
 from castmart.plans.star.fact import merge_newest_snapshot
 from castmart.plans.star.models import DATA_TESTS, FACT, TABLE_OF_FEED
 from castmart.plans.star.staging import STAGING_MODELS, register_view
 from castmart.runtime import concurrently
 from castmart.sources.dataset import read_raw_feeds
-from castmart.sources.warehouse import Partitioning, TableSpec, Warehouse
+from castmart.sources.feeds import FIELDS_OF_FEED, flatten
+from castmart.sources.warehouse import Partitioning, Table, TableSpec, Warehouse
 
 MODELS = [name for feed, spec in TABLE_OF_FEED.items() for name in (f"stg_{feed}", spec.name)]
 
@@ -40,16 +41,19 @@ class ModelRun(NamedTuple):
     outcomes: Collection[Row] = ()
 
 
-def build_gated(raw: Mapping[str, DataFrame], warehouse: Warehouse, models: Collection[str] = MODELS) -> list[ModelRun]:
+def build_gated(
+    raw: Mapping[str, DataFrame], warehouse: Warehouse, models: Collection[str] = MODELS, strict: bool = False
+) -> list[ModelRun]:
     """Build the chosen models, and the staging views they need, from the raw tables given by feed.
 
     Dimensions are rebuilt in full; the fact is created or gets the newest snapshot merged in. The table
     of a skipped model stays as it was. Every test outcome is appended to `data_test_results`.
+    If `strict`, a value that doesn't fit its type raises before its feed's table is changed.
     """
     if not models or not set(models) <= set(MODELS):
         raise ValueError(f"models must be some of {MODELS}, not {list(models)}")
     chains = [
-        partial(_build_chain, feed, raw[feed], warehouse, with_table=spec.name in models)
+        partial(_build_chain, feed, raw[feed], warehouse, spec.name in models, strict)
         for feed, spec in TABLE_OF_FEED.items()
         if f"stg_{feed}" in models or spec.name in models
     ]
@@ -60,26 +64,35 @@ def build_gated(raw: Mapping[str, DataFrame], warehouse: Warehouse, models: Coll
     return runs
 
 
-def _build_chain(feed: str, raw: DataFrame, warehouse: Warehouse, with_table: bool) -> list[ModelRun]:
+def _build_chain(feed: str, raw: DataFrame, warehouse: Warehouse, with_table: bool, strict: bool) -> list[ModelRun]:
     raw.createOrReplaceTempView(f"raw_{feed}")
     view, stage, spec = f"stg_{feed}", STAGING_MODELS[feed], TABLE_OF_FEED[feed]
     staged = stage(raw)
     register_view(staged, view)
+    if strict:
+        flatten(raw, FIELDS_OF_FEED[feed], strict=True).write.format("noop").mode("append").save()
+    if with_table and spec is not FACT:
+        return _build_dimension(staged, view, warehouse.table(spec))
     staging = _tested(view, stage(raw, DATA_TESTS[view].required))
     if not with_table:
         return [staging]
     if staging.status != "passed":
         return [staging, ModelRun(spec.name, "skipped")]
-    if spec is FACT:
-        merge_newest_snapshot(raw, warehouse)
-    else:
-        rebuild_dimension(staged, warehouse.table(spec))
+    merge_newest_snapshot(raw, warehouse)
     return [staging, _tested(spec.name, warehouse.read(spec))]
 
 
+def _build_dimension(staged: DataFrame, view: str, dimension: Table) -> list[ModelRun]:
+    """Parse the raw history once: write the staged rows, test them there, and publish them only if they pass."""
+    written = dimension.write(dimension_rows(staged))
+    staging = _tested(view, dimension.read_parts(written))
+    if staging.status != "passed":
+        return [staging, ModelRun(dimension.spec.name, "skipped")]
+    dimension.publish(written, dimension.parts())
+    return [staging, ModelRun(dimension.spec.name, "passed", staging.row_count)]
+
+
 def _tested(model: str, rows: DataFrame) -> ModelRun:
-    if model not in DATA_TESTS:
-        return ModelRun(model, "passed", rows.count())
     outcomes = DATA_TESTS[model].outcomes(rows).collect()
     status = "passed" if all(outcome.passed for outcome in outcomes) else "failed"
     return ModelRun(model, status, outcomes[0].row_count, outcomes)

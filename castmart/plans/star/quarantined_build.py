@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from castmart.functions.clock import date_of
 from castmart.operators.joins import union_all
 from castmart.plans.star.dimensions import dimension_rows
-from castmart.plans.star.fact import PAYLOAD_COLUMNS, fact_rows
+from castmart.plans.star.fact import PAYLOAD_COLUMNS, fact_rows, with_unique_keys
 from castmart.plans.star.models import DATA_TESTS, FACT, TABLE_OF_FEED
 from castmart.plans.star.quarantine import incomplete_elements, quarantine_of
 from castmart.plans.star.staging import STAGING_MODELS, stage_streams
 from castmart.runtime import concurrently, materialize
 from castmart.sources.dataset import read_raw_feeds
 from castmart.sources.feeds import Field, flatten
-from castmart.sources.warehouse import Warehouse
+from castmart.sources.warehouse import TableSpec, Warehouse
 
 
 def build_with_quarantine(raw: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
@@ -59,7 +59,8 @@ def _rebuild_fact(raw: DataFrame, warehouse: Warehouse) -> None:
     staged = materialize(stage_streams(raw, PAYLOAD_COLUMNS))
     required = [*DATA_TESTS["stg_streams"].required, "snapshot_timestamp"]
     incomplete = incomplete_elements(staged, required, "snapshot_timestamp")
-    _replace_with_quarantine(FACT, fact_rows(staged.dropna(subset=required)), incomplete, warehouse)
+    rows = with_unique_keys(fact_rows(staged.dropna(subset=required)), raw)
+    _replace_with_quarantine(FACT, rows, incomplete, warehouse)
 
 
 def _rebuild_dimension(feed: str, raw: DataFrame, warehouse: Warehouse) -> None:

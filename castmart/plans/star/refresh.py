@@ -18,7 +18,7 @@ from castmart.operators.joins import as_lookup
 from castmart.operators.merge import upsert
 from castmart.operators.ranking import keep_first
 from castmart.plans.ingest.extraction import Endpoints
-from castmart.plans.ingest.loading import LOAD_LOG, ingest, read_raw_tables
+from castmart.plans.ingest.loading import LOAD_LOG, land_new_pulls, load_listed_files, raw_load_time, read_raw_tables
 from castmart.plans.reports.star_reports import rank_games_by_streams
 from castmart.plans.star.dimensions import merge_into_dimension
 from castmart.plans.star.fact import MERGE_KEY, PAYLOAD_COLUMNS, fact_rows, loads_after
@@ -28,14 +28,17 @@ from castmart.plans.star.staging import SNAPSHOT_KEY, STAGING_MODELS, stream_ele
 from castmart.runtime import aggregate_value, concurrently, materialize, scratch_folder
 from castmart.sources.dataset import BY_LOAD_DATE
 from castmart.sources.feeds import last_listed_first
-from castmart.sources.warehouse import TableSpec, Warehouse
+from castmart.sources.warehouse import Batch, TableSpec, Warehouse
 
 MERGED_FILES = TableSpec("merged_files", "file_path string, loaded_at timestamp_ntz", BY_LOAD_DATE)
 
 
 def refresh(endpoints: Endpoints, landing: str, warehouse: Warehouse) -> DataFrame:
-    """Run the chain and return the game report over the rows whose streamer and game are both known."""
-    ingest(endpoints, landing, warehouse, loaded_at=F.coalesce("extracted_at", "landed_at"))
+    """Run the chain and return the game report over the rows whose streamer and game are both known.
+
+    Only new pulls are landed and loaded, without listing the folder. Files that other jobs loaded are merged too.
+    """
+    load_listed_files(land_new_pulls(endpoints, landing, warehouse), landing, warehouse, by_pull=True)
     merge_new_loads(warehouse)
     return rank_games_by_streams(warehouse.read(FACT), warehouse.read(DIM_GAMES), warehouse.read(DIM_STREAMERS))
 
@@ -43,12 +46,15 @@ def refresh(endpoints: Endpoints, landing: str, warehouse: Warehouse) -> DataFra
 def merge_new_loads(warehouse: Warehouse) -> None:
     """Merge all loaded files that the star doesn't reflect yet, setting incomplete rows aside.
 
-    New files are found by name and not by a high-water mark, so a pull that comes late is not lost.
+    New files are found in what the log has gained and not by a high-water mark, so a late pull is not lost.
     A snapshot with a new file is staged again as a whole, and nothing before the earliest such is read.
     """
-    merged_files = warehouse.table(MERGED_FILES)
-    loaded = warehouse.read(LOAD_LOG).where(F.col("status") == "loaded").select("file_path", "loaded_at")
-    new_files = materialize(loaded.join(merged_files.read(), "file_path", "left_anti"))
+    merged_files, log = warehouse.table(MERGED_FILES), warehouse.table(LOAD_LOG)
+    progress = Batch("merger", log.version())
+    logged = log.read_parts(log.parts_since(merged_files.last_batch(progress.writer)))
+    loaded = logged.where(F.col("status") == "loaded").select("file_path", raw_load_time().alias("loaded_at"))
+    # Compacting the log makes old entries look new.
+    new_files = materialize(loaded.join(merged_files.read_around(loaded), "file_path", "left_anti"))
     earliest, load_times = concurrently(
         warehouse.spark,
         partial(aggregate_value, new_files, F.min("loaded_at")),
@@ -65,7 +71,7 @@ def merge_new_loads(warehouse: Warehouse) -> None:
         partial(_merge_snapshots, raw["streams"], warehouse),
         *(partial(_merge_dimension, feed, raw[feed], warehouse) for feed in ("users", "games")),
     )
-    merged_files.append(new_files)
+    merged_files.append(new_files, progress)
 
 
 def _merge_snapshots(raw: DataFrame, warehouse: Warehouse) -> None:
@@ -87,7 +93,7 @@ def _merge_dimension(feed: str, raw: DataFrame, warehouse: Warehouse) -> None:
     concurrently(
         warehouse.spark,
         partial(set_aside, staged, tests.required, "loaded_at", warehouse, spec),
-        partial(merge_into_dimension, staged.dropna(subset=tests.required), warehouse.table(spec), *tests.key),
+        partial(merge_into_dimension, staged.dropna(subset=tests.required), warehouse.table(spec)),
     )
 
 

@@ -55,6 +55,7 @@ GAME_FIELDS = {
     "game_name": Field("name"),
     "box_art_url": Field("box_art_url"),
 }
+FIELDS_OF_FEED = {"streams": STREAM_FIELDS, "users": USER_FIELDS, "games": GAME_FIELDS}
 
 
 def pick(fields: Mapping[str, Field], *columns: str) -> dict[str, Field]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from castmart.functions.clock import utc_clock
 from castmart.runtime import materialize, ship_with_tasks
-from castmart.sources.folders import Folder, follow_files
+from castmart.sources.folders import Folder, follow_files, literal_path
 
 ship_with_tasks(__name__)
 
@@ -32,6 +32,18 @@ _FILES_PER_BATCH = 32
 # Path segments that would vanish or lead out of the landing folder, and the names they are stored under.
 _STORED_SEGMENTS = {"": "%00", ".": "%2E", "..": "%2E%2E"}
 _GIVEN_SEGMENTS = {stored: given for given, stored in _STORED_SEGMENTS.items()}
+# Ends the stored name of a file whose path is also a folder, as an object store allows.
+_BESIDE_FOLDER = "%00"
+
+
+def beside_folders(files: DataFrame, all_paths: DataFrame) -> DataFrame:
+    """Rename the files whose path is a folder in `all_paths`, so that a file system can hold both.
+
+    They are listed and opened under their given paths again.
+    """
+    folders = "transform(sequence(0, size(split(file_path, '/')) - 1), n -> substring_index(file_path, '/', n))"
+    taken = all_paths.selectExpr(f"explode({folders}) as file_path", f"'{_BESIDE_FOLDER}' as ending").distinct()
+    return files.join(taken, "file_path", "left").withColumn("file_path", F.concat_ws("", "file_path", "ending")).drop("ending")
 
 
 def write_files(files: DataFrame, root: str) -> DataFrame:
@@ -64,10 +76,10 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
 def watch_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The files arriving below `root` as a stream of `file_path`, `landed_at` and `content`.
 
-    This is Spark's file source, so empty and hidden files are left to the on-demand load.
+    This is Spark's file source, which passes over the `overlooked_files`.
     """
     schema = "path string, modificationTime timestamp, length long, content binary"
-    arrivals = follow_files(spark, files_per_batch).load(root, "binaryFile", schema)
+    arrivals = follow_files(spark, files_per_batch).load(literal_path(root), "binaryFile", schema)
     return arrivals.select(
         F.substr("path", F.lit(len(Folder(spark, root).uri) + 2)).alias("file_path"),
         utc_clock(F.col("modificationTime")).alias("landed_at"),
@@ -75,6 +87,11 @@ def watch_files(spark: SparkSession, root: str, files_per_batch: int | None = No
     )
 
 
+def overlooked_files(spark: SparkSession, root: str) -> DataFrame:
+    """The listed files that are empty, or have `_` or `.` at the start of a name in their path."""
+    return list_files(spark, root).where((F.col("file_bytes") == 0) | F.col("file_path").rlike(r"(\A|/)[_.]"))
+
+
 def _on_all_cores(files: DataFrame) -> DataFrame:
     # A row is a few bytes here but stands for slow storage calls, which Spark's sizing can't see.
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
@@ -114,7 +131,7 @@ def _entries(root: str, folder: str | None, recursive: bool) -> pa.RecordBatch:
     found = storage.get_file_info(arrow_fs.FileSelector(start, allow_not_found=True, recursive=recursive))
     return pa.record_batch(
         [
-            [_renamed(entry.path[len(base) + 1 :], _GIVEN_SEGMENTS) for entry in found],
+            [_renamed(entry.path[len(base) + 1 :], _GIVEN_SEGMENTS).removesuffix(_BESIDE_FOLDER) for entry in found],
             [entry.mtime_ns and entry.mtime_ns // 1000 for entry in found],
             [entry.size for entry in found],
             [not entry.is_file for entry in found],
@@ -136,7 +153,12 @@ def _read(root: str, batches: _Batches) -> _Batches:
     storage, base = _open(root)
 
     def content(path: str) -> bytes:
-        with storage.open_input_stream(f"{base}/{_renamed(path, _STORED_SEGMENTS)}", compression=None) as file:
+        stored = f"{base}/{_renamed(path, _STORED_SEGMENTS)}"
+        try:
+            file = storage.open_input_stream(stored, compression=None)
+        except OSError:
+            file = storage.open_input_stream(stored + _BESIDE_FOLDER, compression=None)
+        with file:
             return file.read()
 
     for batch in batches:

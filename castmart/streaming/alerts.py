@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from castmart.functions.clock import date_of, epoch_micros
 from castmart.operators.ordered import with_maxima_before
 from castmart.sources.dataset import read_fact
-from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse
+from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse, Winner
 from castmart.streaming.runner import Job, replay
 
 # Every record ever set. A streamer's first one is no alert, and lies in a partition of its own.
@@ -18,19 +18,32 @@ AUDIENCE_RECORDS = TableSpec(
         previous_record_at timestamp_ntz""",
     Partitioning("is_alert", "boolean", "previous_record is not null"),
 )
+# The job's memory: the record that each streamer holds now.
+STANDING_RECORDS = TableSpec(
+    "standing_records",
+    "user_id string, snapshot_timestamp timestamp_ntz, viewers bigint",
+    winner=Winner("user_id", "viewers desc"),
+)
+_BATCHES_PER_FOLD = 16
 
 
 def raise_record_alerts(fact: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-    """Append the records that the batch sets, each with the one it broke.
+    """Append the records that the batch sets, each with the one it broke, and remember the last of them.
 
-    The table is the job's output and its memory at once, so a stop can't come between the two.
+    The memory is stored last, so a batch that is repeated starts from the same state.
     """
-    records = warehouse.table(AUDIENCE_RECORDS)
-    records.append(find_new_records(fact, records.read()), batch)
+    records, standing = warehouse.table(AUDIENCE_RECORDS), warehouse.table(STANDING_RECORDS)
+    live = fact.select("user_id").distinct()
+    added = records.write(find_new_records(fact, standing.read().join(live, "user_id", "left_semi")))
+    records.publish(added, batch=batch)
+    latest = (F.max(name).alias(name) for name in ("snapshot_timestamp", "viewers"))
+    standing.append(records.read_parts(added).groupBy("user_id").agg(*latest), batch)
+    if len(standing.parts()) > _BATCHES_PER_FOLD:
+        standing.compact()
 
 
-def find_new_records(fact: DataFrame, earlier_records: DataFrame) -> DataFrame:
-    """The moments in `fact` that top both the streamer's earlier moments and their earlier records."""
+def find_new_records(fact: DataFrame, standing_records: DataFrame) -> DataFrame:
+    """The moments in `fact` that top both the streamer's earlier moments and their one standing record."""
     time = "snapshot_timestamp"
     # The greatest of these is the highest count, at the earliest time it was reached.
     mark = F.struct("viewers", (-epoch_micros(F.col(time))).alias("earliness"), time)
@@ -40,11 +53,7 @@ def find_new_records(fact: DataFrame, earlier_records: DataFrame) -> DataFrame:
         .groupBy("user_id", time)
         .agg(F.max("viewer_count").alias("viewers"))
     )
-    standing = (
-        earlier_records.groupBy("user_id")
-        .agg(F.max("viewers").alias("viewers"), F.max(time).alias(time))
-        .select("user_id", mark.alias("standing"))
-    )
+    standing = standing_records.select("user_id", mark.alias("standing"))
     return (
         with_maxima_before(moments, ["user_id"], date_of(time), time, best=mark)
         .where(is_record)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castmart.functions.clock import HOUR, floor_time, time_literal
+from castmart.functions.clock import HOUR, floor_time
+from castmart.operators.joins import as_lookup
 from castmart.plans.measures import categorized
 from castmart.plans.star.staging import stream_elements, with_pull_time
-from castmart.runtime import aggregate_value
 from castmart.sources.dataset import read_table
 from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse
 from castmart.streaming.runner import Job, replay
@@ -33,16 +33,15 @@ def update_hourly_metrics(raw: DataFrame, warehouse: Warehouse, batch: Batch) ->
     """
     readings, metrics = warehouse.table(GAME_READINGS), warehouse.table(HOURLY_GAME_METRICS)
     files = with_pull_time(raw).withColumn("hour_start", floor_time(F.col("pulled_at"), HOUR))
-    hours = aggregate_value(files, F.collect_set("hour_start"))
-    if not hours:
+    hours = as_lookup(files.select("hour_start").distinct())
+    days = metrics.partitions_of(hours)
+    if not days:
         return
     elements = categorized(stream_elements(files, ["game_id", "viewer_count"]), "stream_id", "viewer_count")
     readings.append(elements, batch)
-    days = {hour.date().isoformat() for hour in hours}
-    is_touched = F.col("hour_start").isin(*map(time_literal, hours))
     recomputed = (
         readings.read(days)
-        .where(is_touched)
+        .join(hours, "hour_start", "left_semi")
         .groupBy("hour_start", "game_id", "stream_id", "pulled_at")
         .agg(F.max("viewer_count").alias("viewers"))
         .groupBy("hour_start", "game_id")
@@ -52,7 +51,8 @@ def update_hourly_metrics(raw: DataFrame, warehouse: Warehouse, batch: Batch) ->
             F.max("viewers").alias("max_viewers"),
         )
     )
-    metrics.replace(metrics.read(days).where(~is_touched).drop("pull_date").unionByName(recomputed), days, batch)
+    untouched = metrics.read(days).join(hours, "hour_start", "left_anti").drop("pull_date")
+    metrics.replace(untouched.unionByName(recomputed), days, batch)
 
 
 HOURLY_METRICS_JOB = Job("hourly-metrics", "raw_streams", update_hourly_metrics)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from castmart.functions.landing_paths import collector_of, conventional_feed
 from castmart.operators.merge import upsert
@@ -11,10 +14,12 @@ from castmart.operators.ranking import keep_first
 from castmart.plans.ingest.loading import LOAD_LOG, feed_files, finish_pending_load, load_files
 from castmart.plans.ingest.paging import PULL
 from castmart.plans.star.staging import with_pull_time
+from castmart.runtime import materialize
 from castmart.sources.dataset import read_table
 from castmart.sources.feeds import FEEDS, PULL_INTERVAL
+from castmart.sources.landing import overlooked_files, watch_files, with_content
 from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse
-from castmart.streaming.runner import Job, replay
+from castmart.streaming.runner import Job, replay, start_job
 
 PULL_STATUS = TableSpec(
     "pull_status",
@@ -25,7 +30,28 @@ PULL_STATUS = TableSpec(
 _LANDING_TIMES = {feed: f"{feed}_landed_at" for feed in FEEDS}
 
 
-def load_arrivals(uploads: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
+def follow_landing_folder(
+    job: Job, landing: str, warehouse: Warehouse, every: str | None = None, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Run a job on the files arriving below `landing`.
+
+    Spark's file source passes over empty and hidden files, so the folder is swept for those at the start and with
+    every batch. The jobs here take an upload any number of times.
+    """
+
+    def swept() -> DataFrame:
+        files = feed_files(overlooked_files(warehouse.spark, landing)).select("file_path", "landed_at")
+        return materialize(with_content(files, landing))
+
+    def step(uploads: DataFrame, target: Warehouse, batch: Batch | None) -> None:
+        job.step(uploads.unionByName(swept()), target, batch)
+
+    if not (waiting := swept()).isEmpty():
+        job.step(waiting, warehouse, None)
+    return start_job(job._replace(step=step), watch_files(warehouse.spark, landing, files_per_batch), warehouse, every)
+
+
+def load_arrivals(uploads: DataFrame, warehouse: Warehouse, batch: Batch | None, by_pull: bool = False) -> None:
     """Load the first upload of each path that the log doesn't know; later ones never count.
 
     The log decides, and not the batch number, so this can take turns with the on-demand load.
@@ -33,10 +59,10 @@ def load_arrivals(uploads: DataFrame, warehouse: Warehouse, batch: Batch) -> Non
     finish_pending_load(warehouse)
     files = feed_files(uploads)
     known = warehouse.table(LOAD_LOG).read_around(files)
-    load_files(keep_first(files, ["file_path"], ["landed_at"]).join(known, "file_path", "left_anti"), warehouse)
+    load_files(keep_first(files.join(known, "file_path", "left_anti"), ["file_path"], ["landed_at"]), warehouse, by_pull)
 
 
-def match_pull_files(uploads: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
+def match_pull_files(uploads: DataFrame, warehouse: Warehouse, batch: Batch | None) -> None:
     """Note when each of a pull's three files first landed, and rate the pull by them."""
     path = F.col("file_path")
     files = with_pull_time(uploads).withColumn("feed", conventional_feed(path)).where(F.col("feed").isin(*FEEDS))
@@ -60,6 +86,7 @@ def _rate_pulls(landings: DataFrame) -> DataFrame:
 
 
 LOAD_JOB = Job("load", "landed_files", load_arrivals)
+LOAD_BY_PULL_JOB = Job("load-by-pull", "landed_files", partial(load_arrivals, by_pull=True))
 PULL_STATUS_JOB = Job("pull-status", "landed_files", match_pull_files)
 
 

@@ -1,11 +1,11 @@
-"""Live hourly audience per language, from a stream of fact rows in snapshot order."""
+"""Live hourly audience per language, from a stream of fact rows, which may come however late."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castmart.functions.clock import epoch_micros, utc_clock
+from castmart.functions.clock import HOUR, floor_time
 from castmart.functions.numbers import sum_or_zero
 from castmart.functions.text import language_label
 from castmart.operators.merge import upsert
@@ -14,41 +14,34 @@ from castmart.sources.dataset import read_fact
 from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse
 from castmart.streaming.runner import Job, replay
 
-# How long an hour stays open for snapshots that arrive out of order after all.
-OPEN_FOR = "1 day"
-
 HOURLY_LANGUAGE_AUDIENCE = TableSpec(
     "hourly_language_audience",
     "hour_start timestamp_ntz, language string, snapshot_count bigint, hours_watched double, max_viewers bigint",
     Partitioning.by_day("snapshot_date", "hour_start"),
 )
+_KEY = ["hour_start", "language"]
 
 
-def sum_language_hours(fact: DataFrame) -> DataFrame:
-    """The running totals of each hour and language.
+def add_to_language_hours(fact: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
+    """Add a batch's totals to the stored ones of its hours.
 
-    Fact rows never repeat, so a few sums per open hour are all the state there is, and the watermark
-    releases them.
+    Fact rows never repeat and the table takes each batch once, so the totals are all the state there is.
     """
-    return (
-        fact.withColumn("event_time", F.timestamp_micros(epoch_micros(F.col("snapshot_timestamp"))))
-        .withWatermark("event_time", OPEN_FOR)
-        .groupBy(F.window("event_time", "1 hour"), language_label(F.col("language")).alias("language"))
-        .agg(
-            F.count("*").alias("snapshot_count"),
-            hours_watched(sum_or_zero("viewer_count")).alias("hours_watched"),
-            F.max("viewer_count").alias("max_viewers"),
-        )
-        .withColumn("hour_start", utc_clock(F.col("window.start")))
+    hour_start = floor_time(F.col("snapshot_timestamp"), HOUR)
+    totals = fact.groupBy(hour_start.alias("hour_start"), language_label(F.col("language")).alias("language")).agg(
+        F.count("*").alias("snapshot_count"),
+        hours_watched(sum_or_zero("viewer_count")).alias("hours_watched"),
+        F.max("viewer_count").alias("max_viewers"),
     )
+    upsert(warehouse.table(HOURLY_LANGUAGE_AUDIENCE), totals, _KEY, resolve=_added_up, batch=batch)
 
 
-def store_language_hours(changed: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-    """Overwrite the totals that changed. A repeated batch runs again, since Spark rebuilds its state by it."""
-    upsert(warehouse.table(HOURLY_LANGUAGE_AUDIENCE), changed, ["hour_start", "language"])
+def _added_up(totals: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("snapshot_count", "hours_watched"))
+    return totals.groupBy(*_KEY).agg(*sums, F.max("max_viewers").alias("max_viewers"))
 
 
-LANGUAGE_AUDIENCE_JOB = Job("language-audience", "fact_history", store_language_hours, sum_language_hours)
+LANGUAGE_AUDIENCE_JOB = Job("language-audience", "fact_history", add_to_language_hours)
 
 
 def streaming_language_audience(spark: SparkSession, data_dir: str) -> DataFrame:

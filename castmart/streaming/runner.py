@@ -15,15 +15,11 @@ from castmart.sources.warehouse import Batch, Warehouse
 
 
 class Job(NamedTuple):
-    """A streaming job: the input table whose rows it `follows`, and the `step` that stores a micro-batch.
-
-    `prepare` transforms the stream itself, for work that Spark's stateful operators do.
-    """
+    """A streaming job: the input table whose rows it `follows`, and the `step` that stores a micro-batch."""
 
     name: str
     follows: str
-    step: Callable[[DataFrame, Warehouse, Batch], None]
-    prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream
+    step: Callable[[DataFrame, Warehouse, Batch | None], None]
 
 
 def start_job(job: Job, stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -37,7 +33,7 @@ def start_job(job: Job, stream: DataFrame, warehouse: Warehouse, every: str | No
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         job.step(rows, warehouse, Batch(query_id, number))
 
-    writer = job.prepare(stream).writeStream.outputMode("update").foreachBatch(apply)
+    writer = stream.writeStream.foreachBatch(apply)
     writer = writer.option("checkpointLocation", f"{warehouse.root}/stream_progress/{job.name}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 

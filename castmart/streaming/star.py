@@ -11,6 +11,7 @@ from castmart.operators.merge import upsert
 from castmart.operators.ranking import keep_first
 from castmart.plans.star.dimensions import merge_into_dimension
 from castmart.plans.star.fact import PAYLOAD_COLUMNS, fact_rows
+from castmart.plans.star.fact_feed import keep_feed_current
 from castmart.plans.star.history import merge_game_history
 from castmart.plans.star.models import DIM_GAMES, DIM_STREAMERS, FACT, FACT_COLUMNS, STREAMER_COLUMNS
 from castmart.plans.star.quarantine import set_aside
@@ -35,6 +36,7 @@ def merge_stream_loads(raw: DataFrame, warehouse: Warehouse, batch: Batch) -> No
         partial(set_aside, elements, SNAPSHOT_KEY, "snapshot_timestamp", warehouse, FACT),
         partial(upsert, warehouse.table(FACT), rows, SNAPSHOT_KEY, resolve=winners, batch=batch),
     )
+    keep_feed_current(warehouse)
 
 
 def merge_user_loads(raw: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
@@ -57,7 +59,7 @@ def _merge_elements(elements: DataFrame, key: str, dimension: TableSpec, warehou
     concurrently(
         elements.sparkSession,
         partial(set_aside, elements, [key], "loaded_at", warehouse, dimension),
-        partial(merge_into_dimension, newest, warehouse.table(dimension), key, batch),
+        partial(merge_into_dimension, newest, warehouse.table(dimension), batch),
     )
 
 

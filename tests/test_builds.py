@@ -1,15 +1,19 @@
 """The three ways to build the whole star: behind a gate, with a quarantine, and as a chain from the API."""
 
+from pathlib import Path
+
 import pytest
 
 from castmart.plans.ingest.extraction import Endpoints
+from castmart.plans.ingest.loading import LOAD_LOG
+from castmart.plans.monitoring.loads import daily_lag
 from castmart.plans.star.gated_build import MODELS, TEST_RESULTS, build_gated
 from castmart.plans.star.models import DATA_TESTS, DIM_GAMES, DIM_STREAMERS, FACT, TABLE_OF_FEED
 from castmart.plans.star.quarantine import quarantine_of
 from castmart.plans.star.quarantined_build import account_for_records, build_with_quarantine
 from castmart.plans.star.refresh import refresh
 from castmart.sources.dataset import read_raw_feeds
-from tests.builders import at, frame, page, raw_frame, raw_row, stream, user
+from tests.builders import at, frame, page, path, raw_frame, raw_row, snapshot_key, stream, user
 from tests.support import assert_as_stated, assert_rows
 
 
@@ -89,3 +93,25 @@ def test_late_pulls_give_the_star_that_punctual_ones_would(spark, warehouse, lan
     refresh(endpoints_with(spark, *late), landing, warehouse)
     expected = [("a", at(0), 1), ("a", at(15), 7), ("c", at(15), 1)]
     assert_rows(warehouse.read(FACT), "stream_id snapshot_timestamp viewer_count", expected)
+
+
+def test_a_second_refresh_lands_only_the_new_pull_and_logs_the_real_lag(spark, warehouse, landing, tmp_path):
+    pages = [page(pulled, 0, stream("a")) for pulled in (0, 15, 30)]
+    refresh(endpoints_with(spark, pages[0]), landing, warehouse)
+    refresh(endpoints_with(spark, pages[0], pages[2]), landing, warehouse)
+    warehouse.table(LOAD_LOG).compact()
+    stored, elsewhere = warehouse.table(FACT).parts(), tmp_path / "second landing"
+    refresh(endpoints_with(spark, *pages), str(elsewhere), warehouse)
+    assert set(elsewhere.rglob("*.json")) == {Path(elsewhere, path(feed, 15)) for feed in TABLE_OF_FEED}
+    assert set(stored) < set(warehouse.table(FACT).parts())
+    assert_rows(warehouse.read(FACT), "snapshot_timestamp", zip(map(at, (0, 15, 30))))
+    assert_rows(daily_lag(warehouse.read(LOAD_LOG)), "files late_files", [(3, 3)] * 3)
+
+
+def test_loads_within_one_millisecond_get_different_keys(spark, warehouse):
+    raw, microsecond = one_load(spark, 0, [], [], []), 1 / 60e6
+    loads = [raw_row("streams", step * microsecond, stream("a"), stream(f"only {step}")) for step in (0, 10, 20)]
+    build_with_quarantine(raw | {"streams": raw_frame(spark, *loads)}, warehouse)
+    keys = {(row.stream_id, row.snapshot_timestamp): row.stream_snapshot_id for row in warehouse.read(FACT).collect()}
+    assert len(set(keys.values())) == 6
+    assert keys["a", at(20 * microsecond)] == snapshot_key("a", 0) and keys["only 0", at(0)] == snapshot_key("only 0", 0)

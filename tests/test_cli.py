@@ -5,7 +5,7 @@ import pytest
 
 from castmart.cli import main
 from castmart.plans.star.models import DIM_GAMES, DIM_STREAMERS, FACT
-from tests.builders import page, stream, user, write_dataset
+from tests.builders import at, page, raw_row, stream, user, write_dataset
 from tests.support import assert_as_stated, assert_rows
 
 
@@ -27,7 +27,7 @@ def run(spark, warehouse):
 
 def test_step_by_step_from_pages_to_reports(spark, run, source, landing, warehouse, tmp_path, capsys):
     assert main(["extract", "--source", source, "--landing", landing], spark) == 0
-    assert run("load", "--landing", landing) == 0
+    assert run("load", "--landing", landing, "--stamp", "load") == 0
     assert run("build") == 0
     assert run("mart", "game_snapshot_metrics", "streamer_history_scd2") == 0
     statement = "select game_name || total_viewers from game_snapshot_metrics join stg_games using (game_id)"
@@ -65,3 +65,30 @@ def test_bad_data_fails_the_gated_build_but_not_the_rebuild(run, awkward_data, w
     assert warehouse.read(DIM_GAMES).where("game_id is null").isEmpty()
     assert run("mart", "dim_games", "--source", awkward_data) == 0
     assert_as_stated(warehouse.read(DIM_GAMES), "dim_games", awkward_data)
+
+
+def test_a_backlog_stays_apart_as_snapshots(run, source, landing, warehouse):
+    assert run("ingest", "--source", source, "--landing", landing) == 0
+    assert run("fact", "catch-up") == 0
+    assert_rows(warehouse.read(FACT), "stream_id snapshot_timestamp", [("a", at(0)), ("b", at(15))])
+
+
+def test_a_strict_build_stops_at_an_uncastable_value(run, warehouse, tmp_path):
+    raw = write_dataset(tmp_path, raw_streams=[raw_row("streams", 0, stream("a", is_mature="n/a"))])
+    with pytest.raises(Exception, match="is_mature"):
+        run("build", "--raw", raw, "--select", FACT.name, "--strict")
+    assert warehouse.find(FACT.name) is None
+
+
+def test_followers_of_the_fact_count_each_row_once_however_it_is_rewritten(run, warehouse, tmp_path):
+    loads = [raw_row("streams", 15 * step, stream("a", viewer_count=4 + 4 * step)) for step in range(3)]
+    for count in (1, 2):
+        assert run("fact", "catch-up", "--raw", write_dataset(tmp_path, raw_streams=loads[:count])) == 0
+    for command in (["compact"], ["fact", "backfill", "--raw", write_dataset(tmp_path, raw_streams=loads)], None):
+        assert not any(run("stream", job) for job in ("language-audience", "sessions", "record-alerts"))
+        assert not command or run(*command) == 0
+    assert_rows(warehouse.find("hourly_language_audience").read(), "snapshot_count hours_watched", [(3, 6.0)])
+    assert_rows(warehouse.find("streamer_sessions").read(), "snapshot_count peak_viewers", [(3, 12)])
+    assert_rows(warehouse.find("audience_records").read(), "previous_record viewers", [(None, 4), (4, 8), (8, 12)])
+    with pytest.raises(SystemExit, match="more than once"):
+        run("stream", "sessions", "--watch", f"{warehouse.root}/{FACT.name}/data")

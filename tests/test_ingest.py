@@ -14,12 +14,13 @@ from castmart.plans.ingest.loading import (
     ingest,
     load_landing_folder,
     read_raw_tables,
+    refresh_raw_tables,
 )
 from castmart.plans.ingest.paging import PagingLimits, assemble_pulls
 from castmart.sources.feeds import FEEDS, all_feeds
 from castmart.sources.landing import list_files, with_content, write_files
 from castmart.sqlfiles import read_sql
-from tests.builders import at, frame, page, path, stream, user
+from tests.builders import at, frame, page, path, stream, user, write_dataset
 from tests.support import assert_rows, duckdb_rows
 
 ELEMENTS = [stream("b", user_id=7, extra={"a": [1.5]}), None, stream("a", game_id=""), stream("b", title='é "😀"\n')]
@@ -149,3 +150,10 @@ def test_a_stopped_load_is_completed_with_each_file_once(endpoints, warehouse, l
     assert sorted(attempt.file_path for attempt in logged) == sorted(landed(landing))
     assert_rows(all_feeds(read_raw_tables(warehouse)), "file_path feed loaded_at", logged)
     assert warehouse.read(REJECTED_FILES).count() == 1
+
+
+def test_a_path_can_be_a_file_and_a_folder_at_once(spark, tmp_path):
+    paths = ["c/streams", "c/streams/a.json", "c/streams/a.json/games/b", "c/streams/users", "c/streams/users/d"]
+    uploads = [(file_path, at(0), json.dumps([0] * size)) for size, file_path in enumerate(paths)]
+    outcome = refresh_raw_tables(spark, write_dataset(tmp_path, landed_files=uploads))
+    assert_rows(outcome, "record_count file_path", list(enumerate(paths))[1:])

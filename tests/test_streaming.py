@@ -11,6 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from castmart.plans.ingest.loading import LOAD_LOG, REJECTED_FILES, load_landing_folder, read_raw_tables
+from castmart.plans.star.fact import adopt_fact
+from castmart.plans.star.fact_feed import DELIVERED_KEYS, deliver_new_rows
 from castmart.plans.star.history import GAME_HISTORY
 from castmart.plans.star.models import DIM_GAMES, DIM_STREAMERS, FACT
 from castmart.plans.star.quarantine import quarantine_of
@@ -18,15 +20,15 @@ from castmart.sources.dataset import stream_table
 from castmart.sources.feeds import all_feeds
 from castmart.sources.landing import watch_files
 from castmart.sqlfiles import read_sql
-from castmart.streaming.alerts import AUDIENCE_RECORDS, RECORD_ALERTS_JOB
+from castmart.streaming.alerts import AUDIENCE_RECORDS, RECORD_ALERTS_JOB, STANDING_RECORDS
 from castmart.streaming.hourly_metrics import HOURLY_GAME_METRICS, HOURLY_METRICS_JOB
-from castmart.streaming.landing import LOAD_JOB, PULL_STATUS, PULL_STATUS_JOB
+from castmart.streaming.landing import LOAD_BY_PULL_JOB, LOAD_JOB, PULL_STATUS, PULL_STATUS_JOB, follow_landing_folder
 from castmart.streaming.language_audience import HOURLY_LANGUAGE_AUDIENCE, LANGUAGE_AUDIENCE_JOB
 from castmart.streaming.runner import Job, start_job
 from castmart.streaming.sessions import OPEN_SESSION_PIECES, SESSION_GAP, SESSIONS, SESSIONS_JOB
 from castmart.streaming.star import FACT_JOB, GAMES_JOB, STREAMERS_JOB
 from tests.awkward import awkward_tables
-from tests.builders import DAY, arrow_table, at, path, stream
+from tests.builders import DAY, arrow_table, at, fact_frame, fact_row, path, raw_frame, raw_row, stream
 from tests.support import assert_as_stated, assert_rows, duckdb_rows
 
 
@@ -102,8 +104,9 @@ def test_open_sessions_survive_a_stop(run_with_stop, warehouse, awkward_data, an
     assert max(remembered) - min(remembered) <= SESSION_GAP
 
 
-def test_records_survive_a_stop_and_each_alert_comes_once(run_with_stop, warehouse, awkward_data):
-    run_with_stop(RECORD_ALERTS_JOB, AUDIENCE_RECORDS.name)
+@pytest.mark.parametrize("stop_before", [AUDIENCE_RECORDS.name, STANDING_RECORDS.name])
+def test_records_survive_a_stop_and_each_alert_comes_once(run_with_stop, warehouse, awkward_data, stop_before):
+    run_with_stop(RECORD_ALERTS_JOB, stop_before)
     assert_as_stated(warehouse.read(AUDIENCE_RECORDS).where("is_alert"), "streaming_record_alerts", awkward_data)
 
 
@@ -136,3 +139,43 @@ def test_a_watched_landing_folder_can_take_turns_with_the_on_demand_load(spark,
     expected = [(path("streams", pulled, "c 1"), at(pulled + 1), 1) for pulled in (150, 165, -30 * DAY)]
     assert_rows(warehouse.read(LOAD_LOG), "file_path landed_at record_count", expected)
     assert read_raw_tables(warehouse)["streams"].count() == 3
+
+
+def test_empty_and_hidden_files_in_a_watched_folder_are_taken_once(warehouse, landing):
+    uploads = {path("streams", 15): "[1]", "c1/streams/_x.json": "[1, 2]", "c1/streams/empty.json": ""}
+    for file_path, content in uploads.items():
+        Path(landing, file_path).parent.mkdir(parents=True, exist_ok=True)
+        Path(landing, file_path).write_text(content)
+        follow_landing_folder(LOAD_BY_PULL_JOB, landing, warehouse).awaitTermination()
+    expected = zip(uploads, ["loaded", "loaded", "failed"], [1, 2, None])
+    assert_rows(warehouse.read(LOAD_LOG), "file_path status record_count", expected)
+    assert_rows(read_raw_tables(warehouse)["streams"].where("raw_json = '[1]'"), "loaded_at", [(at(15),)])
+
+
+def test_a_row_three_days_late_counts_once_across_a_stop(run_with_stop, warehouse):
+    deliveries = [[fact_row("a", 0, 8), fact_row("a", 3 * DAY, 4)], [fact_row("b", 15, 12)]]
+    run_with_stop(LANGUAGE_AUDIENCE_JOB, HOURLY_LANGUAGE_AUDIENCE.name, deliveries)
+    hours = warehouse.read(HOURLY_LANGUAGE_AUDIENCE)
+    assert_rows(hours, "hour_start snapshot_count hours_watched", [(at(0), 2, 5.0), (at(3 * DAY), 1, 1.0)])
+
+
+def test_a_small_batch_leaves_the_files_of_the_dimension_alone(spark, warehouse):
+    def load(minutes: int, name: str, *ids: str) -> list:
+        profiles = ({"id": user_id, "display_name": name} for user_id in ids)
+        STREAMERS_JOB.step(raw_frame(spark, raw_row("users", minutes, *profiles)), warehouse, None)
+        return warehouse.table(DIM_STREAMERS).parts()
+
+    base, _, parts = load(15, "first", *"abc"), load(30, "newer", "a"), load(0, "older", "b")
+    dimension, expected = warehouse.find(DIM_STREAMERS.name), [("a", "newer"), ("b", "first"), ("c", "first")]
+    assert set(base) < set(parts) and dimension.read_parts(set(parts) - set(base)).count() == 2
+    assert_rows(dimension.read(), "user_id display_name", expected)
+    dimension.compact()
+    assert_rows(dimension.read_parts(dimension.parts()), "user_id display_name", expected)
+
+
+def test_a_stopped_delivery_to_the_fact_feed_is_not_repeated(spark, warehouse, stopped_at):
+    adopt_fact(fact_frame(spark, fact_row("a", 0)), warehouse)
+    with stopped_at(DELIVERED_KEYS.name):
+        deliver_new_rows(warehouse)
+    adopt_fact(fact_frame(spark, fact_row("a", 0), fact_row("b", 0)), warehouse)
+    assert_rows(spark.read.parquet(deliver_new_rows(warehouse), recursiveFileLookup=True), "stream_id", "ab")

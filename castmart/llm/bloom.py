@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from castmart.llm.frames import slices, staged
 from castmart.llm.words import combine
-from castmart.runtime import aggregate_value
+from castmart.runtime import aggregate_value, staged
 
 BROADCAST_BYTES = 192 << 20
 KEYS_PER_SEGMENT = 2_000_000

@@ -16,8 +16,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castmart.llm.frames import map_slices, packed, staged, unused_name, utf8
+from castmart.llm.frames import map_slices, packed, unused_name, utf8
 from castmart.llm.tables import read_table, read_texts
+from castmart.runtime import staged
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5

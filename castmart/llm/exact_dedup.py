@@ -11,9 +11,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from castmart.llm.frames import fits_broadcast, has_repeats, hash_128, join_side, packed, staged, unused_name, whole_text
+from castmart.llm.frames import fits_broadcast, has_repeats, hash_128, join_side, packed, unused_name, whole_text
 from castmart.llm.tables import read_texts
 from castmart.operators.ranking import keep_first
+from castmart.runtime import staged
 
 # Every run of white space but a lone space, which needs no replacing.
 _ODD_SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"

@@ -1,4 +1,4 @@
-"""DataFrame plumbing that the corpus operators share: stage tables, measured joins and Arrow maps."""
+"""DataFrame plumbing that the corpus operators share: working columns, measured joins and Arrow maps."""
 
 from __future__ import annotations
 
@@ -14,12 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from castmart.operators.joins import BROADCAST_LIMIT_BYTES
-from castmart.runtime import scratch_folder
 
 SLICE_BYTES = 1 << 20
-# Rows with long arrays expand a lot when read, and a reader holds up to one row group.
-_ROW_GROUP_BYTES = 16 << 20
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SliceFunction = Callable[[list], Iterable[Sequence]]
 
@@ -62,22 +58,6 @@ def has_repeats(rows: DataFrame, column: str) -> bool:
     return not rows.groupBy(F.col(column).alias("value")).count().where("count > 1").isEmpty()
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
-
-    The table outlives any executor and can be read by column. The shuffle files that led to it are released
-    at once, so a job of many steps needs disk for only one of them.
-    """
-    spark = rows.sparkSession
-    folder, before = scratch_folder(spark, purpose), spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def fits_broadcast(table: DataFrame, row_bytes: int) -> bool:
     """Whether a staged table, none of whose rows exceeds `row_bytes`, is small enough to send to every executor."""
     return table.count() * row_bytes <= BROADCAST_LIMIT_BYTES

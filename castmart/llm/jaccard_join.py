@@ -1,126 +1,98 @@
 """An exact Jaccard self-join on word shingles, through a count-vector R-tree that is spread over the cluster.
 
-Rows with equal sets are compared once. The sets that may have a partner are packed into pages of bounded size, similar
-ones together. Two pages meet if they share one of their sets' rarest shingles, as partners must, and if the overlap
-bound of their boxes allows a link. A task then descends one page's R-tree with the other's points and verifies the
-pairs that survive. Any two sets meet in at most one task, and a large group of near copies is spread over many.
+Rows with equal sets are compared once. Each set that may have a partner (`shingle_sets`) becomes a point
+(`count_tree`) in a page of the tree (`set_pages`). Its *probes* are so many of its rarest shingles that it has one in
+common with any partner, so only pages with a common probe need to meet.
 
-Words are split at ASCII white space, with A to Z in lower case. Shingles are compared by 64-bit hashes.
+Words are split at ASCII white space, with A to Z in lower case, and shingles are compared by 64-bit hashes. A text with
+fewer than `width` words is one shingle; a null or empty one has none, and no links. A similarity of exactly `percent`
+is a link. Repeated rows are linked like any other copies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castmart.llm.count_tree import GROUPS, CountTree, count_vector, is_similar
-from castmart.llm.frames import has_repeats, hash_128, join_side, map_slices, packed, staged, whole_text
+from castmart.llm.count_tree import count_vector
+from castmart.llm.frames import has_repeats, hash_128, join_side, map_slices, packed, whole_text
+from castmart.llm.set_pages import Tile, all_meetings, join_pages, pack_pages, pages_needed
 from castmart.llm.shingle_sets import comparable_sets, least_overlap, profile_rows
 from castmart.llm.tables import read_texts
 from castmart.operators.components import component_labels
+from castmart.operators.joins import summary_by
 from castmart.operators.ranking import keep_first
+from castmart.runtime import staged
 
-SHINGLE_WORDS = 5
-SIMILARITY_PERCENT = 80
-PAGE_SHINGLES = 1 << 18
-# What a set takes of its page at least, which bounds the sets of a page as well.
-_SET_OVERHEAD = 512
+
+class Similarity(NamedTuple):
+    """Two texts are linked if their sets of `width`-word shingles have a Jaccard similarity of `percent` or more."""
+
+    width: int = 5
+    percent: int = 80
 
 
 class SimilarSets(NamedTuple):
     """The full result of the join.
 
-    `members` gives every row's `id`, `n_shingles` and `set_no`. `links` has `set_no`, `other_set_no` and `jaccard`
-    once for each linked pair of different sets; rows with the same non-empty set are linked as well.
+    `members` gives every row's `id`, `n_shingles`, `set_no` and its `n_links` to other rows. `links` has `set_no`,
+    `other_set_no` and `jaccard` once for each linked pair of different sets.
     """
 
     members: DataFrame
     links: DataFrame
 
 
-class _Tile(NamedTuple):
-    """The sets of two pages, and the verified links between them as places in these arrays."""
-
-    set_no: np.ndarray
-    copies: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    jaccard: np.ndarray
-
-
 def similar_sets(
-    docs: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    width: int = SHINGLE_WORDS,
-    percent: int = SIMILARITY_PERCENT,
+    docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> SimilarSets:
-    """All pairs of distinct sets of `width`-word shingles whose similarity is at least `percent`, and their rows."""
-
-    def pairs(tile: _Tile) -> list[np.ndarray]:
-        ends = tile.set_no[tile.left], tile.set_no[tile.right]
-        return [np.minimum(*ends), np.maximum(*ends), tile.jaccard]
-
-    profiles, points = _index(docs, id_column, text_column, width, percent)
+    """All links between distinct sets, and the rows of each set. A group of n near copies can have n² links."""
+    profiles, points = _index(docs, similarity, id_column, text_column)
+    pages = pack_pages(points)
+    join = pages, all_meetings(pages), similarity.percent
+    rows = profiles.select("id", F.col("size").alias("n_shingles"), F.xxhash64("set_key").alias("set_no"))
+    linked_rows = join_pages(*join, _link_counts, "set_no bigint, n bigint").union(
+        rows.where("n_shingles > 0").select("set_no", F.lit(1))
+    )
+    counts = summary_by(linked_rows, "set_no", (F.sum("n") - 1).alias("n_links"))
     return SimilarSets(
-        profiles.select("id", F.col("size").alias("n_shingles"), F.xxhash64("set_key").alias("set_no")),
-        _join(points, percent, pairs, "set_no bigint, other_set_no bigint, jaccard double"),
+        rows.join(counts, "set_no", "left").fillna(0, "n_links"),
+        join_pages(*join, _pairs, "set_no bigint, other_set_no bigint, jaccard double"),
     )
 
 
 def similarity_classes(
-    docs: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    width: int = SHINGLE_WORDS,
-    percent: int = SIMILARITY_PERCENT,
+    docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """For every row its `id`, `text_key`, `n_shingles`, `n_links` to other rows and `component_id`.
+    """For every row its `id`, `text_key`, `n_shingles` and `component_id`: the least id it can reach over links.
 
-    That is the least id it can reach over links, a similarity of exactly `percent` included. A text with fewer than
-    `width` words is one shingle; one without words has none and no links. Repeated rows are linked like any copies,
-    and a null id is the `component_id` only if there is no other. Tasks pass on a spanning forest, not their pairs.
+    A null id is that only if there is no other. Links inside a component that is already connected are never looked
+    for, so the work on a group of near copies grows with its size and not with the square.
     """
-    profiles, points = _index(docs, id_column, text_column, width, percent)
-    forest = staged(_join(points, percent, _spanning_forest, "set_no bigint, root bigint, links bigint"), "link-forest")
-    linked = (
-        forest.groupBy("set_no")
-        .agg(F.sum("links").alias("links"))
-        .join(component_labels(forest.select("set_no", "root")).toDF("set_no", "label"), "set_no")
-        .join(points.select("set_no", "set_key"), "set_no")
-    )
+    profiles, points = _index(docs, similarity, id_column, text_column)
+    labels = _components(points, similarity.percent).join(points.select("set_no", "set_key"), "set_no")
     sets = profiles.where("size > 0").groupBy("set_key").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
-    sets = staged(sets.join(linked, "set_key", "left").where("copies > 1 or links > 0"), "linked-sets")
-    leaders = sets.where("links > 0").groupBy("label").agg(F.min("least").alias("leader"))
-    # A set without links gets a label of its own, as nulls would all be sent to one task.
-    sets = sets.withColumn("label", F.coalesce("label", F.xxhash64("set_key"))).join(leaders, "label", "left")
-    return profiles.join(sets, "set_key", "left").selectExpr(
-        "id",
-        "text_key",
-        "size as n_shingles",
-        "coalesce(copies - 1, 0) + coalesce(links, 0) as n_links",
-        "if(links > 0, leader, coalesce(least, id)) as component_id",
+    sets = staged(sets.join(labels, "set_key", "left").where("copies > 1 or label is not null"), "linked-sets")
+    linked = sets.dropna(subset="label")
+    leaders = linked.drop("least").join(summary_by(linked, "label", F.min("least").alias("least")), "label")
+    leaders = leaders.unionByName(sets.where("label is null")).select("set_key", "least")
+    return profiles.join(leaders, "set_key", "left").selectExpr(
+        "id", "text_key", "size as n_shingles", "coalesce(least, id) as component_id"
     )
 
 
 def drop_near_copies(
-    docs: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    width: int = SHINGLE_WORDS,
-    percent: int = SIMILARITY_PERCENT,
+    docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row, with its columns unchanged, of each component: the one with the least id. Rows without words all stay."""
-    classes = similarity_classes(docs, id_column, text_column, width, percent)
-    losers = staged(classes.where("id is distinct from component_id").select("id", "text_key").distinct(), "near-copies")
+    """Of each component, the row with the least id, once and with its columns unchanged."""
+    classes = similarity_classes(docs, similarity, id_column, text_column)
+    losers = classes.where("id is distinct from component_id").select("id", "text_key").distinct()
     text_key = hash_128(whole_text(f"row.{text_column}"))
     is_loser = F.col(f"row.{id_column}").eqNullSafe(F.col("id")) & (text_key == F.col("text_key"))
-    kept = packed(docs).join(join_side(losers, row_bytes=96), is_loser, "left_anti")
+    kept = packed(docs).join(join_side(staged(losers, "near-copies"), row_bytes=96), is_loser, "left_anti")
     if has_repeats(docs, id_column):
         kept = keep_first(kept, [F.col(f"row.{id_column}"), text_key], [F.to_json("row")])
     return kept.select("row.*")
@@ -128,111 +100,95 @@ def drop_near_copies(
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by a similarity of 0.85 on shingles of four words."""
-    classes = similarity_classes(read_texts(spark, data_dir), width=4, percent=85)
-    return classes.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
+    classes = similarity_classes(read_texts(spark, data_dir), Similarity(width=4, percent=85))
+    return classes.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
 
 
-def _index(docs: DataFrame, id_column: str, text_column: str, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The profiles of all rows, and the comparable sets with their `point`."""
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent between 1 and 100")
+def _index(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
+    """The profiles of all rows, and the comparable sets, ready to be packed into pages."""
+    if similarity.width < 1 or not 0 < similarity.percent <= 100:
+        raise ValueError("the width must be positive, and the percentage between 1 and 100")
 
     def locate(sets: list[list[int]]) -> list[tuple[np.ndarray]]:
         return [(count_vector(np.array(shared)),) for shared in sets]
 
-    profiles = profile_rows(docs, id_column, text_column, width, percent)
-    sets = comparable_sets(docs, text_column, profiles, width, percent)
-    return profiles, staged(map_slices(sets, F.col("shared"), "point array<bigint>", lambda: locate), "set-points")
+    profiles = profile_rows(docs, id_column, text_column, *similarity)
+    sets = comparable_sets(docs, text_column, profiles, *similarity)
+    points = staged(map_slices(sets, F.col("shared"), "point array<bigint>", lambda: locate), "set-points")
+    n_probes = F.size("shared") - least_overlap(F.col("size"), similarity.percent) + 1
+    # Near copies mostly agree on the least of their rarer shingles.
+    anchor = F.expr("array_min(slice(shared, 1, 1 + size(shared) div 4))")
+    return profiles, points.withColumns(
+        {"probes": F.slice("shared", 1, n_probes.cast("int")), "anchor": anchor, "connected": F.lit(False)}
+    )
+
+
+def _components(points: DataFrame, percent: int) -> DataFrame:
+    """`set_no` and the `label` of its component, for the sets with a link.
 
+    First each page meets only the fullest page of each of its probes. That is all there is to do for a probe of two
+    pages, and it connects most of any large group. Then the sets of the other probes meet across components.
+    """
+
+    def forest(pages: DataFrame, meetings: DataFrame) -> DataFrame:
+        return staged(join_pages(pages, meetings, percent, _spanning_forest, "set_no bigint, root bigint"), "links")
+
+    pages = pack_pages(points)
+    probes = pages.select(F.explode("probes").alias("probe"), "fill", "page")
+    spread = summary_by(probes, "probe", F.max(F.struct("fill", "page")).alias("fullest"), F.count("*").alias("pages"))
+    spread = staged(spread.where("pages > 1"), "spread-probes")
+    meetings = probes.join(spread, "probe").selectExpr("fullest.page as page", "page as visitor")
+    labels = component_labels(forest(pages, meetings.where("page <> visitor").distinct())).toDF("set_no", "label")
+    undecided = _undecided_sets(points, labels, spread.where("pages > 2"))
+    if undecided is None:
+        return labels
+    pages = pack_pages(undecided)
+    return component_labels(labels.union(forest(pages, all_meetings(pages)))).toDF("set_no", "label")
 
-def _pages(points: DataFrame, percent: int) -> DataFrame:
-    """`page`, its `members` and their `bulk`, the `probes` of which any partner has one, and the page's box."""
-    # Near copies mostly agree on the least of their rarer shingles. An anchor with too many sets gets several pages.
-    anchored = points.withColumns(
-        {
-            "anchor": F.expr("array_min(slice(shared, 1, 1 + size(shared) div 4))"),
-            "bulk": F.greatest(F.size("shared"), F.lit(_SET_OVERHEAD)),
-            "probes": F.slice("shared", 1, (F.size("shared") - least_overlap(F.col("size"), percent) + 1).cast("int")),
-        }
+
+def _undecided_sets(points: DataFrame, labels: DataFrame, wide_probes: DataFrame) -> DataFrame | None:
+    """The sets, if any, that share one of those probes with another component, and their new anchors.
+
+    A component that fills a page stays together, as one family. The other sets gather by their widest probe.
+    """
+    holders = (
+        points.select("set_no", F.explode("probes").alias("probe"))
+        .join(wide_probes, "probe")
+        .join(labels, "set_no", "left")
+        .withColumn("label", F.coalesce("label", "set_no"))
     )
-    crowded = anchored.groupBy("anchor").agg(F.ceil(F.sum("bulk") / PAGE_SHINGLES).alias("pages")).where("pages > 1")
-    pages = (
-        anchored.join(join_side(staged(crowded, "crowded-anchors"), row_bytes=40), "anchor", "left")
-        .groupBy(F.xxhash64("anchor", F.pmod("set_no", "pages")).alias("page"))
-        .agg(
-            F.collect_list(F.struct("set_no", "copies", "size", "point", "shared")).alias("members"),
-            F.array_distinct(F.flatten(F.collect_list("probes"))).alias("probes"),
-            F.sum("bulk").alias("bulk"),
-            F.min("size").alias("least_size"),
-        )
+    divided = summary_by(holders, "probe", F.expr("min(label) <> max(label) as divided")).where("divided")
+    open_probes = staged(
+        holders.join(divided, "probe")
+        .groupBy("set_no", "label")
+        .agg(F.collect_list("probe").alias("probes"), F.max(F.struct("pages", "probe"))["probe"].alias("widest")),
+        "open-probes",
     )
-    corner = F.aggregate("members.point", F.expr(f"array_repeat(0L, {GROUPS})"), lambda a, b: F.zip_with(a, b, lambda x, y: F.greatest(x, y)))
-    return staged(pages.withColumn("corner", corner), "set-pages")
-
-
-def _page_pairs(pages: DataFrame, percent: int) -> DataFrame:
-    """The `members` of each page with the `visitors` of each smaller page that it must meet, and once without any."""
-    probes = pages.select(F.explode("probes").alias("probe"), "bulk", "page")
-    boxes = pages.select("page", "corner", "least_size")
-    bound = F.expr("aggregate(zip_with(corner, visitor_corner, (a, b) -> least(a, b)), 0L, (a, b) -> a + b)")
-    meetings = (
-        probes.join(probes.toDF("probe", "visitor_bulk", "visitor"), "probe")
-        .where("visitor_bulk < bulk or visitor_bulk = bulk and visitor < page")
-        .select("page", "visitor")
-        .distinct()
-        .join(boxes, "page")
-        .join(pages.selectExpr("page as visitor", "corner as visitor_corner", "least_size as visitor_size", "members as visitors"), "visitor")
-        .where(is_similar(bound, F.col("least_size"), F.col("visitor_size"), percent))
-        .join(pages.select("page", "members"), "page")
+    if open_probes.isEmpty():
+        return None
+    sets = points.drop("probes", "connected").join(open_probes, "set_no")
+    return sets.join(summary_by(sets, "label", (pages_needed() >= 1).alias("connected")), "label").withColumn(
+        "anchor", F.expr("if(connected, label, widest)")
     )
-    return meetings.select("members", "visitors").unionByName(pages.select("members"), allowMissingColumns=True)
-
-
-def _join(points: DataFrame, percent: int, report: Callable[[_Tile], list[np.ndarray]], schema: str) -> DataFrame:
-    """The rows that `report` makes of the links in each pair of pages."""
-    names = [column.split()[0] for column in schema.split(",")]
-
-    def join_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tiles = (_link(members.values, visitors.values, percent) for members, visitors in zip(*batch.columns))
-            reports = [pa.record_batch(report(tile), names) for tile in tiles if len(tile.left)]
-            if reports:
-                yield from pa.Table.from_batches(reports).combine_chunks().to_batches()
-
-    return _page_pairs(_pages(points, percent), percent).mapInArrow(join_pages, schema)
-
-
-def _link(members: pa.StructArray, visitors: pa.StructArray | None, percent: int) -> _Tile:
-    """Find the links of the visitors to a page's members, or else those among the members."""
-    sets = members if visitors is None else pa.concat_arrays([members, visitors])
-    set_no, copies, sizes = (sets.field(name).to_numpy() for name in ("set_no", "copies", "size"))
-    points = sets.field("point").flatten().to_numpy().reshape(-1, GROUPS)
-    tree, first = CountTree(points[: len(members)], sizes[: len(members)]), 0 if visitors is None else len(members)
-    left, right = np.hstack([np.empty((2, 0), int), *tree.candidates(points[first:], sizes[first:], percent)])
-    left, right = np.compress(left + first > right, (left + first, right), axis=1)
-    overlaps = _overlaps(sets.field("shared"), left, right)
-    holds = is_similar(overlaps, sizes[left], sizes[right], percent)
-    return _Tile(set_no, copies, left[holds], right[holds], (overlaps / (sizes[left] + sizes[right] - overlaps))[holds])
-
-
-def _overlaps(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact overlaps of pairs of sets, each of which is turned into one long bit mask."""
-    needed = np.union1d(left, right)
-    sets, masks = sets.take(needed), {}
-    distinct, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-    for place, bits in zip(needed.tolist(), np.split(codes, sets.offsets.to_numpy()[1:-1])):
-        mask = np.zeros(len(distinct), bool)
-        mask[bits] = True
-        masks[place] = int.from_bytes(np.packbits(mask).tobytes(), "big")
-    return np.array([(masks[a] & masks[b]).bit_count() for a, b in zip(left.tolist(), right.tolist())], np.int64)
-
-
-def _spanning_forest(tile: _Tile) -> list[np.ndarray]:
-    """Each linked set, one set that stands for all it is connected to here, and the rows that it is linked to."""
+
+
+def _pairs(tile: Tile) -> list[np.ndarray]:
+    ends = tile.set_no[tile.left], tile.set_no[tile.right]
+    return [np.minimum(*ends), np.maximum(*ends), tile.jaccard]
+
+
+def _link_counts(tile: Tile) -> list[np.ndarray]:
+    """Each linked set, and the number of rows that it is linked to here."""
+    counts = np.bincount(np.append(tile.left, tile.right), tile.copies[np.append(tile.right, tile.left)])
+    return [tile.set_no[np.flatnonzero(counts)], counts[counts > 0].astype(np.int64)]
+
+
+def _spanning_forest(tile: Tile) -> list[np.ndarray]:
+    """One edge for each linked set, to a set that stands for all it is connected to here."""
     ends, others = np.append(tile.left, tile.right), np.append(tile.right, tile.left)
     roots = np.arange(len(tile.set_no))
     while (roots[ends] != roots[others]).any():
         np.minimum.at(roots, ends, roots[others])
         roots = roots[roots]
-    links = np.bincount(ends, tile.copies[others], len(roots)).astype(np.int64)
-    return [column[links > 0] for column in (tile.set_no, tile.set_no[roots], links)]
+    linked = np.unique(ends)
+    return [tile.set_no[linked], tile.set_no[roots[linked]]]

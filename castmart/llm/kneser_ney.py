@@ -15,11 +15,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castmart.llm.frames import map_slices, staged, utf8
+from castmart.llm.frames import map_slices, utf8
 from castmart.llm.weight_join import sum_weights
 from castmart.llm.words import TEXT_END, TEXT_START, gram_keys, word_keys
 from castmart.operators.joins import union_all
-from castmart.runtime import aggregate_value
+from castmart.runtime import aggregate_value, staged
 
 ORDER = 3
 # The lowest order spreads its reserve over this many possible words, so an unknown word costs alike in any model.

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmart.llm.bloom import BROADCAST_BYTES, LogFrequencyFilter, build_filter, expected_counts, probe_levels
-from castmart.llm.frames import map_slices, slices, staged, utf8
+from castmart.llm.frames import map_slices, slices, utf8
 from castmart.llm.tables import read_texts
 from castmart.llm.weight_join import sum_weights, text_key, with_results
 from castmart.llm.words import TEXT_END, TEXT_START, gram_keys, split_words, word_keys
+from castmart.runtime import staged
 
 ORDER = 2
 ADDED_COUNT = 0.1

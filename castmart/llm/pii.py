@@ -16,11 +16,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castmart.llm.frames import staged, unused_name, whole_text
+from castmart.functions.arrays import let
+from castmart.llm.frames import unused_name, whole_text
 from castmart.llm.pii_candidates import CERTAIN_KINDS, KINDS, candidates
 from castmart.llm.pii_examples import starter_examples
-from castmart.llm.spans import as_list, in_text_order, let, of_kinds, redact, running
+from castmart.llm.spans import as_list, in_text_order, of_kinds, redact, running
 from castmart.llm.tables import read_texts
+from castmart.runtime import staged
 
 MAX_EXAMPLES = 100_000
 TREES, TREE_DEPTH = 16, 5

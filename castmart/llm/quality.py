@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castmart.llm import kneser_ney
-from castmart.llm.frames import join_side, packed, staged, unused_name, whole_text
+from castmart.llm.frames import join_side, packed, unused_name, whole_text
 from castmart.llm.tables import read_table
 from castmart.llm.weight_join import text_key, with_results
-from castmart.runtime import aggregate_value
+from castmart.runtime import aggregate_value, staged
 
 TRAINING_BYTES = 8_000_000
 QUANTILE = 0.99
@@ -50,7 +50,7 @@ def classify_quality(
     is_held_out = F.col("text_key") % 2 != 0
 
     model = kneser_ney.train(_training_texts(docs, text_column, trusted.where(~is_held_out), training_bytes))
-    scores = staged(kneser_ney.perplexities(docs, model, text_column), "perplexities")
+    scores = kneser_ney.perplexities(docs, model, text_column)
     by_language, overall = _quantiles(trusted.where(is_held_out).join(scores.where("n_words > 0"), "text_key"), quantile)
 
     key, own = unused_name(docs, "language"), unused_name(docs, "quantile")

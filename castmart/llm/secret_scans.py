@@ -14,9 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castmart.llm.frames import digest_bytes, one_row_per_key, staged, unused_name, whole_text
-from castmart.llm.spans import as_list, find_matches, in_text_order, let, of_kinds
+from castmart.functions.arrays import let
+from castmart.llm.frames import digest_bytes, one_row_per_key, unused_name, whole_text
+from castmart.llm.spans import as_list, find_matches, in_text_order, of_kinds
 from castmart.llm.tables import read_texts
+from castmart.operators.joins import summary_by
+from castmart.runtime import staged
 from castmart.sources.warehouse import Table, TableSpec, Warehouse
 
 
@@ -76,12 +79,8 @@ def scan_for_secrets(
     update_ledger(versions, ledger, rules, text_column)
     current = F.filter("findings", lambda finding: finding["rule"].isin([rule.version for rule in rules]))
     blob, found = unused_name(versions, "blob"), unused_name(versions, "found")
-    by_blob = (
-        ledger.read()
-        .where(F.size(current) > 0)
-        .groupBy(F.col("blob_id").alias(blob))
-        .agg(in_text_order(F.flatten(F.collect_list(current)), [rule.kind for rule in rules]).alias(found))
-    )
+    merged = in_text_order(F.flatten(F.collect_list(current)), [rule.kind for rule in rules])
+    by_blob = summary_by(ledger.read().where(F.size(current) > 0), "blob_id", merged).toDF(blob, found)
     return (
         versions.withColumn(blob, _blob_id(text_column))
         .join(by_blob, blob, "left")

@@ -11,8 +11,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castmart.llm.frames import hash_128, map_slices, one_row_per_key, staged, utf8, whole_text
+from castmart.llm.frames import hash_128, map_slices, one_row_per_key, utf8, whole_text
 from castmart.llm.words import gram_keys, split_words, word_keys
+from castmart.operators.joins import summary_by
+from castmart.runtime import staged
 
 
 def shingles(text: bytes, width: int) -> np.ndarray:
@@ -55,7 +57,7 @@ def comparable_sets(docs: DataFrame, text_column: str, profiles: DataFrame, widt
     )
     sets = staged(sets.withColumn("set_no", F.xxhash64("set_key")), "shingle-sets")
     members = sets.select("set_no", F.explode("keys").alias("key"))
-    frequencies = members.groupBy("key").count().where("count > 1")
+    frequencies = summary_by(members, "key", F.count("*").alias("count")).where("count > 1")
     return (
         members.join(frequencies.hint("merge"), "key")
         .groupBy("set_no")

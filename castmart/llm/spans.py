@@ -11,12 +11,9 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONTEXT_CHARS = 40
-
+from castmart.functions.arrays import let
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once for `use`; Spark would evaluate it anew for each element of an array function."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+CONTEXT_CHARS = 40
 
 
 def running(numbers: Column, merge: Callable[[Column, Column], Column]) -> Column:

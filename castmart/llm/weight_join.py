@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from castmart.llm.bloom import build_filter, probe_levels
 from castmart.llm.frames import SliceFunction, map_slices, unused_name, utf8, whole_text
-from castmart.runtime import aggregate_value
+from castmart.runtime import aggregate_value, staged
 
 # At 16 bytes each. Far fewer keys reach their share in practice.
 MOST_HOT_KEYS = 1 << 22
@@ -77,7 +77,7 @@ def sum_weights(
         .select("text_key", "hot", F.posexplode_outer("cold_keys"))
         .selectExpr("text_key", "if(pos > 0, null, hot) as hot", "coalesce(col, text_key) as key")
     )
-    return (
+    sums = (
         lookups.join(cold.hint("merge"), "key", "left")
         .groupBy("text_key")
         .agg(
@@ -86,3 +86,4 @@ def sum_weights(
             F.expr("max(hot.weight) + coalesce(sum(weight), 0) / count(hot)").alias("weight"),
         )
     )
+    return staged(sums, "weight-sums")

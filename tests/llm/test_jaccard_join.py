@@ -6,9 +6,9 @@ from random import Random
 import numpy as np
 import pytest
 
-from castmart.llm import jaccard_join
+from castmart.llm import jaccard_join, set_pages
 from castmart.llm.count_tree import CountTree, count_vector
-from castmart.llm.jaccard_join import drop_near_copies, jaccard_components, similar_sets
+from castmart.llm.jaccard_join import Similarity, drop_near_copies, jaccard_components, similar_sets
 from tests.llm.corpus import (
     assert_clashes_survive,
     docs_frame,
@@ -61,19 +61,19 @@ def families(seed: int) -> list[tuple]:
 
 @pytest.fixture
 def small_pages(monkeypatch):
-    monkeypatch.setattr(jaccard_join, "PAGE_SHINGLES", 10_000)
+    monkeypatch.setattr(set_pages, "PAGE_SHINGLES", 10_000)
 
 
-def test_components_and_link_counts_are_exact(spark, sample_data, tmp_path, small_pages):
+def test_components_are_exact(spark, sample_data, tmp_path, small_pages):
     rows = with_odd_rows([*families(1), *((doc_id + 1000, text) for doc_id, text in sample_rows(sample_data))])
-    assert_rows(jaccard_components(spark, write_texts(tmp_path, rows)), "*", classes(rows, 4, 85))
+    assert_rows(jaccard_components(spark, write_texts(tmp_path, rows)), "*", [row[:3] for row in classes(rows, 4, 85)])
 
 
 @pytest.mark.parametrize(("width", "percent"), [(1, 30), (5, 80)])
 def test_no_link_between_different_sets_is_lost(spark, small_pages, width, percent):
     rows = families(width)
     sets = [shingle_set(text, width) for _, text in rows]
-    members, links = similar_sets(docs_frame(spark, rows), width=width, percent=percent)
+    members, links = similar_sets(docs_frame(spark, rows), Similarity(width, percent))
     number = {row.id: row.set_no for row in members.collect()}
     expected = {
         (*sorted((number[a], number[b])), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
@@ -81,6 +81,17 @@ def test_no_link_between_different_sets_is_lost(spark, small_pages, width, perce
         if sets[a] != sets[b]
     }
     assert_rows(links, "*", expected)
+    assert_rows(members, "id n_links", [row[::3] for row in classes(rows, width, percent)])
+
+
+def test_the_work_on_a_large_group_of_near_copies_is_not_quadratic(spark, monkeypatch):
+    random, meetings, join_pages = Random(3), [], set_pages.join_pages
+    monkeypatch.setattr(set_pages, "PAGE_SHINGLES", 20 * 512)
+    monkeypatch.setattr(jaccard_join, "join_pages", lambda *job: meetings.append(job[1].count()) or join_pages(*job))
+    original = prose(random, 150)
+    docs = docs_frame(spark, enumerate(edited(random, original, 2) for _ in range(6000)))
+    assert drop_near_copies(docs, Similarity(4, 80)).count() == 1
+    assert sum(meetings) < 20 * (6000 / 20)
 
 
 def test_one_row_of_each_component_stays_unchanged(spark, small_pages):

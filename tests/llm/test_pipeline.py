@@ -18,9 +18,8 @@ from castmart.llm import (
     secret_scans,
     token_counts,
 )
-from castmart.llm.frames import staged
 from castmart.llm.tables import read_table, tokenizer_file
-from castmart.runtime import concurrently
+from castmart.runtime import concurrently, staged
 from tests.llm.corpus import edited, prose, with_clashes, write_texts
 
 

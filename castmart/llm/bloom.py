@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castmart.llm.frames import slices, staged
+from castmart.llm.frames import slices
 from castmart.llm.words import combine
 from castmart.runtime import aggregate_value, staged
 
@@ -69,8 +69,8 @@ def build_filter(rows: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], n_k
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
         for batch in batches:
-            for part in slices(batch):
-                waiting.append(keys_of(part.column(0)))
+            for part in slices(batch.column(0)):
+                waiting.append(keys_of(part))
                 if sum(map(len, waiting)) >= _KEYS_PER_TALLY:
                     yield _tallies_by_segment(np.concatenate(waiting), n_segments)
                     waiting = []

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from castmart.llm.frames import SliceFunction, map_slices, whole_text
+from castmart.llm.frames import SliceFunction, each, for_each, in_slices, whole_text
 from castmart.llm.tables import read_texts, tokenizer_file
 from castmart.llm.words import WordCache
 
@@ -68,18 +68,18 @@ def encode(docs: DataFrame, vocabulary_path: str, text_column: str = "text", spe
 
         known_words = WordCache(encode_word)
 
-        def encode_text(text: str) -> tuple[np.ndarray]:
+        def encode_text(text: str) -> np.ndarray:
             words, encoded = wide_words if _BEYOND_16_BITS.search(text) else narrow_words, []
             for stretch in around_added.split(text):
                 if stretch in added:
                     encoded.append(array("i", [added[stretch]]).tobytes())
                 else:
                     encoded.extend(map(known_words.__getitem__, words.findall(stretch)))
-            return (np.frombuffer(b"".join(encoded), np.int32),)
+            return np.frombuffer(b"".join(encoded), np.int32)
 
-        return lambda texts: map(encode_text, texts)
+        return each(encode_text)
 
-    return map_slices(docs, F.make_valid_utf8(whole_text(text_column)), "token_ids array<int>", start)
+    return docs.withColumn("token_ids", in_slices(F.make_valid_utf8(whole_text(text_column)), "array<int>", start))
 
 
 def decode(rows: DataFrame, vocabulary_path: str, ids_column: str = "token_ids", special_tokens: bool = True) -> DataFrame:
@@ -96,11 +96,10 @@ def decode(rows: DataFrame, vocabulary_path: str, ids_column: str = "token_ids",
     ordinary = {n: bytes(map(byte_of.get, token)) for token, n in spec["model"]["vocab"].items() if n not in added}
     token_bytes = rows.sparkSession.sparkContext.broadcast(ordinary | added)
 
-    def decode_all(sequences: list[list[int] | None]) -> list[tuple[str]]:
-        pieces = (filter(None, map(token_bytes.value.get, ids or ())) for ids in sequences)
-        return [(b"".join(piece).decode(errors="replace"),) for piece in pieces]
+    def decode_ids(ids: list[int] | None) -> str:
+        return b"".join(filter(None, map(token_bytes.value.get, ids or ()))).decode(errors="replace")
 
-    return map_slices(rows, F.col(ids_column), "decoded string", lambda: decode_all)
+    return rows.withColumn("decoded", for_each(F.col(ids_column), "string", decode_ids))
 
 
 def merge_by_scan(parts: list[int], ranks: Ranks, merged_ids: list[int]) -> list[int]:
@@ -138,7 +137,7 @@ def merge_by_heap(parts: list[int], ranks: Ranks, merged_ids: list[int]) -> list
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the text decoded from them."""
     path = tokenizer_file(VOCABULARY_FILE)
-    return decode(encode(read_texts(spark, data_dir), path).drop("text"), path).select(
+    return decode(encode(read_texts(spark, data_dir), path), path).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -13,11 +13,13 @@ from itertools import chain
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castmart.llm.frames import map_slices, packed, unused_name, utf8
+from castmart.llm.frames import for_each, hash_128, packed, unused_name, utf8, whole_text
 from castmart.llm.tables import read_table, read_texts
+from castmart.operators.joins import summary_by, union_all
 from castmart.runtime import staged
 
 WINDOW_WORDS = 13
@@ -51,14 +53,12 @@ def find_contamination(
     without an id hits words but isn't listed. An empty benchmark hits nothing. One whose windows exceed
     `automaton_bytes` is broadcast in parts of that size, with a scan for each; spans of two parts may then overlap.
     """
-    scan, scans = unused_name(docs, "scan"), unused_name(docs, "scans")
-    item_id = F.col(item_id_column).cast("string")
-    items = benchmark.select(item_id, F.explode(F.array(*map(utf8, item_text_columns))))
-    for part, automaton in enumerate(_automatons(items, window_words, automaton_bytes)):
-        docs = _scan(staged(docs, "contamination") if part else docs, text_column, automaton, scan)
-        docs = docs.withColumn(scans, F.array_append(scans, F.col(scan)) if part else F.array(scan)).drop(scan)
-
-    def cover(done, run):
+    items = benchmark.select(F.col(item_id_column).cast("string"), F.explode(F.array(*map(utf8, item_text_columns))))
+    automatons = map(docs.sparkSession.sparkContext.broadcast, _automatons(items, window_words, automaton_bytes))
+    scans = unused_name(docs, "scans")
+    docs = _with_scans(docs, text_column, automatons, scans)
+
+    def cover(done: Column, run: Column) -> Column:
         newly_hit = F.greatest(run["last"] - F.greatest(done["last"], run["first"] - 1), F.lit(0))
         return F.struct((done["hit"] + newly_hit).alias("hit"), F.greatest(done["last"], run["last"]).alias("last"))
 
@@ -122,16 +122,33 @@ def _automatons(items: DataFrame, window_words: int, limit_bytes: int) -> Iterat
     yield build()
 
 
-def _scan(docs: DataFrame, text_column: str, automaton: ahocorasick.Automaton, name: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(automaton if len(automaton) else None)
+def _with_scans(docs: DataFrame, text_column: str, automatons: Iterator[Broadcast], name: str) -> DataFrame:
+    """Add an array of scans: the first automaton's, and those of any further ones in which the text is hit."""
+
+    def hits_of(automaton: Broadcast) -> DataFrame:
+        scanned = docs.select(text_hash.alias("hash"), _scan(text_column, automaton).alias("scan"))
+        hits = staged(scanned.where("size(scan.runs) > 0"), "benchmark-hits")
+        automaton.destroy()
+        return hits
+
+    text_hash, first = hash_128(whole_text(text_column)), F.array(_scan(text_column, next(automatons)))
+    further = list(map(hits_of, automatons))
+    if not further:
+        return docs.withColumn(name, first)
+    key = unused_name(docs, "hash")
+    by_text = summary_by(union_all(further), "hash", F.collect_set("scan")).toDF(key, name)
+    joined = docs.join(by_text, text_hash == F.col(key), "left").drop(key)
+    return joined.withColumn(name, F.concat(first, F.coalesce(name, F.array())))
+
 
-    def scan_text(text: bytes) -> tuple[tuple]:
+def _scan(text_column: str, automaton: Broadcast) -> Column:
+    def scan_text(text: bytes) -> tuple[int, list[str], list[tuple]]:
         words = text.translate(_FOLD).split()
-        found = list(shared.value.iter(_spaced(words))) if shared.value else []
+        found = list(automaton.value.iter(_spaced(words))) if len(automaton.value) else []
         item_ids = set(chain.from_iterable({ids for _, (_, ids) in found}))
-        return ((len(words), sorted(item_ids), _hit_runs(text, words, found) if found else []),)
+        return len(words), sorted(item_ids), _hit_runs(text, words, found) if found else []
 
-    return map_slices(docs, utf8(text_column), f"{name} {_SCAN}", lambda: lambda texts: map(scan_text, texts))
+    return for_each(utf8(text_column), _SCAN, scan_text)
 
 
 def _hit_runs(text: bytes, words: list[bytes], found: list[tuple]) -> list[tuple[int, int, int, int]]:

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from castmart.operators.joins import BROADCAST_LIMIT_BYTES
 
 SLICE_BYTES = 1 << 20
 
-SliceFunction = Callable[[list], Iterable[Sequence]]
+SliceFunction = Callable[[pa.Array], list | pa.Array]
 
 
 def whole_text(column: str) -> Column:
@@ -48,6 +49,13 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct as columns, in place of any with their names."""
+    name = unused_name(rows, "fields")
+    rows = rows.withColumn(name, struct)
+    return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
+
+
 def packed(rows: DataFrame) -> DataFrame:
     """All columns inside one struct, `row`, where no added column can replace them."""
     return rows.select(F.struct("*").alias("row"))
@@ -78,38 +86,36 @@ def one_row_per_key(rows: DataFrame, wanted: DataFrame, key: str, row_bytes: int
     return rows.dropDuplicates([key]).join(wanted.hint("merge"), key)
 
 
-def map_slices(
-    rows: DataFrame, source: Column, outputs: str, start: Callable[[], SliceFunction], drop: Sequence[str] = ()
-) -> DataFrame:
-    """Add the columns declared in `outputs`, computed in Python from the text, bytes or array `source`.
+def in_slices(source: Column, result_type: str, start: Callable[[], SliceFunction]) -> Column:
+    """A column computed in Python from the text, bytes or array `source`, which alone is sent there.
 
     Each task calls `start` once. The function it returns gets the source values of about `SLICE_BYTES` at a time,
-    which bounds its working memory, and gives a tuple of outputs for each. Spark can't prune columns through
-    this step, so `drop` names those that aren't needed after it.
+    which bounds its working memory, and gives a result for each.
     """
-    added = StructType.fromDDL(outputs)
-    replaced = {name.lower() for name in (*added.names, *drop)}
-    places = [f"c{place}" for place in range(len(rows.columns))]
-    kept = {place: name for place, name in zip(places, rows.columns) if name.lower() not in replaced}
-    inputs = rows.select("*", source).toDF(*places, "source").select(*kept, "source")
-    types, names = to_arrow_schema(added).types, [*kept, *added.names]
-
-    def add_outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def compute_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start()
-        for batch in batches:
-            for part in slices(batch):
-                *others, values = part.columns
-                results = zip(*compute(values.to_pylist()))
-                yield pa.record_batch([*others, *map(pa.array, results, types)], names)
+        for values in batches:
+            yield from (pa.array(compute(part), arrow_type) for part in slices(values))
+
+    # Marked so that Spark doesn't compute it again for each filter on it or field of it.
+    return F.arrow_udf(compute_all, result_type).asNondeterministic()(source)
+
+
+def for_each(source: Column, result_type: str, compute: Callable[[Any], Any]) -> Column:
+    """`in_slices` with a function of one value."""
+    return in_slices(source, result_type, lambda: each(compute))
+
 
-    schema = StructType([*inputs.schema.fields[:-1], *added.fields])
-    return inputs.mapInArrow(add_outputs, schema).toDF(*kept.values(), *added.names)
+def each(compute: Callable[[Any], Any]) -> SliceFunction:
+    """A function of one value as one of a slice."""
+    return lambda values: [compute(value) for value in values.to_pylist()]
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into non-empty runs of rows that hold about `SLICE_BYTES` in their last column."""
-    values = batch.columns[-1]
+def slices(values: pa.Array) -> Iterator[pa.Array]:
+    """Cut texts or arrays into non-empty runs of about `SLICE_BYTES` bytes or elements."""
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
     filled = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
     starts = np.flatnonzero(np.diff(filled, prepend=-1))
-    return (batch.slice(start, end - start) for start, end in pairwise([*starts, len(batch)]))
+    return (values[start:end] for start, end in pairwise([*starts, len(values)]))

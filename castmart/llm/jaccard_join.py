@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmart.llm.count_tree import count_vector
-from castmart.llm.frames import has_repeats, hash_128, join_side, map_slices, packed, whole_text
+from castmart.llm.frames import for_each, has_repeats, hash_128, join_side, packed, whole_text
 from castmart.llm.set_pages import Tile, all_meetings, join_pages, pack_pages, pages_needed
 from castmart.llm.shingle_sets import comparable_sets, least_overlap, profile_rows
 from castmart.llm.tables import read_texts
@@ -108,13 +108,10 @@ def _index(docs: DataFrame, similarity: Similarity, id_column: str, text_column:
     """The profiles of all rows, and the comparable sets, ready to be packed into pages."""
     if similarity.width < 1 or not 0 < similarity.percent <= 100:
         raise ValueError("the width must be positive, and the percentage between 1 and 100")
-
-    def locate(sets: list[list[int]]) -> list[tuple[np.ndarray]]:
-        return [(count_vector(np.array(shared)),) for shared in sets]
-
     profiles = profile_rows(docs, id_column, text_column, *similarity)
     sets = comparable_sets(docs, text_column, profiles, *similarity)
-    points = staged(map_slices(sets, F.col("shared"), "point array<bigint>", lambda: locate), "set-points")
+    point = for_each(F.col("shared"), "array<bigint>", lambda shared: count_vector(np.array(shared)))
+    points = staged(sets.withColumn("point", point), "set-points")
     n_probes = F.size("shared") - least_overlap(F.col("size"), similarity.percent) + 1
     # Near copies mostly agree on the least of their rarer shingles.
     anchor = F.expr("array_min(slice(shared, 1, 1 + size(shared) div 4))")

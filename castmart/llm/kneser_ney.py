@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castmart.llm.frames import map_slices, utf8
+from castmart.llm.frames import for_each, utf8
 from castmart.llm.weight_join import sum_weights
 from castmart.llm.words import TEXT_END, TEXT_START, gram_keys, word_keys
 from castmart.operators.joins import union_all
@@ -103,12 +103,12 @@ def _adjusted_counts(texts: DataFrame, text_column: str, order: int) -> DataFram
     """
     names = [*(f"key{n}" for n in range(1, order + 1)), *(f"history{n}" for n in range(2, order + 1))]
 
-    def endings(text: bytes) -> list[np.ndarray]:
+    def endings(text: bytes) -> tuple[np.ndarray, ...]:
         grams = gram_keys(token_keys(text, order), order)
-        return [keys[-len(grams[-1]) :] for keys in (*grams, *(keys[:-1] for keys in grams[:-1]))]
+        return tuple(keys[-len(grams[-1]) :] for keys in (*grams, *(keys[:-1] for keys in grams[:-1])))
 
     outputs = ", ".join(f"{name} array<bigint>" for name in names)
-    arrays = map_slices(texts, utf8(text_column), outputs, lambda: lambda part: map(endings, part), texts.columns)
+    arrays = texts.select(for_each(utf8(text_column), outputs, endings).alias("endings")).select("endings.*")
     counted = arrays.select(F.inline(F.arrays_zip(*names))).groupBy(names).agg(F.count("*").alias("uses"))
     level, levels = counted.withColumn("seen", F.col("uses")), []
     for n in range(order, 0, -1):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmart.llm.bloom import BROADCAST_BYTES, LogFrequencyFilter, build_filter, expected_counts, probe_levels
-from castmart.llm.frames import map_slices, slices, utf8
+from castmart.llm.frames import for_each, in_slices, slices, utf8
 from castmart.llm.tables import read_texts
 from castmart.llm.weight_join import sum_weights, text_key, with_results
 from castmart.llm.words import TEXT_END, TEXT_START, gram_keys, split_words, word_keys
@@ -56,8 +56,8 @@ def train(docs: DataFrame, text_column: str = "text", order: int = ORDER) -> Lan
 
     def tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                keys = np.concatenate([_tokens(text)[1] for text in part.column(0).to_pylist()])
+            for part in slices(batch.column(0)):
+                keys = np.concatenate([_tokens(text)[1] for text in part.to_pylist()])
                 yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "uses"])
 
     def grams_of(texts: pa.Array) -> np.ndarray:
@@ -139,30 +139,28 @@ def _with_filter_scores(
     order, total = model.order, model.smoothed_total
     shared = model.grams.broadcast(broadcast_bytes)
 
-    def score_levels(texts_levels: list) -> list[tuple[float]]:
-        return [(log10_probability(np.asarray(levels), order, total, smoothing),) for levels in texts_levels]
+    def score(levels: np.ndarray | list[int]) -> float:
+        return log10_probability(np.asarray(levels), order, total, smoothing)
 
-    def score_texts(texts: list[bytes]) -> list[tuple[float]]:
-        grams = [_grams(text, order) for text in texts]
+    def score_texts(texts: pa.Array) -> list[float]:
+        grams = [_grams(text, order) for text in texts.to_pylist()]
         places, distinct = pd.factorize(np.concatenate(grams))
         levels = probe_levels(distinct, *shared.value)[places]
-        return score_levels(np.split(levels, np.cumsum([len(keys) for keys in grams[:-1]], dtype=int)))
+        return list(map(score, np.split(levels, np.cumsum([len(keys) for keys in grams[:-1]], dtype=int))))
 
     if shared:
-        return map_slices(docs, utf8(text_column), "score double", lambda: score_texts)
+        return docs.withColumn("score", in_slices(utf8(text_column), "double", lambda: score_texts))
     levels = _levels_by_join(docs, text_column, model)
-    scores = map_slices(levels, F.col("levels"), "score double", lambda: score_levels, drop=["levels"])
-    return with_results(docs, text_column, scores)
+    scores = levels.select("text_key", for_each(F.col("levels"), "double", score).alias("score"))
+    return with_results(docs, text_column, staged(scores, "scores"))
 
 
 def _levels_by_join(docs: DataFrame, text_column: str, model: LanguageModel) -> DataFrame:
     """`text_key` and the `levels` of each distinct text's n-grams."""
     order = model.order
-    texts = docs.select(text_key(text_column).alias("text_key"), utf8(text_column).alias("text"))
-    keyed = map_slices(
-        texts, F.col("text"), "keys array<bigint>", lambda: lambda part: [(_grams(text, order),) for text in part], ["text"]
-    )
-    lookups = keyed.select("text_key", F.posexplode("keys").alias("place", "key"))
+    grams = for_each(utf8(text_column), "array<bigint>", lambda text: _grams(text, order))
+    keyed = docs.select(text_key(text_column).alias("text_key"), grams.alias("keys"))
+    lookups = staged(keyed.dropDuplicates(["text_key"]), "gram-keys").select("text_key", F.posexplode("keys").alias("place", "key"))
     return (
         lookups.join(model.grams.levels_of(lookups.select("key").distinct()).hint("merge"), "key")
         .groupBy("text_key")

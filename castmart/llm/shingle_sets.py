@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castmart.llm.frames import hash_128, map_slices, one_row_per_key, utf8, whole_text
+from castmart.llm.frames import for_each, hash_128, one_row_per_key, utf8, whole_text
 from castmart.llm.words import gram_keys, split_words, word_keys
 from castmart.operators.joins import summary_by
 from castmart.runtime import staged
@@ -40,9 +40,9 @@ def profile_rows(docs: DataFrame, id_column: str, text_column: str, width: int,
         slack = len(keys) * (100 - percent) // 100
         return xxhash.xxh3_128_digest(keys.tobytes()), len(keys), keys[: 2 * slack + 1]
 
-    rows = docs.select(F.col(id_column), hash_128(whole_text(text_column)), utf8(text_column)).toDF("id", "text_key", "text")
-    outputs = "set_key binary, size bigint, head array<bigint>"
-    return staged(map_slices(rows, F.col("text"), outputs, lambda: lambda texts: map(profile, texts), ["text"]), "set-profiles")
+    profiles = for_each(utf8(text_column), "set_key binary, size bigint, head array<bigint>", profile)
+    rows = docs.select(F.col(id_column), hash_128(whole_text(text_column)), profiles).toDF("id", "text_key", "profile")
+    return staged(rows.select("id", "text_key", "profile.*"), "set-profiles")
 
 
 def comparable_sets(docs: DataFrame, text_column: str, profiles: DataFrame, width: int, percent: int) -> DataFrame:
@@ -52,10 +52,8 @@ def comparable_sets(docs: DataFrame, text_column: str, profiles: DataFrame, widt
     """
     texts = docs.select(hash_128(whole_text(text_column)).alias("text_key"), utf8(text_column).alias("text"))
     texts = one_row_per_key(texts, _sets_with_shared_heads(profiles, percent), "text_key", row_bytes=112)
-    sets = map_slices(
-        texts, F.col("text"), "keys array<bigint>", lambda: lambda part: [(shingles(text, width),) for text in part], ["text"]
-    )
-    sets = staged(sets.withColumn("set_no", F.xxhash64("set_key")), "shingle-sets")
+    keys = for_each(F.col("text"), "array<bigint>", lambda text: shingles(text, width))
+    sets = staged(texts.withColumns({"set_no": F.xxhash64("set_key"), "keys": keys}).drop("text"), "shingle-sets")
     members = sets.select("set_no", F.explode("keys").alias("key"))
     frequencies = summary_by(members, "key", F.count("*").alias("count")).where("count > 1")
     return (

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
-from castmart.llm.frames import SliceFunction, map_slices, whole_text
+from castmart.llm.frames import each, in_slices, whole_text, with_fields
 from castmart.llm.tables import read_texts, tokenizer_file
 from castmart.llm.words import WordCache
 
@@ -138,13 +138,12 @@ def count_tokens(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     TokenCounter(definition, chunk_chars, overlap_chars)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-
-    def start() -> SliceFunction:
-        counter = TokenCounter(shared.value, chunk_chars, overlap_chars)
-        return lambda texts: map(counter.count, texts)
-
-    text = F.make_valid_utf8(whole_text(text_column))
-    return map_slices(docs, text, "n_tokens bigint, n_chunks int, n_widenings int", start)
+    counts = in_slices(
+        F.make_valid_utf8(whole_text(text_column)),
+        "n_tokens bigint, n_chunks int, n_widenings int",
+        lambda: each(TokenCounter(shared.value, chunk_chars, overlap_chars).count),
+    )
+    return with_fields(docs, counts)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.llm.bloom import build_filter, probe_levels
-from castmart.llm.frames import SliceFunction, map_slices, unused_name, utf8, whole_text
+from castmart.llm.frames import SliceFunction, in_slices, unused_name, utf8, whole_text
 from castmart.runtime import aggregate_value, staged
 
 # At 16 bytes each. Far fewer keys reach their share in practice.
@@ -57,24 +58,23 @@ def sum_weights(
     def start() -> SliceFunction:
         hot_keys, hot_weights = pd.Index(hot.value[0]), hot.value[1]
 
-        def split_keys(texts: list[bytes]) -> zip:
-            n_tokens, keys = zip(*map(keys_of, texts))
+        def split_keys(texts: pa.Array) -> list[tuple]:
+            n_tokens, keys = zip(*map(keys_of, texts.to_pylist()))
             firsts, keys = np.cumsum([0, *map(len, keys[:-1])]), np.concatenate(keys)
             found = hot_keys.get_indexer(keys)
             sums = np.add.reduceat(found >= 0, firsts, dtype=np.int64), np.add.reduceat(hot_weights[found], firsts)
             rest = np.flatnonzero(found < 0)
             if known:
                 rest = rest[probe_levels(keys[rest], *known.value, highest=1) > 0]
-            return zip(zip(n_tokens, *sums), np.split(keys[rest], np.searchsorted(rest, firsts[1:])))
+            return list(zip(zip(n_tokens, *sums), np.split(keys[rest], np.searchsorted(rest, firsts[1:]))))
 
         return split_keys
 
-    texts = docs.select(text_key(text_column).alias("text_key"), utf8(text_column).alias("text"))
     outputs = "hot struct<n_tokens: bigint, n_matched: bigint, weight: double>, cold_keys array<bigint>"
     # A text's own sums ride along with its first cold key, or with a stand-in that matches nothing.
     lookups = (
-        map_slices(texts, F.col("text"), outputs, start, drop=["text"])
-        .select("text_key", "hot", F.posexplode_outer("cold_keys"))
+        docs.select(text_key(text_column).alias("text_key"), in_slices(utf8(text_column), outputs, start).alias("keys"))
+        .select("text_key", "keys.hot", F.posexplode_outer("keys.cold_keys"))
         .selectExpr("text_key", "if(pos > 0, null, hot) as hot", "coalesce(col, text_key) as key")
     )
     sums = (

@@ -15,6 +15,8 @@ GROUPS = 64
 LEAF_POINTS = 16
 FANOUT = 4
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 def count_vector(tokens: np.ndarray) -> np.ndarray:
     """The point of a set of hashed tokens."""
@@ -42,7 +44,7 @@ class CountTree:
             parts = np.array_split(along_widest, FANOUT)
             self.children = [CountTree(points[part], sizes[part], self.numbers[part]) for part in parts]
 
-    def candidates(self, points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def candidates(self, points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[Pairs]:
         """The pairs that the bound can't rule out, as arrays of numbers of the given and of the tree's points."""
         bound = np.minimum(points, self.corner).sum(axis=1)
         (near,) = np.nonzero(is_similar(bound, sizes, np.maximum(bound, self.least_size), percent))

@@ -30,7 +30,7 @@ AUTOMATON_BYTES = 4_000_000
 # All of ASCII but letters and digits separates words.
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _FOLD = bytes(byte if _WORD.match(chr(byte)) else 32 for byte in range(256)).lower()
-_SCAN = "struct<n_words: bigint, item_ids: array<string>, runs: array<struct<first: int, last: int, start: int, end: int>>>"
+_SCAN = "n_words bigint, item_ids array<string>, runs array<struct<first: int, last: int, start: int, end: int>>"
 
 
 def find_contamination(

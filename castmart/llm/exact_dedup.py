@@ -76,7 +76,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classes_of_shared_hashes(hashed: DataFrame) -> DataFrame:
-    """`hash`, `keep_id` and `size` of each text whose hash several rows have, and its `content` if others have it too."""
+    """`hash`, `keep_id` and `size` of each text whose hash several rows have, and its `content` in a collision."""
 
     def compare_bytes(rows: DataFrame) -> DataFrame:
         return rows.groupBy("hash", "content").agg(F.min("id").alias("keep_id"), F.count("*").alias("size"))

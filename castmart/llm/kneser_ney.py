@@ -39,7 +39,8 @@ class KneserNeyModel(NamedTuple):
 def train(texts: DataFrame, text_column: str = "text", order: int = ORDER) -> KneserNeyModel:
     """Estimate the model from all rows. Without any, all words are equally likely."""
     grams = staged(_adjusted_counts(texts, text_column, order), "gram-counts")
-    rare = Counter({(n, seen): kinds for n, seen, kinds in grams.where("seen <= 4").groupBy("n", "seen").count().collect()})
+    counts_of_counts = grams.where("seen <= 4").groupBy("n", "seen").count().collect()
+    rare = Counter({(n, seen): kinds for n, seen, kinds in counts_of_counts})
     table = [discounts([rare[n, seen] for seen in (1, 2, 3, 4)]) for n in range(1, order + 1)]
     grams = grams.withColumn("discount", F.lit(table)[F.col("n") - 1][F.least("seen", F.lit(3)).cast("int") - 1])
     histories = grams.groupBy("n", "history").agg(

@@ -48,9 +48,12 @@ def train_detector(annotated: DataFrame, max_examples: int = MAX_EXAMPLES, miss_
     candidate = F.col("candidate")
 
     def confirms(span: Column) -> Column:
-        return (span["kind"] == candidate["kind"]) & (span["start"] < candidate["end"]) & (candidate["start"] < span["end"])
+        overlaps = (span["start"] < candidate["end"]) & (candidate["start"] < span["end"])
+        return overlaps & (span["kind"] == candidate["kind"])
 
-    proposed = annotated.select(F.xxhash64("text").alias("draw"), "spans", F.explode(candidates(whole_text("text"))).alias("candidate"))
+    proposed = annotated.select(
+        F.xxhash64("text").alias("draw"), "spans", F.explode(candidates(whole_text("text"))).alias("candidate")
+    )
     examples = staged(
         proposed.where(candidate["features"].isNotNull())
         .select("draw", candidate, F.coalesce(F.exists("spans", confirms).cast("int"), F.lit(0)).alias("label"))

@@ -140,6 +140,7 @@ GENERATORS = (
 )
 KINDS = [generator.kind for generator in GENERATORS]
 CERTAIN_KINDS = [generator.kind for generator in GENERATORS if not generator.cues]
+_CANDIDATES = "array<struct<start: int, end: int, kind: string, features: array<double>>>"
 
 # Words that announce a number which belongs to no person, and units that follow one.
 _OTHER_CUES = "order|invoice|version|build|isbn|sku|serial|tracking|ticket|part|total|released|published|file|product"
@@ -164,7 +165,7 @@ def _proposals(text: Column, generator: Generator) -> Column:
     matches = find_matches(text, generator.pattern)
     if not generator.cues:
         matches = F.filter(matches, lambda match: generator.is_well_formed(match["value"]))
-    return F.transform(matches, propose).cast("array<struct<start: int, end: int, kind: string, features: array<double>>>")
+    return F.transform(matches, propose).cast(_CANDIDATES)
 
 
 def _features(match: Column, generator: Generator) -> Column:

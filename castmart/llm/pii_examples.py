@@ -63,7 +63,12 @@ _FAMILIES = (
     ),
     _Family(
         "iban",
-        ("DE?? #### #### #### #### ##", "GB??^^^^##############", "FR?? #### #### #### #### #### ###", "NO??###########"),
+        (
+            "DE?? #### #### #### #### ##",
+            "FR?? #### #### #### #### #### ###",
+            "GB??^^^^##############",
+            "NO??###########",
+        ),
         ("^^##^^^^########", "^^## #### #### #### #### ##"),
         ("IBAN: ", "transfer it to ", "bank account "),
     ),
@@ -143,5 +148,6 @@ def _with_check_digits(value: Column) -> Column:
     def is_right(attempt: Column) -> Column:
         return F.when(F.col("kind") == "iban", passes_mod_97(attempt)).otherwise(passes_luhn(attempt))
 
-    attempts = F.transform(F.expr("sequence(2, 98)"), lambda n: F.replace(value, F.lit("??"), F.format_string("%02d", n)))
+    pairs = F.expr("transform(sequence(2, 98), n -> format_string('%02d', n))")
+    attempts = F.transform(pairs, lambda digits: F.replace(value, F.lit("??"), digits))
     return F.when(value.contains("??"), F.filter(attempts, is_right)[0]).otherwise(value)

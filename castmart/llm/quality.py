@@ -51,7 +51,8 @@ def classify_quality(
 
     model = kneser_ney.train(_training_texts(docs, text_column, trusted.where(~is_held_out), training_bytes))
     scores = kneser_ney.perplexities(docs, model, text_column)
-    by_language, overall = _quantiles(trusted.where(is_held_out).join(scores.where("n_words > 0"), "text_key"), quantile)
+    held_out = trusted.where(is_held_out).join(scores.where("n_words > 0"), "text_key")
+    by_language, overall = _quantiles(held_out, quantile)
 
     key, own = unused_name(docs, "language"), unused_name(docs, "quantile")
     limit = margin * F.coalesce(own, F.lit(overall).cast("double"))
@@ -66,7 +67,8 @@ def classify_quality(
 
 def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """The documents, with their columns unchanged, that `classify_quality` keeps."""
-    return classify_quality(packed(docs), trusted_ids, "row.doc_id", "row.text", "row.lang").where("keep").select("row.*")
+    verdicts = classify_quality(packed(docs), trusted_ids, "row.doc_id", "row.text", "row.lang")
+    return verdicts.where("keep").select("row.*")
 
 
 def read_trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,21 +99,12 @@ def _training_texts(docs: DataFrame, text_column: str, candidates: DataFrame, tr
 
 
 def _quantiles(held_out: DataFrame, quantile: float) -> tuple[DataFrame, float | None]:
-    """The quantile of the perplexities per language and over all, from a histogram with steps of a quarter percent."""
-    step = F.ceil(_STEPS_PER_DECADE * F.log10("perplexity")).alias("step")
-    histogram = staged(held_out.groupBy("language", step).count(), "perplexity-histogram")
-
-    def read_off(counts: DataFrame) -> DataFrame:
-        language = Window.partitionBy("language")
-        return (
-            counts.withColumn("so_far", F.sum("count").over(language.orderBy("step")))
-            .withColumn("texts", F.sum("count").over(language))
-            .where(F.col("so_far") >= quantile * F.col("texts"))
-            .groupBy("language", "texts")
-            .agg(F.pow(10.0, F.min("step") / _STEPS_PER_DECADE).alias("value"))
-        )
-
-    pooled = histogram.groupBy("step").agg(F.lit(0).alias("language"), F.sum("count").alias("count"))
-    overall = aggregate_value(read_off(pooled), F.max("value"))
-    floor = F.when(F.col("texts") < RELIABLE_TEXTS, overall)
-    return read_off(histogram).select("language", F.greatest("value", floor)), overall
+    """The quantile of the perplexities per language and over all.
+
+    They are rounded up to steps of a quarter percent, so that the aggregate holds a few thousand values at most.
+    """
+    step = F.ceil(_STEPS_PER_DECADE * F.log10("perplexity"))
+    value = F.pow(10.0, F.percentile(step, quantile) / _STEPS_PER_DECADE)
+    overall = aggregate_value(held_out, value)
+    by_language = held_out.groupBy("language").agg(F.greatest(value, F.when(F.count("*") < RELIABLE_TEXTS, overall)))
+    return staged(by_language.toDF("language", "value"), "perplexity-limits"), overall

@@ -108,11 +108,7 @@ def update_ledger(versions: DataFrame, ledger: Table, rules: Sequence[Rule] = RU
     if pending.isEmpty():
         return
     unseen = one_row_per_key(blobs, pending, "blob_id", row_bytes=96 + sum(len(name) + 16 for name in by_version))
-    findings = (
-        F.when(F.array_contains("rules", version) & F.col("text").contains(rule.trigger), _findings(rule)).otherwise(F.array())
-        for version, rule in by_version.items()
-    )
-    ledger.append(unseen.withColumn("findings", F.concat(*findings)))
+    ledger.append(unseen.withColumn("findings", F.concat(*map(_findings, by_version.values()))))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,13 +128,17 @@ def _blob_id(text_column: str) -> Column:
 
 
 def _findings(rule: Rule) -> Column:
+    """What a rule finds in a blob's `text`, if it is among the `rules` that the blob lacks."""
+
     def finding(match: Column, secret: Column) -> Column:
-        fields = [match["start"], match["end"], F.lit(rule.kind), F.sha2(secret, 256).substr(1, 16), F.lit(rule.version)]
-        return F.when(F.length(secret) >= rule.min_length, F.struct(*fields))
+        fingerprint = F.sha2(secret, 256).substr(1, 16)
+        found = F.struct(match["start"], match["end"], F.lit(rule.kind), fingerprint, F.lit(rule.version))
+        return F.when(F.length(secret) >= rule.min_length, found)
 
     def with_secrets(matches: Column) -> Column:
         secrets = F.regexp_extract_all("text", F.lit(rule.pattern), rule.secret_group)
         found = F.zip_with(matches, secrets if rule.secret_group else matches["value"], finding)
-        return F.when(F.size(matches) > 0, F.array_compact(found).cast(_FINDINGS)).otherwise(F.array())
+        return F.when(F.size(matches) > 0, F.array_compact(found).cast(_FINDINGS))
 
-    return let(find_matches(F.col("text"), rule.pattern), with_secrets)
+    applies = F.array_contains("rules", rule.version) & F.col("text").contains(rule.trigger)
+    return F.coalesce(F.when(applies, let(find_matches(F.col("text"), rule.pattern), with_secrets)), F.array())

@@ -72,7 +72,8 @@ def in_text_order(spans: Column, kinds: Sequence[str]) -> Column:
 
 def as_list(spans: Column) -> Column:
     """Spans as one text of `kind:start:end` entries with commas between them."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def redact(text: Column, spans: Column) -> Column:

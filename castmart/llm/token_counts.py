@@ -112,7 +112,8 @@ class TokenCounter:
         in_left, in_right = left.word_starts(*stable), right.word_starts(*stable)
         for offset in sorted(in_left.keys() & in_right.keys()):
             # Offsets are exact only where normalizing changes nothing.
-            if unicodedata.is_normalized("NFC", text[offset - 2 : offset + 2]) and not unicodedata.combining(text[offset]):
+            surroundings = text[offset - 2 : offset + 2]
+            if unicodedata.is_normalized("NFC", surroundings) and not unicodedata.combining(text[offset]):
                 return offset, in_left[offset], in_right[offset]
         return None
 

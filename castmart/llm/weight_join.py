@@ -11,6 +11,7 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,9 +52,7 @@ def sum_weights(
     hot = weights.where(is_hot).select("key", "weight").toArrow()
     hot = docs.sparkSession.sparkContext.broadcast((hot["key"].to_numpy(), np.append(hot["weight"].to_numpy(), 0.0)))
     cold = weights.where(~is_hot).select("key", "weight")
-    known = None
-    if screen:
-        known = build_filter(cold.select(F.array("key")), lambda keys: keys.flatten().to_numpy(), cold.count()).broadcast()
+    known = _screen_for(cold) if screen else None
 
     def start() -> SliceFunction:
         hot_keys, hot_weights = pd.Index(hot.value[0]), hot.value[1]
@@ -87,3 +86,8 @@ def sum_weights(
         )
     )
     return staged(sums, "weight-sums")
+
+
+def _screen_for(weights: DataFrame) -> Broadcast | None:
+    keys = weights.select(F.array("key"))
+    return build_filter(keys, lambda part: part.flatten().to_numpy(), weights.count()).broadcast()

@@ -17,7 +17,7 @@ from tests.builders import arrow_table, frame
 
 ODD_TEXTS = [None, "", " \t\n", "a", "A", "É é İ ß", "😀 中文\x00x y z\x1c", "it's  <|endoftext|> 12\r\n"]
 # Names that the operators use for their own working columns.
-CLASHING_NAMES = "id key _key __key hash _hash _class row source c0 count size text_key _scan _scans _blob _spans".split()
+CLASHING_NAMES = "id key _key __key hash _hash _class row count size text_key _fields _scans _blob _spans".split()
 
 _SYLLABLES = "ka lo mi ne su ta ri po de an".split()
 VOCABULARY = [a + b + c for a in _SYLLABLES for b in _SYLLABLES for c in ["", *_SYLLABLES]]

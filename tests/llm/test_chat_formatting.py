@@ -23,8 +23,8 @@ def rotated(spark, turns: list[tuple], **options) -> dict[tuple, tuple[str, list
 
 
 def test_each_participant_is_the_assistant_once(spark):
-    turns = [(1, 3, "ann", "Bye"), (1, 0, "system", "Be brief"), (1, 1, "ann", "Hi 😀"), (1, 2, "Bo B", "Yo"), (1, 4, "cy", "")]
-    examples = rotated(spark, turns)
+    turns = [(1, 3, "ann", "Bye"), (1, 0, "system", "Be brief"), (1, 1, "ann", "Hi 😀"), (1, 2, "Bo B", "Yo")]
+    examples = rotated(spark, [*turns, (1, 4, "cy", "")])
     assert examples[1, "ann"] == (
         "<|im_start|>system\nBe brief<|im_end|>\n<|im_start|>assistant\nHi 😀<|im_end|>\n"
         "<|im_start|>user name=Bo_B\nYo<|im_end|>\n<|im_start|>assistant\nBye<|im_end|>\n"

@@ -25,7 +25,8 @@ from tests.support import assert_rows
 
 def shingle_set(text: str | None, width: int) -> frozenset:
     words = lower_words(text)
-    return frozenset(" ".join(words[first : first + width]) for first in range(max(len(words) - width + 1, bool(words))))
+    firsts = range(max(len(words) - width + 1, bool(words)))
+    return frozenset(" ".join(words[first : first + width]) for first in firsts)
 
 
 def all_links(sets: list[frozenset], percent: int) -> list[tuple[int, int]]:

@@ -84,9 +84,11 @@ def test_documents_with_withheld_labels_are_classified_well(spark, sample_data):
 
 def test_each_language_has_its_own_limit(spark):
     random = Random(1)
-    rows = [(n, prose(random, 60), None) for n in range(300)] + [(n, f"ja nein {n % 7} " * n, "de") for n in range(300, 600)]
+    rows = [(n, prose(random, 60), None) for n in range(300)]
+    rows += [(n, f"ja nein {n % 7} " * n, "de") for n in range(300, 600)]
     ordinary = prose(random, 60)
-    rows += [(-1, ordinary, None), (-1, ordinary, None), (-2, ordinary, "de"), (None, ordinary, "fr"), (-3, "?? !!", "fr")]
+    rows += [(-1, ordinary, None), (-1, ordinary, None), (-2, ordinary, "de")]
+    rows += [(None, ordinary, "fr"), (-3, "?? !!", "fr")]
     docs = with_clashes(frame(spark, "doc_id bigint, text string, lang string", [*rows, (-4, None, None)]), "keep")
     verdicts = classify_quality(docs, spark.range(600), training_bytes=200_000)
     expected = [(-1, True), (-1, True), (-2, False), (None, True), (-3, False), (-4, False)]

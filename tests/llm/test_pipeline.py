@@ -64,4 +64,5 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
         token_counts.token_counts,
     ]
     folder = write_texts(tmp_path, [])
-    assert not any(concurrently(spark, *(partial(lambda run: run(spark, folder).collect(), query) for query in queries)))
+    results = concurrently(spark, *(partial(query, spark, folder) for query in queries))
+    assert not any(result.collect() for result in results)

@@ -51,7 +51,8 @@ def test_special_strings_can_be_ordinary_text_and_any_ids_decode(spark):
     path = tokenizer_file(bpe.VOCABULARY_FILE)
     library = Tokenizer.from_file(path)
     library.encode_special_tokens = True
-    encoded = bpe.encode(with_clashes(docs_frame(spark, [(1, "a<|endoftext|>")]), "token_ids"), path, special_tokens=False)
+    docs = with_clashes(docs_frame(spark, [(1, "a<|endoftext|>")]), "token_ids")
+    encoded = bpe.encode(docs, path, special_tokens=False)
     assert encoded.first().token_ids == library.encode("a<|endoftext|>").ids
     assert_clashes_survive(encoded)
     half_an_emoji = library.encode("😀").ids[:1]

@@ -76,7 +76,7 @@ def _plateaus(steps: DataFrame) -> DataFrame:
 
     Each half hour scores the decimal logarithm of the lesser jump, so two hours at ten times the level score 4.
     """
-    before, after = (F.log10(F.col(count) + float(CALMING_VIEWERS)) for count in ("previous.viewer_count", "viewer_count"))
+    before, after = (F.log10(F.col(f"{row}viewer_count") + float(CALMING_VIEWERS)) for row in ("previous.", ""))
     # Nothing is known of the curve during an outage, so that ends any stretch without being a jump itself.
     is_seen = F.col("snapshot_timestamp") <= F.col("previous.snapshot_timestamp") + F.lit(HOUR)
     jumps = materialize(

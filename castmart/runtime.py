@@ -17,7 +17,7 @@ from castmart.sources.folders import literal_path
 
 # Rows with long arrays expand a lot when read, and a reader holds up to one row group.
 _ROW_GROUP_BYTES = 16 << 20
-_STAGING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,22 +54,21 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    with _staging_settings(spark):
+    with _freeing_shuffle_files(spark):
         rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 @contextmanager
-def _staging_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those of the settings that the session leaves open, and take them back afterwards."""
-    applied = [name for name in _STAGING_SETTINGS if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, _STAGING_SETTINGS[name])
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Switch that on for a while, unless the session has made its own choice."""
+    if is_open := spark.conf.get(_FREE_SHUFFLE_FILES, None) is None:
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        if is_open:
+            spark.conf.unset(_FREE_SHUFFLE_FILES)
 
 
 def aggregate_value(rows: DataFrame, aggregate: Column) -> Any:

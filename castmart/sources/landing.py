@@ -43,7 +43,8 @@ def beside_folders(files: DataFrame, all_paths: DataFrame) -> DataFrame:
     """
     folders = "transform(sequence(0, size(split(file_path, '/')) - 1), n -> substring_index(file_path, '/', n))"
     taken = all_paths.selectExpr(f"explode({folders}) as file_path", f"'{_BESIDE_FOLDER}' as ending").distinct()
-    return files.join(taken, "file_path", "left").withColumn("file_path", F.concat_ws("", "file_path", "ending")).drop("ending")
+    stored_path = F.concat_ws("", "file_path", "ending")
+    return files.join(taken, "file_path", "left").withColumn("file_path", stored_path).drop("ending")
 
 
 def write_files(files: DataFrame, root: str) -> DataFrame:

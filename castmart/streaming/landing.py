@@ -58,8 +58,8 @@ def load_arrivals(uploads: DataFrame, warehouse: Warehouse, batch: Batch | None,
     """
     finish_pending_load(warehouse)
     files = feed_files(uploads)
-    known = warehouse.table(LOAD_LOG).read_around(files)
-    load_files(keep_first(files.join(known, "file_path", "left_anti"), ["file_path"], ["landed_at"]), warehouse, by_pull)
+    unknown = files.join(warehouse.table(LOAD_LOG).read_around(files), "file_path", "left_anti")
+    load_files(keep_first(unknown, ["file_path"], ["landed_at"]), warehouse, by_pull)
 
 
 def match_pull_files(uploads: DataFrame, warehouse: Warehouse, batch: Batch | None) -> None:

@@ -114,4 +114,5 @@ def test_loads_within_one_millisecond_get_different_keys(spark, warehouse):
     build_with_quarantine(raw | {"streams": raw_frame(spark, *loads)}, warehouse)
     keys = {(row.stream_id, row.snapshot_timestamp): row.stream_snapshot_id for row in warehouse.read(FACT).collect()}
     assert len(set(keys.values())) == 6
-    assert keys["a", at(20 * microsecond)] == snapshot_key("a", 0) and keys["only 0", at(0)] == snapshot_key("only 0", 0)
+    assert keys["a", at(20 * microsecond)] == snapshot_key("a", 0)
+    assert keys["only 0", at(0)] == snapshot_key("only 0", 0)

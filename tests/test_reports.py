@@ -108,7 +108,8 @@ def test_the_cube_tells_a_null_value_from_a_subtotal_and_counts_a_stream_once(sp
     rows = fact_row("a", 0, 2, game="g1"), fact_row("a", 15, None, game=None), fact_row("b", 0, 5, "u2", "g1")
     cube = build_cube(fact_frame(spark, *rows))
     expected = [(5, "g1", 2, 7, 2), (5, None, 1, 0, 1), (7, None, 3, 7, 2)]
-    assert_rows(cube.where("rollup_level in (5, 7)"), "rollup_level game_id snapshot_count total_viewers unique_streams", expected)
+    columns = "rollup_level game_id snapshot_count total_viewers unique_streams"
+    assert_rows(cube.where("rollup_level in (5, 7)"), columns, expected)
     assert cube.count() == 4 * 2 + 4
 
 
@@ -119,7 +120,8 @@ def test_trends_compare_whole_calendar_weeks(spark):
 
 
 def test_a_title_word_counts_once_per_stream_and_not_at_all_if_every_game_has_it(spark):
-    titles = [("a", 0, "g1", "Blitz, blitz LIVE"), ("a", 15, "g1", "blitz"), ("b", 0, "g1", "BLITZ!"), ("c", 0, "g2", "live")]
+    titles = [("a", 0, "g1", "Blitz, blitz LIVE"), ("a", 15, "g1", "blitz"), ("b", 0, "g1", "BLITZ!")]
+    titles += [("c", 0, "g2", "live")]
     fact = fact_frame(spark, *(fact_row(name, time, game=game, title=title) for name, time, game, title in titles))
     expected = [("g1", 1, "blitz", 2, 2 * log(2)), ("g1", 2, "live", 1, 0.0), ("g2", 1, "live", 1, 0.0)]
     assert_rows(find_distinctive_terms(fact), "*", expected)
@@ -133,7 +135,10 @@ def test_a_stream_counts_fully_under_each_of_its_distinct_tags(spark):
 
 
 def test_drift_counts_an_object_once_per_field_by_its_last_value(spark):
-    loads = [("a", '[{"id": null, "id": "1", "new": [1]}, {}]', at(0)), ("b", '[{"id": 2}, "{}", {"id": "true"}]', at(15))]
+    loads = [
+        ("a", '[{"id": null, "id": "1", "new": [1]}, {}]', at(0)),
+        ("b", '[{"id": 2}, "{}", {"id": "true"}]', at(15)),
+    ]
     expected = [("id", "string", 2, 0.5, at(0)), ("id", "number", 1, 0.25, at(15)), ("new", "array", 1, 0.25, at(0))]
     drift = profile_payload_fields({"games": raw_frame(spark, *loads)})
     assert_rows(drift, "field_name json_type records share first_loaded_at", expected)

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
 
 from castmart.functions.arrays import let
 
@@ -76,6 +76,8 @@ def _fitted(value: Column, kind: DataType) -> Column:
     if isinstance(kind, ArrayType):
         elements = F.when(value.startswith("["), F.from_json(value, "array<string>"))
         return F.transform(elements, lambda element: _fitted(element, kind.elementType))
+    if isinstance(kind, StructType) and all(field.dataType == StringType() for field in kind):
+        return F.when(value.startswith("{"), F.from_json(_unmarked(value), kind))
     if isinstance(kind, StructType):
         fields = F.from_json(value, ", ".join(f"`{name}` string" for name in kind.names))
         fitted = let(fields, lambda own: F.struct(*(_fitted(own[f.name], f.dataType).alias(f.name) for f in kind)))

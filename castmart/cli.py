@@ -13,13 +13,15 @@ from castmart.catalog import marts, named_queries, streaming_jobs
 from castmart.plans.ingest.extraction import Endpoints, extract_and_land
 from castmart.plans.ingest.loading import ingest, load_landing_folder, read_raw_tables
 from castmart.plans.star import fact
-from castmart.plans.star.fact_feed import deliver_new_rows, keep_feed_current
+from castmart.plans.star.erasure import erase_closed_accounts
+from castmart.plans.star.fact_feed import follow_new_rows, keep_feed_current
 from castmart.plans.star.gated_build import MODELS, build_gated
 from castmart.plans.star.quarantined_build import account_for_records, build_with_quarantine
-from castmart.plans.star.refresh import refresh
+from castmart.plans.star.refresh import recover, refresh
 from castmart.plans.star.staging import STAGING_MODELS, register_view
+from castmart.plans.star.strict_build import build_strictly
 from castmart.session import build_session
-from castmart.sources.dataset import read_raw_feeds, stream_table
+from castmart.sources.dataset import read_raw_feeds, read_table, stream_table
 from castmart.sources.folders import Folder
 from castmart.sources.warehouse import Warehouse
 from castmart.streaming.landing import follow_landing_folder
@@ -46,7 +48,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("castmart").setLevel(logging.INFO)
     spark = spark or build_session(args.master)
     status = args.run(spark, args) or 0
-    if args.run in (_build, _rebuild, _fact, _refresh):
+    if args.run in (_build, _rebuild, _fact, _refresh, _recover, _admit, _erase):
         keep_feed_current(Warehouse(spark, args.warehouse))
     return status
 
@@ -82,6 +84,11 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
     account_for_records(raw, warehouse).groupBy("target").sum().show(truncate=False)
 
 
+def _admit(spark: SparkSession, args: Namespace) -> int:
+    """rebuild the star from the loads without an uncastable value; exits with 1 if one was refused"""
+    return int(not build_strictly(_raw_tables(spark, args), Warehouse(spark, args.warehouse)))
+
+
 def _fact(spark: SparkSession, args: Namespace) -> None:
     """load the fact alone"""
     FACT_LOADS[args.mode](_raw_tables(spark, args)["streams"], Warehouse(spark, args.warehouse))
@@ -94,6 +101,19 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         report.show(truncate=False)
 
 
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """load a backlog of landed files and merge every pull into the star"""
+    recover(args.landing, Warehouse(spark, args.warehouse))
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """erase the accounts that the source's user directory lacks from the fact and the raw tables"""
+    directory = read_table(spark, args.source, "user_directory")
+    if directory.isEmpty():
+        raise SystemExit("the user directory is empty, which would erase every account")
+    erase_closed_accounts(directory, Warehouse(spark, args.warehouse)).groupBy("source_table").sum().show()
+
+
 def _mart(spark: SparkSession, args: Namespace) -> None:
     """build or refresh derived tables, such as histories and dashboard aggregates"""
     for name in args.names:
@@ -103,13 +123,14 @@ def _mart(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """follow the files that arrive in a folder with a streaming job"""
     job, warehouse, folder = streaming_jobs()[args.job], Warehouse(spark, args.warehouse), args.watch
-    if job.follows == "fact_history":
-        if folder and _is_in_table(spark, folder):
-            raise SystemExit("a table's folders hold rows more than once; leave out --watch to follow the fact")
-        folder = folder or deliver_new_rows(warehouse)
-    if not folder:
+    follows_fact = job.follows == "fact_history"
+    if follows_fact and not folder:
+        query = start_job(job, follow_new_rows(warehouse, args.files_per_batch), warehouse, args.every)
+    elif not folder:
         raise SystemExit(f"{job.name} needs --watch")
-    if job.follows == "landed_files":
+    elif follows_fact and _is_in_table(spark, folder):
+        raise SystemExit("a table's folders hold rows more than once; leave out --watch to follow the fact")
+    elif job.follows == "landed_files":
         query = follow_landing_folder(job, folder, warehouse, args.every, args.files_per_batch)
     else:
         query = start_job(job, stream_table(spark, folder, job.follows, args.files_per_batch), warehouse, args.every)
@@ -133,8 +154,11 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """merge small appends, and print the folders and files that are no longer in use"""
-    for table in Warehouse(spark, args.warehouse).tables():
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in warehouse.tables():
         table.compact()
+        # The feed needs the fact's retired parts until it has caught up.
+        keep_feed_current(warehouse)
         for path in (*table.unused_folders(), *table.old_versions()):
             print(path)
 
@@ -175,13 +199,15 @@ def _parser() -> argparse.ArgumentParser:
     for options in (command(_load, "landing", "warehouse"), command(_ingest, "source", "landing", "warehouse")):
         options.add_argument("--stamp", choices=["pull", "load"], default="pull", help="the time that names a snapshot")
     build, rebuild, load_fact = (command(run, "warehouse") for run in (_build, _rebuild, _fact))
-    for options in (build, rebuild, load_fact):
+    for options in (build, rebuild, load_fact, command(_admit, "warehouse")):
         options.add_argument("--raw", help="folder with the raw tables, if not the warehouse's own")
     build.add_argument("--select", nargs="+", choices=MODELS, default=MODELS, help="the models to build")
     build.add_argument("--strict", action="store_true", help="stop at a value that doesn't fit its type")
     load_fact.add_argument("mode", choices=FACT_LOADS)
     chain = command(_refresh, "source", "landing", "warehouse")
     chain.add_argument("--no-report", action="store_true", help="skip the report, which reads the whole fact")
+    command(_recover, "landing", "warehouse")
+    command(_erase, "source", "warehouse")
     mart = command(_mart, "warehouse")
     mart.add_argument("names", nargs="+", choices=sorted(marts()), metavar="NAME", help="some of: %(choices)s")
     mart.add_argument("--source", help="folder with the input tables, if not the warehouse's own")

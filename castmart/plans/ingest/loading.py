@@ -198,8 +198,8 @@ def _attempts(files: DataFrame, by_pull: bool) -> DataFrame:
     )
 
 
-def refresh_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load what is waiting in the landing area, and tell for each file if it was loaded, rejected or skipped."""
+def restore_landing_area(spark: SparkSession, data_dir: str) -> tuple[str, Warehouse]:
+    """A scratch landing folder with a dataset's latest uploads, and a scratch warehouse with its load log."""
     warehouse, landing = Warehouse.scratch(spark), scratch_folder(spark, "landing")
     uploads = feed_files(read_table(spark, data_dir, "landed_files")).select("file_path", "landed_at", "content")
     latest_uploads = beside_folders(keep_first(uploads, ["file_path"], [F.desc("landed_at")]), uploads)
@@ -208,7 +208,12 @@ def refresh_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(write_files, latest_uploads, landing),
         partial(adopt_load_log, read_table(spark, data_dir, "load_log"), warehouse),
     )
-    return load_landing_folder(landing, warehouse)
+    return landing, warehouse
+
+
+def refresh_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load what is waiting in the landing area, and tell for each file if it was loaded, rejected or skipped."""
+    return load_landing_folder(*restore_landing_area(spark, data_dir))
 
 
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,15 +111,19 @@ def catch_up(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     return fact.read_parts(added)
 
 
+def replayed_rows(raw: DataFrame) -> DataFrame:
+    """One fact row per key from all loads, complete or not."""
+    keyed = fact_rows(stream_elements(raw, PAYLOAD_COLUMNS).dropna(subset=SNAPSHOT_KEY))
+    return keep_first(keyed, MERGE_KEY, [F.desc("snapshot_timestamp"), *last_listed_first()])
+
+
 def backfill(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert all given loads, whatever their age, to correct stale rows and fill holes.
 
     Returns the fact afterwards, with a `merge_action` of `updated`, `inserted` or `kept` on each row.
     """
     fact = warehouse.table(FACT)
-    keyed = fact_rows(stream_elements(raw, PAYLOAD_COLUMNS).dropna(subset=SNAPSHOT_KEY))
-    replayed = keep_first(keyed, MERGE_KEY, [F.desc("snapshot_timestamp"), *last_listed_first()])
-    added, retired = upsert(fact, replayed, MERGE_KEY, search_all_partitions=True)
+    added, retired = upsert(fact, replayed_rows(raw), MERGE_KEY, search_all_partitions=True)
     old_keys = fact.read_parts(retired).select(*MERGE_KEY, F.lit("updated").alias("merge_action"))
     merged = fact.read_parts(added).join(old_keys, MERGE_KEY, "left").fillna("inserted", "merge_action")
     kept = fact.read_parts(set(fact.parts()).difference(added)).withColumn("merge_action", F.lit("kept"))

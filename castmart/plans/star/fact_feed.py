@@ -1,43 +1,110 @@
-"""An append-only folder with each of the fact's rows once, for the streaming jobs that follow the fact.
+"""An append-only feed of the fact's changes, for the jobs that follow it.
 
-The fact's own folders won't do, as they also hold rewritten and unpublished rows. A delivery is written aside and
-then renamed to `fact_feed/arrived/FROM/TO`, after the two versions of the fact that it lies between. A key is
-delivered with the values it first had, so later corrections don't reach the followers.
+The fact's own folders won't do for them, as they also hold rewritten and unpublished rows. Each published version of
+the fact is a commit, and its changes are the difference between the parts it added and those it retired. They are
+written aside and then renamed to `fact_feed/commits/NUMBER`, so a commit shows whole and once.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
-from castmart.plans.star.fact import MERGE_KEY
-from castmart.plans.star.models import BY_SNAPSHOT_DATE, FACT
-from castmart.sources.folders import Folder, literal_path
-from castmart.sources.warehouse import Batch, TableSpec, Warehouse
-
-DELIVERED_KEYS = TableSpec(
-    "fact_feed_keys", "stream_snapshot_id string, snapshot_timestamp timestamp_ntz", BY_SNAPSHOT_DATE
-)
-_WRITER = "feed"
-
-
-def deliver_new_rows(warehouse: Warehouse) -> str:
-    """Add the fact's rows that the feed lacks, and return the folder to watch. A stopped delivery is completed."""
-    fact, keys = warehouse.table(FACT), warehouse.table(DELIVERED_KEYS)
-    feed = Folder(warehouse.spark, f"{warehouse.root}/fact_feed")
-    while (since := keys.last_batch(_WRITER)) < fact.version():
-        delivery = f"arrived/{since}"
-        if not feed.exists(delivery):
-            added, draft = fact.read_parts(fact.parts_since(since)), f"drafts/{uuid.uuid4().hex}"
-            unseen = added.join(keys.read_around(added), MERGE_KEY, "left_anti")
-            unseen.write.parquet(f"{feed.path}/{draft}/{fact.version()}")
-            feed.rename(draft, delivery)
-        (reached,) = feed.names(delivery)
-        delivered = warehouse.spark.read.schema(FACT.schema).parquet(literal_path(f"{feed.path}/{delivery}/{reached}"))
-        keys.append(delivered, Batch(_WRITER, int(reached)))
-    return f"{feed.path}/arrived"
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from castmart.functions.clock import time_literal
+from castmart.operators.merge import upsert
+from castmart.plans.star.fact import MERGE_KEY, adopt_fact, high_water_mark, replayed_rows
+from castmart.plans.star.models import DATA_TESTS, FACT, FACT_COLUMNS
+from castmart.runtime import materialize
+from castmart.sources.dataset import read_fact, read_raw
+from castmart.sources.folders import Folder, follow_files, literal_path
+from castmart.sources.warehouse import Part, Table, Warehouse
+
+_SCHEMA = f"commit_no int, change_type string, {FACT.schema}"
+_COLUMNS = ["commit_no", "change_type", *FACT_COLUMNS]
+
+
+def publish_changes(warehouse: Warehouse) -> None:
+    """Add the commits that the feed lacks. A new feed starts with the whole present fact, as inserts."""
+    fact, feed = warehouse.table(FACT), _folder(warehouse)
+    first = fact.version()
+    while feed.exists("commits") and not feed.exists(_commit(first)):
+        first -= 1
+    for number in range(first, fact.version() + 1):
+        if not feed.exists(_commit(number)):
+            old, new = set(fact.parts_at(number - 1) if number > first else ()), set(fact.parts_at(number))
+            changes, draft = _changes(fact, new - old, old - new), f"drafts/{uuid.uuid4().hex}"
+            changes.withColumn("commit_no", F.lit(number)).select(*_COLUMNS).write.parquet(f"{feed.path}/{draft}")
+            feed.rename(draft, _commit(number))
 
 
 def keep_feed_current(warehouse: Warehouse) -> None:
-    """Deliver after a change to the fact, if a job has ever followed this warehouse's feed."""
-    if warehouse.find(DELIVERED_KEYS.name):
-        deliver_new_rows(warehouse)
+    """Publish after a change to the fact, if this warehouse has a feed."""
+    if _folder(warehouse).exists("commits"):
+        publish_changes(warehouse)
+
+
+def read_changes(warehouse: Warehouse) -> DataFrame:
+    """The whole feed: a new row is an `insert`, a changed one `before` and `after`, and a removed one just `before`."""
+    reader = warehouse.spark.read.schema(_SCHEMA).option("recursiveFileLookup", "true")
+    return reader.parquet(_commits_path(warehouse)).select(*_COLUMNS)
+
+
+def follow_new_rows(warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
+    """The fact as a stream of each row once, with the values it was inserted with. Starts the feed if need be."""
+    publish_changes(warehouse)
+    changes = follow_files(warehouse.spark, files_per_batch).schema(_SCHEMA).parquet(_commits_path(warehouse))
+    return changes.where("change_type = 'insert'").select(*FACT_COLUMNS)
+
+
+def load_in_three_commits(history: DataFrame, raw: DataFrame, warehouse: Warehouse) -> None:
+    """Adopt a fact, add the complete rows of newer loads, then replay all loads, publishing after each.
+
+    A restart goes on from the commit that was reached, or else repeats the last, which changes nothing.
+    """
+    staged, reached = materialize(replayed_rows(raw)), warehouse.table(FACT).version()
+    if reached == 0:
+        adopt_fact(history, warehouse)
+    publish_changes(warehouse)
+    fact = warehouse.table(FACT)
+    is_newer = F.coalesce(F.col("snapshot_timestamp") > time_literal(high_water_mark(fact)), F.lit(True))
+    newer = staged.where(is_newer).dropna(subset=DATA_TESTS[FACT.name].required)
+    for rows in (newer, staged) if reached < 2 else (staged,):
+        upsert(fact, rows, MERGE_KEY, search_all_partitions=True)
+        publish_changes(warehouse)
+
+
+def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change that adopting the stored fact, catching up and backfilling make to a new fact."""
+    warehouse = Warehouse.scratch(spark)
+    load_in_three_commits(read_fact(spark, data_dir), read_raw(spark, data_dir, "streams"), warehouse)
+    return read_changes(warehouse)
+
+
+def _changes(fact: Table, added: Collection[Part], retired: Collection[Part]) -> DataFrame:
+    new, old = (fact.read_parts(parts).select(*FACT_COLUMNS) for parts in (added, retired))
+    if not retired:
+        return new.withColumn("change_type", F.lit("insert"))
+    replaces = F.min("net").over(Window.partitionBy(*MERGE_KEY)) < 0
+    return (
+        new.withColumn("net", F.lit(1))
+        .union(old.withColumn("net", F.lit(-1)))
+        .groupBy(*FACT_COLUMNS)
+        .agg(F.sum("net").alias("net"))
+        .where("net <> 0")
+        .withColumn("change_type", F.when(F.col("net") < 0, "before").when(replaces, "after").otherwise("insert"))
+    )
+
+
+def _folder(warehouse: Warehouse) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.root}/fact_feed")
+
+
+def _commit(number: int) -> str:
+    return f"commits/{number:010}"
+
+
+def _commits_path(warehouse: Warehouse) -> str:
+    return literal_path(f"{_folder(warehouse).path}/commits")

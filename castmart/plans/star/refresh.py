@@ -8,26 +8,34 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmart.functions.clock import MICROSECOND
-from castmart.functions.landing_paths import collector_of
+from castmart.functions.landing_paths import collector_of, conventional_feed, pull_time
 from castmart.operators.checks import is_incomplete
 from castmart.operators.joins import as_lookup
 from castmart.operators.merge import upsert
 from castmart.operators.ranking import keep_first
 from castmart.plans.ingest.extraction import Endpoints
-from castmart.plans.ingest.loading import LOAD_LOG, land_new_pulls, load_listed_files, raw_load_time, read_raw_tables
+from castmart.plans.ingest.loading import (
+    LOAD_LOG,
+    land_new_pulls,
+    load_listed_files,
+    raw_load_time,
+    read_raw_tables,
+    restore_landing_area,
+)
 from castmart.plans.reports.star_reports import rank_games_by_streams
 from castmart.plans.star.dimensions import merge_into_dimension
 from castmart.plans.star.fact import MERGE_KEY, PAYLOAD_COLUMNS, fact_rows, loads_after
-from castmart.plans.star.models import DATA_TESTS, DIM_GAMES, DIM_STREAMERS, FACT, TABLE_OF_FEED
+from castmart.plans.star.models import DATA_TESTS, DIM_GAMES, DIM_STREAMERS, FACT, FACT_COLUMNS, TABLE_OF_FEED
 from castmart.plans.star.quarantine import set_aside
 from castmart.plans.star.staging import SNAPSHOT_KEY, STAGING_MODELS, stream_elements
 from castmart.runtime import aggregate_value, concurrently, materialize, scratch_folder
 from castmart.sources.dataset import BY_LOAD_DATE
 from castmart.sources.feeds import last_listed_first
+from castmart.sources.landing import list_files
 from castmart.sources.warehouse import Batch, TableSpec, Warehouse
 
 MERGED_FILES = TableSpec("merged_files", "file_path string, loaded_at timestamp_ntz", BY_LOAD_DATE)
@@ -39,19 +47,28 @@ def refresh(endpoints: Endpoints, landing: str, warehouse: Warehouse) -> DataFra
     Only new pulls are landed and loaded, without listing the folder. Files that other jobs loaded are merged too.
     """
     load_listed_files(land_new_pulls(endpoints, landing, warehouse), landing, warehouse, by_pull=True)
-    merge_new_loads(warehouse)
+    merge_new_loads(warehouse, precedence=collector_of(F.col("file_path")))
     return rank_games_by_streams(warehouse.read(FACT), warehouse.read(DIM_GAMES), warehouse.read(DIM_STREAMERS))
 
 
-def merge_new_loads(warehouse: Warehouse) -> None:
+def recover(landing: str, warehouse: Warehouse) -> None:
+    """Work off the pulls' files that wait in a landing folder, from there to the star, each pull as a snapshot."""
+    path = F.col("file_path")
+    of_pulls = list_files(warehouse.spark, landing).where((conventional_feed(path) != "") & pull_time(path).isNotNull())
+    load_listed_files(of_pulls, landing, warehouse, by_pull=True)
+    merge_new_loads(warehouse, precedence=path)
+
+
+def merge_new_loads(warehouse: Warehouse, precedence: Column) -> None:
     """Merge all loaded files that the star doesn't reflect yet, setting incomplete rows aside.
 
     New files are found in what the log has gained and not by a high-water mark, so a late pull is not lost.
     A snapshot with a new file is staged again as a whole, and nothing before the earliest such is read.
+    If two files of a snapshot hold the same stream, that with the greater `precedence` wins.
     """
     merged_files, log = warehouse.table(MERGED_FILES), warehouse.table(LOAD_LOG)
     progress = Batch("merger", log.version())
-    logged = log.read_parts(log.parts_since(merged_files.last_batch(progress.writer)))
+    logged = log.read_parts(set(log.parts()).difference(log.parts_at(merged_files.last_batch(progress.writer))))
     loaded = logged.where(F.col("status") == "loaded").select("file_path", raw_load_time().alias("loaded_at"))
     # Compacting the log makes old entries look new.
     new_files = materialize(loaded.join(merged_files.read_around(loaded), "file_path", "left_anti"))
@@ -68,15 +85,16 @@ def merge_new_loads(warehouse: Warehouse) -> None:
     }
     concurrently(
         warehouse.spark,
-        partial(_merge_snapshots, raw["streams"], warehouse),
+        partial(_merge_snapshots, raw["streams"], precedence, warehouse),
         *(partial(_merge_dimension, feed, raw[feed], warehouse) for feed in ("users", "games")),
     )
     merged_files.append(new_files, progress)
 
 
-def _merge_snapshots(raw: DataFrame, warehouse: Warehouse) -> None:
-    elements = stream_elements(raw.withColumn("collector", collector_of(F.col("file_path"))), PAYLOAD_COLUMNS)
-    staged = materialize(keep_first(elements, SNAPSHOT_KEY, [F.desc("collector"), *last_listed_first()]))
+def _merge_snapshots(raw: DataFrame, precedence: Column, warehouse: Warehouse) -> None:
+    elements = stream_elements(raw.withColumn("precedence", precedence), PAYLOAD_COLUMNS)
+    staged = keep_first(elements, SNAPSHOT_KEY, [F.desc("precedence"), *last_listed_first()])
+    staged = materialize(staged.drop("precedence"))
     required, keyed = DATA_TESTS["stg_streams"].required, fact_rows(staged)
     # A stored row can lose to an incomplete one from a late file, and then has no successor.
     beaten = keyed.where(is_incomplete(required))
@@ -100,3 +118,10 @@ def _merge_dimension(feed: str, raw: DataFrame, warehouse: Warehouse) -> None:
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the recorded API pages all the way to the game report of a new warehouse."""
     return refresh(Endpoints.read(spark, data_dir), scratch_folder(spark, "landing"), Warehouse.scratch(spark))
+
+
+def backlog_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the files that wait in the landing area into a new star, and return its fact."""
+    landing, warehouse = restore_landing_area(spark, data_dir)
+    recover(landing, warehouse)
+    return warehouse.read(FACT).select(*FACT_COLUMNS)

@@ -89,6 +89,16 @@ def flatten(raw: DataFrame, fields: Mapping[str, Field], *, strict: bool = False
     )
 
 
+def element_count() -> Column:
+    """The number of a raw row's elements; null if its text is no valid JSON array."""
+    return F.array_size(read_objects(F.col("raw_json"), {"id": "string"}))
+
+
+def load_key() -> Column:
+    """What tells one load from another, as a single value that joins even if the load time is null."""
+    return F.struct("file_path", "loaded_at")
+
+
 def most_recent_first() -> list[Column]:
     """The order that decides between rival elements: newest load (unknown first), path, position."""
     return [F.desc_nulls_first("loaded_at"), *last_listed_first()]

@@ -157,10 +157,10 @@ class Table:
         """The parts of all or some partitions."""
         return [part for part in self._version.parts if partitions is None or part.partition in partitions]
 
-    def parts_since(self, version: int) -> list[Part]:
-        """The parts that an earlier version lacked; all, if there is no such version."""
+    def parts_at(self, version: int) -> list[Part]:
+        """The parts of an earlier version; none, if there is no such version."""
         earlier = _Version.read(self._folder, version)
-        return sorted(set(self.parts()).difference(earlier.parts if earlier else ()))
+        return earlier.parts if earlier else []
 
     def parts_holding(self, keys: DataFrame, among: Collection[Part]) -> list[Part]:
         """The parts with a row that agrees with a row of `keys` in all of that frame's columns."""

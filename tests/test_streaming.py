@@ -11,8 +11,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from castmart.plans.ingest.loading import LOAD_LOG, REJECTED_FILES, load_landing_folder, read_raw_tables
-from castmart.plans.star.fact import adopt_fact
-from castmart.plans.star.fact_feed import DELIVERED_KEYS, deliver_new_rows
 from castmart.plans.star.history import GAME_HISTORY
 from castmart.plans.star.models import DIM_GAMES, DIM_STREAMERS, FACT
 from castmart.plans.star.quarantine import quarantine_of
@@ -28,7 +26,7 @@ from castmart.streaming.runner import Job, start_job
 from castmart.streaming.sessions import OPEN_SESSION_PIECES, SESSION_GAP, SESSIONS, SESSIONS_JOB
 from castmart.streaming.star import FACT_JOB, GAMES_JOB, STREAMERS_JOB
 from tests.awkward import awkward_tables
-from tests.builders import DAY, arrow_table, at, fact_frame, fact_row, path, raw_frame, raw_row, stream
+from tests.builders import DAY, arrow_table, at, fact_row, path, raw_frame, raw_row, stream
 from tests.support import assert_as_stated, assert_rows, duckdb_rows
 
 
@@ -171,11 +169,3 @@ def test_a_small_batch_leaves_the_files_of_the_dimension_alone(spark, warehouse)
     assert_rows(dimension.read(), "user_id display_name", expected)
     dimension.compact()
     assert_rows(dimension.read_parts(dimension.parts()), "user_id display_name", expected)
-
-
-def test_a_stopped_delivery_to_the_fact_feed_is_not_repeated(spark, warehouse, stopped_at):
-    adopt_fact(fact_frame(spark, fact_row("a", 0)), warehouse)
-    with stopped_at(DELIVERED_KEYS.name):
-        deliver_new_rows(warehouse)
-    adopt_fact(fact_frame(spark, fact_row("a", 0), fact_row("b", 0)), warehouse)
-    assert_rows(spark.read.parquet(deliver_new_rows(warehouse), recursiveFileLookup=True), "stream_id", "ab")

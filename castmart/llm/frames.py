@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -17,6 +17,7 @@ from pyspark.sql.types import DataType
 from castmart.operators.joins import BROADCAST_LIMIT_BYTES
 
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 SliceFunction = Callable[[pa.Array], list | pa.Array]
 
@@ -86,12 +87,23 @@ def one_row_per_key(rows: DataFrame, wanted: DataFrame, key: str, row_bytes: int
     return rows.dropDuplicates([key]).join(wanted.hint("merge"), key)
 
 
+def limit_python_batches() -> None:
+    """Keep the batches that go to Python small from now on, unless the session has a limit of its own.
+
+    Several copies of each lie outside the heap, and by Spark's default a batch of documents takes up to 64 MB.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+
+
 def in_slices(source: Column, result_type: str, start: Callable[[], SliceFunction]) -> Column:
     """A column computed in Python from the text, bytes or array `source`, which alone is sent there.
 
     Each task calls `start` once. The function it returns gets the source values of about `SLICE_BYTES` at a time,
     which bounds its working memory, and gives a result for each.
     """
+    limit_python_batches()
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def compute_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

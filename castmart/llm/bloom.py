@@ -16,16 +16,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castmart.llm.frames import slices
+from castmart.llm.frames import limit_python_batches, slices
 from castmart.llm.words import combine
 from castmart.runtime import aggregate_value, staged
 
 BROADCAST_BYTES = 192 << 20
-KEYS_PER_SEGMENT = 2_000_000
+KEYS_PER_SEGMENT = 1_000_000
 BITS_PER_ENTRY = 12
 # All bits of an entry lie in one 64-bit word, so that a probe reads memory once.
 _BITS_SET_PER_ENTRY = 5
-_KEYS_PER_TALLY = 4_000_000
+_KEYS_PER_TALLY = 1_500_000
+_SEGMENT = "segment bigint, n_words bigint, words binary, exact array<struct<key: bigint, uses: bigint>>"
 
 
 class LogFrequencyFilter(NamedTuple):
@@ -34,6 +35,10 @@ class LogFrequencyFilter(NamedTuple):
     segments: DataFrame
     n_segments: int
 
+    def exact_counts(self) -> DataFrame:
+        """`key` and `uses` of the keys whose exact counts were asked for."""
+        return self.segments.select(F.inline("exact"))
+
     def broadcast(self, limit_bytes: int = BROADCAST_BYTES) -> Broadcast | None:
         """The arguments of `probe_levels` on every executor, or None if they are too large for that."""
         n_words = aggregate_value(self.segments, F.sum("n_words")) or 0
@@ -42,7 +47,7 @@ class LogFrequencyFilter(NamedTuple):
         # Word 0 stays empty and stands for the segments without keys.
         words, filled = np.zeros(1 + n_words, np.uint64), 1
         starts, sizes = np.zeros(self.n_segments, np.int64), np.ones(self.n_segments, np.int64)
-        for segment, size, content in self.segments.toLocalIterator():
+        for segment, size, content in self.segments.drop("exact").toLocalIterator():
             words[filled : filled + size] = np.frombuffer(content, np.uint64)
             starts[segment], sizes[segment], filled = filled, size, filled + size
         return self.segments.sparkSession.sparkContext.broadcast((words, starts, sizes))
@@ -56,14 +61,22 @@ class LogFrequencyFilter(NamedTuple):
             return pa.table({"key": asked["key"], "level": levels})
 
         asked = keys.select("key", F.pmod("key", F.lit(self.n_segments)).alias("segment")).groupBy("segment")
-        return asked.cogroup(self.segments.groupBy("segment")).applyInArrow(probe_segment, "key bigint, level tinyint")
+        segments = self.segments.drop("exact").groupBy("segment")
+        return asked.cogroup(segments).applyInArrow(probe_segment, "key bigint, level tinyint")
 
 
-def build_filter(rows: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], n_keys: int) -> LogFrequencyFilter:
+def build_filter(
+    rows: DataFrame,
+    keys_of: Callable[[pa.Array], np.ndarray],
+    n_keys: int,
+    is_exact: Callable[[np.ndarray], np.ndarray] | None = None,
+) -> LogFrequencyFilter:
     """Count the keys that `keys_of` finds in slices of the only column of `rows`, about `n_keys` in all.
 
-    Tasks tally their keys before the shuffle and send them as arrays, so frequent keys cause no skew.
+    Tasks tally their keys before the shuffle and send them as arrays, so frequent keys cause no skew. The counts
+    of the keys that `is_exact` picks are stored beside the filter as they are.
     """
+    limit_python_batches()
     n_segments = 1 + n_keys // KEYS_PER_SEGMENT
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,9 +90,17 @@ def build_filter(rows: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], n_k
         if waiting:
             yield _tallies_by_segment(np.concatenate(waiting), n_segments)
 
-    tallies = rows.mapInArrow(tally, "segment bigint, keys array<bigint>, counts array<int>")
-    segments = tallies.groupBy("segment").applyInArrow(_fill_segment, "segment bigint, n_words bigint, words binary")
-    return LogFrequencyFilter(staged(segments, "bloom-filter"), n_segments)
+    def fill_segment(tallies: pa.Table) -> pa.Table:
+        flat = pa.table({name: tallies[name].combine_chunks().flatten() for name in ("keys", "counts")})
+        totals = flat.group_by("keys", use_threads=False).aggregate([("counts", "sum")])
+        keys, counts = totals["keys"].to_numpy(), totals["counts_sum"].to_numpy()
+        words, picked = _enter(keys, counts), is_exact(keys) if is_exact else slice(0)
+        exact = pa.StructArray.from_arrays([keys[picked], counts[picked]], ["key", "uses"])
+        row = {"segment": tallies["segment"][:1], "n_words": [len(words)], "words": [words.tobytes()]}
+        return pa.table(row | {"exact": pa.ListArray.from_arrays([0, len(exact)], exact)})
+
+    by_segment = rows.mapInArrow(tally, "segment bigint, keys array<bigint>, counts array<int>").groupBy("segment")
+    return LogFrequencyFilter(staged(by_segment.applyInArrow(fill_segment, _SEGMENT), "bloom-filter"), n_segments)
 
 
 def probe_levels(
@@ -121,11 +142,10 @@ def _tallies_by_segment(keys: np.ndarray, n_segments: int) -> pa.RecordBatch:
     return pa.record_batch([present.astype(np.int64), *lists], ["segment", "keys", "counts"])
 
 
-def _fill_segment(tallies: pa.Table) -> pa.Table:
-    flat = pa.table({name: tallies[name].combine_chunks().flatten() for name in ("keys", "counts")})
-    totals = flat.group_by("keys", use_threads=False).aggregate([("counts", "sum")])
-    keys, (_, levels) = totals["keys"].to_numpy(), np.frexp(totals["counts_sum"].to_numpy())
+def _enter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The words of one segment with these keys."""
+    _, levels = np.frexp(counts)
     words = np.zeros(1 + int(levels.sum()) * BITS_PER_ENTRY // 64, np.uint64)
     for level in range(1, levels.max() + 1):
         np.bitwise_or.at(words, *_address(keys[levels >= level], level, len(words)))
-    return pa.table({"segment": tallies["segment"][:1], "n_words": [len(words)], "words": [words.tobytes()]})
+    return words

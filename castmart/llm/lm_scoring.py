@@ -8,7 +8,6 @@ a baseline. A text's tokens are its lower-cased words and one end token, so a nu
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,16 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castmart.llm.bloom import BROADCAST_BYTES, LogFrequencyFilter, build_filter, expected_counts, probe_levels
-from castmart.llm.frames import for_each, in_slices, slices, utf8
+from castmart.llm.frames import for_each, in_slices, utf8
 from castmart.llm.tables import read_texts
 from castmart.llm.weight_join import sum_weights, text_key, with_results
 from castmart.llm.words import TEXT_END, TEXT_START, gram_keys, split_words, word_keys
-from castmart.runtime import staged
+from castmart.runtime import aggregate_value, staged
 
 ORDER = 2
 ADDED_COUNT = 0.1
 HELD_OUT_FOLDS = 10
 
+# Only used to choose the number of the filter's segments.
+_BYTES_PER_TOKEN = 6
+# Set in all keys but those of single tokens, whose exact counts are kept.
+_SIGN_BIT = np.iinfo(np.int64).min
+
 
 class Smoothing(NamedTuple):
     """A history's own counts get up to `trust` of the weight, and half of that once it was seen `evidence` times."""
@@ -54,20 +58,14 @@ class LanguageModel(NamedTuple):
 def train(docs: DataFrame, text_column: str = "text", order: int = ORDER) -> LanguageModel:
     """Count all n-grams up to `order` in all rows; a repeated row counts again, and no rows give an empty model."""
 
-    def tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch.column(0)):
-                keys = np.concatenate([_tokens(text)[1] for text in part.to_pylist()])
-                yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "uses"])
-
     def grams_of(texts: pa.Array) -> np.ndarray:
         return np.concatenate([_grams(text, order) for text in texts.to_pylist()])
 
     texts = docs.select(utf8(text_column).alias("text"))
-    tallies = texts.mapInArrow(tally_tokens, "key bigint, uses bigint")
-    vocabulary = staged(tallies.groupBy("key").agg(F.sum("uses").alias("uses")), "vocabulary")
-    n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(uses), 0)", "count(*)").first()
-    return LanguageModel(vocabulary, n_tokens, n_distinct, build_filter(texts, grams_of, order * n_tokens), order)
+    n_bytes = aggregate_value(texts, F.sum(F.octet_length("text") + _BYTES_PER_TOKEN)) or 0
+    grams = build_filter(texts, grams_of, order * n_bytes // _BYTES_PER_TOKEN, is_exact=lambda keys: keys >= 0)
+    n_tokens, n_distinct = grams.exact_counts().selectExpr("coalesce(sum(uses), 0)", "count(*)").first()
+    return LanguageModel(grams.exact_counts(), n_tokens, n_distinct, grams, order)
 
 
 def with_scores(
@@ -88,7 +86,8 @@ def with_scores(
         F.col("n_matched").alias("n_known"),
         (F.col("weight") + F.col("n_tokens") * math.log10(ADDED_COUNT / model.smoothed_total)).alias("base_score"),
     )
-    return with_results(_with_filter_scores(docs, model, text_column, smoothing, broadcast_bytes), text_column, baseline)
+    scored = _with_filter_scores(docs, model, text_column, smoothing, broadcast_bytes)
+    return with_results(scored, text_column, baseline)
 
 
 def log10_probability(levels: np.ndarray, order: int, smoothed_total: float, smoothing: Smoothing) -> float:
@@ -123,14 +122,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tokens(text: bytes) -> tuple[int, np.ndarray]:
-    keys = word_keys([*split_words(text), TEXT_END])
+    keys = word_keys([*split_words(text), TEXT_END]) & ~_SIGN_BIT
     return len(keys), keys
 
 
 def _grams(text: bytes, order: int) -> np.ndarray:
     """The keys of a text's unigrams, then its bigrams and so on, after enough distinct start markers for a history."""
     starts = [TEXT_START * (place + 1) for place in range(max(order - 1, 1))]
-    return np.concatenate(gram_keys(word_keys([*starts, *split_words(text), TEXT_END]), order))
+    words = word_keys([*starts, *split_words(text), TEXT_END])
+    keys = np.concatenate(gram_keys(words, order)) | _SIGN_BIT
+    keys[len(starts) : len(words)] &= ~_SIGN_BIT
+    return keys
 
 
 def _with_filter_scores(
@@ -160,7 +162,8 @@ def _levels_by_join(docs: DataFrame, text_column: str, model: LanguageModel) ->
     order = model.order
     grams = for_each(utf8(text_column), "array<bigint>", lambda text: _grams(text, order))
     keyed = docs.select(text_key(text_column).alias("text_key"), grams.alias("keys"))
-    lookups = staged(keyed.dropDuplicates(["text_key"]), "gram-keys").select("text_key", F.posexplode("keys").alias("place", "key"))
+    keyed = staged(keyed.dropDuplicates(["text_key"]), "gram-keys")
+    lookups = keyed.select("text_key", F.posexplode("keys").alias("place", "key"))
     return (
         lookups.join(model.grams.levels_of(lookups.select("key").distinct()).hint("merge"), "key")
         .groupBy("text_key")

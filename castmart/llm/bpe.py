@@ -13,16 +13,19 @@ import json
 import re
 import sys
 from array import array
-from functools import cache
+from collections.abc import Callable
+from functools import cache, partial
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from castmart.llm.frames import SliceFunction, each, for_each, in_slices, whole_text
+from castmart.llm.frames import SliceFunction, each, in_slices, whole_text, with_fields
 from castmart.llm.tables import read_texts, tokenizer_file
 from castmart.llm.words import WordCache
 
@@ -43,63 +46,32 @@ def encode(docs: DataFrame, vocabulary_path: str, text_column: str = "text", spe
 
     The strings of special tokens inside a text become those tokens, or ordinary text if not `special_tokens`.
     """
-    spec = _read_vocabulary(vocabulary_path)
-    ids = spec["model"]["vocab"]
-    merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
-    tables = docs.sparkSession.sparkContext.broadcast(
-        (
-            [ids[letter] for letter in _byte_letters()],
-            {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
-            [ids[left + right] for left, right in merges],
-        )
-    )
-    added = {token["content"]: token["id"] for token in spec["added_tokens"] if special_tokens or not token["special"]}
-    around_added = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
-    # Character classes within 16 bits are bitmaps, and several times faster than the full ones.
-    narrow_words, wide_words = _word_pattern(0xFFFF), _word_pattern(sys.maxunicode)
-
-    def start() -> SliceFunction:
-        byte_ids, ranks, merged_ids = tables.value
-
-        def encode_word(word: str) -> bytes:
-            parts = [byte_ids[byte] for byte in word.encode()]
-            merge = merge_by_scan if len(parts) <= SHORT_WORD_BYTES else merge_by_heap
-            return array("i", merge(parts, ranks, merged_ids)).tobytes()
-
-        known_words = WordCache(encode_word)
-
-        def encode_text(text: str) -> np.ndarray:
-            words, encoded = wide_words if _BEYOND_16_BITS.search(text) else narrow_words, []
-            for stretch in around_added.split(text):
-                if stretch in added:
-                    encoded.append(array("i", [added[stretch]]).tobytes())
-                else:
-                    encoded.extend(map(known_words.__getitem__, words.findall(stretch)))
-            return np.frombuffer(b"".join(encoded), np.int32)
-
-        return each(encode_text)
-
+    start = _encoder(docs.sparkSession, _read_vocabulary(vocabulary_path), special_tokens)
     return docs.withColumn("token_ids", in_slices(F.make_valid_utf8(whole_text(text_column)), "array<int>", start))
 
 
-def decode(rows: DataFrame, vocabulary_path: str, ids_column: str = "token_ids", special_tokens: bool = True) -> DataFrame:
+def decode(
+    rows: DataFrame, vocabulary_path: str, ids_column: str = "token_ids", special_tokens: bool = True
+) -> DataFrame:
     """Add `decoded`, the text of each row's token ids, without the special ones if not `special_tokens`.
 
     Null and unknown ids are skipped, a null array is empty, and bytes that are no UTF-8 become U+FFFD.
     """
+    decode_all = _decoder(rows.sparkSession, _read_vocabulary(vocabulary_path), special_tokens)
+    return rows.withColumn("decoded", in_slices(F.col(ids_column), "string", lambda: decode_all))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary_path: str, text_column: str = "text") -> DataFrame:
+    """`encode` and then `decode`, with one Python process per task instead of two."""
     spec = _read_vocabulary(vocabulary_path)
-    byte_of = {letter: byte for byte, letter in enumerate(_byte_letters())}
-    added = {
-        token["id"]: token["content"].encode() if special_tokens or not token["special"] else b""
-        for token in spec["added_tokens"]
-    }
-    ordinary = {n: bytes(map(byte_of.get, token)) for token, n in spec["model"]["vocab"].items() if n not in added}
-    token_bytes = rows.sparkSession.sparkContext.broadcast(ordinary | added)
+    start_encoding, decode_all = _encoder(docs.sparkSession, spec), _decoder(docs.sparkSession, spec)
 
-    def decode_ids(ids: list[int] | None) -> str:
-        return b"".join(filter(None, map(token_bytes.value.get, ids or ()))).decode(errors="replace")
+    def both(encode_all: SliceFunction, texts: pa.Array) -> pa.StructArray:
+        ids = pa.array(encode_all(texts), pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([ids, decode_all(ids)], ["token_ids", "decoded"])
 
-    return rows.withColumn("decoded", for_each(F.col(ids_column), "string", decode_ids))
+    text, results = F.make_valid_utf8(whole_text(text_column)), "token_ids array<int>, decoded string"
+    return with_fields(docs, in_slices(text, results, lambda: partial(both, start_encoding())))
 
 
 def merge_by_scan(parts: list[int], ranks: Ranks, merged_ids: list[int]) -> list[int]:
@@ -136,8 +108,7 @@ def merge_by_heap(parts: list[int], ranks: Ranks, merged_ids: list[int]) -> list
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the text decoded from them."""
-    path = tokenizer_file(VOCABULARY_FILE)
-    return decode(encode(read_texts(spark, data_dir), path), path).select(
+    return encode_and_decode(read_texts(spark, data_dir), tokenizer_file(VOCABULARY_FILE)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -145,16 +116,77 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _encoder(spark: SparkSession, spec: dict, special_tokens: bool = True) -> Callable[[], SliceFunction]:
+    ids = spec["model"]["vocab"]
+    merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
+    tables = spark.sparkContext.broadcast(
+        (
+            [ids[letter] for letter in _byte_letters()],
+            {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
+            [ids[left + right] for left, right in merges],
+        )
+    )
+    added = {token["content"]: token["id"] for token in spec["added_tokens"] if special_tokens or not token["special"]}
+    around_added = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
+    # Character classes within 16 bits are bitmaps, and several times faster than the full ones.
+    narrow_words, wide_words = _word_pattern(0xFFFF), _word_pattern(sys.maxunicode)
+
+    def start() -> SliceFunction:
+        byte_ids, ranks, merged_ids = tables.value
+
+        def encode_word(word: str) -> bytes:
+            parts = [byte_ids[byte] for byte in word.encode()]
+            merge = merge_by_scan if len(parts) <= SHORT_WORD_BYTES else merge_by_heap
+            return array("i", merge(parts, ranks, merged_ids)).tobytes()
+
+        known_words = WordCache(encode_word)
+
+        def encode_text(text: str) -> np.ndarray:
+            words, encoded = wide_words if _BEYOND_16_BITS.search(text) else narrow_words, []
+            for stretch in around_added.split(text):
+                if stretch in added:
+                    encoded.append(array("i", [added[stretch]]).tobytes())
+                else:
+                    encoded.extend(map(known_words.__getitem__, words.findall(stretch)))
+            return np.frombuffer(b"".join(encoded), np.int32)
+
+        return each(encode_text)
+
+    return start
+
+
+def _decoder(spark: SparkSession, spec: dict, special_tokens: bool = True) -> SliceFunction:
+    byte_of = {letter: byte for byte, letter in enumerate(_byte_letters())}
+    added = {
+        token["id"]: token["content"].encode() if special_tokens or not token["special"] else b""
+        for token in spec["added_tokens"]
+    }
+    ordinary = {n: bytes(map(byte_of.get, token)) for token, n in spec["model"]["vocab"].items() if n not in added}
+    known = ordinary | added
+    unknown = max(known) + 1
+    token_bytes = spark.sparkContext.broadcast(pa.array([known.get(n, b"") for n in range(unknown + 1)]))
+
+    def decode_all(sequences: pa.ListArray) -> list[str]:
+        ids = sequences.flatten().fill_null(unknown).to_numpy()
+        pieces = token_bytes.value.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+        offsets = np.append(0, np.cumsum(sequences.value_lengths().fill_null(0))).astype(np.int32)
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"")
+        return [text.decode(errors="replace") for text in texts.to_pylist()]
+
+    return decode_all
+
+
 def _read_vocabulary(path: str) -> dict:
     spec = json.loads(Path(path).read_text(encoding="utf-8"))
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     extras = [
         spec["normalizer"],
         splitter.get("add_prefix_space"),
+        not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token[option] for token in spec["added_tokens"] for option in ("single_word", "lstrip", "rstrip")),
     ]
-    if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or any(extras):
+    if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError(f"{path} is no plain byte-level BPE vocabulary")
     return spec
 

@@ -45,22 +45,24 @@ def rotate_perspectives(
 
     A null speaker is `unknown`, a null text is empty, and rows without an id form one dialogue. Null turn numbers come
     first. Repeated rows count once, and different rows with one number are ordered by a hash of speaker and text.
-    Template marks inside a text are broken up with a space, so that no turn can forge another. Other columns are ignored.
+    Template marks inside a text are broken up with a space, so that no turn can forge another.
+    Other columns are ignored.
     """
     speaker, text = F.coalesce(F.col(speaker_column).cast("string"), F.lit(UNKNOWN_SPEAKER)), whole_text(text_column)
-    rows = turns.select(F.col(id_column), F.col(turn_column), F.xxhash64(speaker, text), speaker, text)
-    rows = _with_segments(rows.toDF("conv_id", "turn", "tie", "speaker", "text"), segment_turns)
-    segments = rows.groupBy("conv_id", "segment").agg(
-        F.sort_array(F.collect_set(F.struct("turn", "tie", "speaker", "text"))).alias("turns")
-    )
+    block = F.col(turn_column) - F.pmod(turn_column, F.lit(segment_turns))
+    rows = turns.select(F.col(id_column), block, F.col(turn_column), F.xxhash64(speaker, text), speaker, text)
+    rows = rows.toDF("conv_id", "block", "turn", "tie", "speaker", "text")
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "tie", "speaker", "text")))
+    segments = _with_segments(rows, segment_turns).groupBy("conv_id", "segment").agg(in_order.alias("turns"))
     present = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
     perspectives = F.when(F.col("participant").isNull(), present).otherwise(F.array("participant"))
     return (
-        segments.join(_participants_of_long_dialogues(rows), F.expr("conv_id <=> long_id"), "left")
+        segments.join(_participants_of_long_dialogues(rows, segment_turns), F.expr("conv_id <=> long_id"), "left")
         .select("conv_id", "segment", "turns", F.explode_outer(perspectives).alias("perspective"))
         .withColumn("messages", F.transform("turns", lambda turn: _message(turn, template)))
         .withColumn("rendered", F.transform("messages", lambda message: _render(message, template)))
-        .withColumns({"text": F.array_join("rendered", ""), "mask": _mask(F.col("messages"), F.col("rendered"), template)})
+        .withColumn("text", F.array_join("rendered", ""))
+        .withColumn("mask", _mask(F.col("messages"), F.col("rendered"), template))
         .drop("turns", "rendered")
     )
 
@@ -81,27 +83,22 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
-    """Add `segment`: a range of turn numbers or, where repeated numbers crowd one, a range of one number's ties."""
-    rows = rows.withColumn("block", F.col("turn") - F.pmod("turn", F.lit(segment_turns)))
-    crowded = (
-        rows.groupBy("conv_id", "block")
-        .agg(F.ceil(F.count_distinct(F.struct("turn", "tie")) / segment_turns))
-        .toDF("crowded_id", "crowded_block", "parts")
-        .where("parts > 1")
-    )
-    part = F.floor((F.col("tie") / 2.0**64 + 0.5) * F.col("parts"))
-    first_turn = F.when(F.col("parts").isNull(), F.col("block")).otherwise(F.col("turn"))
-    return rows.join(as_lookup(crowded), F.expr("conv_id <=> crowded_id and block <=> crowded_block"), "left").withColumn(
-        "segment", F.struct(first_turn.alias("first_turn"), F.coalesce(part, F.lit(0)).alias("part"))
-    )
-
-
-def _participants_of_long_dialogues(rows: DataFrame) -> DataFrame:
-    """`long_id` and `participant` for the dialogues of several segments, where one may be silent in some."""
-    spans = rows.groupBy("conv_id", "speaker").agg(F.min("segment").alias("first"), F.max("segment").alias("last"))
-    long = spans.groupBy(F.col("conv_id").alias("long_id")).agg((F.min("first") != F.max("last")).alias("is_long"))
-    participants = spans.where(F.col("speaker") != SYSTEM).join(long.where("is_long"), F.expr("conv_id <=> long_id"))
-    return as_lookup(participants.select("long_id", F.col("speaker").alias("participant")))
+    """Add `segment`: a `block` of turn numbers or, where repeats crowd one, one of the `parts` of a number's ties."""
+    sizes = rows.groupBy("conv_id", "block").agg(F.ceil(F.count("*") / segment_turns))
+    crowded = as_lookup(sizes.toDF("crowded_id", "crowded_block", "parts").where("parts > 1"))
+    part = F.coalesce(F.floor((F.col("tie") / 2.0**64 + 0.5) * F.col("parts")), F.lit(0))
+    segment = F.struct(F.expr("if(parts is null, block, turn) as first_turn"), part.alias("part"))
+    is_crowded = F.expr("conv_id <=> crowded_id and block <=> crowded_block")
+    return rows.join(crowded, is_crowded, "left").withColumn("segment", segment)
+
+
+def _participants_of_long_dialogues(rows: DataFrame, segment_turns: int) -> DataFrame:
+    """`long_id` and `participant` for the dialogues that may have several segments, in some of which one is silent."""
+    blocks = rows.groupBy("conv_id", "block").count()
+    is_long = (F.count("*") > 1) | (F.max("count") > segment_turns)
+    long = blocks.groupBy("conv_id").agg(is_long).toDF("long_id", "is_long").where("is_long")
+    speakers = rows.where(F.col("speaker") != SYSTEM).select("conv_id", "speaker").distinct()
+    return as_lookup(speakers.join(long, F.expr("conv_id <=> long_id")).selectExpr("long_id", "speaker as participant"))
 
 
 def _message(turn: Column, template: Template) -> Column:

@@ -5,12 +5,16 @@ Each stage's result is written as Parquet to the cluster's shared folder and rea
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castmart import build_session
 from castmart.llm import bpe
 from castmart.llm.decontamination import drop_contaminated
 from castmart.llm.exact_dedup import drop_copies
+from castmart.llm.frames import whole_text
 from castmart.llm.jaccard_join import drop_near_copies
 from castmart.llm.quality import drop_low_quality, read_trusted_ids
 from castmart.llm.tables import read_table, tokenizer_file
@@ -38,9 +42,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its `token_ids` and `n_tokens`; a null or empty text has none."""
-    encoded = bpe.encode(docs, tokenizer_file(bpe.VOCABULARY_FILE))
-    return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace each row's text by its `token_ids` and `n_tokens`; a null or empty text has none.
+
+    The ids are decoded again, and `is_lossless` tells whether that gave the text back.
+    """
+    path = tokenizer_file(bpe.VOCABULARY_FILE)
+    checks = {"n_tokens": F.size("token_ids").cast("long"), "is_lossless": F.col("decoded") == whole_text("text")}
+    return bpe.encode_and_decode(docs, path).withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [
@@ -58,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)

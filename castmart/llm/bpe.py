@@ -15,7 +15,7 @@ import sys
 from array import array
 from collections.abc import Callable
 from functools import cache, partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -36,6 +36,7 @@ SHORT_WORD_BYTES = 128
 _WORD = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 _CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
 _BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]")
+_SURROGATES = range(0xD800, 0xE000)
 _NO_MERGE = sys.maxsize
 
 Ranks = dict[tuple[int, int], int]
@@ -200,10 +201,12 @@ def _byte_letters() -> list[str]:
 @cache
 def _word_pattern(last_code_point: int) -> re.Pattern:
     """The word pattern with its classes spelled out as `tokenizers` sees them, since Unicode versions differ."""
-    characters = "".join(chr(point) for point in range(last_code_point + 1) if not 0xD800 <= point <= 0xDFFF)
 
     def spell(unicode_class: str) -> str:
-        runs = pre_tokenizers.Split(Regex(f"{unicode_class}+"), "removed", invert=True).pre_tokenize_str(characters)
+        finder = pre_tokenizers.Split(Regex(f"{unicode_class}+"), "removed", invert=True)
+        starts = (start for start in range(0, last_code_point, len(_SURROGATES)) if start not in _SURROGATES)
+        blocks = ("".join(map(chr, range(start, start + len(_SURROGATES)))) for start in starts)
+        runs = chain.from_iterable(map(finder.pre_tokenize_str, blocks))
         return "".join(f"\\U{ord(run[0]):08x}-\\U{ord(run[-1]):08x}" for run, _ in runs)
 
     return re.compile(_WORD.format_map({name: spell(unicode_class) for name, unicode_class in _CLASSES.items()}))

@@ -1,7 +1,8 @@
 """A quality classifier that keeps the texts which a model of trusted text doesn't find too surprising.
 
 Trusted texts fall into two halves by their hash, so that copies stay together. A bounded sample of one half trains a
-Kneser-Ney model. The perplexities of the whole other half set each language's limit.
+Kneser-Ney model. The perplexities of the whole other half set each language's limit; those of the training texts
+themselves are far lower, and say little.
 """
 
 from __future__ import annotations

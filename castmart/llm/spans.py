@@ -5,6 +5,7 @@ A span is a struct that starts with `start`, `end` and `kind`. Offsets count cod
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from operator import add
 
@@ -79,9 +80,11 @@ def as_list(spans: Column) -> Column:
 def redact(text: Column, spans: Column) -> Column:
     """`text` with its spans, which are sorted by start, replaced by `[KIND]`; overlapping spans share one mark."""
 
-    def rebuild(characters: Column, ends: Column) -> Column:
+    def rebuild(utf32: Column, ends: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            # Cutting UTF-8 would count characters from the start each time.
+            cut = F.substring(utf32, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), cut), "UTF-32")
 
         def piece(span: Column, place: Column) -> Column:
             # With ends sorted too, a span opens a new stretch exactly if as many spans have ended as began before it.
@@ -89,8 +92,9 @@ def redact(text: Column, spans: Column) -> Column:
             mark = F.concat(between(covered, span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
             return F.when(covered <= span["start"], mark)
 
-        tail = between(F.element_at(ends, -1), F.size(characters))
+        tail = between(F.element_at(ends, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, piece), ""), tail)
 
-    rebuilt = let(F.split(text, ""), lambda chars: let(F.sort_array(spans["end"]), lambda ends: rebuild(chars, ends)))
+    encoded = F.encode(F.make_valid_utf8(text), "UTF-32")
+    rebuilt = let(encoded, lambda utf32: let(F.sort_array(spans["end"]), lambda ends: rebuild(utf32, ends)))
     return F.when(F.size(spans) > 0, rebuilt).otherwise(text)

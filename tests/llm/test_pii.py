@@ -101,6 +101,7 @@ def test_unseen_sentences_are_redacted_as_annotated(spark, detector):
 def test_long_runs_and_overlaps_are_harmless(spark, detector):
     texts = {
         None: "",
+        "\ufeff a@b.c\ufeff": "\ufeff [EMAIL]\ufeff",
         "a" * 500_000 + "@": "a" * 500_000 + "@",
         "7" * 500_000: "7" * 500_000,
         "a@b" + ".c" * 200_000: "[EMAIL]",

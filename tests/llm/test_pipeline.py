@@ -47,6 +47,7 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, tmp_path):
     library = Tokenizer.from_file(tokenizer_file(bpe.VOCABULARY_FILE))
     encoded = tokenize(spark, docs, folder).collect()
     assert {row.doc_id: row.token_ids for row in encoded} == {n: library.encode(text).ids for n, text in rows}
+    assert all(row.is_lossless for row in encoded)
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):

@@ -198,15 +198,15 @@ def _attempts(files: DataFrame, by_pull: bool) -> DataFrame:
     )
 
 
-def restore_landing_area(spark: SparkSession, data_dir: str) -> tuple[str, Warehouse]:
+def restore_landing_area(spark: SparkSession, dataset: str) -> tuple[str, Warehouse]:
     """A scratch landing folder with a dataset's latest uploads, and a scratch warehouse with its load log."""
     warehouse, landing = Warehouse.scratch(spark), scratch_folder(spark, "landing")
-    uploads = feed_files(read_table(spark, data_dir, "landed_files")).select("file_path", "landed_at", "content")
+    uploads = feed_files(read_table(spark, dataset, "landed_files")).select("file_path", "landed_at", "content")
     latest_uploads = beside_folders(keep_first(uploads, ["file_path"], [F.desc("landed_at")]), uploads)
     concurrently(
         spark,
         partial(write_files, latest_uploads, landing),
-        partial(adopt_load_log, read_table(spark, data_dir, "load_log"), warehouse),
+        partial(adopt_load_log, read_table(spark, dataset, "load_log"), warehouse),
     )
     return landing, warehouse
 

@@ -97,6 +97,12 @@ def limit_python_batches() -> None:
         settings.set(_BATCH_BYTES, 4 * SLICE_BYTES)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Python processes outlive their tasks, and would stay at their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def in_slices(source: Column, result_type: str, start: Callable[[], SliceFunction]) -> Column:
     """A column computed in Python from the text, bytes or array `source`, which alone is sent there.
 
@@ -107,9 +113,11 @@ def in_slices(source: Column, result_type: str, start: Callable[[], SliceFunctio
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def compute_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         compute = start()
         for values in batches:
             yield from (pa.array(compute(part), arrow_type) for part in slices(values))
+            release_memory()
 
     # Marked so that Spark doesn't compute it again for each filter on it or field of it.
     return F.arrow_udf(compute_all, result_type).asNondeterministic()(source)

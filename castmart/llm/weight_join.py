@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castmart.llm.bloom import build_filter, probe_levels
-from castmart.llm.frames import SliceFunction, in_slices, unused_name, utf8, whole_text
+from castmart.llm.frames import SliceFunction, in_slices, release_memory, unused_name, utf8, whole_text
 from castmart.runtime import aggregate_value, staged
 
 # At 16 bytes each. Far fewer keys reach their share in practice.
@@ -53,6 +53,7 @@ def sum_weights(
     hot = docs.sparkSession.sparkContext.broadcast((hot["key"].to_numpy(), np.append(hot["weight"].to_numpy(), 0.0)))
     cold = weights.where(~is_hot).select("key", "weight")
     known = _screen_for(cold) if screen else None
+    release_memory()
 
     def start() -> SliceFunction:
         hot_keys, hot_weights = pd.Index(hot.value[0]), hot.value[1]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from castmart.llm.count_tree import count_vector
 from castmart.llm.frames import for_each, has_repeats, hash_128, join_side, packed, whole_text
-from castmart.llm.set_pages import Tile, all_meetings, join_pages, pack_pages, pages_needed
+from castmart.llm.set_pages import MEMBER_COLUMNS, Tile, all_meetings, join_pages, pack_pages, page_share
 from castmart.llm.shingle_sets import comparable_sets, least_overlap, profile_rows
 from castmart.llm.tables import read_texts
 from castmart.operators.components import component_labels
@@ -115,9 +115,8 @@ def _index(docs: DataFrame, similarity: Similarity, id_column: str, text_column:
     n_probes = F.size("shared") - least_overlap(F.col("size"), similarity.percent) + 1
     # Near copies mostly agree on the least of their rarer shingles.
     anchor = F.expr("array_min(slice(shared, 1, 1 + size(shared) div 4))")
-    return profiles, points.withColumns(
-        {"probes": F.slice("shared", 1, n_probes.cast("int")), "anchor": anchor, "connected": F.lit(False)}
-    )
+    packing = {"anchor": anchor, "fill": page_share(), "connected": F.lit(False)}
+    return profiles, points.withColumns({"probes": F.slice("shared", 1, n_probes.cast("int")), **packing})
 
 
 def _components(points: DataFrame, percent: int) -> DataFrame:
@@ -148,24 +147,25 @@ def _undecided_sets(points: DataFrame, labels: DataFrame, wide_probes: DataFrame
 
     A component that fills a page stays together, as one family. The other sets gather by their widest probe.
     """
-    holders = (
-        points.select("set_no", F.explode("probes").alias("probe"))
-        .join(wide_probes, "probe")
-        .join(labels, "set_no", "left")
-        .withColumn("label", F.coalesce("label", "set_no"))
+    holders = staged(
+        points.join(labels, "set_no", "left")
+        .select("set_no", F.coalesce("label", "set_no").alias("label"), "fill", F.explode("probes").alias("probe"))
+        .join(wide_probes.select("probe", "pages"), "probe"),
+        "probe-holders",
     )
     divided = summary_by(holders, "probe", F.expr("min(label) <> max(label) as divided")).where("divided")
-    open_probes = staged(
+    sets = staged(
         holders.join(divided, "probe")
-        .groupBy("set_no", "label")
+        .groupBy("set_no", "label", "fill")
         .agg(F.collect_list("probe").alias("probes"), F.max(F.struct("pages", "probe"))["probe"].alias("widest")),
-        "open-probes",
+        "undecided-sets",
     )
-    if open_probes.isEmpty():
+    if sets.isEmpty():
         return None
-    sets = points.drop("probes", "connected").join(open_probes, "set_no")
-    return sets.join(summary_by(sets, "label", (pages_needed() >= 1).alias("connected")), "label").withColumn(
-        "anchor", F.expr("if(connected, label, widest)")
+    return (
+        sets.join(summary_by(sets, "label", F.expr("sum(fill) >= 1 as connected")), "label")
+        .withColumn("anchor", F.expr("if(connected, label, widest)"))
+        .join(points.select(*MEMBER_COLUMNS), "set_no")
     )
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from castmart.llm.frames import for_each, utf8
 from castmart.llm.weight_join import sum_weights
 from castmart.llm.words import TEXT_END, TEXT_START, gram_keys, word_keys
-from castmart.operators.joins import union_all
-from castmart.runtime import aggregate_value, staged
+from castmart.operators.joins import summary_by, union_all
+from castmart.runtime import staged
 
 ORDER = 3
 # The lowest order spreads its reserve over this many possible words, so an unknown word costs alike in any model.
@@ -43,21 +43,29 @@ def train(texts: DataFrame, text_column: str = "text", order: int = ORDER) -> Kn
     rare = Counter({(n, seen): kinds for n, seen, kinds in counts_of_counts})
     table = [discounts([rare[n, seen] for seen in (1, 2, 3, 4)]) for n in range(1, order + 1)]
     grams = grams.withColumn("discount", F.lit(table)[F.col("n") - 1][F.least("seen", F.lit(3)).cast("int") - 1])
-    histories = grams.groupBy("n", "history").agg(
-        F.sum("seen").alias("total"), (F.sum("discount") / F.sum("seen")).alias("backoff"), F.sum("uses").alias("uses")
+    histories = summary_by(
+        grams,
+        "history",
+        F.sum("seen").alias("total"),
+        (F.sum("discount") / F.sum("seen")).alias("backoff"),
+        F.sum("uses").alias("history_uses"),
+        F.min("key").alias("first_key"),
     )
-    histories = staged(histories, "gram-histories")
-
-    weights, shorter = [histories.where("n > 1").selectExpr("history as key", "log10(backoff) as weight", "uses")], None
+    terms = grams.join(histories, "history").withColumn("own", F.expr("(seen - discount) / total"))
+    # One n-gram of each history speaks for it.
+    terms = terms.withColumn("history", F.expr("if(key = first_key and n > 1, history, null)"))
+    terms = staged(terms.select("n", "key", "suffix", "own", "backoff", "uses", "history", "history_uses"), "terms")
+
+    weights = [terms.dropna(subset="history").select("history", F.log10("backoff"), "history_uses")]
+    level = terms.where("n = 1").withColumn("lower", F.lit(1 / POSSIBLE_WORDS))
+    reserve = level.select("backoff").first() or [1.0]
     for n in range(1, order + 1):
-        level = grams.where(F.col("n") == n).join(histories.drop("uses"), ["n", "history"])
-        level = level.join(shorter, "suffix") if shorter else level.withColumn("lower", F.lit(1 / POSSIBLE_WORDS))
-        level = level.withColumn("chance", F.expr("(seen - discount) / total + backoff * lower"))
-        weights.append(level.selectExpr("key", "log10(chance / (backoff * lower)) as weight", "uses"))
-        shorter = level.selectExpr("key as suffix", "chance as lower")
-    summed = union_all(weights).groupBy("key").agg(F.sum("weight").alias("weight"), F.max("uses").alias("uses"))
-    reserve = aggregate_value(histories.where("n = 1"), F.max("backoff")) or 1.0
-    return KneserNeyModel(staged(summed, "gram-weights"), math.log10(reserve / POSSIBLE_WORDS), order)
+        weights.append(level.selectExpr("key", "log10(1 + own / (backoff * lower))", "uses"))
+        chances = level.selectExpr("key as suffix", "own + backoff * lower as lower")
+        level = terms.where(F.col("n") == n + 1).join(chances, "suffix")
+    by_key = union_all(rows.toDF("key", "weight", "uses") for rows in weights).groupBy("key")
+    summed = by_key.agg(F.sum("weight").alias("weight"), F.max("uses").alias("uses"))
+    return KneserNeyModel(staged(summed, "gram-weights"), math.log10(reserve[0] / POSSIBLE_WORDS), order)
 
 
 def perplexities(docs: DataFrame, model: KneserNeyModel, text_column: str = "text") -> DataFrame:

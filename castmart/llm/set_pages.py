@@ -20,6 +20,7 @@ from castmart.llm.count_tree import GROUPS, CountTree, is_similar
 from castmart.llm.frames import join_side
 from castmart.runtime import staged
 
+MEMBER_COLUMNS = ["set_no", "copies", "size", "point", "shared"]
 PAGE_SHINGLES = 1 << 18
 # What a set takes of its page at least, which bounds the sets of a page as well.
 _SET_OVERHEAD = 512
@@ -35,13 +36,13 @@ class Tile(NamedTuple):
     jaccard: np.ndarray
 
 
-def pages_needed() -> Column:
-    """Aggregate over sets: how many pages they fill."""
-    return F.sum(F.greatest(F.size("shared"), F.lit(_SET_OVERHEAD))) / PAGE_SHINGLES
+def page_share() -> Column:
+    """How much of a page a set fills."""
+    return F.greatest(F.size("shared"), F.lit(_SET_OVERHEAD)) / PAGE_SHINGLES
 
 
 def pack_pages(sets: DataFrame) -> DataFrame:
-    """Gather the sets of each `anchor` in as many pages as they need.
+    """Gather the sets of each `anchor` in as many pages as their `fill` needs.
 
     A page has its `members`, their `probes`, its `fill` and its box. If the sets of an anchor are known to be
     `connected`, its pages form one `family`; any other page is a family of its own.
@@ -50,14 +51,14 @@ def pack_pages(sets: DataFrame) -> DataFrame:
     def widen(corner: Column, point: Column) -> Column:
         return F.zip_with(corner, point, lambda most, count: F.greatest(most, count))
 
-    crowded = sets.groupBy("anchor").agg(F.ceil(pages_needed()).alias("pages")).where("pages > 1")
+    crowded = sets.groupBy("anchor").agg(F.ceil(F.sum("fill")).alias("pages")).where("pages > 1")
     pages = (
         sets.join(join_side(staged(crowded, "crowded-anchors"), row_bytes=40), "anchor", "left")
         .groupBy("anchor", "connected", F.xxhash64("anchor", "connected", F.pmod("set_no", "pages")).alias("page"))
         .agg(
-            F.collect_list(F.struct("set_no", "copies", "size", "point", "shared")).alias("members"),
+            F.collect_list(F.struct(*MEMBER_COLUMNS)).alias("members"),
             F.array_distinct(F.flatten(F.collect_list("probes"))).alias("probes"),
-            pages_needed().alias("fill"),
+            F.sum("fill").alias("fill"),
             F.min("size").alias("least_size"),
         )
         .withColumn("family", F.expr("if(connected, anchor, page)"))

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from castmart.sources.folders import literal_path
 
-# Rows with long arrays expand a lot when read, and a reader holds up to one row group.
-_ROW_GROUP_BYTES = 16 << 20
+# Rows with long arrays expand a lot when read, and Parquet would put at least a hundred into each page.
+_SMALL_PIECES = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -55,7 +55,7 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     with _freeing_shuffle_files(spark):
-        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+        rows.write.options(**_SMALL_PIECES).parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType
 
 from castmart.operators.joins import BROADCAST_LIMIT_BYTES
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 SliceFunction = Callable[[pa.Array], list | pa.Array]
@@ -94,7 +94,7 @@ def limit_python_batches() -> None:
     """
     settings = SparkSession.active().conf
     if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+        settings.set(_BATCH_BYTES, 2 * SLICE_BYTES)
 
 
 def release_memory() -> None:
@@ -136,6 +136,6 @@ def each(compute: Callable[[Any], Any]) -> SliceFunction:
 def slices(values: pa.Array) -> Iterator[pa.Array]:
     """Cut texts or arrays into non-empty runs of about `SLICE_BYTES` bytes or elements."""
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-    filled = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
+    filled = np.cumsum(np.append(0, lengths.fill_null(0))[:-1], dtype=np.int64) // SLICE_BYTES
     starts = np.flatnonzero(np.diff(filled, prepend=-1))
     return (values[start:end] for start, end in pairwise([*starts, len(values)]))

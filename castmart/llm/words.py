@@ -8,7 +8,7 @@ from typing import Any
 import numpy as np
 import xxhash
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 170_000
 _LONGEST_CACHED_WORD = 64
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA, _MIX_FIRST, _MIX_SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB

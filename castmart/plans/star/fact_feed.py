@@ -29,9 +29,8 @@ _COLUMNS = ["commit_no", "change_type", *FACT_COLUMNS]
 def publish_changes(warehouse: Warehouse) -> None:
     """Add the commits that the feed lacks. A new feed starts with the whole present fact, as inserts."""
     fact, feed = warehouse.table(FACT), _folder(warehouse)
-    first = fact.version()
-    while feed.exists("commits") and not feed.exists(_commit(first)):
-        first -= 1
+    newest_first = range(fact.version(), -1, -1) if feed.exists("commits") else ()
+    first = next((number for number in newest_first if feed.exists(_commit(number))), fact.version())
     for number in range(first, fact.version() + 1):
         if not feed.exists(_commit(number)):
             old, new = set(fact.parts_at(number - 1) if number > first else ()), set(fact.parts_at(number))

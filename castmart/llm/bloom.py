@@ -3,14 +3,19 @@
 A count c is quantized to the level 1 + floor(log2 c), and its key is entered once for each level up to that. Reading
 probes level after level until one is missing, so a level is never too low, and too high by d with a chance of about
 0.01 to the power d. Keys are hashed into segments, each of which is built by its own task at the size it needs.
+
+A filter that is too large to broadcast is read shard by shard, each a run of segments. A block of many keys sends one
+packed request to each shard, and gets one byte per distinct key back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -22,12 +27,15 @@ from castmart.runtime import aggregate_value, staged
 
 BROADCAST_BYTES = 192 << 20
 KEYS_PER_SEGMENT = 1_000_000
+SEGMENTS_PER_SHARD = 16
 BITS_PER_ENTRY = 12
 # All bits of an entry lie in one 64-bit word, so that a probe reads memory once.
 _BITS_SET_PER_ENTRY = 5
 _KEYS_PER_TALLY = 1_500_000
 _SEGMENT = "segment bigint, n_words bigint, words binary, exact array<struct<key: bigint, uses: bigint>>"
 
+Lookup = Callable[[np.ndarray], np.ndarray]
+
 
 class LogFrequencyFilter(NamedTuple):
     """A stored filter: one row of `segment`, `n_words` and `words` for each segment that has keys."""
@@ -44,25 +52,68 @@ class LogFrequencyFilter(NamedTuple):
         n_words = aggregate_value(self.segments, F.sum("n_words")) or 0
         if 8 * (n_words + 2 * self.n_segments) > limit_bytes:
             return None
-        # Word 0 stays empty and stands for the segments without keys.
-        words, filled = np.zeros(1 + n_words, np.uint64), 1
-        starts, sizes = np.zeros(self.n_segments, np.int64), np.ones(self.n_segments, np.int64)
-        for segment, size, content in self.segments.drop("exact").toLocalIterator():
-            words[filled : filled + size] = np.frombuffer(content, np.uint64)
-            starts[segment], sizes[segment], filled = filled, size, filled + size
-        return self.segments.sparkSession.sparkContext.broadcast((words, starts, sizes))
-
-    def levels_of(self, keys: DataFrame) -> DataFrame:
-        """`key` and `level` for distinct keys, which are sent to their segments."""
-
-        def probe_segment(asked: pa.Table, segment: pa.Table) -> pa.Table:
-            words = np.frombuffer(b"".join(segment["words"].to_pylist()) or bytes(8), np.uint64)
-            levels = probe_levels(asked["key"].to_numpy(), words, np.array([0]), np.array([len(words)]))
-            return pa.table({"key": asked["key"], "level": levels})
-
-        asked = keys.select("key", F.pmod("key", F.lit(self.n_segments)).alias("segment")).groupBy("segment")
-        segments = self.segments.drop("exact").groupBy("segment")
-        return asked.cogroup(segments).applyInArrow(probe_segment, "key bigint, level tinyint")
+        stored = self.segments.select("segment", "words").toLocalIterator()
+        return self.segments.sparkSession.sparkContext.broadcast(_joined(stored, self.n_segments))
+
+    def map_blocks(
+        self,
+        blocks: DataFrame,
+        keys_of: Callable[[pa.Array], np.ndarray],
+        report: Callable[[pa.Array, Lookup], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """The rows that `report` makes of each block, without a broadcast of the filter.
+
+        `blocks` is a staged table of a unique `block` and an array `items`, in which `keys_of` finds at least one key.
+        `report` gets the items and a function that gives the levels of any of those keys. A key leaves a block only
+        once, so frequent keys cause no skew.
+        """
+        layout = self.n_segments, SEGMENTS_PER_SHARD
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, items in (row for batch in batches for row in zip(*batch.columns)):
+                shards, keys = _by_shard(keys_of(items.values), *layout)
+                columns = [pa.repeat(block, len(shards)), shards, [part.tobytes() for part in keys]]
+                yield pa.record_batch(columns, ["block", "shard", "content"])
+
+        def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
+            items = block["items"][0].values
+            asked = pd.Index(np.concatenate(_by_shard(keys_of(items), *layout)[1]))
+            levels = np.frombuffer(b"".join(answers.sort_by("shard")["levels"].to_pylist()), np.int8)
+            return report(items, lambda keys: levels[asked.get_indexer(keys)])
+
+        blocks = blocks.select("block", "items")
+        answers = staged(self._answer(blocks.mapInArrow(ask, "block bigint, shard int, content binary")), "levels")
+        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+
+    def _answer(self, requests: DataFrame) -> DataFrame:
+        """The packed `levels` of each request. A task holds one shard, and its requests stream past it."""
+        n_segments, per_shard = self.n_segments, SEGMENTS_PER_SHARD
+
+        def probe_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            stored, shard = [], None
+            for batch in batches:
+                n_stored = batch["block"].null_count
+                stored += zip(*(batch[name][:n_stored].to_pylist() for name in ("segment", "content")))
+                if not len(asked := batch[n_stored:]):
+                    continue
+                shard, stored = shard or _joined(stored, per_shard), []
+                contents = asked["content"].to_pylist()
+                keys = np.frombuffer(b"".join(contents), np.int64)
+                levels = probe_levels(keys, *shard, segments=keys % n_segments % per_shard)
+                parts = np.split(levels, np.cumsum([len(content) // keys.itemsize for content in contents])[:-1])
+                yield asked.select(["block", "shard"]).append_column("levels", pa.array(map(np.ndarray.tobytes, parts)))
+
+        segments = self.segments.selectExpr(
+            f"int(segment div {per_shard}) as shard", f"segment % {per_shard} as segment", "words as content"
+        )
+        # Segments have no block, so they come first.
+        return (
+            requests.unionByName(segments, allowMissingColumns=True)
+            .repartitionById(math.ceil(n_segments / per_shard), "shard")
+            .sortWithinPartitions("block")
+            .mapInArrow(probe_shard, "block bigint, shard int, levels binary")
+        )
 
 
 def build_filter(
@@ -104,10 +155,19 @@ def build_filter(
 
 
 def probe_levels(
-    keys: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, highest: int = 63
+    keys: np.ndarray,
+    words: np.ndarray,
+    starts: np.ndarray,
+    sizes: np.ndarray,
+    highest: int = 63,
+    segments: np.ndarray | None = None,
 ) -> np.ndarray:
-    """The level of each key, up to `highest`; 0 for a key that was never counted."""
-    levels, open_places, segments = np.zeros(len(keys), np.int8), np.arange(len(keys)), keys % len(starts)
+    """The level of each key, up to `highest`; 0 for a key that was never counted.
+
+    If the words are only a part of the filter, `segments` gives each key's place in `starts` and `sizes`.
+    """
+    levels, open_places = np.zeros(len(keys), np.int8), np.arange(len(keys))
+    segments = keys % len(starts) if segments is None else segments
     for level in range(1, highest + 1):
         word, bits = _address(keys, level, sizes[segments])
         present = np.flatnonzero(words[starts[segments] + word] & bits == bits)
@@ -118,6 +178,16 @@ def probe_levels(
     return levels
 
 
+def lookup_in(shared: Broadcast) -> Lookup:
+    """A function that gives the levels of keys in a broadcast filter, and probes a repeated key once."""
+
+    def levels_of(keys: np.ndarray) -> np.ndarray:
+        places, distinct = pd.factorize(keys)
+        return probe_levels(distinct, *shared.value)[places]
+
+    return levels_of
+
+
 def expected_counts(levels: np.ndarray) -> np.ndarray:
     """The middle of the counts that each level stands for."""
     return np.where(levels > 0, 0.75 * np.exp2(levels, dtype=float) - 0.5, 0.0)
@@ -132,6 +202,25 @@ def _address(keys: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[n
     return (entries >> np.uint64(32)).view(np.int64) * n_words >> 32, bits
 
 
+def _joined(segments: Iterable[tuple[int, bytes]], n_segments: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of numbered segments in one array, and the start and size of each."""
+    # Word 0 stays empty and stands for the segments without keys.
+    words, starts, sizes = bytearray(8), np.zeros(n_segments, np.int64), np.ones(n_segments, np.int64)
+    for segment, content in segments:
+        starts[segment], sizes[segment] = len(words) // 8, len(content) // 8
+        words += content
+    return np.frombuffer(words, np.uint64), starts, sizes
+
+
+def _by_shard(keys: np.ndarray, n_segments: int, per_shard: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The shards that hold some of the keys, in order, and the distinct keys of each."""
+    keys = pd.unique(keys)
+    shards = (keys % n_segments // per_shard).astype(np.min_scalar_type(n_segments))
+    order = np.argsort(shards, kind="stable")
+    present, starts = np.unique(shards[order], return_index=True)
+    return present.astype(np.int32), np.split(keys[order], starts[1:])
+
+
 def _tallies_by_segment(keys: np.ndarray, n_segments: int) -> pa.RecordBatch:
     keys, counts = np.unique(keys, return_counts=True)
     segments = (keys % n_segments).astype(np.min_scalar_type(n_segments))

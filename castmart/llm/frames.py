@@ -12,9 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from castmart.operators.joins import BROADCAST_LIMIT_BYTES
+from castmart.runtime import staged
 
 SLICE_BYTES = 1 << 19
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -133,6 +134,22 @@ def each(compute: Callable[[Any], Any]) -> SliceFunction:
     return lambda values: [compute(value) for value in values.to_pylist()]
 
 
+def in_blocks(rows: DataFrame, sized_by: str) -> DataFrame:
+    """A staged table of a unique `block` and its `items`: the rows of one slice of the column `sized_by`.
+
+    Blocks are cut where the rows are read, without a shuffle, and staging keeps them the same if a task is run again.
+    """
+    limit_python_batches()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets = np.cumsum([0, *map(len, slices(batch[sized_by]))], dtype=np.int32)
+            yield pa.record_batch([pa.ListArray.from_arrays(offsets, batch.to_struct_array())], ["items"])
+
+    blocks = rows.mapInArrow(pack, StructType().add("items", ArrayType(rows.schema)))
+    return staged(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+
+
 def slices(values: pa.Array) -> Iterator[pa.Array]:
     """Cut texts or arrays into non-empty runs of about `SLICE_BYTES` bytes or elements."""
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)

@@ -1,13 +1,16 @@
 """Scores texts with an n-gram model of the corpus whose counts live in a log-frequency Bloom filter.
 
 The filter takes about two bytes per distinct n-gram and is broadcast, so scoring shuffles nothing. Should it outgrow
-the broadcast limit, the n-grams are sent to its segments instead, with the same scores. An exact unigram model gives
-a baseline. A text's tokens are its lower-cased words and one end token, so a null or empty text has one token.
+the broadcast limit, blocks of texts send their distinct n-grams to its shards instead, with the same scores. An exact
+unigram model gives a baseline. A text's tokens are its lower-cased words and one end token, so a null or empty text
+has one token.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castmart.llm.bloom import BROADCAST_BYTES, LogFrequencyFilter, build_filter, expected_counts, probe_levels
-from castmart.llm.frames import for_each, in_slices, utf8
+from castmart.llm.bloom import BROADCAST_BYTES, LogFrequencyFilter, Lookup, build_filter, expected_counts, lookup_in
+from castmart.llm.frames import in_blocks, in_slices, utf8
 from castmart.llm.tables import read_texts
 from castmart.llm.weight_join import sum_weights, text_key, with_results
 from castmart.llm.words import TEXT_END, TEXT_START, gram_keys, split_words, word_keys
@@ -57,11 +60,7 @@ class LanguageModel(NamedTuple):
 
 def train(docs: DataFrame, text_column: str = "text", order: int = ORDER) -> LanguageModel:
     """Count all n-grams up to `order` in all rows; a repeated row counts again, and no rows give an empty model."""
-
-    def grams_of(texts: pa.Array) -> np.ndarray:
-        return np.concatenate([_grams(text, order) for text in texts.to_pylist()])
-
-    texts = docs.select(utf8(text_column).alias("text"))
+    texts, grams_of = docs.select(utf8(text_column).alias("text")), partial(_grams_of_all, order=order)
     n_bytes = aggregate_value(texts, F.sum(F.octet_length("text") + _BYTES_PER_TOKEN)) or 0
     grams = build_filter(texts, grams_of, order * n_bytes // _BYTES_PER_TOKEN, is_exact=lambda keys: keys >= 0)
     n_tokens, n_distinct = grams.exact_counts().selectExpr("coalesce(sum(uses), 0)", "count(*)").first()
@@ -86,8 +85,12 @@ def with_scores(
         F.col("n_matched").alias("n_known"),
         (F.col("weight") + F.col("n_tokens") * math.log10(ADDED_COUNT / model.smoothed_total)).alias("base_score"),
     )
-    scored = _with_filter_scores(docs, model, text_column, smoothing, broadcast_bytes)
-    return with_results(scored, text_column, baseline)
+    score_texts = partial(_score_texts, order=model.order, total=model.smoothed_total, smoothing=smoothing)
+    if shared := model.grams.broadcast(broadcast_bytes):
+        scores = in_slices(utf8(text_column), "double", lambda: partial(score_texts, levels_of=lookup_in(shared)))
+        return with_results(docs.withColumn("score", scores), text_column, baseline)
+    scores = _scores_by_shard(docs, text_column, model, score_texts)
+    return with_results(docs, text_column, staged(baseline.join(scores, "text_key"), "scores"))
 
 
 def log10_probability(levels: np.ndarray, order: int, smoothed_total: float, smoothing: Smoothing) -> float:
@@ -135,37 +138,27 @@ def _grams(text: bytes, order: int) -> np.ndarray:
     return keys
 
 
-def _with_filter_scores(
-    docs: DataFrame, model: LanguageModel, text_column: str, smoothing: Smoothing, broadcast_bytes: int
-) -> DataFrame:
-    order, total = model.order, model.smoothed_total
-    shared = model.grams.broadcast(broadcast_bytes)
+def _grams_of_all(texts: pa.Array, order: int) -> np.ndarray:
+    return np.concatenate([_grams(text, order) for text in texts.to_pylist()])
 
-    def score(levels: np.ndarray | list[int]) -> float:
-        return log10_probability(np.asarray(levels), order, total, smoothing)
 
-    def score_texts(texts: pa.Array) -> list[float]:
-        grams = [_grams(text, order) for text in texts.to_pylist()]
-        places, distinct = pd.factorize(np.concatenate(grams))
-        levels = probe_levels(distinct, *shared.value)[places]
-        return list(map(score, np.split(levels, np.cumsum([len(keys) for keys in grams[:-1]], dtype=int))))
+def _score_texts(texts: pa.Array, levels_of: Lookup, order: int, total: float, smoothing: Smoothing) -> list[float]:
+    grams = [_grams(text, order) for text in texts.to_pylist()]
+    levels = np.split(levels_of(np.concatenate(grams)), np.cumsum([len(keys) for keys in grams[:-1]], dtype=int))
+    return [log10_probability(own, order, total, smoothing) for own in levels]
 
-    if shared:
-        return docs.withColumn("score", in_slices(utf8(text_column), "double", lambda: score_texts))
-    levels = _levels_by_join(docs, text_column, model)
-    scores = levels.select("text_key", for_each(F.col("levels"), "double", score).alias("score"))
-    return with_results(docs, text_column, staged(scores, "scores"))
 
-
-def _levels_by_join(docs: DataFrame, text_column: str, model: LanguageModel) -> DataFrame:
-    """`text_key` and the `levels` of each distinct text's n-grams."""
+def _scores_by_shard(
+    docs: DataFrame, text_column: str, model: LanguageModel, score_texts: Callable[[pa.Array, Lookup], list[float]]
+) -> DataFrame:
+    """`text_key` and `score` of each distinct text."""
     order = model.order
-    grams = for_each(utf8(text_column), "array<bigint>", lambda text: _grams(text, order))
-    keyed = docs.select(text_key(text_column).alias("text_key"), grams.alias("keys"))
-    keyed = staged(keyed.dropDuplicates(["text_key"]), "gram-keys")
-    lookups = keyed.select("text_key", F.posexplode("keys").alias("place", "key"))
-    return (
-        lookups.join(model.grams.levels_of(lookups.select("key").distinct()).hint("merge"), "key")
-        .groupBy("text_key")
-        .agg(F.sort_array(F.collect_set(F.struct("place", "level")))["level"].alias("levels"))
-    )
+
+    def keys_of(items: pa.StructArray) -> np.ndarray:
+        return _grams_of_all(items.field("text"), order)
+
+    def report(items: pa.StructArray, levels_of: Lookup) -> pa.Table:
+        return pa.table({"text_key": items.field("text_key"), "score": score_texts(items.field("text"), levels_of)})
+
+    blocks = in_blocks(docs.select(text_key(text_column), utf8(text_column)).toDF("text_key", "text"), "text")
+    return model.grams.map_blocks(blocks, keys_of, report, "text_key bigint, score double").dropDuplicates(["text_key"])

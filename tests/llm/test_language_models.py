@@ -147,6 +147,24 @@ def test_filter_scores_are_close_to_exact_ones_and_equal_on_both_routes(spark, m
         assert score == pytest.approx(exact, rel=0.02)
 
 
+@pytest.mark.parametrize("n_training", [0, 1, 300])
+def test_many_blocks_and_shards_score_like_the_broadcast_filter(spark, monkeypatch, n_training):
+    monkeypatch.setattr(bloom, "KEYS_PER_SEGMENT", 5000)
+    monkeypatch.setattr(bloom, "SEGMENTS_PER_SHARD", 3)
+    random = Random(3)
+    # The first text alone leaves most segments, and some whole shards, without keys.
+    texts = ["kaka " * 40_000, *(prose(random, 100) for _ in range(400)), prose(random, 200_000), *ODD_TEXTS]
+    model = lm_scoring.train(docs_frame(spark, enumerate(texts[:n_training])))
+    docs = docs_frame(spark, enumerate([*texts, *[texts[1]] * 3000])).repartition(3)
+    expected = lm_scoring.with_scores(docs, model).select("doc_id", "score").collect()
+    assert_rows(lm_scoring.with_scores(docs, model, broadcast_bytes=0), "doc_id score", expected)
+
+
+def test_no_texts_ask_the_shards_nothing(spark):
+    model = lm_scoring.train(docs_frame(spark, [(1, "a b")]))
+    assert lm_scoring.with_scores(docs_frame(spark, []), model, broadcast_bytes=0).isEmpty()
+
+
 def test_filter_levels_are_never_too_low_and_rarely_too_high(spark):
     counted = spark.range(1, 20_001).select(F.expr("array_repeat(id, cast(1 + 4000 div id as int))"))
     stored = bloom.build_filter(counted, lambda keys: keys.flatten().to_numpy(), 3 * bloom.KEYS_PER_SEGMENT)

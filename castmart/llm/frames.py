@@ -18,6 +18,7 @@ from castmart.operators.joins import BROADCAST_LIMIT_BYTES
 from castmart.runtime import staged
 
 SLICE_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 21
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 SliceFunction = Callable[[pa.Array], list | pa.Array]
@@ -135,16 +136,29 @@ def each(compute: Callable[[Any], Any]) -> SliceFunction:
 
 
 def in_blocks(rows: DataFrame, sized_by: str) -> DataFrame:
-    """A staged table of a unique `block` and its `items`: the rows of one slice of the column `sized_by`.
+    """A staged table of a unique `block` and its `items`: rows with about `BLOCK_BYTES` in the column `sized_by`.
 
     Blocks are cut where the rows are read, without a shuffle, and staging keeps them the same if a task is run again.
     """
     limit_python_batches()
+    block_bytes = BLOCK_BYTES
+
+    def block_of(runs: list[pa.StructArray]) -> pa.RecordBatch:
+        items = pa.concat_arrays(runs)
+        return pa.record_batch([pa.ListArray.from_arrays([0, len(items)], items)], ["items"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs, size = [], 0
         for batch in batches:
-            offsets = np.cumsum([0, *map(len, slices(batch[sized_by]))], dtype=np.int32)
-            yield pa.record_batch([pa.ListArray.from_arrays(offsets, batch.to_struct_array())], ["items"])
+            rest = batch.to_struct_array()
+            for part in slices(batch[sized_by]):
+                runs.append(rest[: len(part)])
+                rest, size = rest[len(part) :], size + part.nbytes
+                if size >= block_bytes:
+                    yield block_of(runs)
+                    runs, size = [], 0
+        if runs:
+            yield block_of(runs)
 
     blocks = rows.mapInArrow(pack, StructType().add("items", ArrayType(rows.schema)))
     return staged(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")

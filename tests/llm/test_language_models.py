@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from castmart.llm import bloom, kneser_ney, lm_scoring
+from castmart.llm import bloom, frames, kneser_ney, lm_scoring
 from castmart.llm.quality import classify_quality, drop_low_quality, read_trusted_ids
 from castmart.llm.tables import read_table
 from castmart.llm.weight_join import with_results
@@ -147,10 +147,11 @@ def test_filter_scores_are_close_to_exact_ones_and_equal_on_both_routes(spark, m
         assert score == pytest.approx(exact, rel=0.02)
 
 
-@pytest.mark.parametrize("n_training", [0, 1, 300])
-def test_many_blocks_and_shards_score_like_the_broadcast_filter(spark, monkeypatch, n_training):
+@pytest.mark.parametrize(("n_training", "block_bytes"), [(0, 1), (1, 1), (300, 1), (300, frames.BLOCK_BYTES)])
+def test_many_blocks_and_shards_score_like_the_broadcast_filter(spark, monkeypatch, n_training, block_bytes):
     monkeypatch.setattr(bloom, "KEYS_PER_SEGMENT", 5000)
     monkeypatch.setattr(bloom, "SEGMENTS_PER_SHARD", 3)
+    monkeypatch.setattr(frames, "BLOCK_BYTES", block_bytes)
     random = Random(3)
     # The first text alone leaves most segments, and some whole shards, without keys.
     texts = ["kaka " * 40_000, *(prose(random, 100) for _ in range(400)), prose(random, 200_000), *ODD_TEXTS]

@@ -69,14 +69,16 @@ def loads_after(raw: DataFrame, mark: datetime | None) -> DataFrame:
 def newest_snapshot(raw: DataFrame) -> DataFrame:
     """The staged streams of the newest load that has any elements.
 
-    That is nearly always the very last load, so the search starts there and widens only if it must.
+    That is nearly always the very last load, which its first element proves. The search widens only if it must.
     """
     loaded_at = F.col("loaded_at")
-    last_load = time_literal(aggregate_value(raw, F.max(loaded_at)))
-    for scope in (loaded_at == last_load, loaded_at >= last_load - F.lit(timedelta(days=1)), loaded_at.isNotNull()):
-        newest = aggregate_value(stream_elements(raw.where(scope), []), F.max("snapshot_timestamp"))
-        if newest is not None:
-            break
+    newest = aggregate_value(raw, F.max(loaded_at))
+    last_load = time_literal(newest)
+    if stream_elements(raw.where(loaded_at == last_load), []).isEmpty():
+        for scope in (loaded_at >= last_load - F.lit(timedelta(days=1)), loaded_at.isNotNull()):
+            newest = aggregate_value(stream_elements(raw.where(scope), []), F.max("snapshot_timestamp"))
+            if newest is not None:
+                break
     return stage_streams(raw.where(loaded_at == time_literal(newest)), PAYLOAD_COLUMNS)
 
 

@@ -43,6 +43,12 @@ def test_loads_without_elements_are_no_snapshots(spark, raw, warehouse, empty_lo
     assert_rows(warehouse.read(FACT), "stream_id", "c")
 
 
+def test_one_file_with_elements_makes_its_load_a_snapshot(spark, raw, warehouse):
+    empty_files = [raw_row("streams", 45, collector=f"idle{number}") for number in range(20)]
+    create_fact(raw.union(raw_frame(spark, *empty_files, raw_row("streams", 45, stream("d")))), warehouse)
+    assert_rows(warehouse.read(FACT), "stream_id", "d")
+
+
 def test_the_regular_run_appends_the_newest_snapshot_once(raw, stored):
     before = stored.table(FACT).parts()
     merge_newest_snapshot(raw, stored)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,17 @@ class Merged(NamedTuple):
     retired: list[Part]
 
 
+def changed_rows(table: Table, rows: DataFrame, ignoring: Collection[str] = ()) -> DataFrame:
+    """The `rows` that the table doesn't hold just so, apart from the columns in `ignoring`; null equals null.
+
+    Upserting these in place of all leaves alone the parts in which nothing changes. `rows` is read twice.
+    """
+    stored = table.read_parts(table.parts(table.partitions_of(rows))).drop(*ignoring)
+    is_equal = [rows[column].eqNullSafe(stored[column]) for column in stored.columns]
+    # Whole rows take many times their size on disk, by which Spark would decide to broadcast them.
+    return rows.join(stored.hint("merge"), is_equal, "left_anti")
+
+
 def upsert(
     table: Table,
     rows: DataFrame,
@@ -26,6 +37,7 @@ def upsert(
     resolve: Callable[[DataFrame], DataFrame] | None = None,
     withdrawn: DataFrame | None = None,
     search_all_partitions: bool = False,
+    from_files: bool = False,
     batch: Batch | None = None,
 ) -> Merged:
     """Insert `rows`, which have distinct non-null keys, in place of the stored rows with those keys, as one change.
@@ -35,10 +47,11 @@ def upsert(
     `rows`, which suffices when the keys determine the partition; `search_all_partitions` drops that
     assumption. By default the new row wins. `resolve` instead gets the new rows together with their
     stored rivals, and returns one row per key. Stored rows with the keys of `withdrawn` rows leave.
+    `from_files` is as in `Table.write`.
     """
     if table.has_taken(batch):
         return Merged([], [])
-    added = table.write(rows)
+    added = table.write(rows, from_files=from_files)
     new_rows = table.read_parts(added)
     touched_keys = new_keys = new_rows.select(*keys)
     partitions = {part.partition for part in added}

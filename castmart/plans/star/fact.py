@@ -46,7 +46,8 @@ def with_unique_keys(rows: DataFrame, raw: DataFrame) -> DataFrame:
 
 def adopt_fact(history: DataFrame, warehouse: Warehouse) -> None:
     """Start a warehouse's fact as a copy of one built elsewhere."""
-    warehouse.table(FACT).replace(history.withColumns({"file_path": F.lit(None), "list_position": F.lit(None)}))
+    fact, rows = warehouse.table(FACT), history.withColumns({"file_path": F.lit(None), "list_position": F.lit(None)})
+    fact.publish(fact.write(rows, from_files=True), fact.parts())
 
 
 def high_water_mark(fact: Table) -> datetime | None:

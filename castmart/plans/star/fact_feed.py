@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castmart.functions.clock import time_literal
-from castmart.operators.merge import upsert
+from castmart.operators.merge import changed_rows, upsert
 from castmart.plans.star.fact import MERGE_KEY, adopt_fact, high_water_mark, replayed_rows
 from castmart.plans.star.models import DATA_TESTS, FACT, FACT_COLUMNS
-from castmart.runtime import materialize
+from castmart.runtime import staged
 from castmart.sources.dataset import read_fact, read_raw
 from castmart.sources.folders import Folder, follow_files, literal_path
 from castmart.sources.warehouse import Part, Table, Warehouse
@@ -35,7 +35,9 @@ def publish_changes(warehouse: Warehouse) -> None:
         if not feed.exists(_commit(number)):
             old, new = set(fact.parts_at(number - 1) if number > first else ()), set(fact.parts_at(number))
             changes, draft = _changes(fact, new - old, old - new), f"drafts/{uuid.uuid4().hex}"
-            changes.withColumn("commit_no", F.lit(number)).select(*_COLUMNS).write.parquet(f"{feed.path}/{draft}")
+            changes = changes.withColumn("commit_no", F.lit(number)).select(*_COLUMNS)
+            # Hex keys are most of a feed's bytes, and Snappy can't shrink them.
+            changes.write.parquet(f"{feed.path}/{draft}", compression="zstd")
             feed.rename(draft, _commit(number))
 
 
@@ -63,16 +65,18 @@ def load_in_three_commits(history: DataFrame, raw: DataFrame, warehouse: Warehou
 
     A restart goes on from the commit that was reached, or else repeats the last, which changes nothing.
     """
-    staged, reached = materialize(replayed_rows(raw)), warehouse.table(FACT).version()
+    replayed, reached = staged(replayed_rows(raw), "replayed"), warehouse.table(FACT).version()
     if reached == 0:
         adopt_fact(history, warehouse)
     publish_changes(warehouse)
     fact = warehouse.table(FACT)
     is_newer = F.coalesce(F.col("snapshot_timestamp") > time_literal(high_water_mark(fact)), F.lit(True))
-    newer = staged.where(is_newer).dropna(subset=DATA_TESTS[FACT.name].required)
-    for rows in (newer, staged) if reached < 2 else (staged,):
-        upsert(fact, rows, MERGE_KEY, search_all_partitions=True)
+    newer = replayed.where(is_newer).dropna(subset=DATA_TESTS[FACT.name].required)
+    if reached < 2:
+        upsert(fact, newer, MERGE_KEY, search_all_partitions=True, from_files=True)
         publish_changes(warehouse)
+    upsert(fact, changed_rows(fact, replayed, ignoring=["built_at"]), MERGE_KEY, search_all_partitions=True)
+    publish_changes(warehouse)
 
 
 def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,13 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from castmart.runtime import scratch_folder
+from castmart.runtime import aggregate_value, scratch_folder
 from castmart.sources.folders import Folder, literal_path
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 _VERSION_HINT = "recent_version"
 KEPT_VERSIONS = 200
+# By default Spark packs at most so many files into one task, so any source that is laid out by partition fits.
+_FILES_PER_TASK = 32
 
 
 class Partitioning(NamedTuple):
@@ -163,10 +165,16 @@ class Table:
         return earlier.parts if earlier else []
 
     def parts_holding(self, keys: DataFrame, among: Collection[Part]) -> list[Part]:
-        """The parts with a row that agrees with a row of `keys` in all of that frame's columns."""
+        """The parts with a row that agrees with a row of `keys` in all of that frame's columns.
+
+        Only 64-bit hashes of the keys are shuffled. No part is missed, but a collision may name one too many.
+        """
         if not among:
             return []
-        matches = self._scan(among).join(keys, keys.columns, "left_semi")
+        key_hash = F.xxhash64(*(F.col(name).cast(self._stored_types()[name]) for name in keys.columns))
+        # Spark would move the join ahead of a plain column, and so shuffle the whole keys after all.
+        stored = self._scan(among).withColumn("_key_hash", F.explode(F.array(key_hash)))
+        matches = stored.join(keys.dropna().select(key_hash.alias("_key_hash")), "_key_hash", "left_semi")
         return [Part(*place) for place in self._distinct_places(matches, "write_id")]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -195,8 +203,12 @@ class Table:
         if not self.has_taken(batch):
             self.publish(self.write(rows), self.parts(partitions), batch)
 
-    def write(self, rows: DataFrame) -> list[Part]:
-        """Write the declared columns of `rows` into new parts, which no reader sees until they are published."""
+    def write(self, rows: DataFrame, *, from_files: bool = False) -> list[Part]:
+        """Write the declared columns of `rows` into new parts, which no reader sees until they are published.
+
+        Rows that come straight `from_files` are cheap to look at first. If no task holds more than a few
+        partitions of them, each writes its own rows, without a shuffle.
+        """
         write_id = f"w{uuid.uuid4().hex}"
         folder = f"data/write_id={write_id}"
         rows = rows.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in self._types.items()))
@@ -205,7 +217,7 @@ class Table:
             return [Part(write_id, _WHOLE_TABLE)]
         column, _, expression, many_values = self.spec.partitioning
         rows = rows.withColumn(column, F.expr(expression))
-        if many_values:
+        if many_values and not (from_files and _most_values_in_a_task(rows, column) <= _FILES_PER_TASK):
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", column)
         rows.write.partitionBy(column).parquet(f"{self._folder.path}/{folder}")
@@ -267,6 +279,11 @@ class Table:
         return places.select(*columns, F.coalesce(F.col("value").cast("string"), F.lit(_NULL_PARTITION))).collect()
 
 
+def _most_values_in_a_task(rows: DataFrame, column: str) -> int:
+    values = rows.select(F.spark_partition_id().alias("_task"), column).distinct()
+    return aggregate_value(values.groupBy("_task").count(), F.max("count")) or 0
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A folder of tables."""

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from castmart.catalog import named_queries
@@ -12,7 +13,7 @@ from castmart.plans.ingest.loading import RAW_TABLES, read_raw_tables
 from castmart.plans.star.fact import adopt_fact, loads_after, newest_snapshot
 from castmart.plans.star.models import FACT
 from castmart.sources.dataset import read_fact, read_raw
-from tests.builders import DAY, at, raw_frame, raw_row, stream
+from tests.builders import DAY, at, fact_frame, fact_row, raw_frame, raw_row, stream
 from tests.support import plan_of
 
 QUERIES = named_queries()
@@ -94,6 +95,26 @@ def test_a_filter_on_the_day_skips_the_other_folders(spark, awkward_data, wareho
     assert re.search(r"PartitionFilters: .*snapshot_date#\d+ = 2025-03-09", plan_of(one_day))
 
 
+@pytest.mark.parametrize(("days", "shuffles"), [(3, 0), (40, 1)])
+def test_adopting_shuffles_only_a_fact_whose_tasks_mix_many_days(spark, warehouse, monkeypatch, days, shuffles):
+    history = fact_frame(spark, *(fact_row("a", day * DAY) for day in range(days))).coalesce(1)
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda out, to: plans.append(plan_of(out._df)) or write(out, to))
+    adopt_fact(history, warehouse)
+    assert [steps_of(plan).count("Exchange") for plan in plans] == [shuffles]
+    assert warehouse.read(FACT).count() == len(warehouse.table(FACT).partitions()) == days
+
+
+def test_the_search_for_stored_keys_shuffles_their_hashes(spark, warehouse, monkeypatch):
+    adopt_fact(fact_frame(spark, fact_row("a", 0), fact_row("a", DAY)), warehouse)
+    fact, keys = warehouse.table(FACT), fact_frame(spark, fact_row("a", DAY)).select("stream_snapshot_id")
+    plans, collect = [], type(keys).collect
+    monkeypatch.setattr(type(keys), "collect", lambda rows: plans.append(plan_of(rows)) or collect(rows))
+    assert fact.parts_holding(keys.hint("merge"), fact.parts()) == fact.parts(["2025-03-10"])
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert shuffled and not any("stream_snapshot_id" in columns for columns in shuffled)
+
+
 def test_a_join_to_a_summary_shuffles_both_sides_so_that_a_hot_key_can_be_split(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 3)
     joined = rows.join(summary_by(rows, "key", F.max("id")).hint("merge"), "key")

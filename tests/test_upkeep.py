@@ -17,7 +17,7 @@ from castmart.plans.star.refresh import recover
 from castmart.plans.star.strict_build import REFUSED_LOADS
 from castmart.sources.folders import Folder
 from castmart.sources.landing import list_files
-from tests.builders import at, fact_frame, fact_row, frame, path, raw_frame, raw_row, stream, user, write_dataset
+from tests.builders import DAY, at, fact_frame, fact_row, frame, path, raw_frame, raw_row, stream, user, write_dataset
 from tests.support import assert_rows
 
 
@@ -64,6 +64,26 @@ def test_the_feed_has_each_change_once_across_a_stop_a_replay_and_compaction(spa
     assert_rows(read_changes(warehouse), "commit_no change_type stream_id viewer_count", expected)
 
 
+def test_a_replay_rewrites_only_the_days_that_it_changes(spark, warehouse):
+    history = fact_frame(spark, fact_row("a", -DAY), fact_row("a", 0, 5))
+    raw = raw_frame(spark, raw_row("streams", 0, stream("a")), raw_row("streams", DAY, stream("a")))
+    for _ in range(2):
+        load_in_three_commits(history, raw, warehouse)
+    caught_up, replayed, replayed_again = (set(warehouse.table(FACT).parts_at(number)) for number in (2, 3, 4))
+    assert {part.partition for part in caught_up ^ replayed} == {"2025-03-09"}
+    assert replayed_again == replayed
+    expected = [(1, "insert", 1), (1, "insert", 5), (2, "insert", 1), (3, "before", 5), (3, "after", 1)]
+    assert_rows(read_changes(warehouse), "commit_no change_type viewer_count", expected)
+
+
+def test_the_feed_follows_a_key_that_was_stored_under_another_day(spark, warehouse):
+    misdated = (*fact_row("a", 0)[:-2], at(-DAY), at(0))
+    load_in_three_commits(fact_frame(spark, misdated), raw_frame(spark, raw_row("streams", 0, {"id": "a"})), warehouse)
+    expected = [(1, "insert", at(-DAY)), (3, "before", at(-DAY)), (3, "after", at(0))]
+    assert_rows(read_changes(warehouse), "commit_no change_type snapshot_timestamp", expected)
+    assert_rows(warehouse.read(FACT), "snapshot_timestamp", [(at(0),)])
+
+
 def test_a_load_with_one_uncastable_value_is_refused_whole_until_it_is_repaired(spark, warehouse, tmp_path):
     def admit(viewers: str) -> int:
         doubtful = raw_row("streams", 15, stream("b"), stream("c", viewer_count=viewers))

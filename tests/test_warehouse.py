@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from castmart.operators.merge import upsert
+from castmart.operators.merge import changed_rows, upsert
 from castmart.operators.ranking import keep_first
 from castmart.sources.folders import Folder
 from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse
@@ -108,6 +108,24 @@ def test_upsert_can_move_a_key_to_another_partition(warehouse, readings):
     assert table.partitions() == ["2025-03-10"]
 
 
+@any_layout
+def test_changed_rows_compares_text_exactly_and_null_with_null(warehouse, readings, spec):
+    table = warehouse.table(spec)
+    rows = readings(("a", 0, None), ("b", 0, 0), ("C", 0, 1), ("d", None, 1), ("e", DAY, 1))
+    assert_rows(changed_rows(table, rows), "id", "abCde")
+    table.append(readings(("a", 0, None), ("b", 0, None), ("c", 0, 1), ("d", None, 1), ("e", 0, 1)))
+    assert_rows(changed_rows(table, rows), "id", "bCe")
+    assert_rows(changed_rows(table, rows, ignoring=["value"]), "id", "Ce")
+
+
+def test_keys_are_found_whatever_their_integer_type_and_null_is_no_key(spark, warehouse, readings):
+    table = warehouse.table(BY_DAY)
+    table.append(readings(("a", 0, 1), ("b", DAY, None)))
+    for kind in ("int", "bigint"):
+        keys = spark.sql(f"select id, cast(value as {kind}) as value from values ('a', 1), ('b', null) as t(id, value)")
+        assert table.parts_holding(keys, table.parts()) == table.parts(["2025-03-09"])
+
+
 @any_layout
 def test_a_root_with_pattern_characters_reads_back(spark, tmp_path, readings, spec):
     warehouse = Warehouse(spark, str(tmp_path / "w[1] {a,b}*?"))

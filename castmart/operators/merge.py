fact_change_feed: search the fact once for both merges

Symptom: The replay repeated the catch-up's work: it read every stored key again and compared the rows just added with themselves.
Evidence: On 0.09 GB of input, the two key searches read 2.4 million rows each, and the comparison shuffled 148 MB to find 26,339 changed rows.
Fix: Split the staged rows between the two commits, which share no key, write both, and find their stored matches in one search (match_writes). upsert takes that result and searches again only if a matching part was rewritten in between.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1002 -> 948 s, shuffle 2.77 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 6.42 -> 5.43 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3467 -> 2857 s, shuffle 19.48 -> 9.14 GB, spill 0.00 -> 0.00 GB, read 39.54 -> 33.40 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 819 -> 836 s, shuffle 2.78 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 5.42 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -6,7 +6,9 @@ from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from castmart.operators.joins import union_all
 from castmart.runtime import concurrently
 from castmart.sources.warehouse import Batch, Part, Table
 
@@ -18,6 +20,33 @@ class Merged(NamedTuple):
     retired: list[Part]
 
 
+class Draft(NamedTuple):
+    """The parts of an unpublished write, those of them with a key that is stored too, and the parts that store it."""
+
+    parts: list[Part]
+    overlapping: list[Part]
+    contested: list[Part]
+
+
+def match_writes(table: Table, writes: Sequence[list[Part]], keys: Sequence[str]) -> list[Draft]:
+    """Search all partitions once for the keys of unpublished `writes`, and return a draft for `upsert` from each.
+
+    The writes have no key in common, so merging one doesn't change which rows another replaces.
+    """
+    layout = table.spec.partitioning
+    partition = (F.expr(layout.expression) if layout else F.lit("")).alias("_partition")
+    new_keys = union_all(
+        table.read_parts(parts).select(*keys, F.lit(number).alias("_write"), partition)
+        for number, parts in enumerate(writes)
+    )
+    holders = table.parts_holding(new_keys, table.parts(), by=["_write", "_partition"])
+    drafts = []
+    for number, parts in enumerate(writes):
+        found = {part: holders.get((str(number), part.partition), []) for part in parts}
+        drafts.append(Draft(parts, [part for part in parts if found[part]], sorted(set().union(*found.values()))))
+    return drafts
+
+
 def changed_rows(table: Table, rows: DataFrame, ignoring: Collection[str] = ()) -> DataFrame:
     """The `rows` that the table doesn't hold just so, apart from the columns in `ignoring`; null equals null.
 
@@ -31,7 +60,7 @@ def changed_rows(table: Table, rows: DataFrame, ignoring: Collection[str] = ())
 
 def upsert(
     table: Table,
-    rows: DataFrame,
+    rows: DataFrame | Draft,
     keys: Sequence[str],
     *,
     resolve: Callable[[DataFrame], DataFrame] | None = None,
@@ -48,17 +77,24 @@ def upsert(
     assumption. By default the new row wins. `resolve` instead gets the new rows together with their
     stored rivals, and returns one row per key. Stored rows with the keys of `withdrawn` rows leave.
     `from_files` is as in `Table.write`.
+
+    Rows that come as a `Draft` are written already, and their matches are only looked for again if a part that held
+    one has been rewritten since.
     """
     if table.has_taken(batch):
         return Merged([], [])
-    added = table.write(rows, from_files=from_files)
+    draft = rows if isinstance(rows, Draft) else None
+    added = draft.parts if draft else table.write(rows, from_files=from_files)
     new_rows = table.read_parts(added)
-    touched_keys = new_keys = new_rows.select(*keys)
+    touched_keys = new_keys = (table.read_parts(draft.overlapping) if draft else new_rows).select(*keys)
     partitions = {part.partition for part in added}
     if withdrawn is not None and table.parts():
         touched_keys = new_keys.union(withdrawn.select(*keys))
         partitions.update(table.partitions_of(withdrawn))
-    contested = table.parts_holding(touched_keys, table.parts(None if search_all_partitions else partitions))
+    if draft and withdrawn is None and set(draft.contested).issubset(table.parts()):
+        contested = draft.contested
+    else:
+        contested = table.parts_holding(touched_keys, table.parts(None if search_all_partitions else partitions))
     bystanders = []
     if contested:
         stored = table.read_parts(contested)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castmart.functions.clock import time_literal
-from castmart.operators.merge import changed_rows, upsert
+from castmart.operators.merge import changed_rows, match_writes, upsert
 from castmart.plans.star.fact import MERGE_KEY, adopt_fact, high_water_mark, replayed_rows
 from castmart.plans.star.models import DATA_TESTS, FACT, FACT_COLUMNS
 from castmart.runtime import staged
@@ -71,12 +71,16 @@ def load_in_three_commits(history: DataFrame, raw: DataFrame, warehouse: Warehou
     publish_changes(warehouse)
     fact = warehouse.table(FACT)
     is_newer = F.coalesce(F.col("snapshot_timestamp") > time_literal(high_water_mark(fact)), F.lit(True))
-    newer = replayed.where(is_newer).dropna(subset=DATA_TESTS[FACT.name].required)
+    is_complete = F.expr(" and ".join(f"{name} is not null" for name in DATA_TESTS[FACT.name].required))
+    writes = []
     if reached < 2:
-        upsert(fact, newer, MERGE_KEY, search_all_partitions=True, from_files=True)
+        writes.append(fact.write(replayed.where(is_newer & is_complete), from_files=True))
+        # Replaying the rows that the second commit brings would only find them unchanged.
+        replayed = replayed.where(~(is_newer & is_complete))
+    writes.append(fact.write(changed_rows(fact, replayed, ignoring=["built_at"])))
+    for draft in match_writes(fact, writes, MERGE_KEY):
+        upsert(fact, draft, MERGE_KEY, search_all_partitions=True)
         publish_changes(warehouse)
-    upsert(fact, changed_rows(fact, replayed, ignoring=["built_at"]), MERGE_KEY, search_all_partitions=True)
-    publish_changes(warehouse)
 
 
 def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

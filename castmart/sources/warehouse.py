@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -164,18 +164,30 @@ class Table:
         earlier = _Version.read(self._folder, version)
         return earlier.parts if earlier else []
 
-    def parts_holding(self, keys: DataFrame, among: Collection[Part]) -> list[Part]:
+    def parts_holding(
+        self, keys: DataFrame, among: Collection[Part], by: Sequence[str] = ()
+    ) -> list[Part] | dict[tuple[str, ...], list[Part]]:
         """The parts with a row that agrees with a row of `keys` in all of that frame's columns.
 
         Only 64-bit hashes of the keys are shuffled. No part is missed, but a collision may name one too many.
+        One search can serve several groups of distinct keys, told apart `by` columns that the table doesn't have.
+        The result then maps each group that has matches, with its values named like partitions, to its parts.
         """
         if not among:
-            return []
-        key_hash = F.xxhash64(*(F.col(name).cast(self._stored_types()[name]) for name in keys.columns))
+            return {} if by else []
+        compared = [name for name in keys.columns if name not in by]
+        key_hash = F.xxhash64(*(F.col(name).cast(self._stored_types()[name]) for name in compared))
         # Spark would move the join ahead of a plain column, and so shuffle the whole keys after all.
         stored = self._scan(among).withColumn("_key_hash", F.explode(F.array(key_hash)))
-        matches = stored.join(keys.dropna().select(key_hash.alias("_key_hash")), "_key_hash", "left_semi")
-        return [Part(*place) for place in self._distinct_places(matches, "write_id")]
+        wanted = keys.dropna(subset=compared).select(key_hash.alias("_key_hash"), *by)
+        matches = stored.join(wanted, "_key_hash", "inner" if by else "left_semi")
+        if not by:
+            return [Part(*place) for place in self._distinct_places(matches, "write_id")]
+        named = {name: F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in by}
+        holders = {}
+        for *group, write_id, partition in self._distinct_places(matches.withColumns(named), *by, "write_id"):
+            holders.setdefault(tuple(group), []).append(Part(write_id, partition))
+        return holders
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all or some partitions, with the partition column, on which filters skip folders."""

@@ -9,6 +9,7 @@ import pytest
 from castmart import Warehouse, build_session
 from castmart.operators import ordered
 from castmart.sources.folders import Folder
+from castmart.sources.warehouse import Part, Table
 from tests.awkward import awkward_tables
 from tests.builders import write_dataset
 
@@ -72,6 +73,20 @@ def any_group_size(request, monkeypatch) -> None:
         monkeypatch.setattr(ordered, "WINDOW_ROWS", 0)
 
 
+@pytest.fixture
+def searches(monkeypatch) -> list[set[Part]]:
+    """Collects the parts that each search for stored keys reads."""
+    searched, search = [], Table.parts_holding
+
+    def note_and_search(table, keys, among, **options):
+        if among:
+            searched.append(set(among))
+        return search(table, keys, among, **options)
+
+    monkeypatch.setattr(Table, "parts_holding", note_and_search)
+    return searched
+
+
 @pytest.fixture
 def stopped_at(monkeypatch):
     """A context in which the job must die just before a change to the named table becomes visible."""

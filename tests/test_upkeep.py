@@ -8,6 +8,7 @@ import pytest
 from castmart.cli import main
 from castmart.plans.ingest.loading import LOAD_LOG, RAW_TABLES, read_raw_tables
 from castmart.plans.monitoring.load_audit import audit_load_history
+from castmart.plans.star import fact_feed
 from castmart.plans.star.erasure import erase_closed_accounts, erasure_log_of, unchecked_rows_of
 from castmart.plans.star.fact import adopt_fact
 from castmart.plans.star.fact_feed import load_in_three_commits, publish_changes, read_changes
@@ -84,6 +85,39 @@ def test_the_feed_follows_a_key_that_was_stored_under_another_day(spark, warehou
     assert_rows(warehouse.read(FACT), "snapshot_timestamp", [(at(0),)])
 
 
+def test_the_feed_searches_the_fact_once_and_compares_no_row_with_itself(spark, warehouse, searches, monkeypatch):
+    compared, compare = [], fact_feed.changed_rows
+
+    def note_and_compare(table, rows, **options):
+        compared.extend(row.stream_id for row in rows.collect())
+        return compare(table, rows, **options)
+
+    monkeypatch.setattr(fact_feed, "changed_rows", note_and_compare)
+    raw = raw_frame(spark, raw_row("streams", 0, stream("stale")), raw_row("streams", DAY, stream("new")))
+    load_in_three_commits(fact_frame(spark, fact_row("old", -DAY), fact_row("stale", 0)), raw, warehouse)
+    assert searches == [set(warehouse.table(FACT).parts_at(1))]
+    assert compared == ["stale"]
+
+
+def test_the_replay_finds_a_row_that_catching_up_has_moved_to_another_part(spark, warehouse):
+    misdated = (*fact_row("a", DAY, 7)[:-2], at(0), at(0))
+    raw = raw_frame(spark, raw_row("streams", 0, stream("b")), raw_row("streams", DAY, stream("a")))
+    load_in_three_commits(fact_frame(spark, misdated, fact_row("b", 0, 5), fact_row("c", 0, 3)), raw, warehouse)
+    expected = [(2, "before", "a", 7), (2, "after", "a", 1), (3, "before", "b", 5), (3, "after", "b", 1)]
+    later = read_changes(warehouse).where("commit_no > 1")
+    assert_rows(later, "commit_no change_type stream_id viewer_count", expected)
+    assert_rows(warehouse.read(FACT), "stream_id viewer_count", [("a", 1), ("b", 1), ("c", 3)])
+
+
+def test_the_feed_takes_repeated_rows_null_keys_and_incomplete_rows(spark, warehouse):
+    history = fact_frame(spark, *[fact_row("a", 0, 5)] * 2, (None, *fact_row("keyless", 0)[1:]))
+    loads = [raw_row("streams", 0, stream("a")), raw_row("streams", 15, stream("b", game_id=None), stream(None))]
+    load_in_three_commits(history, raw_frame(spark, *loads * 2, raw_row("streams", None, stream("c"))), warehouse)
+    adopted = [(1, "insert", "a"), (1, "insert", "a"), (1, "insert", "keyless")]
+    expected = [*adopted, (3, "before", "a"), (3, "after", "a"), (3, "insert", "b")]
+    assert_rows(read_changes(warehouse), "commit_no change_type stream_id", expected)
+
+
 def test_a_load_with_one_uncastable_value_is_refused_whole_until_it_is_repaired(spark, warehouse, tmp_path):
     def admit(viewers: str) -> int:
         doubtful = raw_row("streams", 15, stream("b"), stream("c", viewer_count=viewers))

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from castmart.operators.merge import changed_rows, upsert
+from castmart.operators.merge import changed_rows, match_writes, upsert
 from castmart.operators.ranking import keep_first
 from castmart.sources.folders import Folder
 from castmart.sources.warehouse import Batch, Partitioning, TableSpec, Warehouse
@@ -108,6 +108,18 @@ def test_upsert_can_move_a_key_to_another_partition(warehouse, readings):
     assert table.partitions() == ["2025-03-10"]
 
 
+@any_layout
+def test_one_search_serves_several_merges(warehouse, readings, searches, spec):
+    table = warehouse.table(spec)
+    table.append(readings(("a", 0, 1), ("b", 0, 1)))
+    table.append(readings(("c", None, 1), (None, None, 1)))
+    changes = readings(("a", None, 2), ("d", DAY, 2)), readings(), readings(("c", DAY, 3))
+    for draft in match_writes(table, [table.write(rows) for rows in changes], ["id"]):
+        upsert(table, draft, ["id"], search_all_partitions=True)
+    assert len(searches) == 1
+    assert_rows(table.read(), "id value", [("a", 2), ("b", 1), ("c", 3), ("d", 2), (None, 1)])
+
+
 @any_layout
 def test_changed_rows_compares_text_exactly_and_null_with_null(warehouse, readings, spec):
     table = warehouse.table(spec)

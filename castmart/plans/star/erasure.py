@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Collection
 from functools import partial
 
@@ -26,7 +27,7 @@ from castmart.plans.star.models import DIM_STREAMERS, FACT
 from castmart.plans.star.staging import stage_users
 from castmart.runtime import concurrently, materialize, ship_with_tasks
 from castmart.sources.dataset import read_fact, read_table
-from castmart.sources.feeds import Field, element_count, flatten, load_key
+from castmart.sources.feeds import Field, flatten, load_key
 from castmart.sources.warehouse import Batch, Part, Table, TableSpec, Warehouse
 
 ship_with_tasks(__name__)
@@ -49,7 +50,7 @@ def unchecked_rows_of(table: TableSpec) -> TableSpec:
 
 def erase_closed_accounts(user_directory: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Erase, rebuild the streamer dimension, and tell per table and date what this run has removed and kept."""
-    open_accounts = as_lookup(user_directory.select(F.col("user_id").alias("account")))
+    open_accounts = as_lookup(user_directory.select(F.col("user_id").alias("account")).distinct())
     reports = concurrently(
         warehouse.spark,
         partial(_erase_from_fact, open_accounts, warehouse),
@@ -88,18 +89,18 @@ def _closed(records: DataFrame, open_accounts: DataFrame) -> DataFrame:
 def _erase_from_fact(open_accounts: DataFrame, warehouse: Warehouse) -> DataFrame:
     fact, account = warehouse.table(FACT), F.col("user_id").alias("account")
     daily = materialize(fact.read().groupBy(date_of("snapshot_timestamp").alias("record_date"), account).count())
-    closed = as_lookup(_closed(daily, open_accounts).select(F.col("account").alias("user_id")).distinct())
-    is_closed = F.col("user_id").isNotNull()
-    erased, kept = (sum_or_zero(F.when(which, F.col("count"))) for which in (is_closed, ~is_closed))
+    doomed, erased = materialize(_closed(daily, open_accounts)), sum_or_zero("erased")
+    closed = as_lookup(doomed.select(F.col("account").alias("user_id")).distinct())
     report = (
-        daily.join(closed, F.col("account") == F.col("user_id"), "left")
+        daily.unionByName(doomed.withColumnRenamed("count", "erased"), allowMissingColumns=True)
         .groupBy("record_date")
-        .agg(erased, kept, F.count("user_id"), erased, F.lit(0))
+        .agg(erased, sum_or_zero("count") - erased, F.count("erased"), erased, F.lit(0))
     )
-    retired = fact.parts_holding(closed, fact.parts())
+    retired = _parts_to_rewrite(fact, doomed.withColumnRenamed("record_date", "snapshot_timestamp"), closed)
     added = fact.write(fact.read_parts(retired).join(closed, "user_id", "left_anti"))
     report = _record_and_publish(report, fact, added, retired, warehouse)
-    _verify(fact, _closed(fact.read().select(account), open_accounts))
+    # If no part was rewritten, `doomed` is what this check has just found in the very same files.
+    _verify(fact, _closed(fact.read().select(account), open_accounts) if retired else doomed)
     return report
 
 
@@ -111,26 +112,52 @@ def _erase_from_raw(feed: str, open_accounts: DataFrame, warehouse: Warehouse) -
         return rows.join(positions, load_key() == F.col("load"), "left")
 
     raw = warehouse.table(RAW_TABLES[feed])
-    doomed = materialize(closed_records())
+    doomed, sizes = _closed_records_and_sizes(raw.read(), _ACCOUNT_FIELDS[feed], open_accounts)
     positions = as_lookup(doomed.groupBy(load_key().alias("load")).agg(F.collect_set("list_position").alias("erased")))
-    sizes = raw.read().withColumn("records", element_count())
-    sizes = sizes.withColumn("is_unchecked", F.expr("raw_json is not null and records is null")).drop("raw_json")
-    sizes, erased = materialize(with_positions(sizes)), sum_or_zero(F.array_size("erased"))
+    erased = sum_or_zero(F.array_size("erased"))
     of_rows = F.count("erased"), F.count_if("is_unchecked")
     report = (
-        sizes.unionByName(doomed, allowMissingColumns=True)
+        with_positions(sizes)
+        .unionByName(doomed, allowMissingColumns=True)
         .groupBy("load_date")
-        .agg(erased, sum_or_zero("records") - erased, F.count_distinct("account"), *of_rows)
+        .agg(erased, sum_or_zero("list_size") - erased, F.count_distinct("account"), *of_rows)
     )
     warehouse.table(unchecked_rows_of(raw.spec)).replace(sizes.where("is_unchecked"))
-    retired = raw.parts_holding(positions.select("load.file_path"), raw.parts())
+    retired = _parts_to_rewrite(raw, doomed, positions.select("load.file_path"))
     remainder = F.arrow_udf(_remainders, "string")(F.when(F.col("erased").isNotNull(), F.col("raw_json")), "erased")
     added = raw.write(with_positions(raw.read_parts(retired)).withColumn("raw_json", F.coalesce(remainder, "raw_json")))
     report = _record_and_publish(report, raw, added, retired, warehouse)
-    _verify(raw, closed_records())
+    _verify(raw, closed_records() if retired else doomed)
     return report
 
 
+def _closed_records_and_sizes(raw: DataFrame, field: Field, open_accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one parse: the elements of closed accounts, and each raw row with its `list_size` and `is_unchecked`."""
+    has_account = F.col("account").isNotNull()
+    is_closed = has_account & F.col("open_account").isNull()
+    stands_for_row = F.col("list_position").isNull() | (F.col("list_position") == 0)
+    noted = materialize(
+        flatten(raw.withColumn("has_text", F.col("raw_json").isNotNull()), {"account": field}, counted=True)
+        .where(has_account | stands_for_row)
+        .join(open_accounts.toDF("open_account"), F.col("account") == F.col("open_account"), "left")
+        .where(is_closed | stands_for_row)
+    )
+    load = raw.drop("raw_json").columns
+    is_unchecked = F.col("has_text") & F.col("list_size").isNull()
+    return (
+        noted.where(is_closed).select(*load, "list_position", "account"),
+        noted.where(stands_for_row).select(*load, "list_size", is_unchecked.alias("is_unchecked")),
+    )
+
+
+def _parts_to_rewrite(table: Table, doomed: DataFrame, keys: DataFrame) -> list[Part]:
+    """The parts that hold the `doomed` records. Only where their day has several are these searched for the `keys`."""
+    parts = table.parts(set(table.partitions_of(doomed)))
+    part_counts = Counter(part.partition for part in parts)
+    certain = [part for part in parts if part_counts[part.partition] == 1]
+    return certain + table.parts_holding(keys, set(parts).difference(certain))
+
+
 def _remainders(texts: pa.Array, positions: pa.Array) -> pa.Array:
     # Spark would write the kept elements anew, and round long numbers in doing so.
     rows = zip(texts.to_pylist(), positions.to_pylist())

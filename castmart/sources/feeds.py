@@ -68,15 +68,20 @@ def all_feeds(raw: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.withColumn("feed", F.lit(feed)) for feed, rows in raw.items())
 
 
-def flatten(raw: DataFrame, fields: Mapping[str, Field], *, strict: bool = False) -> DataFrame:
+def flatten(raw: DataFrame, fields: Mapping[str, Field], *, strict: bool = False, counted: bool = False) -> DataFrame:
     """One row per element of the `raw_json` arrays, with `list_position` and the raw row's other columns.
 
     Text that is no valid JSON array has no elements. Missing fields are null, and so are values that
-    don't fit their type, unless `strict` makes those an error.
+    don't fit their type, unless `strict` makes those an error. If `counted`, the same parse gives each row its
+    `element_count` as `list_size`, and a raw row without elements stays, as one row without a position.
     """
     parsed = {name: "variant" if kind == "variant" else "string" for name, kind in fields.values()}
     carried = [column for column in raw.columns if column != "raw_json"]
-    elements = F.posexplode(read_objects(F.col("raw_json"), parsed)).alias("list_position", "element")
+    objects, explode = read_objects(F.col("raw_json"), parsed), F.posexplode
+    if counted:
+        raw = raw.withColumn("_objects", objects).withColumn("list_size", element_count(F.col("_objects")))
+        objects, explode, carried = F.col("_objects"), F.posexplode_outer, [*carried, "list_size"]
+    elements = explode(objects).alias("list_position", "element")
 
     def typed(field: Field) -> Column:
         value = F.col(f"element.`{field.name}`")
@@ -89,9 +94,9 @@ def flatten(raw: DataFrame, fields: Mapping[str, Field], *, strict: bool = False
     )
 
 
-def element_count() -> Column:
-    """The number of a raw row's elements; null if its text is no valid JSON array."""
-    return F.array_size(read_objects(F.col("raw_json"), {"id": "string"}))
+def element_count(parsed: Column | None = None) -> Column:
+    """The number of a raw row's elements, which may be `parsed` already; null if its text is no valid JSON array."""
+    return F.array_size(read_objects(F.col("raw_json"), {"id": "string"}) if parsed is None else parsed)
 
 
 def load_key() -> Column:

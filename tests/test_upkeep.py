@@ -8,14 +8,15 @@ import pytest
 from castmart.cli import main
 from castmart.plans.ingest.loading import LOAD_LOG, RAW_TABLES, read_raw_tables
 from castmart.plans.monitoring.load_audit import audit_load_history
-from castmart.plans.star import fact_feed
+from castmart.plans.star import erasure, fact_feed
 from castmart.plans.star.erasure import erase_closed_accounts, erasure_log_of, unchecked_rows_of
-from castmart.plans.star.fact import adopt_fact
+from castmart.plans.star.fact import adopt_fact, backfill
 from castmart.plans.star.fact_feed import load_in_three_commits, publish_changes, read_changes
 from castmart.plans.star.inferred_members import COMPLETE_DIMENSIONS, complete_dimension
 from castmart.plans.star.models import DIM_STREAMERS, FACT
 from castmart.plans.star.refresh import recover
 from castmart.plans.star.strict_build import REFUSED_LOADS
+from castmart.sources import feeds
 from castmart.sources.folders import Folder
 from castmart.sources.landing import list_files
 from tests.builders import DAY, at, fact_frame, fact_row, frame, path, raw_frame, raw_row, stream, user, write_dataset
@@ -150,6 +151,54 @@ def test_erasure_keeps_all_else_as_written_and_a_restart_finishes_it(spark, ware
     assert_rows(erase_closed_accounts(directory, warehouse), "erased_records", [(0,), (0,)])
 
 
+def test_erasure_parses_a_raw_table_once_and_again_only_to_verify_a_change(spark, warehouse, monkeypatch):
+    parsed, parse = [], feeds.read_objects
+    monkeypatch.setattr(feeds, "read_objects", lambda text, fields: parsed.append([*fields]) or parse(text, fields))
+    streams = raw_row("streams", 0, stream("a"), stream("b", user_id="gone"))
+    warehouse.table(RAW_TABLES["streams"]).append(raw_frame(spark, streams))
+    warehouse.table(RAW_TABLES["users"]).append(raw_frame(spark, raw_row("users", 0, {"id": "u1"})))
+    erase_closed_accounts(frame(spark, "user_directory", [user("u1")]), warehouse)
+    assert (parsed.count(["user_id"]), parsed.count(["id"])) == (2, 1)
+
+
+def test_erasure_searches_only_days_with_a_closed_account_and_several_parts(spark, warehouse, searches):
+    closed = [fact_row("a", minutes, user="gone") for minutes in (0, DAY)]
+    adopt_fact(fact_frame(spark, *closed, fact_row("b", 0), fact_row("c", 2 * DAY)), warehouse)
+    backfill(raw_frame(spark, *(raw_row("streams", day * DAY, stream("d")) for day in (1, 2))), warehouse)
+    before = warehouse.table(FACT)
+    searches.clear()
+    erase_closed_accounts(frame(spark, "user_directory", [user("u1")]), warehouse)
+    assert searches == [set(before.parts(["2025-03-10"]))]
+    assert set(before.parts()) - set(warehouse.table(FACT).parts()) == set(before.parts_at(1)[:2])
+    assert_rows(warehouse.read(FACT), "stream_id", "bcdd")
+
+
+def test_erasure_counts_repeated_null_empty_and_broken_rows(spark, warehouse):
+    mixed = raw_row("streams", 0, stream("a"), stream("b", user_id=9), None, stream("c", user_id=None))
+    undated = raw_row("streams", None, stream("d", user_id="gone"), stream("e", user_id="gone"), stream("f"))
+    # Broken texts, made up for the test.
+    odd = [(f"file {text}", text, at(DAY)) for text in (None, "", "[]", "null", "{}", '[{"user_id": 9', "[null]")]
+    warehouse.table(RAW_TABLES["streams"]).append(raw_frame(spark, mixed, mixed, undated, *odd))
+    adopt_fact(fact_frame(spark, *(fact_row("a", 0, user=name) for name in ("u1", "9", "9", None))), warehouse)
+    report = erase_closed_accounts(frame(spark, "user_directory", [user("u1"), user("u1"), user(None)]), warehouse)
+    expected = [
+        (FACT.name, at(0).date(), 2, 2, 1, 2, 0),
+        ("raw_streams", at(0).date(), 2, 6, 1, 2, 0),
+        ("raw_streams", at(DAY).date(), 0, 1, 0, 0, 4),
+        ("raw_streams", None, 2, 1, 1, 1, 0),
+    ]
+    assert_rows(report, "*", expected)
+
+
+def test_erasure_fails_if_a_record_is_left(spark, warehouse, monkeypatch):
+    loads = [raw_row("streams", minutes, stream("a", user_id="gone")) for minutes in (0, DAY)]
+    warehouse.table(RAW_TABLES["streams"]).append(raw_frame(spark, *loads))
+    for too_few in (lambda table, *_: [], lambda table, *_: table.parts()[:1]):
+        monkeypatch.setattr(erasure, "_parts_to_rewrite", too_few)
+        with pytest.raises(RuntimeError, match="raw_streams still holds"):
+            erase_closed_accounts(frame(spark, "user_directory", [user("u1")]), warehouse)
+
+
 def test_a_later_lookup_replaces_an_inferred_member(spark, warehouse):
     streams = raw_frame(spark, raw_row("streams", 0, stream("a", game_name="chess")))
     fact = fact_frame(spark, fact_row("a", 0), fact_row("b", 0, game="g2"))

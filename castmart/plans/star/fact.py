@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from castmart.functions.clock import millisecond_text, time_literal, utc_now
 from castmart.functions.text import surrogate_key
-from castmart.operators.merge import upsert
+from castmart.operators.merge import match_writes, upsert
 from castmart.operators.ranking import keep_first
 from castmart.plans.star.models import DATA_TESTS, FACT, FACT_COLUMNS
 from castmart.plans.star.quarantine import set_aside
@@ -126,11 +126,13 @@ def backfill(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns the fact afterwards, with a `merge_action` of `updated`, `inserted` or `kept` on each row.
     """
     fact = warehouse.table(FACT)
-    added, retired = upsert(fact, replayed_rows(raw), MERGE_KEY, search_all_partitions=True)
+    (draft,) = match_writes(fact, [fact.write(replayed_rows(raw))], MERGE_KEY)
+    added, retired = upsert(fact, draft, MERGE_KEY, search_all_partitions=True)
     old_keys = fact.read_parts(retired).select(*MERGE_KEY, F.lit("updated").alias("merge_action"))
-    merged = fact.read_parts(added).join(old_keys, MERGE_KEY, "left").fillna("inserted", "merge_action")
+    merged = fact.read_parts(draft.overlapping).join(old_keys, MERGE_KEY, "left").fillna("inserted", "merge_action")
+    inserted = fact.read_parts(set(added).difference(draft.overlapping)).withColumn("merge_action", F.lit("inserted"))
     kept = fact.read_parts(set(fact.parts()).difference(added)).withColumn("merge_action", F.lit("kept"))
-    return kept.unionByName(merged)
+    return kept.unionByName(inserted).unionByName(merged)
 
 
 def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:

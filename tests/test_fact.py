@@ -1,5 +1,7 @@
 """The laws of the four fact loads: what each adds, what it leaves alone, and what a rerun does."""
 
+from pathlib import Path
+
 import pytest
 
 from castmart.plans.star.fact import adopt_fact, backfill, catch_up, create_fact, merge_newest_snapshot
@@ -85,3 +87,27 @@ def test_a_backfill_corrects_and_fills_and_can_be_replayed(raw, stored):
     for action in ("inserted", "updated"):
         assert_rows(backfill(raw, stored), "stream_id viewer_count stream_title merge_action", expected(action))
     assert built_since_adoption(stored).count() == 5
+
+
+def test_a_backfill_joins_only_the_days_that_share_keys_with_the_fact(spark, stored, monkeypatch):
+    raw = raw_frame(spark, *(raw_row("streams", day * DAY, stream("a")) for day in range(3)))
+    joined, join = set(), type(raw).join
+
+    def note_and_join(left, right, on, how):
+        if on == ["stream_snapshot_id"]:
+            joined.update(Path(file).parent.name for side in (left, right) for file in side.inputFiles())
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(type(raw), "join", note_and_join)
+    assert_rows(backfill(raw, stored), "merge_action", zip(["kept", "kept", "updated", "inserted", "inserted"]))
+    assert joined == {"snapshot_date=2025-03-09"}
+
+
+def test_a_backfill_takes_misdated_repeated_and_null_keys(spark, warehouse):
+    misdated, keyless = (*fact_row("a", DAY)[:-2], at(-DAY), at(0)), (None, *fact_row("keyless", 0)[1:])
+    undated = (*fact_row("b", 2 * DAY)[:-2], None, at(0))
+    adopt_fact(frame(spark, "fact_history", [misdated, undated, keyless, *[fact_row("c", 0)] * 2]), warehouse)
+    loads = [raw_row("streams", day * DAY, stream(name), stream(None)) for day, name in enumerate("cabd")]
+    expected = [*((name, "updated") for name in "abcc"), ("d", "inserted"), ("keyless", "kept")]
+    assert_rows(backfill(raw_frame(spark, *loads * 2), warehouse), "stream_id merge_action", expected)
+    assert_rows(backfill(raw_frame(spark), warehouse), "merge_action", [("kept",)] * 5)
